@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics.inputs import dated
 from skyledger.operators.joins import join_lookup, stack
-from skyledger.operators.latest import has_key, latest_row
+from skyledger.operators.latest import latest_row
 from skyledger.runtime import spread
 from skyledger.schemas import AUDIT_COLUMNS, BATCH_ORDER, CITY_DAY, business_key
 
@@ -50,7 +50,7 @@ def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     findings = []
     for name, rows in tables.items():
         keys = business_key(rows.columns)
-        values = rows.where(has_key(keys)).drop(*AUDIT_COLUMNS)
+        values = rows.dropna(subset=list(keys)).drop(*AUDIT_COLUMNS)
         versions = values.groupBy(*values.columns).agg(F.count("*").alias("copies"))
         per_key = versions.groupBy(*keys).agg(F.sum("copies").alias("row_count"), F.count("*").alias("versions"))
         findings.append(
@@ -78,7 +78,7 @@ def reconcile_staging(staged: Mapping[str, DataFrame]) -> DataFrame:
 def profile_measures(staged: DataFrame) -> DataFrame:
     """Nulls, distinct values, range and spread of every double column per load day, from a single scan."""
     measures = [name for name, kind in staged.dtypes if kind == "double"]
-    cells = spread(staged.select("load_day", *measures), "load_day").unpivot("load_day", measures, "column_name", "value")
+    cells = spread(staged.select("load_day", *measures)).unpivot("load_day", measures, "column_name", "value")
     return cells.groupBy("load_day", "column_name").agg(
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("value")).alias("null_count"),

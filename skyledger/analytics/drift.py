@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from skyledger.analytics.inputs import dated
 from skyledger.models.marts import weather_alerts
 from skyledger.operators.joins import stack
-from skyledger.operators.latest import standing_rows, without_keys_of
-from skyledger.plans.replay import arrivals, load_days_of, replay_appends
+from skyledger.operators.latest import standing_rows
+from skyledger.plans.replay import arrivals, replay_appends
 from skyledger.plans.warehouse import ALERTS
 from skyledger.schemas import BATCH_ORDER, CITY_DAY
+from skyledger.sources.table import distinct_days
 
 
 def alert_drift(forecast: DataFrame, staged_forecast: DataFrame) -> DataFrame:
@@ -20,16 +21,16 @@ def alert_drift(forecast: DataFrame, staged_forecast: DataFrame) -> DataFrame:
     """
     forecast, staged = dated(forecast), dated(staged_forecast)
     stored = [weather_alerts(forecast)]
-    if days := load_days_of(staged):
+    if days := distinct_days(staged, "load_day"):
         mark = stored[0].agg(F.max("date")).first()[0]
         # The first build has taken all alerts of the history, so only staged rows can add any.
         stored.append(replay_appends(ALERTS, [arrivals(forecast.limit(0), staged, days[0])], days, mark))
-    final = [without_keys_of(forecast, staged, CITY_DAY), standing_rows(staged, CITY_DAY, BATCH_ORDER)]
+    rebuilt = weather_alerts(standing_rows(staged, CITY_DAY, BATCH_ORDER, forecast))
 
     claims = stack(
         [
             *(rows.select(*CITY_DAY, F.lit(True).alias("stored")) for rows in stored),
-            *(weather_alerts(rows).select(*CITY_DAY, F.lit(False).alias("stored")) for rows in final),
+            rebuilt.select(*CITY_DAY, F.lit(False).alias("stored")),
         ]
     )
     finding = F.when(F.bool_and("stored"), "outdated").when(~F.bool_or("stored"), "missed")

@@ -4,18 +4,36 @@ Times are ``timestamp_ntz``. Spark's ``date_format``, ``date_trunc`` and ``times
 through the session's zone and move those that fall into a daylight-saving gap, so they are avoided here.
 """
 
+from collections.abc import Collection, Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions.sql_text import identifier
+
+
+def _day_sql(day: date | None) -> str:
+    return f"DATE '{day.isoformat()}'" if day else "CAST(NULL AS DATE)"
+
 
 def day_literal(day: date | None) -> Column:
-    return F.lit(day and day.isoformat()).cast("date")
+    return F.expr(_day_sql(day))
+
+
+def day_array(days: Iterable[date | None]) -> Column:
+    return F.expr(f"CAST(array({', '.join(map(_day_sql, days))}) AS ARRAY<DATE>)")
 
 
 def time_literal(time: datetime) -> Column:
-    return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{time.isoformat()}'")
+
+
+def falls_on(column: str, days: Collection[date | None]) -> Column:
+    """Whether the date in ``column`` is one of ``days``, among which None stands for null. Never null itself."""
+    day, dates = identifier(column), ", ".join(map(_day_sql, sorted(filter(None, days))))
+    listed = f"{day} IS NOT NULL AND {day} IN ({dates})" if dates else "false"
+    return F.expr(f"{day} IS NULL OR {listed}" if None in days else listed)
 
 
 def days_through(start: date, end: date | None = None) -> list[date]:

@@ -2,18 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import join_lookup
-
-
-def has_key(keys: Sequence[str]) -> Column:
-    """Whether no part of the key is null. A key with a null matches nothing."""
-    complete = F.lit(True)
-    for key in keys:
-        complete &= F.col(key).isNotNull()
-    return complete
+from skyledger.operators.joins import join_lookup, stack
 
 
 def latest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -27,22 +19,23 @@ def latest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], colum
     return best.select(*keys, *(F.col("_best")[column].alias(column) for column in columns))
 
 
-def standing_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """What remains when batches replace each other key by key in ``order``, whose columns are never null.
+def standing_rows(
+    batches: DataFrame, keys: Sequence[str], order: Sequence[str], stored: DataFrame | None = None
+) -> DataFrame:
+    """What remains when batches replace ``stored`` rows and each other, key by key, in ``order``.
 
-    Per key these are all rows of its last batch, repeats included. Rows without a full key all remain.
+    Per key these are all rows of its last batch, repeats included. Rows without a full key all remain, and
+    so do stored rows whose key no batch has. The last batch is found by an aggregate and joined back, because
+    a ranking window would send all copies of a row to one task.
     """
-    keyed = rows.where(has_key(keys))
-    last_batch = latest_row(keyed, keys, order, order)
-    standing = join_lookup(keyed, last_batch, [*keys, *order], "left_semi")
-    return rows.where(~has_key(keys)).unionByName(standing)
-
-
-def without_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key doesn't occur in ``batch``."""
-    return join_lookup(stored, batch.select(*keys).distinct(), keys, "left_anti")
+    version = F.struct(*order)
+    last = batches.groupBy(*keys).agg(F.max(version).alias("_last"))
+    rows = batches.withColumn("_incoming", F.lit(True))
+    rows = rows if stored is None else stack([rows, stored])
+    stands = F.isnull("_last") | (F.col("_incoming") & (version == F.col("_last")))
+    return join_lookup(rows, last, keys, "left").where(stands).drop("_incoming", "_last")
 
 
 def delete_insert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table after deleting the keys of ``batch`` and inserting all its rows."""
-    return batch.unionByName(without_keys_of(stored, batch, keys))
+    return batch.unionByName(join_lookup(stored, batch.select(*keys).distinct(), keys, "left_anti"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.config.layouts import Layouts, TableLayout, default_layouts
-from skyledger.functions.clock import day_label
+from skyledger.functions.clock import day_label, falls_on
 from skyledger.operators import flatten
 from skyledger.operators.joins import stack
 from skyledger.plans.run import Run
@@ -105,11 +105,11 @@ def extract_tables(
     return outcomes.read()
 
 
-def _parse_days(documents: DataFrame, days: Sequence[date] | None) -> tuple[DataFrame, Sequence]:
+def _parse_days(documents: DataFrame, days: Sequence[date] | None) -> tuple[DataFrame, Sequence[date]]:
     if days is None:
         days = distinct_days(documents, "exec_date")
     else:
-        documents = documents.where(F.col("exec_date").isin(list(days)))
+        documents = documents.where(falls_on("exec_date", days))
     return flatten.parse_documents(spread(documents, "doc_id")), days
 
 

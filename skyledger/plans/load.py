@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.config.layouts import Layouts, default_layouts
+from skyledger.functions.clock import falls_on
 from skyledger.operators.evolve import conform, nested_to_json, widen
 from skyledger.operators.joins import stack
-from skyledger.operators.latest import standing_rows, without_keys_of
+from skyledger.operators.latest import standing_rows
 from skyledger.plans.run import Run
 from skyledger.runtime import in_parallel
 from skyledger.schemas import AUDIT_COLUMNS, BATCH_KEY, BATCH_ORDER, KINDS, business_key, record_schema, staged_schema
@@ -31,7 +32,7 @@ def pending_batches(table: Table, staged: DataFrame) -> DataFrame:
     if not folders:
         return staged
     receipts = table.spark.read.schema(staged.select(*BATCH_KEY).schema).parquet(*folders)
-    same_days = F.col("load_day").isin([date.fromisoformat(day) for day in distinct_days(staged, "load_day")])
+    same_days = falls_on("load_day", distinct_days(staged, "load_day"))
     return staged.join(receipts.where(same_days), list(BATCH_KEY), "left_anti").select(*staged.columns)
 
 
@@ -52,9 +53,10 @@ def load_batches(table: Table, staged: DataFrame, run: Run, keys: Sequence[str]
     pending.select(*BATCH_KEY).distinct().write.parquet(str(table.path / receipt))
 
     def apply_batches(stored: DataFrame, batches: DataFrame) -> DataFrame:
-        inserted = standing_rows(batches, keys, BATCH_ORDER).drop("load_day").withColumn("load_dt", run.stamp())
-        layout = widen(stored.drop("load_day").schema, inserted.schema, last=AUDIT_COLUMNS)
-        return conform(without_keys_of(stored, batches, keys), layout).union(conform(inserted, layout))
+        layout = widen(stored.drop("load_day").schema, batches.drop("load_day").schema, last=AUDIT_COLUMNS)
+        merged = standing_rows(batches, keys, BATCH_ORDER, stored)
+        load_dt = F.when(F.isnull("load_day"), F.col("load_dt")).otherwise(run.stamp())
+        return conform(merged.withColumn("load_dt", load_dt), layout)
 
     table.merge(pending, apply_batches, {"receipts": [*head.notes.get("receipts", ()), receipt]})
 

@@ -7,13 +7,13 @@ Spark jobs is thus the same for a week and for a year.
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import day_literal
+from skyledger.functions.clock import day_array, day_literal, falls_on, time_literal
 from skyledger.models.marts import FIRST_MARK, dated_after
 from skyledger.operators.joins import join_lookup, stack
 from skyledger.operators.latest import standing_rows
@@ -42,9 +42,9 @@ def catch_up(
     notes the base versions that the loads will bring about, by which a restart knows that it is done.
     """
     if days is not None:
-        staged = {kind: rows.where(F.col("load_day").isin(list(days))) for kind, rows in staged.items()}
+        staged = {kind: rows.where(falls_on("load_day", days)) for kind, rows in staged.items()}
     pending = {kind: pending_batches(lake.base(kind), rows) for kind, rows in staged.items()}
-    found = in_parallel(lake.spark, [partial(load_days_of, rows) for rows in pending.values()])
+    found = in_parallel(lake.spark, [partial(distinct_days, rows, "load_day") for rows in pending.values()])
     loaded_on = dict(zip(pending, found, strict=True))
     days = sorted(set().union(*found) if days is None else days)
     stored = {
@@ -82,16 +82,12 @@ def catch_up(
     in_parallel(lake.spark, [partial(load_batches, lake.base(kind), rows, run) for kind, rows in staged.items()])
 
 
-def load_days_of(staged: DataFrame) -> list[date]:
-    return sorted(map(date.fromisoformat, distinct_days(staged, "load_day")))
-
-
 def arrivals(stored: DataFrame, staged: DataFrame, first_run: date) -> DataFrame:
     """Every row that some daily run sees, with the first such run as ``run_day``.
 
     Rows that are replaced before any run sees them are left out.
     """
-    earliest = {"load_day": day_literal(date.min), "load_dt": day_literal(date.min).cast("timestamp_ntz")}
+    earliest = {"load_day": day_literal(date.min), "load_dt": time_literal(datetime.min)}
     rows = stack([stored.withColumns({**earliest, "batch_id": F.lit("")}), staged])
     rows = rows.withColumn("run_day", F.greatest("load_day", day_literal(first_run)))
     return standing_rows(rows, [*CITY_DAY, "run_day"], BATCH_ORDER).drop(*BATCH_ORDER)
@@ -112,14 +108,10 @@ def _once_per_run(rows: DataFrame, marks: Marks) -> DataFrame:
         sees = (run["day"] >= F.col("run_day")) & F.coalesce(run["day"] < F.col("replaced_on"), F.lit(True))
         return sees & _beyond(run["mark"])
 
-    runs = F.arrays_zip(_days(marks.keys()).alias("day"), _days(marks.values()).alias("mark"))
+    runs = F.arrays_zip(day_array(marks.keys()).alias("day"), day_array(marks.values()).alias("mark"))
     return rows.withColumn("run_day", F.explode(F.filter(runs, reads_it)["day"])).drop("replaced_on")
 
 
-def _days(days) -> Column:
-    return F.array(*map(day_literal, days)).cast("array<date>")
-
-
 def _beyond(mark: Column) -> Column:
     return mark.isNull() | (F.col("date") > mark)
 
@@ -133,7 +125,7 @@ def replay_appends(
     marks = _marks(model, inputs, days, stored_mark, exists)
     if len(inputs) == 1:
         # A run leaves the mark at or beyond all that it could store, so a row only counts on its first day.
-        mark = F.map_from_arrays(_days(marks.keys()), _days(marks.values()))[F.col("run_day")]
+        mark = F.map_from_arrays(day_array(marks.keys()), day_array(marks.values()))[F.col("run_day")]
         read = [inputs[0].where(_beyond(mark))]
     else:
         # Here a row may wait for days until the other input brings a partner.

@@ -24,6 +24,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression takes seconds for the wide projections.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs run many small plans side by side, more than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Inputs up to this size come in too few file splits and shuffle blocks to keep the cores busy by themselves.

@@ -9,6 +9,7 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import falls_on
 from skyledger.operators.latest import latest_row
 from skyledger.runtime import no_rows, spread
 from skyledger.schemas import DELIVERY_ORDER, DOCUMENTS
@@ -62,8 +63,8 @@ class LandingZone:
 
         ``deliveries`` must hold all deliveries of these days, since their log is replaced.
         """
-        days = sorted(map(date.fromisoformat, distinct_days(deliveries, "exec_date"))) if days is None else days
-        chosen = latest_deliveries(deliveries.where(F.col("exec_date").isin(list(days))))
+        days = distinct_days(deliveries, "exec_date") if days is None else days
+        chosen = latest_deliveries(deliveries.where(falls_on("exec_date", days)))
         named = spread(chosen, "doc_id").withColumn("file", _file_name())
         self.log.replace(_write_bodies(named, str(self.files)), days)
         return list(days)

@@ -12,7 +12,7 @@ file is ever altered or removed. One writer per table at a time is assumed.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -20,12 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.functions.clock import falls_on
 from skyledger.functions.sql_text import identifier, string_literal
 from skyledger.operators.evolve import conform, reads_in_place
 from skyledger.runtime import no_rows, reads_little, small_input_tasks
 from skyledger.sources.files import FilePath
 
-Days = Iterable[date | str | None]
+Days = Collection[date | None]
 
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -41,10 +42,6 @@ class Commit:
     notes: Mapping = field(default_factory=dict)
 
 
-def _day_names(days: Days) -> set[str | None]:
-    return {None if day is None else str(day) for day in days}
-
-
 def _partition_values(folder: str) -> dict[str, str | None]:
     pairs = (part.split("=", 1) for part in folder.split("/"))
     return {column: None if value == _NULL_DAY else value for column, value in pairs}
@@ -85,7 +82,7 @@ class Table:
         schema = schema or head.schema
         if head.adopted:
             rows = self.spark.read.schema(schema).parquet(head.adopted)
-            return rows if days is None else rows.where(self._falls_on(days))
+            return rows if days is None else rows.where(falls_on(self.day_column, days))
         return self._read_folders(head.folders if days is None else self._folders_of(head, days), schema)
 
     def read_last_write(self) -> DataFrame:
@@ -107,9 +104,9 @@ class Table:
         head = self.head()
         kept: list[str] = []
         if days is not None and head.version:
-            days = _day_names(days)
             if head.adopted or not reads_in_place(head.schema, rows.schema):
-                rows = conform(self.read().where(~self._falls_on(days)), rows.schema).unionByName(rows)
+                others = self.read().where(~falls_on(self.day_column, days)) if days else self.read()
+                rows = conform(others, rows.schema).unionByName(rows)
             else:
                 replaced = set(self._folders_of(head, days))
                 kept = [folder for folder in head.folders if folder not in replaced]
@@ -127,7 +124,7 @@ class Table:
         if not self.exists():
             self.replace(combine(no_rows(self.spark, rows.schema), rows), notes=notes)
             return
-        days = distinct_days(rows, self.day_column) if self.day_column else None
+        days = distinct_days(rows, self.day_column) if self.day_column and not self.head().adopted else None
         self.replace(combine(self.read(days), rows), days, notes)
 
     def unused_folders(self) -> list[str]:
@@ -197,7 +194,7 @@ class Table:
         return [f"{write}/{name}" for name in (self._data / write).names() if "=" in name]
 
     def _folders_of(self, head: Commit, days: Days) -> list[str]:
-        names = _day_names(days)
+        names = {day and day.isoformat() for day in days}
         return [f for f in head.folders if names and _partition_values(f)[self.day_column] in names]
 
     def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -207,15 +204,7 @@ class Table:
         rows = reader.option("basePath", str(self._data)).parquet(*(str(self._data / f) for f in folders))
         return rows.selectExpr(*map(identifier, schema.names))
 
-    def _falls_on(self, days: Days) -> Column:
-        names = _day_names(days)
-        if not names:
-            return F.lit(False)
-        day = F.col(self.day_column)
-        dated = day.isNotNull() & day.isin([F.lit(name).cast("date") for name in names - {None}])
-        return dated | day.isNull() if None in names else dated
-
 
-def distinct_days(rows: DataFrame, column: str) -> list[str | None]:
-    """The days in a date column, as ISO text. Their number is bounded by the calendar, not by the data."""
-    return [day for (day,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
+def distinct_days(rows: DataFrame, column: str) -> list[date | None]:
+    """The days in a date column, in order. Their number is bounded by the calendar, not by the data."""
+    return sorted((day for (day,) in rows.select(column).distinct().collect()), key=lambda day: day or date.min)
