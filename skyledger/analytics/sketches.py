@@ -61,10 +61,11 @@ def heavy_cities(staged: DataFrame, share: float = 0.01) -> DataFrame:
     summaries = staged.withColumn("group", F.spark_partition_id() % MERGE_GROUPS).groupBy("group").agg(
         F.expr(f"approx_top_k_accumulate(location_id, {tracked})").alias("summary"), F.count("*").alias("rows")
     )
-    merged = summaries.agg(
+    # Grouping by a constant gives no row for no input, where Spark would fail on an empty summary.
+    merged = summaries.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"), F.sum("rows").alias("total_rows")
     )
-    candidates = merged.where("total_rows > 0").select(
+    candidates = merged.select(
         F.inline(F.expr(f"approx_top_k_estimate(summary, {reported})")).alias("location_id", "estimated_rows"), "total_rows"
     )
     return candidates.where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))

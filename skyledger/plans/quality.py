@@ -13,7 +13,7 @@ from skyledger.functions.clock import day_literal
 from skyledger.operators.quality import Tables, run_rules, with_failed_rules
 from skyledger.plans.run import Run
 from skyledger.runtime import in_parallel, local_rows
-from skyledger.schemas import KINDS
+from skyledger.schemas import KINDS, record_schema
 from skyledger.sources.lake import Lake
 from skyledger.sources.table import Table
 
@@ -65,8 +65,9 @@ def check_layer(
 
 
 def base_tables(lake: Lake) -> dict[str, DataFrame]:
-    """The lake's base tables under the names that the rules use."""
-    return {f"base_{kind}": lake.base(kind).read() for kind in KINDS if lake.base(kind).exists()}
+    """The lake's base tables under the names that the rules use. One that was never loaded is empty."""
+    tables = {kind: lake.base(kind) for kind in KINDS}
+    return {f"base_{kind}": table.read(schema=table.head().schema or record_schema(kind)) for kind, table in tables.items()}
 
 
 def split_failing_rows(lake: Lake, tables: Tables, rules: Sequence[Rule]) -> dict[str, DataFrame]:

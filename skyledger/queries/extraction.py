@@ -10,7 +10,7 @@ from skyledger.config.layouts import default_layouts
 from skyledger.plans import extract
 from skyledger.plans.run import Run
 from skyledger.sources.dataset import Dataset
-from skyledger.sources.documents import LandingZone, latest_deliveries
+from skyledger.sources.documents import LandingZone
 from skyledger.sources.lake import Lake
 
 
@@ -40,7 +40,7 @@ def stage_documents_strict(spark: SparkSession, data_dir: str, days: Sequence[da
     """Land each file's last delivery, stage it whole or not at all per table, and report what was written."""
     lake = Lake.scratch(spark)
     landing = LandingZone(lake)
-    days = landing.land(latest_deliveries(Dataset(spark, data_dir).documents(), ["object_name"]), days)
+    days = landing.land(Dataset(spark, data_dir).documents(), days)
     extract.stage_documents(lake, landing.read(days), Run(), days, strict=True)
     return extract.staging_report_table(lake).read().drop("exec_date")
 

@@ -4,54 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.lake import Lake
-from skyledger.streaming import ingest, monitors
+from skyledger.streaming.catalog import STREAMS
+
+
+def _caught_up(spark: SparkSession, data_dir: str, stream: str) -> DataFrame:
+    return STREAMS[stream](Dataset(spark, data_dir)).catch_up(Lake.scratch(spark))
 
 
 def stream_documents_to_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the observation table up to date from documents as they arrive."""
-    job = ingest.observations_from_documents(Dataset(spark, data_dir).document_stream())
-    return job.catch_up(Lake.scratch(spark))
+    return _caught_up(spark, data_dir, "observations")
 
 
 def stream_forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge forecasts as they arrive, without letting a late old batch overwrite a newer one."""
-    job = ingest.standing_forecasts(Dataset(spark, data_dir).staged_stream("forecast"))
-    return job.catch_up(Lake.scratch(spark))
+    return _caught_up(spark, data_dir, "forecasts")
 
 
 def stream_distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each reading on once, however often and late it is repeated."""
-    job = ingest.distinct_readings(Dataset(spark, data_dir).staged_stream("current"))
-    return job.catch_up(Lake.scratch(spark))
+    return _caught_up(spark, data_dir, "readings")
 
 
 def stream_alert_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track whether each raised alert still stands as newer forecasts arrive."""
-    job = monitors.alert_status(Dataset(spark, data_dir).staged_stream("forecast"))
-    return job.catch_up(Lake.scratch(spark))
+    return _caught_up(spark, data_dir, "alert_status")
 
 
 def stream_country_temperature_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep six-hour temperature summaries per country."""
-    data = Dataset(spark, data_dir)
-    job = monitors.country_windows(data.staged_stream("current"), data.base("location"))
-    return job.catch_up(Lake.scratch(spark))
+    return _caught_up(spark, data_dir, "country_windows")
 
 
 def stream_observed_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the observation stream with what the forecast stream foretold beforehand."""
-    data = Dataset(spark, data_dir)
-    job = monitors.observed_vs_forecast(data.staged_stream("current"), data.staged_stream("forecast"))
-    return job.catch_up(Lake.scratch(spark))
+    return _caught_up(spark, data_dir, "observed_vs_forecast")
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each city's periods of delivery, which more than two days of silence end."""
-    job = monitors.reporting_sessions(Dataset(spark, data_dir).staged_stream("current"))
-    return job.catch_up(Lake.scratch(spark))
+    return _caught_up(spark, data_dir, "sessions")
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count faulty, stale and delayed observations per hour while they arrive."""
-    job = monitors.quality_monitor(Dataset(spark, data_dir).staged_stream("current"))
-    return job.catch_up(Lake.scratch(spark))
+    return _caught_up(spark, data_dir, "quality")

@@ -44,10 +44,15 @@ def read_dropped_files(spark: SparkSession, folder: str, days: Iterable[date]) -
     )
 
 
-def latest_deliveries(documents: DataFrame, keys: Sequence[str] = ("exec_date", "object_name")) -> DataFrame:
-    """The last delivery of each file. It is chosen on the narrow columns, without sorting the bodies."""
-    last = latest_row(documents, keys, DELIVERY_ORDER, ["doc_id"])
-    return documents.join(last, "doc_id", "left_semi")
+def latest_deliveries(documents: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
+    """The last delivery of each file: among those for each of ``days`` or, without days, among all.
+
+    It is chosen on the narrow columns, without sorting the bodies.
+    """
+    keys = ["object_name"]
+    if days is not None:
+        documents, keys = documents.where(falls_on("exec_date", days)), ["exec_date", *keys]
+    return documents.join(latest_row(documents, keys, DELIVERY_ORDER, ["doc_id"]), "doc_id", "left_semi")
 
 
 class LandingZone:
@@ -63,9 +68,8 @@ class LandingZone:
 
         ``deliveries`` must hold all deliveries of these days, since their log is replaced.
         """
+        named = spread(latest_deliveries(deliveries, days), "doc_id").withColumn("file", _file_name())
         days = distinct_days(deliveries, "exec_date") if days is None else days
-        chosen = latest_deliveries(deliveries.where(falls_on("exec_date", days)))
-        named = spread(chosen, "doc_id").withColumn("file", _file_name())
         self.log.replace(_write_bodies(named, str(self.files)), days)
         return list(days)
 

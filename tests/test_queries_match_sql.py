@@ -59,3 +59,4 @@ def test_query_matches_its_sql(results, folders, tables, name):
     expected = duck(folders[tables]).execute(SQL[name])
     assert columns == [column[0] for column in expected.description]
     assert_same_rows(rows, expected.fetchall(), in_order=name in FULLY_ORDERED)
+    assert rows or tables != "odd", "the awkward tables should give every query something to find"
