@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.inputs import dated
+from skyledger.functions.numbers import round2
+from skyledger.functions.units import UNIT_PAIRS, UnitPair
 from skyledger.operators.joins import join_lookup, stack
 from skyledger.operators.latest import latest_row
 from skyledger.runtime import spread
@@ -66,6 +68,29 @@ def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(findings)
 
 
+def lookalike_locations(location: DataFrame) -> DataFrame:
+    """Ids that differ from another only in case, accents, Unicode form or surrounding spaces.
+
+    The jobs keep such ids apart, so one city may be split over them. Each comes with the least id of its group.
+    """
+    plain = F.collate(F.trim("location_id"), "UNICODE_CI_AI")
+    ids = location.select("location_id").distinct().withColumn("plain", plain)
+    groups = ids.groupBy("plain").agg(F.min("location_id").alias("first_id"), F.count("*").alias("spellings"))
+    return ids.join(groups.where("spellings > 1"), "plain").drop("plain")
+
+
+def unit_disagreements(forecast: DataFrame) -> DataFrame:
+    """Measures whose two units differ by more than rounding each to two decimals explains."""
+
+    def finding(pair: UnitPair) -> Column:
+        stated, expected = F.col(pair.second), pair.second_from_first()
+        slack = 0.005 * (1 + pair.times / pair.per) + 1e-9
+        details = F.struct(F.lit(pair.second).alias("column_name"), stated.alias("stated"), round2(expected).alias("expected"))
+        return F.when(F.abs(stated - expected) > slack, details)
+
+    return forecast.select(*CITY_DAY, "batch_id", F.inline(F.array_compact(F.array(*map(finding, UNIT_PAIRS)))))
+
+
 def reconcile_staging(staged: Mapping[str, DataFrame]) -> DataFrame:
     """Cities and load days that reached some of the staging tables but not all, with their batches in each."""
     keys = ["load_day", "location_id"]

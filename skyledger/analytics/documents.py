@@ -3,36 +3,62 @@
 import json
 from collections import Counter
 from collections.abc import Iterator
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import day_label
+from skyledger.functions.clock import day_label, day_literal
 from skyledger.functions.convert import day_in_any_format, to_minute
-from skyledger.functions.json_values import at
 from skyledger.functions.validate import clock_gap_minutes, clocks_agree
-from skyledger.operators.flatten import city_entries, parse_documents
+from skyledger.operators.flatten import ENTRY, city_entries, parse_documents
 from skyledger.runtime import spread
+from skyledger.schemas import DELIVERY_ORDER
 
-LOCAL_TIME = ("location", "localtime")
-OBSERVATION_TIME = ("current", "last_updated")
+LOCAL_TIME = ENTRY.at(["location", "localtime"])
+OBSERVATION_TIME = ENTRY.at(["current", "last_updated"])
 
 
 def _entries(documents: DataFrame) -> DataFrame:
     return city_entries(parse_documents(spread(documents, "doc_id")))
 
 
+def feed_report(documents: DataFrame, start: date, end: date) -> DataFrame:
+    """How dependably each feed delivered from ``start`` through ``end``.
+
+    A day is late if its first delivery came on a later day, and unusable if its last one is no JSON object
+    with members. Feeds that delivered nothing in the range don't appear.
+    """
+    due = documents.where(F.col("exec_date").between(day_literal(start), day_literal(end)))
+    days = (
+        parse_documents(spread(due, "doc_id"))
+        .groupBy("feed_id", "exec_date")
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.datediff(F.min("received_at").cast("date"), "exec_date").alias("delay"),
+            F.max_by(F.isnotnull("document_fault"), F.struct(*DELIVERY_ORDER)).alias("unusable"),
+        )
+    )
+    return days.groupBy("feed_id").agg(
+        ((end - start).days + 1 - F.count("*")).alias("missing_days"),
+        F.count_if(F.col("delay") > 0).alias("late_days"),
+        F.count_if("unusable").alias("unusable_days"),
+        F.sum(F.col("deliveries") - 1).alias("redeliveries"),
+        F.max("delay").alias("longest_delay_days"),
+    )
+
+
 def clock_consistency(documents: DataFrame) -> DataFrame:
     """Per city entry, how far its local time and its observation time lie apart, and whether that is in order."""
-    gap = clock_gap_minutes(*(to_minute(at(F.col("entry"), path)) for path in (LOCAL_TIME, OBSERVATION_TIME)))
+    gap = clock_gap_minutes(to_minute(LOCAL_TIME.leaf()), to_minute(OBSERVATION_TIME.leaf()))
     gaps = _entries(documents).select("doc_id", "location_id", gap.alias("gap_minutes"))
     return gaps.withColumn("consistent", clocks_agree(F.col("gap_minutes")))
 
 
 def filing_days(documents: DataFrame) -> DataFrame:
     """Count the entries of each file day by the day, and the format, of their own observation time."""
-    named = _entries(documents).select("exec_date", day_in_any_format(at(F.col("entry"), OBSERVATION_TIME)).alias("time"))
+    named = _entries(documents).select("exec_date", day_in_any_format(OBSERVATION_TIME.leaf()).alias("time"))
     counted = named.groupBy(
         "exec_date",
         F.coalesce("time.time_format", F.lit("unknown")).alias("time_format"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics.inputs import dated, observations, temperatures, with_place
 from skyledger.functions.numbers import round2
-from skyledger.functions.weather import THRESHOLDS, rained
+from skyledger.functions.weather import THRESHOLDS, Thresholds, holds, rained
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.latest import latest_row
 from skyledger.schemas import BATCH_ORDER, CITY_DAY, LOAD_ORDER
@@ -62,6 +62,39 @@ def revisions(staged_forecast: DataFrame, heat_c: float = THRESHOLDS.heat_c) ->
     return revised.withColumns({"change_c": round2(high - previous), "heat_change": change})
 
 
+def alert_reliability(staged_forecast: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
+    """Per kind of alert and days ahead, how early warnings compare with the forecast issued on the day itself.
+
+    A warning is ``confirmed`` or ``withdrawn`` by that last issue; an alert that only it raises was
+    ``unannounced`` at that lead.
+    """
+    kinds = {"heat": thresholds.heat(), "storm": thresholds.storm()}
+    raised = {kind: F.bool_or(holds(flag)) for kind, flag in kinds.items()}
+    lead_days, same_day = F.datediff("date", "load_day"), Window.partitionBy(*CITY_DAY)
+    calls = (
+        F.struct(
+            F.lit(kind).alias("kind"),
+            F.col(kind).alias("early"),
+            F.max(F.when(lead_days == 0, F.col(kind))).over(same_day).alias("final"),
+        )
+        for kind in kinds
+    )
+    early, final = F.col("early"), F.col("final")
+    return (
+        issues(staged_forecast.where(lead_days >= 0), **raised)
+        .select(lead_days.alias("lead_days"), F.array(*calls).alias("calls"))
+        .select("lead_days", F.inline("calls"))
+        .where("lead_days > 0 AND final IS NOT NULL")
+        .groupBy("kind", "lead_days")
+        .agg(
+            F.count("*").alias("city_days"),
+            F.count_if(early & final).alias("confirmed"),
+            F.count_if(early & ~final).alias("withdrawn"),
+            F.count_if(~early & final).alias("unannounced"),
+        )
+    )
+
+
 def condition_confusion(forecast: DataFrame, current: DataFrame) -> DataFrame:
     """How often each forecast condition met each observed one, and its share of that forecast condition."""
     foretold = forecast.select(*CITY_DAY, F.col("condition_code").alias("forecast_code"))

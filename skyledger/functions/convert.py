@@ -15,78 +15,80 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from skyledger.functions.json_values import is_string
+from skyledger.functions.json_values import Leaf
 
 # Spark's casts also take '1.5f', 'NaN', '2024-03' or a 'T' before the time, so the shape is checked first.
+_INTEGER = r" *[+-]?\d+ *"
 _DECIMAL = r" *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *"
 _DAY = r"(?!0000)\d{4}-\d\d?-\d\d?"
 _MINUTE = _DAY + r" \d\d?:\d\d?"
 _SECOND = _MINUTE + r":\d\d?"
 
 # The types that VARIANT gives to strings and to integers, including those beyond 64 bits.
-_TEXT_TYPES = ("STRING", "BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39)))
+_STRING_OR_INTEGER = r"^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))"
 
 
-def _text_shaped(value: Column, shape: str) -> Column:
-    return F.regexp_substr(value.cast("string"), F.lit(rf"\A{shape}\z"))
+def _text_shaped(value: Leaf, shape: str) -> Column:
+    return F.when(value.text.rlike(rf"\A{shape}\z"), value.text)
 
 
-def to_text(value: Column) -> Column:
+def to_text(value: Leaf) -> Column:
     """Strings unchanged and integers as digits."""
-    return F.when(F.schema_of_variant(value).isin(*_TEXT_TYPES), value.cast("string"))
+    return F.when(value.kind.rlike(_STRING_OR_INTEGER), value.text)
 
 
-def to_double(value: Column) -> Column:
+def to_double(value: Leaf) -> Column:
     """Finite numbers and decimal strings."""
     number = _text_shaped(value, _DECIMAL).cast("double")
     return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
-def to_integer(value: Column) -> Column:
+def to_integer(value: Leaf) -> Column:
     """Numbers truncated toward zero and integer strings, within 32 bits: 3.7 gives 3, but "3.7" null."""
-    return F.when(value.cast("string").rlike(rf"\A{_DECIMAL}\z"), value.try_cast("int"))
+    fraction = F.when(value.kind.rlike("^(DECIMAL|DOUBLE)"), value.text).try_cast("double")
+    return F.coalesce(_text_shaped(value, _INTEGER).try_cast("int"), fraction.try_cast("int"))
 
 
-def to_boolean(value: Column) -> Column:
+def to_boolean(value: Leaf) -> Column:
     """False for false, zero, and strings that are empty or all zeros; true for other scalars, even "false"."""
-    return F.when(is_string(value), value.cast("string").rlike("[^0]")).otherwise(value.try_cast("boolean"))
+    other_scalar = F.coalesce(value.text.try_cast("boolean"), value.text.try_cast("double") != 0)
+    return F.when(value.kind == "STRING", value.text.rlike("[^0]")).otherwise(other_scalar)
 
 
-def to_date(value: Column) -> Column:
+def to_date(value: Leaf) -> Column:
     """Strings like ``2024-03-04`` or ``2024-3-4`` that name a real day."""
     return _text_shaped(value, _DAY).try_cast("date")
 
 
-def to_minute(value: Column) -> Column:
+def to_minute(value: Leaf) -> Column:
     """Strings like ``2024-03-04 09:15``, as clock time without a zone."""
     return _text_shaped(value, _MINUTE).try_cast("timestamp_ntz")
 
 
-def to_second(value: Column) -> Column:
+def to_second(value: Leaf) -> Column:
     """Strings like ``2024-03-04 09:15:30``, as clock time without a zone."""
     return _text_shaped(value, _SECOND).try_cast("timestamp_ntz")
 
 
-def day_in_any_format(value: Column) -> Column:
+def day_in_any_format(value: Leaf) -> Column:
     """A struct of ``time_format`` and ``day`` for a string in any of the three formats; otherwise null."""
-    parsed = {"minutes": to_minute(value), "seconds": to_second(value), "day": to_date(value)}
+
+    def named(name: str, time: Column) -> Column:
+        return F.when(time.isNotNull(), F.struct(F.lit(name).alias("time_format"), time.cast("date").alias("day")))
+
     return F.coalesce(
-        *(
-            F.when(time.isNotNull(), F.struct(F.lit(name).alias("time_format"), time.cast("date").alias("day")))
-            for name, time in parsed.items()
-        )
+        named("minutes", to_minute(value)), named("seconds", to_second(value)), named("day", to_date(value))
     )
 
 
-def extract_date(value: Column) -> Column:
-    """Cut a string at its first space; leave other values as they are."""
-    first_word = F.substring_index(value.cast("string"), " ", 1)
-    return F.when(is_string(value), first_word.cast("variant")).otherwise(value)
+def extract_date(value: Leaf) -> Leaf:
+    """Cut a string at its first space. Other scalars have no spaces."""
+    return Leaf(F.substring_index(value.text, " ", 1), value.kind)
 
 
 class Conversion(NamedTuple):
     spark_type: DataType
-    apply: Callable[[Column], Column]
+    apply: Callable[[Leaf], Column]
 
 
 # The type and transformation names that a column configuration may use.
@@ -100,4 +102,4 @@ CONVERSIONS = {
     "TIMESTAMP": Conversion(TimestampNTZType(), to_second),
 }
 
-TRANSFORMATIONS: dict[str, Callable[[Column], Column]] = {"extract_date": extract_date}
+TRANSFORMATIONS: dict[str, Callable[[Leaf], Leaf]] = {"extract_date": extract_date}

@@ -1,6 +1,11 @@
-"""Looking into JSON held as ``VARIANT``, which tells a number from a numeric string and null from absent."""
+"""Looking into JSON held as ``VARIANT``, which tells a number from a numeric string and null from absent.
+
+Taking a part of a ``VARIANT`` as another ``VARIANT`` copies all of that part. Questions about a value are
+therefore put as casts that copy as little as possible.
+"""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,46 +13,62 @@ from pyspark.sql import functions as F
 _END = "end of the delivered text"
 
 
-def parse_whole(text: Column) -> Column:
-    """The JSON value of ``text``; null unless the whole text is exactly one value.
+class Leaf(NamedTuple):
+    """A value as ``text``, null if it is missing, and as the ``kind`` that Spark names, such as ``STRING``."""
+
+    text: Column
+    kind: Column
 
-    Spark's parser stops after the first value and would accept two files run together. Parsing the text as
-    the first element of an array, followed by an end marker, makes it read to the last character.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
 
-    def unwrap(pair: Column) -> Column:
-        complete = F.try_variant_get(pair, "$[1]", "string") == _END
-        return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
+class JsonValue(NamedTuple):
+    """What lies at ``path`` in a ``VARIANT`` column. It is absent where a non-object is in the way."""
 
-    # The lambda binds the parsed value, so that the text is parsed once although it is looked at twice.
-    return F.transform(F.array(wrapped), unwrap)[0]
+    root: Column | str
+    path: str = "$"
 
+    def at(self, names: Sequence[str]) -> "JsonValue":
+        steps = (f"['{name}']" if '"' in name else f'["{name}"]' for name in names)
+        return JsonValue(self.root, self.path + "".join(steps))
 
-def at(value: Column, path: Sequence[str], data_type: str = "variant") -> Column:
-    """What lies at ``path``; SQL null where a member is absent or a non-object is in the way."""
-    steps = "".join(f"['{step}']" if '"' in step else f'["{step}"]' for step in path)
-    return F.try_variant_get(value, "$" + steps, data_type)
+    def as_type(self, data_type: str) -> Column:
+        return F.try_variant_get(self.root, self.path, data_type)
 
+    def is_present(self) -> Column:
+        """Whether there is any value, be it JSON null."""
+        return F.isnotnull(self.as_type("variant"))
 
-def is_object(value: Column) -> Column:
-    return at(value, (), "struct<>").isNotNull()
+    def is_missing(self) -> Column:
+        """Whether the value is absent or JSON null."""
+        return F.isnull(self.as_type("string"))
 
+    def is_object(self) -> Column:
+        return F.isnotnull(self.as_type("struct<>"))
 
-def is_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
+    def members(self) -> Column:
+        """An object as a map; null for anything else."""
+        return self.as_type("map<string,variant>")
 
+    def elements(self) -> Column:
+        """An array's elements; null for anything else."""
+        return self.as_type("array<variant>")
 
-def is_missing(value: Column) -> Column:
-    """Whether the value is absent or JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+    def object_count(self) -> Column:
+        """The length of an array that holds nothing but objects; null for anything else."""
+        objects = self.as_type("array<struct<>>")
+        return F.when(F.forall(objects, F.isnotnull), F.array_size(objects))
 
+    def leaf(self) -> Leaf:
+        return Leaf(self.as_type("string"), F.schema_of_variant(self.as_type("variant")))
 
-def members(value: Column) -> Column:
-    """An object as a map; null for anything else."""
-    return at(value, (), "map<string,variant>")
+
+def parse_to_the_end(text: Column) -> Column:
+    """Parse ``text`` as the first element of an array whose second is an end marker; see ``whole_value``.
+
+    Spark's parser stops after the first value, and would otherwise accept two files run together.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
 
 
-def elements(value: Column, path: Sequence[str] = ()) -> Column:
-    """The array at ``path``; null for anything else."""
-    return at(value, path, "array<variant>")
+def whole_value(parsed: Column) -> JsonValue:
+    """The value that ``parse_to_the_end`` read. It is absent unless the text was exactly one JSON value."""
+    return JsonValue(F.when(F.try_variant_get(parsed, "$[1]", "string") == _END, parsed), "$[0]")

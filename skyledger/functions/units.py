@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 class UnitPair(NamedTuple):
     """Two columns for which ``second = first * times / per + offset``."""
 
-    measure: str
     first: str
     second: str
     times: float = 1
@@ -25,10 +24,10 @@ class UnitPair(NamedTuple):
 
 # The conversion factors that the feeds use.
 UNIT_PAIRS = (
-    UnitPair("maxtemp", "maxtemp_c", "maxtemp_f", times=9, per=5, offset=32),
-    UnitPair("mintemp", "mintemp_c", "mintemp_f", times=9, per=5, offset=32),
-    UnitPair("avgtemp", "avgtemp_c", "avgtemp_f", times=9, per=5, offset=32),
-    UnitPair("maxwind", "maxwind_mph", "maxwind_kph", times=1.60934),
-    UnitPair("totalprecip", "totalprecip_mm", "totalprecip_in", per=25.4),
-    UnitPair("avgvis", "avgvis_km", "avgvis_miles", times=0.621371),
+    UnitPair("maxtemp_c", "maxtemp_f", times=9, per=5, offset=32),
+    UnitPair("mintemp_c", "mintemp_f", times=9, per=5, offset=32),
+    UnitPair("avgtemp_c", "avgtemp_f", times=9, per=5, offset=32),
+    UnitPair("maxwind_mph", "maxwind_kph", times=1.60934),
+    UnitPair("totalprecip_mm", "totalprecip_in", per=25.4),
+    UnitPair("avgvis_km", "avgvis_miles", times=0.621371),
 )

@@ -13,78 +13,91 @@ from pyspark.sql import functions as F
 
 from skyledger.config.layouts import ColumnSpec, JsonPath, TableLayout
 from skyledger.functions.convert import CONVERSIONS, TRANSFORMATIONS
-from skyledger.functions.json_values import at, elements, is_missing, is_object, members, parse_whole
+from skyledger.functions.json_values import JsonValue, parse_to_the_end, whole_value
 from skyledger.functions.validate import VALIDATORS
 
+ENTRY = JsonValue("entry")
+_ELEMENT = JsonValue("element")
+
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """Replace ``body`` by its parsed ``content``, and name the ``document_fault`` of those without entries.
+    """Replace ``body`` by the map of its ``members``, and name the ``document_fault`` of those that have none.
 
     Only faulty documents keep their text, as ``faulty_body``.
     """
-    content = F.col("content")
+    content = whole_value(F.col("_parsed"))
     fault = (
-        F.when(content.isNull(), "malformed")
-        .when(~is_object(content), "not_object")
-        .when(F.size(members(content)) == 0, "empty")
+        F.when(F.size("members") > 0, None)
+        .when(F.isnotnull("members"), "empty")
+        .when(content.is_present(), "not_object")
+        .otherwise("malformed")
+    )
+    return (
+        documents.withColumn("_parsed", parse_to_the_end(F.col("body")))
+        .withColumn("members", content.members())
+        .withColumn("document_fault", fault)
+        .withColumn("faulty_body", F.when(F.isnotnull("document_fault"), F.col("body")))
+        .drop("body", "_parsed")
     )
-    parsed = documents.withColumn("content", parse_whole(F.col("body"))).withColumn("document_fault", fault)
-    return parsed.withColumn("faulty_body", F.when(F.col("document_fault").isNotNull(), F.col("body"))).drop("body")
 
 
-def city_entries(parsed: DataFrame) -> DataFrame:
-    """One row per member with a non-empty key, ``location_id``, and an object as its value, ``entry``."""
-    exploded = parsed.select("*", F.explode(members(F.col("content"))).alias("location_id", "entry"))
-    return exploded.where(_is_entry(F.col("location_id"), F.col("entry"))).drop(
-        "content", "document_fault", "faulty_body"
-    )
+def _each_member(parsed: DataFrame, key: str) -> DataFrame:
+    # For an inner explode Spark would add a filter on the map, and parse each document again for it.
+    return parsed.select("*", F.explode_outer("members").alias(key, "entry")).drop("members")
+
+
+def _is_entry(key: Column, value: JsonValue) -> Column:
+    return (key != "") & value.is_object()
 
 
-def _is_entry(key: Column, value: Column) -> Column:
-    return (key != "") & is_object(value)
+def city_entries(parsed: DataFrame) -> DataFrame:
+    """One row per member with a non-empty key, ``location_id``, and an object as its value, ``entry``."""
+    members = _each_member(parsed, "location_id").drop("document_fault", "faulty_body")
+    return members.where(_is_entry(F.col("location_id"), ENTRY))
 
 
-def _parents(paths: Iterable[JsonPath]) -> list[JsonPath]:
-    return sorted({path[:depth] for path in paths for depth in range(1, len(path))})
+def _sections(entry: JsonValue, paths: Iterable[JsonPath]) -> list[JsonValue]:
+    """The objects that lie on the way to any of ``paths``."""
+    return [entry.at(way) for way in sorted({path[:depth] for path in paths for depth in range(1, len(path))})]
 
 
-def is_misshapen(entry: Column, layout: TableLayout) -> Column:
+def is_misshapen(entry: JsonValue, layout: TableLayout) -> Column:
     """Whether a section of the entry that the table reads from is of the wrong kind.
 
     A section with single values may be absent or null. An array, and the way to it, may be absent but not
     null, and must hold only objects. Bad single values are no fault of the entry.
     """
-    sections = _parents(spec.value_path for spec in layout.columns if spec.array_path is None)
-    faults = [~is_object(at(entry, path)) & ~is_missing(at(entry, path)) for path in sections]
-    if (array := layout.array_path) is not None:
-        faults += [~is_object(at(entry, path)) & at(entry, path).isNotNull() for path in _parents([array])]
-        faults.append(F.coalesce(~F.forall(elements(entry, array), is_object), at(entry, array).isNotNull()))
+    single_values = [spec.value_path for spec in layout.columns if spec.array_path is None]
+    faults = [~section.is_object() & ~section.is_missing() for section in _sections(entry, single_values)]
+    if (path := layout.array_path) is not None:
+        faults += [~section.is_object() & section.is_present() for section in _sections(entry, [path])]
+        faults.append(F.isnull(entry.at(path).object_count()) & entry.at(path).is_present())
     return reduce(operator.or_, faults, F.lit(False))
 
 
-def strict_row_count(content: Column, layout: TableLayout) -> Column:
-    """How many records a document gives the table if it is taken whole or not at all; 0 if not at all."""
+def strict_row_count(layout: TableLayout) -> Column:
+    """How many records a parsed document gives the table if it is taken whole or not at all; 0 if not at all."""
 
-    def records_in(key: Column, entry: Column) -> Column:
-        count = F.lit(1) if layout.array_path is None else F.array_size(elements(entry, layout.array_path))
+    def records_in(key: Column, value: Column) -> Column:
+        entry = JsonValue(value)
+        count = F.lit(1) if layout.array_path is None else entry.at(layout.array_path).object_count()
         return F.when(_is_entry(key, entry) & ~is_misshapen(entry, layout), F.coalesce(count, F.lit(0)))
 
     # A faulty member counts as null, which makes the whole sum null.
-    counts = F.map_values(F.transform_values(members(content), records_in))
+    counts = F.map_values(F.transform_values("members", records_in))
     return F.coalesce(F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count), F.lit(0))
 
 
 def rejects(parsed: DataFrame, layouts: Iterable[TableLayout]) -> DataFrame:
     """The faulty documents and members, each with the first ``reason`` that applies and its text."""
-    key, entry = F.col("entry_key"), F.col("entry")
-    entry_fault = F.when(key == "", "empty_key").when(~is_object(entry), "entry_not_object")
+    entry_fault = F.when(F.col("entry_key") == "", "empty_key").when(~ENTRY.is_object(), "entry_not_object")
     for layout in layouts:
-        entry_fault = entry_fault.when(is_misshapen(entry, layout), f"bad_{layout.name}")
+        entry_fault = entry_fault.when(is_misshapen(ENTRY, layout), f"bad_{layout.name}")
     return (
-        parsed.select("*", F.explode_outer(members(F.col("content"))).alias("entry_key", "entry"))
+        _each_member(parsed, "entry_key")
         .withColumn("reason", F.coalesce("document_fault", entry_fault))
-        .where(F.col("reason").isNotNull())
-        .withColumn("rejected_text", F.coalesce("faulty_body", F.to_json(entry)))
+        .where(F.isnotnull("reason"))
+        .withColumn("rejected_text", F.coalesce("faulty_body", F.to_json("entry")))
         .select("doc_id", "feed_id", "exec_date", "object_name", "entry_key", "reason", "rejected_text")
     )
 
@@ -92,25 +105,26 @@ def rejects(parsed: DataFrame, layouts: Iterable[TableLayout]) -> DataFrame:
 def _converted(
     entries: DataFrame, specs: Sequence[ColumnSpec], array: JsonPath | None, keep: Sequence[str]
 ) -> DataFrame:
-    """One row per record, with ``_raw_<n>`` and ``_typed_<n>`` for the n-th of ``specs``.
+    """One row per record, with the text ``_raw_<n>`` and the value ``_typed_<n>`` for the n-th of ``specs``.
 
     Lookup and conversion are projections of their own, so that each happens once per value however often
     the next step uses it.
     """
     records = entries
     if array is not None:
-        exploded = F.posexplode(elements(F.col("entry"), array)).alias("day_index", "element")
-        records, keep = entries.select("*", exploded).where(is_object(F.col("element"))), [*keep, "day_index"]
+        exploded = F.posexplode(ENTRY.at(array).elements()).alias("day_index", "element")
+        records, keep = entries.select("*", exploded).where(_ELEMENT.is_object()), [*keep, "day_index"]
 
     raw, typed = {}, {}
     for n, spec in enumerate(specs):
-        raw[f"_raw_{n}"] = at(F.col("entry" if spec.array_path is None else "element"), spec.value_path)
-        value = F.col(f"_raw_{n}")
+        found = (ENTRY if spec.array_path is None else _ELEMENT).at(spec.value_path).leaf()
+        raw[f"_raw_{n}"] = found.text
+        value = found._replace(text=F.col(f"_raw_{n}"))
         if spec.transformation in TRANSFORMATIONS:
             value = TRANSFORMATIONS[spec.transformation](value)
         conversion = CONVERSIONS.get(spec.data_type)
         typed[f"_typed_{n}"] = conversion.apply(value) if conversion else F.lit(None).cast(spec.spark_type)
-    return records.withColumns(raw).select(*keep, *raw).withColumns(typed)
+    return records.withColumns(raw).withColumns(typed).selectExpr(*keep, *raw, *typed)
 
 
 def _checked(spec: ColumnSpec, n: int) -> Column:
@@ -130,7 +144,7 @@ def usable_records(parsed: DataFrame, layout: TableLayout, keep: Sequence[str])
     """The records worth staging: a misshapen entry gives none, but the good objects of a bad array count."""
     entries = city_entries(parsed)
     if layout.array_path is None:
-        entries = entries.where(~is_misshapen(F.col("entry"), layout))
+        entries = entries.where(~is_misshapen(ENTRY, layout))
     return typed_records(entries, layout, [*keep, "location_id"])
 
 
@@ -139,8 +153,7 @@ def count_outcomes(entries: DataFrame, specs: Sequence[ColumnSpec], array: JsonP
     records = F.count("*")
     outcomes = []
     for n, spec in enumerate(specs):
-        present = F.count_if(~is_missing(F.col(f"_raw_{n}")))
-        converted, kept = F.count(f"_typed_{n}"), F.count(_checked(spec, n))
+        present, converted, kept = F.count(f"_raw_{n}"), F.count(f"_typed_{n}"), F.count(_checked(spec, n))
         outcomes.append(
             F.struct(
                 F.lit(spec.spec_id).cast("long").alias("spec_id"),

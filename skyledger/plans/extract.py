@@ -56,7 +56,7 @@ def stage_documents(
     parsed, days = _parse_days(documents, days)
 
     def stage(layout: TableLayout) -> None:
-        accepted = parsed.where(flatten.strict_row_count(F.col("content"), layout) > 0) if strict else parsed
+        accepted = parsed.where(flatten.strict_row_count(layout) > 0) if strict else parsed
         records = flatten.usable_records(accepted, layout, ["doc_id", "received_at", "exec_date"])
         lake.staging(layout.name).replace(_stamped(records, run), days)
 
@@ -131,7 +131,7 @@ def _staging_report(parsed: DataFrame, layouts: Sequence[TableLayout]) -> DataFr
     verdicts = (
         F.struct(
             F.lit(layout.name).alias("table_name"),
-            flatten.strict_row_count(F.col("content"), layout).alias("staged_rows"),
+            flatten.strict_row_count(layout).alias("staged_rows"),
         )
         for layout in layouts
     )

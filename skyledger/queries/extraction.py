@@ -9,6 +9,7 @@ from skyledger.analytics import documents
 from skyledger.config.layouts import default_layouts
 from skyledger.plans import extract
 from skyledger.plans.run import Run
+from skyledger.queries import FIRST_DOCUMENT_DAY, LAST_DOCUMENT_DAY
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.documents import LandingZone
 from skyledger.sources.lake import Lake
@@ -71,3 +72,10 @@ def staging_day_from_content(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every JSON path and kind of value in the documents, to spot new fields and changed types."""
     return documents.path_inventory(Dataset(spark, data_dir).documents())
+
+
+def feed_delivery_report(
+    spark: SparkSession, data_dir: str, start: date = FIRST_DOCUMENT_DAY, end: date = LAST_DOCUMENT_DAY
+) -> DataFrame:
+    """Count each feed's missing, late, unusable and repeated deliveries, to know which senders to chase."""
+    return documents.feed_report(Dataset(spark, data_dir).documents(), start, end)

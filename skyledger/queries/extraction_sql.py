@@ -223,3 +223,14 @@ SELECT path, CASE WHEN kind IN {_NUMBER} THEN 'number' WHEN kind = 'VARCHAR' THE
         AS json_kind,
     count(*) AS occurrences, count(DISTINCT doc_id) AS doc_count, min(exec_date) AS first_day, max(exec_date) AS last_day
 FROM nodes GROUP BY ALL"""
+
+FEED_DELIVERY_REPORT_SQL = f"""
+WITH days AS (
+    SELECT feed_id, count(*) AS deliveries, min(received_at)::DATE - exec_date AS delay,
+        last(CASE WHEN {_BODY_KIND} = 'OBJECT' THEN len(json_keys(body)) ELSE 0 END ORDER BY received_at, doc_id)
+            AS members
+    FROM day_documents WHERE exec_date BETWEEN '2024-03-04' AND '2024-03-10' GROUP BY feed_id, exec_date)
+SELECT feed_id, 7 - count(*) AS missing_days, count(*) FILTER (delay > 0) AS late_days,
+    count(*) FILTER (members = 0) AS unusable_days, sum(deliveries - 1)::BIGINT AS redeliveries,
+    max(delay)::INT AS longest_delay_days
+FROM days GROUP BY feed_id"""

@@ -17,6 +17,11 @@ def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return verification.revisions(Dataset(spark, data_dir).staged("forecast"))
 
 
+def alert_reliability_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how often alerts raised days ahead are confirmed or withdrawn on the day, or come unannounced."""
+    return verification.alert_reliability(Dataset(spark, data_dir).staged("forecast"))
+
+
 def condition_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-count forecast against observed conditions."""
     data = Dataset(spark, data_dir)

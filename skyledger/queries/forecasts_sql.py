@@ -34,6 +34,17 @@ SELECT *, {round2("maxtemp_c - previous_maxtemp_c")} AS change_c,
         WHEN maxtemp_c <= 35 AND previous_maxtemp_c > 35 THEN 'withdrawn' ELSE 'same' END AS heat_change
 FROM steps WHERE previous_load_day NOTNULL"""
 
+ALERT_RELIABILITY_BY_LEAD_SQL = f"""
+WITH calls AS (
+    SELECT location_id, date, (date - load_day)::INT AS lead_days, kind,
+        coalesce(bool_or(if(kind = 'heat', {HEAT}, {STORM})), false) AS raised
+    FROM {ISSUE_ROWS}, (VALUES ('heat'), ('storm')) kinds(kind) GROUP BY ALL)
+SELECT kind, early.lead_days, count(*) AS city_days, count(*) FILTER (early.raised AND late.raised) AS confirmed,
+    count(*) FILTER (early.raised AND NOT late.raised) AS withdrawn,
+    count(*) FILTER (late.raised AND NOT early.raised) AS unannounced
+FROM calls early JOIN calls late USING (location_id, date, kind)
+WHERE early.lead_days > 0 AND late.lead_days = 0 GROUP BY ALL"""
+
 CONDITION_CONFUSION_SQL = f"""
 SELECT *, pairs / sum(pairs) OVER (PARTITION BY forecast_code) AS share
 FROM (

@@ -75,3 +75,13 @@ def forecast_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_unit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill null forecast values from the other unit, and derive missing means and flags."""
     return repair.repair_units(Dataset(spark, data_dir).base("forecast"))
+
+
+def unit_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the forecast measures whose two units contradict each other, which no range check notices."""
+    return audits.unit_disagreements(Dataset(spark, data_dir).base("forecast"))
+
+
+def lookalike_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the location ids that are probably one city spelt in several ways."""
+    return audits.lookalike_locations(Dataset(spark, data_dir).base("location"))

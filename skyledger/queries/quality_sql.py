@@ -146,3 +146,21 @@ _REPAIRED_COLUMNS = ",\n".join(f"coalesce(f.{name}, {fill}) AS {name}" for name,
 _REPAIRED_CELLS = " + ".join(f"(f.{name} IS NULL AND {fill} IS NOT NULL)::INT" for name, fill in _FILLS.items())
 
 REPAIR_UNIT_COLUMNS_SQL = f"SELECT location_id, date, {_REPAIRED_COLUMNS}, {_REPAIRED_CELLS} AS repaired FROM base_forecast f"
+
+UNIT_DISAGREEMENTS_SQL = " UNION ALL ".join(
+    f"""SELECT location_id, date, batch_id, '{stated}' AS column_name, {stated} AS stated, {round2(due)} AS expected
+    FROM base_forecast WHERE abs({stated} - ({due})) > 0.005 * (1 + {factor}) + 1e-9"""
+    for stated, due, factor in [
+        ("maxtemp_f", "maxtemp_c * 9 / 5 + 32", "9 / 5"),
+        ("mintemp_f", "mintemp_c * 9 / 5 + 32", "9 / 5"),
+        ("avgtemp_f", "avgtemp_c * 9 / 5 + 32", "9 / 5"),
+        ("maxwind_kph", "maxwind_mph * 1.60934", "1.60934"),
+        ("totalprecip_in", "totalprecip_mm / 25.4", "1 / 25.4"),
+        ("avgvis_miles", "avgvis_km * 0.621371", "0.621371"),
+    ]
+)
+
+LOOKALIKE_LOCATIONS_SQL = """
+SELECT location_id, min(location_id) OVER alike AS first_id, count(*) OVER alike AS spellings
+FROM (SELECT DISTINCT location_id FROM base_location)
+WINDOW alike AS (PARTITION BY lower(strip_accents(trim(location_id)))) QUALIFY spellings > 1"""

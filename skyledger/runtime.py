@@ -28,6 +28,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs run many small plans side by side, more than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a table's day folders needs no task for each of them.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
 # Inputs up to this size come in too few file splits and shuffle blocks to keep the cores busy by themselves.

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from skyledger import schemas
 from skyledger.config.layouts import Layouts, layouts_from_table
 from skyledger.config.rules import Rule, rules_from_table
+from skyledger.sources.files import FilePath
 from skyledger.sources.lake import Lake
 
 # A backlog is worked off in micro-batches of at most this much input.
@@ -16,8 +17,9 @@ MICRO_BATCH_BYTES = 64 << 30
 
 def read_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Follow a Parquet folder, or a single file, as a stream."""
+    path = str(FilePath(spark, path).required())
     # Spark's file stream wants a folder unless the path is a pattern, so the last step is made into one.
-    parent, slash, name = re.sub(r"([\\{}\[\]*?,])", r"\\\1", path.rstrip("/")).rpartition("/")
+    parent, slash, name = re.sub(r"([\\{}\[\]*?,])", r"\\\1", path).rpartition("/")
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
     # By default a file is skipped if it is a week older than the newest one; late files must count.
     return reader.option("maxFileAge", "36500d").parquet(f"{parent}{slash}{{{name}}}")

@@ -34,6 +34,12 @@ class FilePath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def required(self) -> "FilePath":
+        """The qualified path, for readers that would take an absent one for an empty table."""
+        if not self.exists():
+            raise FileNotFoundError(self._text)
+        return self.qualified()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is absent."""
         if not self.exists():

@@ -97,7 +97,7 @@ class Table:
         """Start the table from existing Parquet data without copying it. The first change takes it in."""
         if self.exists():
             raise FileExistsError(f"there is a table at {self.path} already")
-        self._commit(Commit(1, schema, adopted=str(FilePath(self.spark, path).qualified())))
+        self._commit(Commit(1, schema, adopted=str(FilePath(self.spark, path).required())))
 
     def replace(self, rows: DataFrame, days: Days | None = None, notes: Mapping | None = None) -> None:
         """Put ``rows`` in place of the whole table or of its ``days``. The table takes on their columns."""

@@ -9,7 +9,7 @@ from skyledger.operators.latest import latest_row, standing_rows
 from skyledger.runtime import spread
 from skyledger.schemas import BATCH_ORDER, CITY_DAY, DELIVERY_ORDER
 from skyledger.sources.table import Table, distinct_days
-from skyledger.streaming.live import LiveTable, StreamJob, folding, unchanged
+from skyledger.streaming.live import LiveTable, StreamJob, folding
 
 READING = ("location_id", "last_updated", "temp_c", "condition_code")
 
@@ -46,7 +46,7 @@ def observations_from_documents(documents: DataFrame, layouts: Layouts | None =
 def standing_forecasts(staged_forecast: DataFrame) -> StreamJob:
     """Keep the rows of the last batch per city and date, even if an older batch arrives later."""
     store = folding(lambda rows: standing_rows(rows, CITY_DAY, BATCH_ORDER))
-    return StreamJob(staged_forecast, (LiveTable("forecast", unchanged, store, "date"),))
+    return StreamJob(staged_forecast, (LiveTable("forecast", None, store, "date"),))
 
 
 def distinct_readings(staged_current: DataFrame) -> StreamJob:

@@ -1,6 +1,7 @@
 """Applying a stream to stored tables exactly once."""
 
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,12 +28,12 @@ def folding(fold: Transform) -> Store:
 class LiveTable:
     """A table fed by a stream.
 
-    ``summarise`` turns a micro-batch into rows of the table's layout, ``store`` brings them into the table in
-    one commit, and ``present`` turns the table into what its readers want.
+    ``summarise`` turns a micro-batch into rows of the table's layout, unless it has that already. ``store``
+    brings them into the table in one commit, and ``present`` turns the table into what its readers want.
     """
 
     name: str
-    summarise: Transform
+    summarise: Transform | None
     store: Store
     day_column: str | None = None
     present: Transform = unchanged
@@ -80,6 +81,11 @@ class StreamJob:
             applied = table.head().notes.get("epoch")
             if applied is not None and applied > epoch:
                 raise RuntimeError(f"{table.path} is ahead of its stream's checkpoint")
-            if applied != epoch or self.output_mode == "update":
-                with cached(live.summarise(batch)) as rows:
-                    live.store(table, rows, {"epoch": epoch})
+            stateful = self.output_mode == "update"
+            if applied == epoch and not stateful:
+                continue
+            rows = live.summarise(batch) if live.summarise else batch
+            # Merging reads the rows twice. Plain input is cheaper to read again than to cache.
+            worth_caching = stateful or (live.summarise and applied is not None)
+            with cached(rows) if worth_caching else nullcontext():
+                live.store(table, rows, {"epoch": epoch})

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock, convert, numbers, validate
-from skyledger.functions.json_values import at, parse_whole
+from skyledger.functions.json_values import JsonValue, parse_to_the_end, whole_value
 from skyledger.runtime import local_rows
 from tests.support import settings
 
@@ -51,6 +51,10 @@ PASSING_AND_FAILING = {
 }
 
 
+def parsed(text):
+    return whole_value(parse_to_the_end(text))
+
+
 def apply(spark, function, data_type, inputs):
     rows = local_rows(spark, [(value,) for value in inputs], f"value {data_type}")
     return [row[0] for row in rows.select(function(F.col("value"))).collect()]
@@ -61,7 +65,7 @@ def apply(spark, function, data_type, inputs):
 def test_conversion(spark, data_type, ansi):
     cases = CONVERTED[data_type]
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        found = apply(spark, lambda text: convert.CONVERSIONS[data_type].apply(F.parse_json(text)), "string", cases)
+        found = apply(spark, lambda text: convert.CONVERSIONS[data_type].apply(parsed(text).leaf()), "string", cases)
     assert dict(zip(cases, found, strict=True)) == cases
 
 
@@ -75,13 +79,13 @@ def test_validator(spark, name):
 def test_only_a_whole_json_text_is_parsed(spark):
     # Broken texts made up for the test.
     broken = [None, "", "{} x", "{}{}", "{},{}", "{}]", '{"a": NaN}', '{"a": 1,}', "{'a': 1}", '{"a": 1']
-    found = apply(spark, lambda text: F.to_json(parse_whole(text)), "string", [' {"a": 1}\n', "null", *broken])
+    found = apply(spark, lambda text: F.to_json(parsed(text).as_type("variant")), "string", [' {"a": 1}\n', "null", *broken])
     assert found == ['{"a":1}', "null"] + [None] * len(broken)
 
 
 def test_paths_may_hold_odd_member_names(spark):
     text = '{"a b": {"say \\"c\\"": 1}}'
-    assert apply(spark, lambda body: at(parse_whole(body), ["a b", 'say "c"'], "int"), "string", [text]) == [1]
+    assert apply(spark, lambda body: parsed(body).at(["a b", 'say "c"']).as_type("int"), "string", [text]) == [1]
 
 
 def test_round2_agrees_with_decimal_arithmetic(spark):

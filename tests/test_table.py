@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger import runtime
 from skyledger.runtime import local_rows
+from skyledger.sources.dataset import Dataset
 from skyledger.sources.files import FilePath
 from skyledger.sources.lake import Lake
 from tests.support import day, values
@@ -79,6 +80,13 @@ def test_adopted_files_are_only_read(spark, lake, tmp_path):
     assert {path: path.read_bytes() for path in (tmp_path / "history").iterdir()} == before
 
 
+def test_a_mistyped_folder_is_not_taken_for_empty_data(spark, tmp_path):
+    data = Dataset(spark, tmp_path / "mistyped")
+    for read in (data.scratch_lake, data.document_stream):
+        with pytest.raises(FileNotFoundError):
+            read()
+
+
 def test_large_writes_give_the_same_table(spark, table, monkeypatch):
     monkeypatch.setattr(runtime, "SMALL_INPUT_BYTES", 0)
     table.replace(table.read())
