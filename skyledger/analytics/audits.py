@@ -16,8 +16,11 @@ from skyledger.schemas import AUDIT_COLUMNS, BATCH_ORDER, CITY_DAY, business_key
 
 def load_changes(forecast: DataFrame, staged_forecast: DataFrame) -> DataFrame:
     """The stored forecast rows that a load would delete, each with the batch that would stand in its place."""
-    batches = dated(staged_forecast).groupBy(*CITY_DAY, *BATCH_ORDER).agg(
-        F.col("batch_id").alias("new_batch_id"), F.count("*").alias("new_rows"), F.max("maxtemp_c").alias("new_maxtemp_c")
+    batches = (
+        dated(staged_forecast)
+        .groupBy(*CITY_DAY, *BATCH_ORDER)
+        .agg(F.count("*").alias("new_rows"), F.max("maxtemp_c").alias("new_maxtemp_c"))
+        .withColumn("new_batch_id", F.col("batch_id"))
     )
     standing = latest_row(batches, CITY_DAY, BATCH_ORDER, ["new_batch_id", "new_rows", "new_maxtemp_c"])
     stored = forecast.selectExpr(*CITY_DAY, "batch_id AS old_batch_id", "maxtemp_c AS old_maxtemp_c")
@@ -85,8 +88,8 @@ def unit_disagreements(forecast: DataFrame) -> DataFrame:
     def finding(pair: UnitPair) -> Column:
         stated, expected = F.col(pair.second), pair.second_from_first()
         slack = 0.005 * (1 + pair.times / pair.per) + 1e-9
-        details = F.struct(F.lit(pair.second).alias("column_name"), stated.alias("stated"), round2(expected).alias("expected"))
-        return F.when(F.abs(stated - expected) > slack, details)
+        details = (F.lit(pair.second).alias("column_name"), stated.alias("stated"), round2(expected).alias("expected"))
+        return F.when(F.abs(stated - expected) > slack, F.struct(*details))
 
     return forecast.select(*CITY_DAY, "batch_id", F.inline(F.array_compact(F.array(*map(finding, UNIT_PAIRS)))))
 

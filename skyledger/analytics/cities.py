@@ -39,10 +39,12 @@ def city_outlook(
     known = current.where((day <= day_literal(today)) & F.col("temp_c").isNotNull())
     observed = latest_row(known, ["location_id"], ["date", *LOAD_ORDER], ["date", "temp_c"])
 
-    days = [F.date_add(day_literal(today), ahead) for ahead in range(len(OUTLOOK_COLUMNS))]
-    ahead = forecast.where(day.between(days[0], days[-1])).groupBy("location_id").agg(
-        *(F.max(F.when(day == on, F.col("maxtemp_c"))).alias(name) for on, name in zip(days, OUTLOOK_COLUMNS, strict=True)),
-        F.bool_or(thresholds.alert()).alias("any_alert"),
+    days = {name: F.date_add(day_literal(today), offset) for offset, name in enumerate(OUTLOOK_COLUMNS)}
+    highs = (F.max(F.when(day == on, F.col("maxtemp_c"))).alias(name) for name, on in days.items())
+    ahead = (
+        forecast.where(day.isin(*days.values()))
+        .groupBy("location_id")
+        .agg(*highs, F.bool_or(thresholds.alert()).alias("any_alert"))
     )
     return (
         places(location, ["name", "country"])
@@ -58,8 +60,9 @@ def temperature_map(current: DataFrame, location: DataFrame, reach_cells: int =
     ``round_no`` is 0 for an observed cell and otherwise the ring in which the cell was filled.
     """
     latitude, longitude = F.col("latitude"), F.col("longitude")
-    on_the_map = places(location, ["latitude", "longitude"]).where(latitude.between(-90, 90) & longitude.between(-180, 180))
-    homes = on_the_map.select(
+    on_the_map = latitude.between(-90, 90) & longitude.between(-180, 180)
+    positions = places(location, ["latitude", "longitude"]).where(on_the_map)
+    homes = positions.select(
         "location_id",
         F.least(F.floor(latitude), F.lit(89)).cast("int").alias("cell_lat"),
         _wrapped(F.floor(longitude).cast("int")).alias("cell_lon"),
@@ -87,7 +90,8 @@ def _spread_one_ring(cells: DataFrame, ring: int) -> DataFrame:
     steps = [
         F.struct(F.lit(north).alias("north"), F.lit(east).alias("east")) for north in (0, -1, 1) for east in (0, -1, 1)
     ]
-    offers = cells.select("*", F.inline(F.when(F.col("round_no") == ring - 1, F.array(*steps)).otherwise(F.array(steps[0]))))
+    is_outermost = F.col("round_no") == ring - 1
+    offers = cells.select("*", F.inline(F.when(is_outermost, F.array(*steps)).otherwise(F.array(steps[0]))))
     stays, temp = (F.col("north") == 0) & (F.col("east") == 0), F.col("temp_c")
     return (
         offers.withColumns(

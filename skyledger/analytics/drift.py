@@ -24,7 +24,7 @@ def alert_drift(forecast: DataFrame, staged_forecast: DataFrame) -> DataFrame:
     if days := distinct_days(staged, "load_day"):
         mark = stored[0].agg(F.max("date")).first()[0]
         # The first build has taken all alerts of the history, so only staged rows can add any.
-        stored.append(replay_appends(ALERTS, [arrivals(forecast.limit(0), staged, days[0])], days, mark))
+        stored.append(replay_appends(ALERTS, [arrivals(staged, days[0])], days, mark))
     rebuilt = weather_alerts(standing_rows(staged, CITY_DAY, BATCH_ORDER, forecast))
 
     claims = stack(

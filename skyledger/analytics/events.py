@@ -27,8 +27,10 @@ def heat_waves(forecast: DataFrame, min_days: int = 3, thresholds: Thresholds =
 
 def alert_rollup(forecast: DataFrame, location: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
     """Weekly counts of city-days, heat days, storm days and alerted cities: by region, by country and in all."""
-    days = dated(forecast).groupBy(*CITY_DAY).agg(
-        F.bool_or(thresholds.heat()).alias("heat"), F.bool_or(thresholds.storm()).alias("storm")
+    days = (
+        dated(forecast)
+        .groupBy(*CITY_DAY)
+        .agg(F.bool_or(thresholds.heat()).alias("heat"), F.bool_or(thresholds.storm()).alias("storm"))
     )
     # A city lies in one region, so with one row per city and week even the number of cities is a plain sum.
     weeks = days.groupBy("location_id", week_start("date").alias("week")).agg(
@@ -103,5 +105,6 @@ def _with_episodes(storm_days: DataFrame) -> DataFrame:
     )
     ground_days = days.groupBy("ground", "date").agg(F.bool_or("goes_on").alias("goes_on"))
     began = F.max(F.when(~F.col("goes_on"), F.col("date"))).over(Window.partitionBy("ground").orderBy("date"))
-    episodes = ground_days.select("ground", "date", F.struct("ground.cell", "ground.city", began.alias("began")).alias("node"))
+    node = F.struct("ground.cell", "ground.city", began.alias("began"))
+    episodes = ground_days.select("ground", "date", node.alias("node"))
     return join_lookup(days, episodes, ["ground", "date"]).select(*CITY_DAY, "site", "cell", "node")

@@ -21,10 +21,12 @@ def _status(age: Column) -> Column:
 def table_freshness(tables: Mapping[str, DataFrame], checked_at: Sequence[datetime]) -> DataFrame:
     """The age of each table's last load at each of the given UTC times, in whole seconds, with its verdict."""
     last_loads = stack(
-        rows.agg(F.lit(name).alias("table_name"), F.max("load_dt").alias("last_load_dt")) for name, rows in tables.items()
+        rows.agg(F.lit(name).alias("table_name"), F.max("load_dt").alias("last_load_dt"))
+        for name, rows in tables.items()
     )
+    checks = F.array(*map(time_literal, checked_at))
     return (
-        last_loads.select("table_name", F.explode(F.array(*map(time_literal, checked_at))).alias("checked_at"), "last_load_dt")
+        last_loads.select("table_name", F.explode(checks).alias("checked_at"), "last_load_dt")
         .withColumn("age_seconds", seconds_between(F.col("last_load_dt"), F.col("checked_at")))
         .withColumn("status", _status(F.col("age_seconds").cast("interval second")))
     )

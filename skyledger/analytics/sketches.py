@@ -24,8 +24,11 @@ def high_percentiles(staged_forecast: DataFrame, location: DataFrame) -> DataFra
     """Per country, the number of forecast highs and estimates of their percentiles, each an actual value."""
     highs = staged_forecast.where(F.col("maxtemp_c").isNotNull()).select("location_id", "maxtemp_c")
     estimates = F.percentile_approx("maxtemp_c", list(PERCENTILES.values()), RANK_ACCURACY)
-    countries = with_place(highs, location, ["country"]).groupBy("country").agg(F.count("*").alias("n"), estimates.alias("at"))
-    return countries.select("country", "n", *(F.col("at")[n].alias(name) for n, name in enumerate(PERCENTILES)))
+    return (
+        with_place(highs, location, ["country"])
+        .groupBy("country")
+        .agg(F.count("*").alias("n"), *(estimates[n].alias(name) for n, name in enumerate(PERCENTILES)))
+    )
 
 
 def daily_city_sketches(staged: DataFrame) -> DataFrame:
@@ -58,14 +61,15 @@ def heavy_cities(staged: DataFrame, share: float = 0.01) -> DataFrame:
     a cut at three quarters of it is on the safe side of both limits.
     """
     tracked, reported = math.ceil(20 / share), math.ceil(2 / share)
-    summaries = staged.withColumn("group", F.spark_partition_id() % MERGE_GROUPS).groupBy("group").agg(
-        F.expr(f"approx_top_k_accumulate(location_id, {tracked})").alias("summary"), F.count("*").alias("rows")
+    summaries = (
+        staged.withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("group")
+        .agg(F.expr(f"approx_top_k_accumulate(location_id, {tracked})").alias("summary"), F.count("*").alias("rows"))
     )
     # Grouping by a constant gives no row for no input, where Spark would fail on an empty summary.
     merged = summaries.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"), F.sum("rows").alias("total_rows")
     )
-    candidates = merged.select(
-        F.inline(F.expr(f"approx_top_k_estimate(summary, {reported})")).alias("location_id", "estimated_rows"), "total_rows"
-    )
+    most_frequent = F.inline(F.expr(f"approx_top_k_estimate(summary, {reported})"))
+    candidates = merged.select(most_frequent.alias("location_id", "estimated_rows"), "total_rows")
     return candidates.where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))

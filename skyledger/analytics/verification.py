@@ -13,7 +13,8 @@ from skyledger.schemas import BATCH_ORDER, CITY_DAY, LOAD_ORDER
 
 def issues(staged_forecast: DataFrame, **values: Column) -> DataFrame:
     """What was foretold for each city and date on each load day: ``values`` aggregated over that day's last batch."""
-    batches = dated(staged_forecast).groupBy(*CITY_DAY, *BATCH_ORDER).agg(*(v.alias(name) for name, v in values.items()))
+    aggregates = (value.alias(name) for name, value in values.items())
+    batches = dated(staged_forecast).groupBy(*CITY_DAY, *BATCH_ORDER).agg(*aggregates)
     return latest_row(batches, [*CITY_DAY, "load_day"], LOAD_ORDER, list(values))
 
 
@@ -106,8 +107,8 @@ def condition_confusion(forecast: DataFrame, current: DataFrame) -> DataFrame:
 
 def rain_outcomes(current: DataFrame) -> DataFrame:
     """Whether it ``rained``, for each city and date whose observation has a known condition."""
-    outcomes = observations(current, ["condition_code"]).select(*CITY_DAY, rained(F.col("condition_code")).alias("rained"))
-    return outcomes.where(F.col("rained").isNotNull())
+    observed = observations(current, ["condition_code"])
+    return observed.select(*CITY_DAY, rained(F.col("condition_code")).alias("rained")).where(F.isnotnull("rained"))
 
 
 def stated_chances(forecast: DataFrame) -> DataFrame:

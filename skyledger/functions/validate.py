@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import seconds_between
+from skyledger.functions.convert import to_date, to_minute
+from skyledger.functions.json_values import Leaf
 
 Validator = Callable[[Column], Column]
 
@@ -13,16 +15,23 @@ MAX_CLOCK_GAP_MINUTES = 15
 
 
 def within(low: float, high: float) -> Validator:
-    return lambda value: F.when(value.between(low, high), value)
+    return lambda value: F.when(value.try_cast("double").between(low, high), value)
 
 
 def not_blank(value: Column) -> Column:
     return F.when(value.cast("string").rlike(r"(?U)\S"), value)
 
 
-def readable_as(data_type: str) -> Validator:
-    """For columns kept as text; a value that was converted to the type already passes."""
-    return lambda value: F.when(value.try_cast(data_type).isNotNull(), value)
+def is_flag(value: Column) -> Column:
+    return F.when(value.cast("string").isin("0", "1", "true", "false"), value)
+
+
+def spelt_for(convert: Callable[[Leaf], Column]) -> Validator:
+    return lambda value: F.when(convert(Leaf(value.cast("string"), F.lit("STRING"))).isNotNull(), value)
+
+
+def ensured_by_conversion(value: Column) -> Column:
+    return value
 
 
 # The checks that a column configuration may name. The temperature limits are the extremes recorded on Earth.
@@ -33,9 +42,13 @@ VALIDATORS: dict[str, Validator] = {
     "fahrenheit": within(-128.6, 134),
     "humidity": within(0, 100),
     "timezone": not_blank,
-    "date": readable_as("date"),
-    "timestamp": readable_as("timestamp_ntz"),
-    "boolean": readable_as("boolean"),
+    "date": ensured_by_conversion,
+    "timestamp": ensured_by_conversion,
+    "boolean": ensured_by_conversion,
+    # The same three for columns that are kept as text or as integers.
+    "date_text": spelt_for(to_date),
+    "timestamp_text": spelt_for(to_minute),
+    "flag": is_flag,
 }
 
 

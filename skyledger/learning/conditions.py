@@ -41,7 +41,8 @@ def _one_day_chances(current: DataFrame, location: DataFrame) -> DataFrame:
         F.lead("condition_code").over(series).alias("target"),
         F.datediff(F.lead("date").over(series), "date").alias("days"),
     ).where("days = 1")
-    counts = with_place(moves, location, ["country"]).dropna(subset="country").groupBy("country", "origin", "target").count()
+    national = with_place(moves, location, ["country"]).where(F.isnotnull("country"))
+    counts = national.groupBy("country", "origin", "target").count()
     # At most one entry per pair of known codes.
     tallies = counts.groupBy("country").agg(
         F.map_from_entries(F.collect_list(F.struct(F.array("origin", "target"), "count"))).alias("tally")

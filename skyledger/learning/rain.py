@@ -21,19 +21,21 @@ def rain_probabilities(current: DataFrame, forecast: DataFrame, test_from: date)
     The learned curve may have any shape as long as it rises. It is fitted to one weighted point per whole
     percent, so a single aggregation is all that the history costs.
     """
-    stated = stated_chances(forecast).groupBy(*CITY_DAY).agg((F.avg("daily_chance_of_rain") / 100).alias("stated_chance"))
+    mean_chance = F.avg("daily_chance_of_rain") / 100
+    stated = stated_chances(forecast).groupBy(*CITY_DAY).agg(mean_chance.alias("stated_chance"))
     examples = rain_outcomes(current).join(stated, list(CITY_DAY))
     is_past = F.col("date") < day_literal(test_from)
 
     weight = F.count("*") + PRIOR_EXAMPLES
+    rain_share = (F.count_if("rained") + PRIOR_EXAMPLES * F.col("stated_chance")) / weight
     points = (
         examples.where(is_past)
         .withColumn("stated_chance", F.rint(F.col("stated_chance") * 100) / 100)
         .groupBy("stated_chance")
-        .agg(((F.count_if("rained") + PRIOR_EXAMPLES * F.col("stated_chance")) / weight).alias("label"), weight.alias("weight"))
+        .agg(rain_share.alias("label"), weight.alias("weight"))
     )
+    regression = IsotonicRegression(featuresCol="stated_chance", weightCol="weight", predictionCol="probability")
     with cached(points):
         if points.isEmpty():
             return examples.where(~is_past).withColumn("probability", F.col("stated_chance"))
-        curve = IsotonicRegression(featuresCol="stated_chance", weightCol="weight", predictionCol="probability").fit(points)
-    return curve.transform(examples.where(~is_past))
+        return regression.fit(points).transform(examples.where(~is_past))

@@ -33,23 +33,26 @@ def corrected_forecasts(location: DataFrame, current: DataFrame, forecast: DataF
     """Learn from the readings before ``test_from``, and predict each reading from that date on."""
     examples = materialize(_examples(current, forecast))
     is_past = F.col("date") < day_literal(test_from)
-    error = F.greatest(F.least(F.col("observed_temp_c") - F.col("forecast_temp_c"), F.lit(MAX_ERROR_C)), F.lit(-MAX_ERROR_C))
+    miss = F.col("observed_temp_c") - F.col("forecast_temp_c")
+    error = F.signum(miss) * F.least(F.abs(miss), F.lit(MAX_ERROR_C))
 
     wave = _fit_daily_wave(examples.where(is_past), error)
     offsets = _offsets(examples, location, F.when(is_past, error), wave)
-    correction = F.coalesce(wave + F.col("offset"), "offset_without_hour")
+    predicted = F.col("forecast_temp_c") + F.coalesce(wave + F.col("offset"), "offset_without_hour")
     return (
         examples.where(~is_past)
         .join(offsets, "location_id")
-        .select(*CITY_DAY, "observed_temp_c", "forecast_temp_c", (F.col("forecast_temp_c") + correction).alias("predicted_temp_c"))
+        .select(*CITY_DAY, "observed_temp_c", "forecast_temp_c", predicted.alias("predicted_temp_c"))
     )
 
 
 def _examples(current: DataFrame, forecast: DataFrame) -> DataFrame:
     observed = observations(current, ["temp_c", "last_updated"]).withColumnRenamed("temp_c", "observed_temp_c")
     day_range = F.coalesce(F.avg(F.abs(F.col("maxtemp_c") - F.col("mintemp_c"))), F.lit(USUAL_RANGE_C))
-    foretold = dated(forecast).groupBy(*CITY_DAY).agg(
-        F.avg("avgtemp_c").alias("forecast_temp_c"), F.least(day_range, F.lit(MAX_RANGE_C)).alias("range_c")
+    foretold = (
+        dated(forecast)
+        .groupBy(*CITY_DAY)
+        .agg(F.avg("avgtemp_c").alias("forecast_temp_c"), F.least(day_range, F.lit(MAX_RANGE_C)).alias("range_c"))
     )
     return observed.join(foretold, list(CITY_DAY)).dropna(subset=["observed_temp_c", "forecast_temp_c"])
 

@@ -39,7 +39,9 @@ def climate_zones(forecast: DataFrame, zones: int = 6) -> DataFrame:
 
     models = []
     for seed in range(MAX_STARTS):
-        models.append(KMeans(k=zones, seed=seed, tol=0.02, predictionCol="zone").fit(points))
+        # A rough first start usually does; later ones run until they have settled.
+        settings = {"tol": 1e-4, "maxIter": 50} if seed else {"tol": 0.05}
+        models.append(KMeans(k=zones, seed=seed, predictionCol="zone", **settings).fit(points))
         summary = models[-1].summary
         if summary.trainingCost <= GOOD_ENOUGH * len(scaled) * sum(summary.clusterSizes):
             break

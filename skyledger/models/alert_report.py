@@ -54,9 +54,7 @@ def message_lines(alerts: DataFrame, report_date: date, thresholds: Thresholds =
     closing = totals.where("heat = 0").select(_lines(_CLOSING, {0: verdict}))
     footer_lines = {n: F.lit(line.format(**vars(thresholds))) for n, line in enumerate(FOOTER)}
     footer = totals.where("alerts > 0").select(_lines(_FOOTER, footer_lines))
-    opening = local_rows(
-        alerts.sparkSession, [(_OPENING, 0, TITLE % report_date), (_OPENING, 1, "")], "section int, place int, line string"
-    )
+    opening = totals.select(_lines(_OPENING, {0: F.lit(TITLE % report_date), 1: F.lit("")}))
 
     numbered = number_rows(stack([opening, frames, body, closing, footer]), _LINE_ORDER, "line_no")
     return numbered.select("line_no", "line", (F.col("section") == _FOOTER).alias("is_footer"))

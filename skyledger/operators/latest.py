@@ -38,4 +38,4 @@ def standing_rows(
 
 def delete_insert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table after deleting the keys of ``batch`` and inserting all its rows."""
-    return batch.unionByName(join_lookup(stored, batch.select(*keys).distinct(), keys, "left_anti"))
+    return stack([batch, join_lookup(stored, batch.select(*keys).distinct(), keys, "left_anti")])

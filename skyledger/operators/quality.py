@@ -85,7 +85,8 @@ def run_rules(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     runnable = [rule for rule in rules if is_runnable(rule, tables)]
 
-    failures = [local_rows(spark, [(rule.rule_id, None, 0) for rule in runnable], "rule_id long, _value string, _rows long")]
+    none_yet = [(rule.rule_id, None, 0) for rule in runnable]
+    failures = [local_rows(spark, none_yet, "rule_id long, _value string, _rows long")]
     for name, table in tables.items():
         if row_rules := [rule for rule in runnable if rule.table_name == name and rule.test_name in ROW_TESTS]:
             failures.append(_row_failures(table, row_rules))

@@ -66,8 +66,8 @@ def check_layer(
 
 def base_tables(lake: Lake) -> dict[str, DataFrame]:
     """The lake's base tables under the names that the rules use. One that was never loaded is empty."""
-    tables = {kind: lake.base(kind) for kind in KINDS}
-    return {f"base_{kind}": table.read(schema=table.head().schema or record_schema(kind)) for kind, table in tables.items()}
+    schemas = {kind: lake.base(kind).head().schema or record_schema(kind) for kind in KINDS}
+    return {f"base_{kind}": lake.base(kind).read(schema=schema) for kind, schema in schemas.items()}
 
 
 def split_failing_rows(lake: Lake, tables: Tables, rules: Sequence[Rule]) -> dict[str, DataFrame]:

@@ -6,90 +6,108 @@ summary with a few rows per day. Then each model runs once, with the run day as
 Spark jobs is thus the same for a week and for a year.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime
-from functools import cache, partial
+from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import day_array, day_literal, falls_on, time_literal
+from skyledger.functions.clock import day_array, day_literal, falls_on
 from skyledger.models.marts import FIRST_MARK, dated_after
 from skyledger.operators.joins import join_lookup, stack
-from skyledger.operators.latest import standing_rows
+from skyledger.operators.latest import delete_insert, standing_rows
 from skyledger.plans.load import load_batches, pending_batches
 from skyledger.plans.run import Run
-from skyledger.plans.warehouse import MODELS, Model, high_water, upsert
-from skyledger.runtime import in_parallel, no_rows
-from skyledger.schemas import BATCH_ORDER, CITY_DAY
+from skyledger.plans.warehouse import INCREMENTAL_MODELS, Model, high_water, upsert
+from skyledger.runtime import in_parallel, materialize
+from skyledger.schemas import AUDIT_COLUMNS, BATCH_ORDER, CITY_DAY
 from skyledger.sources.lake import Lake
-from skyledger.sources.table import distinct_days
+from skyledger.sources.table import Table, distinct_days
 
 Marks = dict[date, date | None]
 
 
+class _Backlog(NamedTuple):
+    """The runs that a model has yet to make, those of them that find changed input, and its notes afterwards."""
+
+    model: Model
+    days: list[date]
+    changed_days: list[date]
+    notes: dict
+
+
 def catch_up(
     lake: Lake,
     staged: Mapping[str, DataFrame],
     run: Run,
     days: Sequence[date] | None = None,
-    models: Sequence[Model] = MODELS,
+    models: Sequence[Model] = INCREMENTAL_MODELS,
 ) -> None:
-    """Load the ``staged`` rows of each kind and run the incremental ``models`` for each of ``days``.
+    """Load the ``staged`` rows of each kind and run ``models`` for each of ``days``, or each day with batches.
 
-    Without ``days``, the days with pending batches count.
-    The incremental tables are written first, while the base tables still show the state to start from. Each
-    notes the base versions that the loads will bring about, by which a restart knows that it is done.
+    The models' tables are written first, while the base tables still show the state to start from. Each notes
+    the base versions that the loads will bring about, by which a restart knows that it is done.
     """
+    spark = lake.spark
     if days is not None:
         staged = {kind: rows.where(falls_on("load_day", days)) for kind, rows in staged.items()}
     pending = {kind: pending_batches(lake.base(kind), rows) for kind, rows in staged.items()}
-    found = in_parallel(lake.spark, [partial(distinct_days, rows, "load_day") for rows in pending.values()])
-    loaded_on = dict(zip(pending, found, strict=True))
-    days = sorted(set().union(*found) if days is None else days)
-    stored = {
-        kind: lake.base(kind).read() if lake.base(kind).exists() else no_rows(lake.spark, rows.schema)
-        for kind, rows in pending.items()
-    }
-
-    @cache
-    def timeline(kind: str, first_run: date) -> DataFrame:
-        return arrivals(stored[kind], pending[kind], first_run)
-
-    def replay(model: Model) -> None:
-        table, now = model.table(lake), model.input_versions(lake)
-        head = table.head()
-        target = {kind: version + 1 if loaded_on[kind] or not version else version for kind, version in now.items()}
-        todo = days
-        if head.notes.get("built_from") == target:
-            through = head.notes.get("replayed_through")
-            todo = [day for day in days if now != target and day > date.fromisoformat(through)]
-        if not todo:
-            return
-        inputs = [timeline(kind, todo[0]) for kind in model.inputs]
-        notes = {"built_from": target, "replayed_through": todo[-1].isoformat()}
-        if model.mark_column:
-            rows = replay_appends(model, inputs, todo, high_water(table, model.mark_column), head.version > 0)
-            table.append(_stamped(rows, model, run), notes)
-        else:
-            changed = set().union(*(loaded_on[kind] for kind in model.inputs))
-            if head.notes.get("built_from") not in (now, target):
-                changed.add(todo[0])
-            rows = replay_upserts(model, *inputs, [day for day in todo if day in changed])
-            upsert(table, _stamped(rows, model, run), model.keys, notes)
-
-    in_parallel(lake.spark, [partial(replay, model) for model in models if model.mark_column or model.keys])
-    in_parallel(lake.spark, [partial(load_batches, lake.base(kind), rows, run) for kind, rows in staged.items()])
-
-
-def arrivals(stored: DataFrame, staged: DataFrame, first_run: date) -> DataFrame:
-    """Every row that some daily run sees, with the first such run as ``run_day``.
+    load_days = {kind: distinct_days(rows, "load_day") for kind, rows in pending.items()}
+    days = sorted(set().union(*load_days.values()) if days is None else days)
+    backlogs = [backlog for model in models if (backlog := _backlog(lake, model, days, load_days))]
+
+    readers = Counter((kind, backlog.days[0]) for backlog in backlogs for kind in backlog.model.inputs)
+    jobs = [partial(_timeline, lake.base(kind), pending[kind], first, n > 1) for (kind, first), n in readers.items()]
+    timelines = dict(zip(readers, in_parallel(spark, jobs), strict=True))
+
+    in_parallel(spark, [partial(_replay, lake, backlog, timelines, run) for backlog in backlogs])
+    in_parallel(spark, [partial(load_batches, lake.base(kind), rows, run) for kind, rows in staged.items()])
+
+
+def _backlog(lake: Lake, model: Model, days: list[date], load_days: Mapping[str, list[date]]) -> _Backlog | None:
+    now, notes = model.input_versions(lake), model.table(lake).head().notes
+    after_loads = {kind: version + 1 if load_days[kind] or not version else version for kind, version in now.items()}
+    if notes.get("built_from") == after_loads:
+        # Either nothing is new, or a catch-up was stopped before its loads and has covered some days already.
+        days = [] if after_loads == now else [day for day in days if day.isoformat() > notes["replayed_through"]]
+    if not days:
+        return None
+    changed = {day for kind in model.inputs for day in load_days[kind]}
+    if notes.get("built_from") not in (now, after_loads):
+        changed.add(days[0])
+    notes = {"built_from": after_loads, "replayed_through": days[-1].isoformat()}
+    return _Backlog(model, days, [day for day in days if day in changed], notes)
+
+
+def _timeline(base: Table, staged: DataFrame, first_run: date, shared: bool) -> DataFrame:
+    """The ``arrivals`` of one kind, among which the stored rows count for the first run."""
+    arrived = materialize(arrivals(staged, first_run)) if shared else arrivals(staged, first_run)
+    if not base.exists():
+        return arrived
+    stored = base.read().drop(*AUDIT_COLUMNS).withColumn("run_day", day_literal(first_run))
+    return delete_insert(stored, arrived, [*CITY_DAY, "run_day"])
+
+
+def _replay(lake: Lake, backlog: _Backlog, timelines: Mapping[tuple[str, date], DataFrame], run: Run) -> None:
+    model, table = backlog.model, backlog.model.table(lake)
+    inputs = [timelines[kind, backlog.days[0]] for kind in model.inputs]
+    if model.mark_column:
+        rows = replay_appends(model, inputs, backlog.days, high_water(table, model.mark_column), table.exists())
+        table.append(_stamped(rows, model, run), backlog.notes)
+    else:
+        rows = replay_upserts(model, *inputs, backlog.changed_days)
+        upsert(table, _stamped(rows, model, run), model.keys, backlog.notes)
+
+
+def arrivals(staged: DataFrame, first_run: date) -> DataFrame:
+    """Every staged row that some daily run sees, with the first such run as ``run_day``.
 
     Rows that are replaced before any run sees them are left out.
     """
-    earliest = {"load_day": day_literal(date.min), "load_dt": time_literal(datetime.min)}
-    rows = stack([stored.withColumns({**earliest, "batch_id": F.lit("")}), staged])
-    rows = rows.withColumn("run_day", F.greatest("load_day", day_literal(first_run)))
+    rows = staged.withColumn("run_day", F.greatest("load_day", day_literal(first_run)))
     return standing_rows(rows, [*CITY_DAY, "run_day"], BATCH_ORDER).drop(*BATCH_ORDER)
 
 

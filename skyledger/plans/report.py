@@ -19,9 +19,13 @@ class Message(NamedTuple):
     folder: str
 
 
+def _due_alerts(lake: Lake, report_date: date) -> DataFrame:
+    return ALERTS.read(lake, [day for day in ALERTS.table(lake).days() if day >= report_date])
+
+
 def read_report(lake: Lake, report_date: date) -> DataFrame:
     """The stored alerts for ``report_date`` and later. Earlier day folders are not read."""
-    return alert_report.alerts_since(ALERTS.read(lake), report_date)
+    return alert_report.alerts_since(_due_alerts(lake, report_date), report_date)
 
 
 def write_message(lake: Lake, report_date: date, run: Run) -> Message:
@@ -29,7 +33,7 @@ def write_message(lake: Lake, report_date: date, run: Run) -> Message:
 
     Every run writes a folder of its own under the report date, and the names sort by time.
     """
-    lines = alert_report.message_lines(ALERTS.read(lake), report_date)
+    lines = alert_report.message_lines(_due_alerts(lake, report_date), report_date)
     name = f"{run.started_at:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     folder = str(lake.root / "messages" / report_date.isoformat() / name)
     lines.orderBy("line_no").select("line").write.text(folder)

@@ -47,9 +47,9 @@ class Model:
     def table(self, lake: Lake) -> Table:
         return lake.table("warehouse", self.name, self.day_column)
 
-    def read(self, lake: Lake) -> DataFrame:
+    def read(self, lake: Lake, days: Sequence[date] | None = None) -> DataFrame:
         """The stored rows, without the stamps of the runs that wrote them."""
-        return self.table(lake).read().drop("run_day", self.stamp_column)
+        return self.table(lake).read(days).drop("run_day", self.stamp_column)
 
     def input_versions(self, lake: Lake) -> dict[str, int]:
         return {kind: lake.base(kind).head().version for kind in self.inputs}
@@ -67,17 +67,20 @@ CITIES = Model(
     ("location", "current", "forecast"),
     stamp_column="load_dt",
 )
-MODELS = (ALERTS, HIGHEST, COMPARISON, STATISTICS, CITIES)
+INCREMENTAL_MODELS = (ALERTS, HIGHEST, COMPARISON, STATISTICS)
+MODELS = (*INCREMENTAL_MODELS, CITIES)
 
 
 def high_water(table: Table, column: str) -> date | datetime | None:
     """The greatest stored value of a column that only rises from run to run.
 
-    It lies in the last write unless that was empty, so the rest of the table is rarely scanned. Fetching it
-    first makes it a literal, by which Spark skips the day folders of the input that lie before it.
+    It is the name of the last day folder, or else lies in the last write unless that was empty, so the table
+    is rarely scanned. As a literal, it lets Spark skip the day folders of the input that lie before it.
     """
     if not table.exists():
         return None
+    if column == table.day_column:
+        return max(table.days(), default=None)
     return table.read_last_write().agg(F.max(column)).first()[0] or table.read().agg(F.max(column)).first()[0]
 
 
@@ -93,7 +96,7 @@ def build_models(lake: Lake, run: Run, models: Sequence[Model] = MODELS, full_re
 
 def _build_all(lake: Lake, views: Mapping[str, DataFrame], run: Run, models: Sequence[Model], anew: bool) -> None:
     def build(model: Model) -> None:
-        table, notes = model.table(lake), {"built_from": model.input_versions(lake), "replayed_through": None}
+        table, notes = model.table(lake), {"built_from": model.input_versions(lake)}
         head = table.head()
 
         def rows(**bound: date) -> DataFrame:

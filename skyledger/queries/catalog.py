@@ -21,7 +21,19 @@ from skyledger.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (extraction, loading, quality, warehouse, incremental, jobs, reports, observations, forecasts, streams, estimates)
+MODULES = (
+    extraction,
+    loading,
+    quality,
+    warehouse,
+    incremental,
+    jobs,
+    reports,
+    observations,
+    forecasts,
+    streams,
+    estimates,
+)
 
 QUERIES: dict[str, Query] = {
     name: function

@@ -12,12 +12,14 @@ moves AS (
     FROM kept a JOIN kept b ON a.location_id = b.location_id AND b.date = a.date + 1 GROUP BY ALL),
 one_day AS MATERIALIZED (
     SELECT country, from_code, to_code,
-        coalesce(coalesce(n, 0) / sum(n) OVER (PARTITION BY country, from_code), (from_code = to_code)::DOUBLE) AS chance
+        coalesce(coalesce(n, 0) / sum(n) OVER (PARTITION BY country, from_code), (from_code = to_code)::DOUBLE)
+            AS chance
     FROM (SELECT DISTINCT country, a.code AS from_code, b.code AS to_code FROM moves, codes a, codes b)
     LEFT JOIN moves USING (country, from_code, to_code)),
 outlook AS (
     SELECT country, from_code, to_code, 1 AS days_ahead, chance AS probability FROM one_day
     UNION ALL
     SELECT o.country, o.from_code, s.to_code, days_ahead + 1, sum(probability * chance)
-    FROM outlook o JOIN one_day s ON s.country = o.country AND s.from_code = o.to_code WHERE days_ahead < 7 GROUP BY ALL)
+    FROM outlook o JOIN one_day s ON s.country = o.country AND s.from_code = o.to_code
+    WHERE days_ahead < 7 GROUP BY ALL)
 SELECT * FROM outlook"""

@@ -36,7 +36,8 @@ def _boolean(source: str, path: str) -> str:
 
 
 def _time(text: str, shape: str, pattern: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') AND {text} >= '0001' THEN try_strptime({text}, '{pattern}') END"
+    fits = f"regexp_full_match({text}, '{shape}') AND {text} >= '0001'"
+    return f"CASE WHEN {fits} THEN try_strptime({text}, '{pattern}') END"
 
 
 def _date(text: str) -> str:
@@ -221,7 +222,8 @@ WITH RECURSIVE nodes AS (
     FROM (SELECT * FROM nodes WHERE kind IN ('OBJECT', 'ARRAY')) n, json_each(n.node) m)
 SELECT path, CASE WHEN kind IN {_NUMBER} THEN 'number' WHEN kind = 'VARCHAR' THEN 'string' ELSE lower(kind) END
         AS json_kind,
-    count(*) AS occurrences, count(DISTINCT doc_id) AS doc_count, min(exec_date) AS first_day, max(exec_date) AS last_day
+    count(*) AS occurrences, count(DISTINCT doc_id) AS doc_count,
+        min(exec_date) AS first_day, max(exec_date) AS last_day
 FROM nodes GROUP BY ALL"""
 
 FEED_DELIVERY_REPORT_SQL = f"""

@@ -17,7 +17,8 @@ _HIGHS = """(
 
 FORECAST_ACCURACY_BY_LEAD_SQL = f"""
 WITH issues AS (
-    SELECT location_id, date, (date - load_day)::INT AS lead_days, avg(avgtemp_c) AS value FROM {ISSUE_ROWS} GROUP BY ALL)
+    SELECT location_id, date, (date - load_day)::INT AS lead_days, avg(avgtemp_c) AS value
+    FROM {ISSUE_ROWS} GROUP BY ALL)
 SELECT country, lead_days, count(*) AS pairs, avg(value - temp_c) AS bias_c, avg(abs(value - temp_c)) AS mae_c,
     sqrt(avg((value - temp_c) ^ 2)) AS rmse_c
 FROM issues JOIN {STAGED_OBSERVATIONS} USING (location_id, date) LEFT JOIN {PLACES} USING (location_id)

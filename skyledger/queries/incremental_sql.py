@@ -59,7 +59,8 @@ issued AS (SELECT {ALERT_COLUMNS}, load_day AS run_day FROM {ISSUE_ROWS} WHERE {
 SELECT *, NULL::DATE AS run_day FROM first_run
 UNION ALL
 SELECT * FROM issued i
-WHERE NOT EXISTS (FROM (SELECT DISTINCT run_day, date FROM issued) e WHERE e.run_day < i.run_day AND e.date >= i.date)"""
+WHERE NOT EXISTS (
+    FROM (SELECT DISTINCT run_day, date FROM issued) e WHERE e.run_day < i.run_day AND e.date >= i.date)"""
 
 ALERTS_MISSED_BY_HIGH_WATER_SQL = f"""
 WITH kept AS (SELECT location_id, date FROM ({REPLAY_ALERTS_BY_DAY_SQL}) WHERE date IS NOT NULL),

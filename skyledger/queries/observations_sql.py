@@ -54,7 +54,8 @@ def _ring(n: int) -> str:
             FROM map_{n - 1} UNION ALL
             SELECT date, cell_lat, cell_lon, avg(temp_c), {n}
             FROM (
-                SELECT date, (cell_lat + north)::INT AS cell_lat, ((cell_lon + east + 540) % 360 - 180)::INT AS cell_lon, temp_c
+                SELECT date, (cell_lat + north)::INT AS cell_lat,
+                    ((cell_lon + east + 540) % 360 - 180)::INT AS cell_lon, temp_c
                 FROM map_{n - 1}, range(-1, 2) a(north), range(-1, 2) b(east))
             ANTI JOIN map_{n - 1} USING (date, cell_lat, cell_lon)
             WHERE cell_lat BETWEEN -90 AND 89 GROUP BY date, cell_lat, cell_lon)"""
@@ -62,7 +63,8 @@ def _ring(n: int) -> str:
 
 TEMPERATURE_GRID_FILL_SQL = f"""
 WITH map_0 AS MATERIALIZED (
-    SELECT date, least(floor(latitude), 89)::INT AS cell_lat, if(longitude = 180, -180, floor(longitude))::INT AS cell_lon,
+    SELECT date, least(floor(latitude), 89)::INT AS cell_lat,
+        if(longitude = 180, -180, floor(longitude))::INT AS cell_lon,
         avg(temp_c) AS temp_c, 0 AS round_no
     FROM {TEMPERATURES} JOIN {PLACES} USING (location_id)
     WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 GROUP BY ALL),

@@ -97,7 +97,8 @@ SELECT location_id, min(date) AS start_date, max(date) AS end_date, count(*)::IN
 FROM missing GROUP BY location_id, stretch"""
 
 ORPHAN_LOCATIONS_SQL = """
-SELECT location_id, count(f) AS forecast_rows, count(c) AS current_rows, min(date) AS first_date, max(date) AS last_date,
+SELECT location_id, count(f) AS forecast_rows, count(c) AS current_rows,
+    min(date) AS first_date, max(date) AS last_date,
     (SELECT min(load_day) FROM staged_location s WHERE s.location_id = w.location_id) AS first_staged_day
 FROM (
     SELECT location_id, date, 1 AS f, NULL AS c FROM base_forecast
@@ -105,7 +106,8 @@ FROM (
 WHERE location_id NOT IN (SELECT location_id FROM base_location) GROUP BY location_id"""
 
 DUPLICATE_KEYS_SQL = f"""
-SELECT table_name, location_id, date, sum(copies)::BIGINT AS row_count, count(*) AS versions, count(*) > 1 AS conflicting
+SELECT table_name, location_id, date, sum(copies)::BIGINT AS row_count,
+    count(*) AS versions, count(*) > 1 AS conflicting
 FROM ({_for_each_table(_versions)}) GROUP BY ALL HAVING sum(copies) > 1"""
 
 STAGING_RECONCILIATION_SQL = """
@@ -145,7 +147,8 @@ _FILLS = {
 _REPAIRED_COLUMNS = ",\n".join(f"coalesce(f.{name}, {fill}) AS {name}" for name, fill in _FILLS.items())
 _REPAIRED_CELLS = " + ".join(f"(f.{name} IS NULL AND {fill} IS NOT NULL)::INT" for name, fill in _FILLS.items())
 
-REPAIR_UNIT_COLUMNS_SQL = f"SELECT location_id, date, {_REPAIRED_COLUMNS}, {_REPAIRED_CELLS} AS repaired FROM base_forecast f"
+REPAIR_UNIT_COLUMNS_SQL = f"""
+SELECT location_id, date, {_REPAIRED_COLUMNS}, {_REPAIRED_CELLS} AS repaired FROM base_forecast f"""
 
 UNIT_DISAGREEMENTS_SQL = " UNION ALL ".join(
     f"""SELECT location_id, date, batch_id, '{stated}' AS column_name, {stated} AS stated, {round2(due)} AS expected

@@ -26,7 +26,8 @@ GROUP BY location_id ORDER BY heat_alert_days DESC"""
 
 DASHBOARD_WEEK_OVER_WEEK_SQL = f"""
 WITH weekly AS (
-    SELECT location_id, date_trunc('week', date_range_start)::DATE AS week, {round2("avg(avg_temp_c)")} AS weekly_avg_temp
+    SELECT location_id, date_trunc('week', date_range_start)::DATE AS week,
+        {round2("avg(avg_temp_c)")} AS weekly_avg_temp
     FROM {_STATISTICS} GROUP BY ALL)
 SELECT *, {round2("weekly_avg_temp - prev_week_temp")} AS wow_change
 FROM (SELECT *, lag(weekly_avg_temp) OVER (PARTITION BY location_id ORDER BY week) AS prev_week_temp FROM weekly)

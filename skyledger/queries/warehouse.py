@@ -41,7 +41,7 @@ def typed_layer_build(spark: SparkSession, data_dir: str, stop_on_failure: bool
     """Publish the three typed views and test them."""
     lake = Dataset(spark, data_dir).scratch_lake()
     verdict = check_layer(lake, "typed", publish_views(lake), load_rules("typed"), Run(), stop_on_failure)
-    return verdict.results.selectExpr("table_name AS view_name", "test_name", "failing_rows", "failing_values", "status")
+    return verdict.results.drop("rule_id", "column_name").withColumnRenamed("table_name", "view_name")
 
 
 def weather_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

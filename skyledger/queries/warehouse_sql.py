@@ -42,7 +42,8 @@ SELECT location_id, {STATISTICS_COLUMNS} FROM base_forecast WHERE date > {FIRST_
 CITY_TEMPERATURE_COMPARISON_SQL = """
 SELECT name, avg_current_temp_c, avg_max_temp_c, avg_min_temp_c, avg_forecast_temp_c
 FROM (
-    SELECT name, avg(maxtemp_c) AS avg_max_temp_c, avg(mintemp_c) AS avg_min_temp_c, avg(avgtemp_c) AS avg_forecast_temp_c
+    SELECT name, avg(maxtemp_c) AS avg_max_temp_c, avg(mintemp_c) AS avg_min_temp_c,
+        avg(avgtemp_c) AS avg_forecast_temp_c
     FROM base_forecast JOIN base_location USING (location_id) GROUP BY name)
 LEFT JOIN (
     SELECT name, avg(temp_c) AS avg_current_temp_c

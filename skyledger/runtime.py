@@ -33,7 +33,7 @@ SESSION_SETTINGS = {
 }
 
 # Inputs up to this size come in too few file splits and shuffle blocks to keep the cores busy by themselves.
-SMALL_INPUT_BYTES = 64 << 20
+SMALL_INPUT_BYTES = 32 << 20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

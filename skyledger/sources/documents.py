@@ -1,38 +1,38 @@
 """Daily documents as JSON files. Both readers return the columns of ``schemas.DOCUMENTS``."""
 
+import math
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import falls_on
 from skyledger.operators.latest import latest_row
-from skyledger.runtime import no_rows, spread
+from skyledger.runtime import materialize, small_input_tasks, spread
 from skyledger.schemas import DELIVERY_ORDER, DOCUMENTS
 from skyledger.sources.lake import Lake
 from skyledger.sources.table import distinct_days
 
-# Object names that are safe as paths: they stay inside their folder, and Spark doesn't take them for hidden.
-_SAFE_NAME = r"\A([A-Za-z0-9][\w-]{0,99}/){0,6}[A-Za-z0-9][\w.-]{0,199}\.json\z"
-
+FETCH_BYTES_PER_TASK = 128 << 20
+FETCH_FILES_PER_BATCH = 64
 
-def _whole_files(spark: SparkSession, folders: Sequence[str], pattern: str = "*.json") -> DataFrame:
-    files = spark.read.text(list(folders), wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select(F.col("value").alias("body"), "_metadata.file_path", "_metadata.file_modification_time")
+# Object names that are safe as paths: they stay inside their folder, and no file takes a folder's name.
+_SAFE_NAME = r"\A([A-Za-z0-9][\w-]{0,99}/){0,6}[A-Za-z0-9][\w.-]{0,199}\.json\z"
 
 
 def read_dropped_files(spark: SparkSession, folder: str, days: Iterable[date]) -> DataFrame:
     """The files that feeds put anywhere below ``folder`` under names ending in ``<day>.json``.
 
-    Each subfolder counts as a feed, and a file written anew as another delivery. Spark passes over files
-    of zero bytes.
+    Each subfolder counts as a feed, and a file written anew as another delivery. Spark lists the whole
+    folder and passes over files of zero bytes; for very many files, use a ``LandingZone``.
     """
-    files = _whole_files(spark, [folder], "*{" + ",".join(map(str, days)) + "}.json")
-    path, modified = F.col("file_path"), F.col("file_modification_time")
+    pattern = "*{" + ",".join(map(str, days)) + "}.json"
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
+    path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
     since_epoch = F.unix_micros(modified) * F.expr("INTERVAL 1 MICROSECOND")
     return files.select(
         F.xxhash64(path, modified).alias("doc_id"),
@@ -40,7 +40,7 @@ def read_dropped_files(spark: SparkSession, folder: str, days: Iterable[date]) -
         F.regexp_extract(path, r"(.{10})\.json$", 1).cast("date").alias("exec_date"),
         path.alias("object_name"),
         (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("received_at"),
-        "body",
+        F.col("value").alias("body"),
     )
 
 
@@ -56,7 +56,11 @@ def latest_deliveries(documents: DataFrame, days: Sequence[date] | None = None)
 
 
 class LandingZone:
-    """Keeps delivered bodies as files, at their object name in the folder of their day, with a log of them."""
+    """Keeps delivered bodies as JSON files, at their object name in the folder of their day.
+
+    A log table names the files, and tasks write and read them by it. No folder is ever listed, which with a
+    file per feed and day would take longer than reading them.
+    """
 
     def __init__(self, lake: Lake) -> None:
         self.spark = lake.spark
@@ -68,52 +72,77 @@ class LandingZone:
 
         ``deliveries`` must hold all deliveries of these days, since their log is replaced.
         """
-        named = spread(latest_deliveries(deliveries, days), "doc_id").withColumn("file", _file_name())
+        named = spread(latest_deliveries(deliveries, days), "doc_id").withColumns(
+            {"file": _file_name(), "bytes": F.octet_length("body")}
+        )
         days = distinct_days(deliveries, "exec_date") if days is None else days
-        self.log.replace(_write_bodies(named, str(self.files)), days)
+        self.log.replace(_write_bodies(named, _store_at(str(self.files))), days)
         return list(days)
 
     def read(self, days: Sequence[date]) -> DataFrame:
-        """The documents of ``days``, from those days' folders. A delivery without content has a null body."""
-        names = {f"exec_date={day}" for day in days}
-        folders = [str(self.files / name) for name in self.files.names() if name in names]
-        if not folders:
-            return no_rows(self.spark, DOCUMENTS)
-        bodies = _whole_files(self.spark, folders).select(
-            F.regexp_extract("file_path", r".*/(exec_date=.*)", 1).alias("file"), "body"
-        )
-        # The hint keeps the bodies from being broadcast.
-        log = self.log.read(days).hint("shuffle_hash")
-        return log.join(bodies, "file", "left").select(*DOCUMENTS.names)
+        """The documents of ``days``. Their files are read once, and packed into Parquet for all later passes."""
+        log = self.log.read(days)
+        tasks = math.ceil((log.agg(F.sum("bytes")).first()[0] or 0) / FETCH_BYTES_PER_TASK)
+        log = log.repartition(max(tasks, small_input_tasks(self.spark)), "doc_id")
+        return materialize(_read_bodies(log, _store_at(str(self.files))))
 
 
 def _file_name() -> Column:
+    """Where a delivery's body goes; null if it has none."""
     name = F.col("object_name")
     stand_in = F.concat(F.lit("odd.names/"), F.sha2(name, 256), F.lit(".json"))
     safe = F.when(name.rlike(_SAFE_NAME), name).otherwise(stand_in)
-    return F.concat(F.lit("exec_date="), F.col("exec_date").cast("string"), F.lit("/"), safe)
+    return F.when(F.isnotnull("body"), F.concat_ws("/", F.col("exec_date").cast("string"), safe))
+
+
+def _store_at(root: str) -> Callable[[], FileSystem]:
+    """How a task reaches the files below ``root``."""
+
+    def connect() -> FileSystem:
+        if root.startswith("file:"):
+            return SubTreeFileSystem(root.removeprefix("file:"), LocalFileSystem())
+        store, base = FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+        return SubTreeFileSystem(base, store)
+
+    return connect
 
 
-def _write_bodies(documents: DataFrame, root: str) -> DataFrame:
-    """Have the tasks write each ``body`` to its ``file`` below ``root``, and pass the other columns on.
+def _write_bodies(documents: DataFrame, connect: Callable[[], FileSystem]) -> DataFrame:
+    """Have the tasks write each ``body`` to its ``file``, and pass the other columns on.
 
     Spark's own writers can't name files. A repeated task writes the same bytes again, and a file takes its
     name only when it is complete.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if root.startswith("file:"):
-            store, base = LocalFileSystem(), root.removeprefix("file:")
-        else:
-            store, base = FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+        store = connect()
         for batch in batches:
-            for file, body in zip(batch["file"].to_pylist(), batch["body"], strict=True):
-                folder = f"{base}/{file}".rpartition("/")[0]
+            for file, body in zip(batch["file"].drop_null().to_pylist(), batch["body"].drop_null(), strict=True):
+                folder = file.rpartition("/")[0]
                 draft = f"{folder}/.{uuid.uuid4().hex}"
                 store.create_dir(folder)
                 with store.open_output_stream(draft) as stream:
-                    stream.write(body.as_buffer() if body.is_valid else b"")
-                store.move(draft, f"{base}/{file}")
+                    stream.write(body.as_buffer())
+                store.move(draft, file)
             yield batch.drop_columns("body")
 
     return documents.mapInArrow(write, documents.drop("body").schema)
+
+
+def _read_bodies(log: DataFrame, connect: Callable[[], FileSystem]) -> DataFrame:
+    """Have the tasks read the ``file`` of each logged delivery as its ``body``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = connect()
+
+        def content(file: str) -> bytes:
+            with store.open_input_stream(file) as stream:
+                return stream.readall()
+
+        for batch in batches:
+            for start in range(0, len(batch), FETCH_FILES_PER_BATCH):
+                part = batch.slice(start, FETCH_FILES_PER_BATCH)
+                bodies = pa.array([file and content(file) for file in part["file"].to_pylist()], pa.binary())
+                yield part.drop_columns("file").append_column("body", bodies.view(pa.string()))
+
+    return log.select(*DOCUMENTS.names[:-1], "file").mapInArrow(read, DOCUMENTS)

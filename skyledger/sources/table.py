@@ -16,8 +16,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from skyledger.functions.clock import falls_on
@@ -71,6 +70,13 @@ class Table:
     def exists(self) -> bool:
         return self.head().version > 0
 
+    def days(self) -> list[date]:
+        """The days that have rows, null aside, in order. The folder names tell them."""
+        if self.head().adopted:
+            return [day for day in distinct_days(self.read(), self.day_column) if day]
+        names = {_partition_values(folder)[self.day_column] for folder in self.head().folders}
+        return sorted(date.fromisoformat(name) for name in names if name)
+
     def read(self, days: Days | None = None, schema: StructType | None = None) -> DataFrame:
         """The rows as they are now, whatever is committed later; with ``days``, only those folders.
 

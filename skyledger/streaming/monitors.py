@@ -77,7 +77,8 @@ def country_windows(staged_current: DataFrame, location: DataFrame, hours: int =
         return fold(with_place(totals(batch, "location_id"), location, ["country"]))
 
     def present(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("avg_temp_c", F.try_divide("temp_sum", "temp_count")).drop("temp_sum", "temp_count", "day")
+        mean = F.try_divide("temp_sum", "temp_count")
+        return rows.withColumn("avg_temp_c", mean).drop("temp_sum", "temp_count", "day")
 
     return StreamJob(readings, (LiveTable("country_windows", summarise, folding(fold), "day", present),))
 

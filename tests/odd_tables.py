@@ -36,14 +36,16 @@ CITIES = {
 }
 ORPHAN = "Orphan"
 
-ODD_NUMBERS = ["12.5", " 7 ", "+3", "-0", "1e1", ".5", "5.", "1.5f", "NaN", "1e999", "", "n/a", True, None, [], {}, 2**31, -99.9, 1e30]
+ODD_NUMBERS = ["12.5", " 7 ", "+3", "-0", "1e1", ".5", "5.", "1.5f", "NaN", "1e999", "", "n/a"]
+ODD_NUMBERS += [True, None, [], {}, 2**31, -99.9, 1e30]
 ODD_FLAGS = [0, 1, 0.0, -1, True, False, "", "00", "0.0", "false", " ", None, [], {}]
 ODD_TEXTS = ["Sunny", "", "  ", "None", 12, -7, 1.5, True, None, ["x"]]
 ODD_TIMES = [
     "2024-03-10 02:30", "2024-3-4 9:5", "2024-03-04 24:00", "2024-02-30 10:00", "2024-03-04T09:15", "2024-03-05",
     "2024-03-04 09:15:59", "2024-03-04 09:15:60", " 2024-03-04 09:15", "2024-03-04 09:15\n", "24-03-04 09:15", 17, None,
 ]
-ODD_BODIES = [None, "", "  ", "{}", "[]", "null", '"text"', '{"api_error": 503}', "<html>", '{"Hub": {"loc', '{"A": {}} x']
+ODD_BODIES = [None, "", "  ", "{}", "[]", "null", '"text"', '{"api_error": 503}', "<html>"]
+ODD_BODIES += ['{"Hub": {"loc', '{"A": {}} x']
 ODD_NAMES = ["../escape.json", "_hidden/.daily.json", "feed 7/däily[1].json", "plain"]
 
 _WIDE_SCHEMA = schemas.struct_of(
@@ -154,7 +156,8 @@ class _Maker:
         latitude, longitude = CITIES.get(city, (1.0, 1.0))
         country = self.mostly("Aland" if len(city) > 5 else "Bland", None, "", "aland")
         row = {"name": self.mostly(city[:1], None, "Twin"), "region": self.mostly("North", None), "country": country}
-        return [{**row, "latitude": latitude, "longitude": longitude, "timezone_id": "UTC", "localtime": self.clock(day)}]
+        position = {"latitude": latitude, "longitude": longitude}
+        return [{**row, **position, "timezone_id": "UTC", "localtime": self.clock(day)}]
 
     def condition(self) -> dict:
         code = self.mostly(self.pick(1000, 1003, 1063, 1186), None, 0, 1150)
@@ -163,7 +166,8 @@ class _Maker:
     def current(self, city: str, day: date) -> list[dict]:
         usual = 4.2 if len(city) % 4 == 0 else round(self.random.uniform(-9, 30), self.pick(0, 1, 3))
         temp = self.mostly(usual, None, 0.0, 150.0, share=0.08)
-        row = {"date": self.date(day), "last_updated": self.clock(day), "temp_c": temp, "temp_f": self.mostly(50.0, None)}
+        row = {"date": self.date(day), "last_updated": self.clock(day)}
+        row |= {"temp_c": temp, "temp_f": self.mostly(50.0, None)}
         return [{**row, "is_day": self.pick(True, False, None), **self.condition()}]
 
     def wide_current(self, city: str, day: date) -> list[dict]:
@@ -180,7 +184,8 @@ class _Maker:
             row["maxwind_kph"] = self.mostly(self.pick(3.0, 15.0), 15.125, share=0.05)
             row |= {name: self.pick(0, 10, 55, 100, 120) for name in schemas.DRIFTED_COLUMNS}
             row |= {"daily_will_it_rain": self.pick(True, False), "daily_will_it_snow": False, "date_epoch": 1}
-            row = {name: self.mostly(value, None, share=0.02 if name == "maxtemp_c" else 0.15) for name, value in row.items()}
+            for name, value in row.items():
+                row[name] = self.mostly(value, None, share=0.02 if name == "maxtemp_c" else 0.15)
             rows.append({**row, "date": self.date(day + timedelta(days=ahead)), **self.condition()})
         return rows
 
@@ -194,7 +199,8 @@ class _Maker:
                     text = json.dumps(document, indent=self.pick(None, 2), ensure_ascii=self.pick(True, False))
                     received = datetime.combine(day, time(10, 0, self.pick(0, 1), self.pick(0, 0, 500_000)))
                     delivery = {"doc_id": ids.pop(), "feed_id": feed, "exec_date": day, "object_name": name}
-                    rows.append({**delivery, "received_at": received, "body": self.mostly(text, *ODD_BODIES, share=0.25)})
+                    body = self.mostly(text, *ODD_BODIES, share=0.25)
+                    rows.append({**delivery, "received_at": received, "body": body})
         return rows
 
     def section(self, fields: dict) -> object:

@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen moment, as a crash would."""
+"""Stopping a job at a chosen moment, as a crash would. Tables are given as ``layer/name`` or just ``layer``."""
 
 from unittest import mock
 
@@ -23,10 +23,10 @@ def _stop_at_commit(table: str, committed: bool):
 
 
 def stop_before_commit(table: str):
-    """Stop when the rows of a table, given as ``layer/name`` or just ``layer``, are written but not yet part of the table."""
+    """Stop when new rows are written but not yet part of the table."""
     return _stop_at_commit(table, committed=False)
 
 
 def stop_after_commit(table: str):
-    """Stop as soon as a table, given as ``layer/name`` or just ``layer``, has changed, before anything else learns of it."""
+    """Stop as soon as the table has changed, before anything else learns of it."""
     return _stop_at_commit(table, committed=True)

@@ -10,7 +10,7 @@ from skyledger.plans.load import load_batches
 from skyledger.plans.quality import QualityError
 from skyledger.plans.replay import catch_up
 from skyledger.plans.run import Run
-from skyledger.plans.warehouse import ALERTS, COMPARISON, HIGHEST, MODELS, STATISTICS, build_models
+from skyledger.plans.warehouse import ALERTS, COMPARISON, INCREMENTAL_MODELS, MODELS, build_models
 from skyledger.schemas import KINDS
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.documents import latest_deliveries
@@ -19,7 +19,6 @@ from tests.stops import Stopped, stop_after_commit, stop_before_commit
 from tests.support import assert_same_rows, day, staged, values
 
 START, END = date(2024, 3, 4), date(2024, 3, 8)
-INCREMENTAL = (ALERTS, HIGHEST, COMPARISON, STATISTICS)
 
 
 def assert_same_tables(found, expected, kinds=KINDS, models=MODELS):
@@ -78,10 +77,10 @@ def test_catching_up_in_two_parts_follows_rows_that_wait_for_a_partner(spark, la
     for run_date in days_through(day(1), day(4)):
         for kind, batches in rows.items():
             load_batches(daily.base(kind), batches.where(f"load_day = '{run_date}'"), Run())
-        build_models(daily, Run(run_date), INCREMENTAL)
+        build_models(daily, Run(run_date), INCREMENTAL_MODELS)
 
-    catch_up(lake, rows, Run(), [day(1)], INCREMENTAL)
-    catch_up(lake, rows, Run(), models=INCREMENTAL)
+    catch_up(lake, rows, Run(), [day(1)], INCREMENTAL_MODELS)
+    catch_up(lake, rows, Run(), models=INCREMENTAL_MODELS)
 
-    assert_same_tables(lake, daily, rows, INCREMENTAL)
+    assert_same_tables(lake, daily, rows, INCREMENTAL_MODELS)
     assert values(COMPARISON.table(lake).read(), "run_day", "forecast_temp_c") == [(day(3), 2.0)]

@@ -42,7 +42,8 @@ def test_percentiles_are_actual_values_near_their_rank(spark, folder):
     assert {row.country: row.n for row in rows} == {country: len(ordered) for country, ordered in exact.items()}
     for row in rows:
         for name, share in sketches.PERCENTILES.items():
-            first, last = bisect.bisect_left(exact[row.country], row[name]) + 1, bisect.bisect_right(exact[row.country], row[name])
+            first = bisect.bisect_left(exact[row.country], row[name]) + 1
+            last = bisect.bisect_right(exact[row.country], row[name])
             slack = 0.005 * row.n + 1
             assert first <= last and first - slack <= share * row.n <= last + slack
 
@@ -51,13 +52,15 @@ def test_city_counts_are_close_and_row_counts_exact(spark, folder):
     periods = """SELECT unnest(['day', 'week', 'all']) AS level, location_id,
         unnest([load_day, date_trunc('week', load_day)::DATE, (SELECT min(load_day) FROM staged_forecast)]) AS start
         FROM staged_forecast"""
-    exact = duck(folder).execute(f"SELECT level, start, count(*), count(DISTINCT location_id) FROM ({periods}) GROUP BY ALL")
-    for found, expected in zip(values(estimates.approx_reporting_locations(spark, folder)), sorted(exact.fetchall()), strict=True):
+    counts = f"SELECT level, start, count(*), count(DISTINCT location_id) FROM ({periods}) GROUP BY ALL ORDER BY ALL"
+    exact = duck(folder).execute(counts).fetchall()
+    for found, expected in zip(values(estimates.approx_reporting_locations(spark, folder)), exact, strict=True):
         assert found[:3] == expected[:3] and found[3] == pytest.approx(expected[3], rel=0.05, abs=2)
 
 
 def test_daily_sketches_of_many_cities_combine(spark):
-    rows = spark.range(300_000).selectExpr("string(id % 200000) AS location_id", "date'2024-01-01' + int(id / 1e5) AS load_day")
+    columns = ("string(id % 200000) AS location_id", "date'2024-01-01' + int(id / 1e5) AS load_day")
+    rows = spark.range(300_000).selectExpr(*columns)
     found = values(sketches.reporting_cities(sketches.daily_city_sketches(rows)), "level", "locations")
     assert [count for _, count in found] == pytest.approx([200_000, 100_000, 100_000, 100_000, 200_000], rel=0.05)
 
@@ -78,8 +81,10 @@ def test_no_rows_have_no_heavy_cities(spark, empty_folder):
 
 def test_zones_explain_most_of_the_variance(spark, folder):
     rows = estimates.climate_zones(spark, folder).collect()
-    means = "SELECT location_id, avg(avgtemp_c), avg(maxtemp_c - mintemp_c), avg(avghumidity), avg(uv) FROM base_forecast GROUP BY 1"
-    assert_same_rows([row[:-1] for row in rows], [row for row in duck(folder).execute(means).fetchall() if None not in row])
+    means = """SELECT location_id, avg(avgtemp_c), avg(maxtemp_c - mintemp_c), avg(avghumidity), avg(uv)
+        FROM base_forecast GROUP BY location_id"""
+    complete = [row for row in duck(folder).execute(means).fetchall() if None not in row]
+    assert_same_rows([row[:-1] for row in rows], complete)
     if rows:
         points, labels = np.array([row[1:-1] for row in rows]), np.array([row.zone for row in rows])
         points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -90,7 +95,8 @@ def test_zones_explain_most_of_the_variance(spark, folder):
 @pytest.mark.parametrize("climates", [1, 3])
 def test_fewer_climates_than_zones_are_kept_apart(spark, climates):
     steady = {"maxtemp_c": 0.3, "mintemp_c": 0.1, "avghumidity": 50.0, "uv": 0.1}
-    forecast = base(spark, "forecast", *({"location_id": f"c{n}", "avgtemp_c": n % climates, **steady} for n in range(9)))
+    cities = ({"location_id": f"c{n}", "avgtemp_c": n % climates, **steady} for n in range(9))
+    forecast = base(spark, "forecast", *cities)
     found = set(values(zones.climate_zones(forecast), "mean_temp_c", "zone"))
     assert len(found) == len({zone for _, zone in found}) == climates
 
@@ -102,7 +108,8 @@ def test_corrected_temperatures_beat_the_forecast(spark, folder):
     assert_same_rows([row[:-1] for row in rows], duck(folder).execute(examples).fetchall())
     assert np.isfinite([row.predicted_temp_c for row in rows]).all()
     if len(rows) >= 1000:
-        assert mean_square(rows, "predicted_temp_c", "observed_temp_c") <= 0.25 * mean_square(rows, "forecast_temp_c", "observed_temp_c")
+        uncorrected = mean_square(rows, "forecast_temp_c", "observed_temp_c")
+        assert mean_square(rows, "predicted_temp_c", "observed_temp_c") <= 0.25 * uncorrected
 
 
 def test_learned_rain_chances_beat_the_stated_ones(spark, folder):
@@ -119,11 +126,11 @@ def test_learned_rain_chances_beat_the_stated_ones(spark, folder):
 
 def test_held_out_observations_do_not_leak_into_predictions(spark, odd_folder):
     location, current, forecast = map(Dataset(spark, odd_folder).base, KINDS)
-    held_out = F.col("date") >= FIRST_HELD_OUT_DAY
+    held_out, code = F.col("date") >= FIRST_HELD_OUT_DAY, F.col("condition_code")
     altered = current.withColumns(
         {
             "temp_c": F.col("temp_c") + held_out.cast("int") * 9,
-            "condition_code": F.when(held_out & (F.col("condition_code") == 1000), 1063).otherwise(F.col("condition_code")),
+            "condition_code": F.when(held_out & (code == 1000), 1063).otherwise(code),
         }
     )
 
@@ -138,17 +145,19 @@ def test_held_out_observations_do_not_leak_into_predictions(spark, odd_folder):
 def test_without_training_examples_the_forecast_stands(spark):
     current = base(spark, "current", {"date": day(5), "temp_c": 9.0, "condition_code": 1000})
     forecast = base(spark, "forecast", {"date": day(5), "avgtemp_c": 4.0, "daily_chance_of_rain": 30.0})
-    assert values(temperature.corrected_forecasts(base(spark, "location"), current, forecast, day(1)), "predicted_temp_c") == [4.0]
+    corrected = temperature.corrected_forecasts(base(spark, "location"), current, forecast, day(1))
+    assert values(corrected, "predicted_temp_c") == [4.0]
     assert values(rain.rain_probabilities(current, forecast, day(1)), "probability") == [0.3]
 
 
 def test_planted_contradictions_are_found_and_sound_rows_left_alone(spark, sample):
     data = Dataset(spark, sample)
     sound = data.staged("forecast").dropna().where("maxtemp_c - mintemp_c > 5 AND maxwind_kph < 100 AND mintemp_c > 10")
+    swaps = (("max", "min"), ("min", "max"))
     # Faults made up for the test; each passes the single-column rules.
     faults = {
         "none": {},
-        "swapped": {f"{a}temp_{unit}": F.col(f"{b}temp_{unit}") for a, b in (("max", "min"), ("min", "max")) for unit in "cf"},
+        "swapped": {f"{a}temp_{unit}": F.col(f"{b}temp_{unit}") for a, b in swaps for unit in "cf"},
         "wind": {"maxwind_kph": F.col("maxwind_kph") + 5, "uv": F.lit(None).cast("double")},
         "snow": {"totalsnow_cm": F.lit(60.0)},
     }
@@ -161,7 +170,8 @@ def test_planted_contradictions_are_found_and_sound_rows_left_alone(spark, sampl
     total, counts = sound.count(), Counter(row.batch_id for row in flagged)
     assert counts["none"] < 0.003 * total and counts["out of range"] == 0
     assert min(counts["swapped"], counts["wind"], counts["snow"]) > 0.9 * total
-    assert Counter(row.suspect_column[:7] for row in flagged if row.batch_id == "wind").most_common(1)[0][0] == "maxwind"
+    blamed = Counter(row.suspect_column.partition("_")[0] for row in flagged if row.batch_id == "wind")
+    assert max(blamed, key=blamed.get) == "maxwind"
 
 
 def test_without_history_nothing_is_implausible(spark, empty_folder):

@@ -21,7 +21,8 @@ def test_a_rerun_replaces_only_its_own_days(spark, lake):
     first = documents(spark, *({"exec_date": day(n), "body": body(Avel=n)} for n in (1, 2, 3)), {"body": "[]"})
     extract.stage_documents(lake, first, Run(), tables=["current"])
 
-    again = documents(spark, {"body": body(Avel=10)}, {"exec_date": day(2), "body": "{"}, {"exec_date": day(3), "body": "{}"})
+    texts = [body(Avel=10), "{", "{}"]
+    again = documents(spark, *({"exec_date": day(n), "body": text} for n, text in enumerate(texts, 1)))
     extract.stage_documents(lake, again, Run(), [day(1), day(2)], ["current"])
 
     assert values(lake.staging("current").read(), "load_day", "temp_c") == [(day(1), 10.0), (day(3), 3.0)]
@@ -41,7 +42,8 @@ def test_rows_carry_the_run_and_batch_ids_sort_in_order_of_arrival(spark, lake):
 
 
 def test_quarantine_holds_the_rejected_text(spark, lake):
-    faulty = documents(spark, {"body": '{"Avel": {"cur'}, {"body": '{"Avel": {"current": 5}, "Brin": {}, "api_error": 503}'})
+    texts = ['{"Avel": {"cur', '{"Avel": {"current": 5}, "Brin": {}, "api_error": 503}']
+    faulty = documents(spark, *({"body": text} for text in texts))
     extract.stage_documents(lake, faulty, Run(), tables=[])
     assert values(extract.quarantine_table(lake).read(), "entry_key", "reason", "rejected_text") == [
         (None, "malformed", '{"Avel": {"cur'),
@@ -65,7 +67,8 @@ def test_any_configured_table_is_written_and_unknown_names_are_reported(spark, l
             ColumnSpec(2, "stations", "code", "current.stations[].code", "INTEGER", validation="humidity"),
         ]
     )
-    text = '{"Avel": {"current": {"wind": "900", "stations": [{"code": 7}, {"code": 700}, null]}}, "Brin": {"current": 1}}'
+    current = {"wind": "900", "stations": [{"code": 7}, {"code": 700}, None]}
+    text = json.dumps({"Avel": {"current": current}, "Brin": {"current": 1}})
     outcomes = extract.extract_tables(lake, documents(spark, {"body": text}), layouts, Run())
 
     assert values(outcomes, "spec_id", "records", "missing", "invalid", "kept") == [(1, 2, 1, 0, 1), (2, 2, 0, 1, 1)]
@@ -76,15 +79,16 @@ def test_any_configured_table_is_written_and_unknown_names_are_reported(spark, l
 
 def test_landed_files_lie_at_their_object_name_and_read_back_whole(spark, lake):
     names = ["feed_1/daily.json", "../outside.json", "_hidden.json", "with space/ü[1].txt", "empty.json"]
-    bodies = ['{\n "São": 1\r\n}\n', "b", "c", "d", None]
+    bodies = ['{\n "São": 1\r\n}\n', "b", "c", "", None]
     deliveries = [{"object_name": name, "body": text} for name, text in zip(names, bodies, strict=True)]
     landing = LandingZone(lake)
     days = landing.land(documents(spark, {"body": "superseded"}, *deliveries))
 
-    assert values(landing.read(days), "doc_id", "object_name", "body") == list(zip(range(2, 7), names, bodies, strict=True))
+    read_back = values(landing.read(days), "doc_id", "object_name", "body")
+    assert read_back == list(zip(range(2, 7), names, bodies, strict=True))
     folder = Path(str(landing.files).removeprefix("file:"))
-    assert (folder / "exec_date=2024-01-01" / names[0]).read_bytes().decode() == bodies[0]
-    assert [path.name for path in folder.iterdir()] == ["exec_date=2024-01-01"]
+    assert (folder / "2024-01-01" / names[0]).read_bytes().decode() == bodies[0]
+    assert [path.name for path in folder.iterdir()] == ["2024-01-01"]
     assert landing.read([day(9)]).count() == 0
 
 

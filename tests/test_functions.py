@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock, convert, numbers, validate
-from skyledger.functions.json_values import JsonValue, parse_to_the_end, whole_value
+from skyledger.functions.json_values import parse_to_the_end, whole_value
 from skyledger.runtime import local_rows
 from tests.support import settings
 
 # JSON values, many of them broken on purpose for the test, and what each type makes of them.
 CONVERTED = {
-    "STRING": {'" a "': " a ", '""': "", "-12": "-12", "1" * 25: "1" * 25, "12.0": None, "true": None, "null": None, "[]": None},
+    "STRING": {
+        '" a "': " a ", '""': "", "-12": "-12", "1" * 25: "1" * 25,
+        "12.0": None, "true": None, "null": None, "[]": None,
+    },
     "FLOAT": {
         "1.5": 1.5, "3": 3.0, "1e2": 100.0, '" -1.5e1 "': -15.0, '".5"': 0.5, '"1.5f"': None, '"1,5"': None,
         '"NaN"': None, '"1e999"': None, "1e999": None, '"0x1p3"': None, '"1\\n"': None, "true": None, "[1]": None,
@@ -34,7 +37,8 @@ CONVERTED = {
         '"2024-03-04 09:15:00"': None, '"2024-03-04"': None,
     },
     "TIMESTAMP": {
-        '"2024-03-04 09:15:7"': datetime(2024, 3, 4, 9, 15, 7), '"2024-03-04 09:15:60"': None, '"2024-03-04 09:15"': None,
+        '"2024-03-04 09:15:7"': datetime(2024, 3, 4, 9, 15, 7),
+        '"2024-03-04 09:15:60"': None, '"2024-03-04 09:15"': None,
     },
 }
 
@@ -45,9 +49,12 @@ PASSING_AND_FAILING = {
     "fahrenheit": ("double", [-128.6, 134.0], [-128.61, 134.01]),
     "humidity": ("int", [0, 100], [-1, 101]),
     "timezone": ("string", [" UTC"], ["", " \t", " "]),
-    "date": ("string", ["2024-02-29"], ["2023-02-29"]),
-    "timestamp": ("string", ["2024-02-29 10:00"], ["soon"]),
-    "boolean": ("string", ["0", "true"], ["2"]),
+    "date": ("date", [date(2024, 2, 29)], []),
+    "timestamp": ("timestamp_ntz", [datetime(2024, 2, 29, 10)], []),
+    "boolean": ("boolean", [True, False], []),
+    "date_text": ("string", ["2024-02-29"], ["2023-02-29", "2024-02"]),
+    "timestamp_text": ("string", ["2024-02-29 10:00"], ["2024-02-29", "soon"]),
+    "flag": ("int", [0, 1], [2, -1]),
 }
 
 
@@ -79,7 +86,8 @@ def test_validator(spark, name):
 def test_only_a_whole_json_text_is_parsed(spark):
     # Broken texts made up for the test.
     broken = [None, "", "{} x", "{}{}", "{},{}", "{}]", '{"a": NaN}', '{"a": 1,}', "{'a': 1}", '{"a": 1']
-    found = apply(spark, lambda text: F.to_json(parsed(text).as_type("variant")), "string", [' {"a": 1}\n', "null", *broken])
+    texts = [' {"a": 1}\n', "null", *broken]
+    found = apply(spark, lambda text: F.to_json(parsed(text).as_type("variant")), "string", texts)
     assert found == ['{"a":1}', "null"] + [None] * len(broken)
 
 
@@ -107,7 +115,8 @@ def test_printed_halves_round_away_from_zero(spark):
 def test_clock_times_ignore_the_daylight_saving_gap_of_the_session(spark):
     in_gap, before = datetime(2024, 3, 10, 2, 30), clock.time_literal(datetime(2024, 3, 10, 1, 50))
     assert apply(spark, clock.floor_hours, "timestamp_ntz", [in_gap]) == [datetime(2024, 3, 10, 2)]
-    assert apply(spark, lambda time: validate.clock_gap_minutes(time, before), "timestamp_ntz", [in_gap, None]) == [40, None]
+    gaps = apply(spark, lambda time: validate.clock_gap_minutes(time, before), "timestamp_ntz", [in_gap, None])
+    assert gaps == [40, None]
 
 
 def test_a_range_of_days_includes_both_ends():

@@ -20,7 +20,8 @@ from tests.support import DEFAULTS, assert_same_rows, base, day, duck, values
 
 def kilometres(one, other):
     (lat_a, lon_a), (lat_b, lon_b) = (map(math.radians, position) for position in (one, other))
-    haversine = math.sin((lat_a - lat_b) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_a - lon_b) / 2) ** 2
+    north, east = math.sin((lat_a - lat_b) / 2), math.sin((lon_a - lon_b) / 2)
+    haversine = north**2 + math.cos(lat_a) * math.cos(lat_b) * east**2
     return 2 * 6371 * math.asin(math.sqrt(haversine))
 
 
@@ -63,7 +64,10 @@ def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
 def test_neighbour_medians_agree_with_comparing_all_pairs(spark, crowded_cities):
     generator = random.Random(6)
     readings = [
-        (city, day(n), float(generator.randrange(25))) for city in crowded_cities for n in (1, 2) if generator.random() < 1 / n**3
+        (city, date, float(generator.randrange(25)))
+        for city in crowded_cities
+        for date, share_reporting in ((day(1), 1), (day(2), 0.125))
+        if generator.random() < share_reporting
     ]
     expected = []
     for city, date, temp in readings:
@@ -76,7 +80,8 @@ def test_neighbour_medians_agree_with_comparing_all_pairs(spark, crowded_cities)
         expected.append((city, date, temp, len(near), median, len(near) >= 3 and abs(temp - median) > 8))
 
     current = base(spark, "current", *({"location_id": c, "date": d, "temp_c": t} for c, d, t in readings))
-    assert_same_rows(neighbour_check(current, base(spark, "location", *location_rows(crowded_cities))).collect(), expected)
+    location = base(spark, "location", *location_rows(crowded_cities))
+    assert_same_rows(neighbour_check(current, location).collect(), expected)
 
 
 def test_storm_systems_among_crowded_cities(spark, crowded_cities, tmp_path):
@@ -94,14 +99,16 @@ def test_storm_systems_among_crowded_cities(spark, crowded_cities, tmp_path):
 
 
 def test_a_tight_crowd_is_not_taken_apart_into_pairs(spark):
-    crowd = spark.range(5000).selectExpr("string(id) AS location_id", "48 + id / 1e5 AS latitude", "11 + id % 70 / 1e3 AS longitude")
+    columns = ("string(id) AS location_id", "48 + id / 1e5 AS latitude", "11 + id % 70 / 1e3 AS longitude")
+    crowd = spark.range(5000).selectExpr(*columns)
     assert vicinity(crowd, 50).reach.count() <= 8 * 5000
 
 
 def test_rows_are_numbered_in_order_however_many_are_copies(spark, monkeypatch):
     monkeypatch.setattr(numbering, "COPIES_PER_CHUNK", 7)
     words = [f"w{n % 97}" for n in range(200)] + ["w5"] * 100 + [None]
-    numbered = numbering.number_rows(local_rows(spark, [(word,) for word in words], "word string"), ["word"], "position")
+    rows = local_rows(spark, [(word,) for word in words], "word string")
+    numbered = numbering.number_rows(rows, ["word"], "position")
     assert values(numbered) == list(enumerate([None, *sorted(words[:-1])], 1))
 
 

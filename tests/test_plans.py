@@ -23,7 +23,8 @@ AS_IF_LARGE = {
 
 
 def test_a_key_with_a_third_of_the_rows_is_split_when_batches_are_merged(spark):
-    rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "1 AS batch", "md5(string(id)) AS payload")
+    columns = ("if(id % 3 = 0, 0, id) AS key", "1 AS batch", "md5(string(id)) AS payload")
+    rows = spark.range(30_000, numPartitions=8).selectExpr(*columns)
     with settings(spark, AS_IF_LARGE):
         standing = standing_rows(rows, ["key"], ["batch"]).withColumn("task", F.spark_partition_id())
         assert "skew=true" in final_plan(standing)
@@ -45,11 +46,13 @@ def test_an_incremental_run_reads_only_the_day_folders_beyond_its_mark(spark, la
 
 
 def test_the_ranking_is_cut_before_the_shuffle(spark, odd_folder):
-    assert re.search(r"WindowGroupLimit.*Partial", final_plan(QUERIES["hottest_locations_by_country"](spark, odd_folder)))
+    plan = final_plan(QUERIES["hottest_locations_by_country"](spark, odd_folder))
+    assert re.search(r"WindowGroupLimit.*Partial", plan)
 
 
 @pytest.mark.parametrize(
-    "name", ["alert_summary_by_day", "condition_outlook", "dashboard_warmest_recent", "missing_day_ranges", "source_freshness"]
+    "name",
+    ["alert_summary_by_day", "condition_outlook", "dashboard_warmest_recent", "missing_day_ranges", "source_freshness"],
 )
 def test_calendars_and_matrices_are_spelt_out_without_products_or_forced_broadcasts(spark, odd_folder, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -9,7 +9,13 @@ from skyledger.plans.warehouse import ALERTS
 from tests.support import base, day
 
 TITLE = ["🌦️ *Weather Alerts Summary for 2024-01-02* 🌦️", ""]
-FOOTER = ["", "_PS:_", "📌 *Thresholds:*", "• 🔥 Extreme Heat: Max Temp > 35°C", "• 🌪️ Storm: Precip > 20mm or Wind > 15 kph"]
+FOOTER = [
+    "",
+    "_PS:_",
+    "📌 *Thresholds:*",
+    "• 🔥 Extreme Heat: Max Temp > 35°C",
+    "• 🌪️ Storm: Precip > 20mm or Wind > 15 kph",
+]
 
 
 @pytest.fixture

@@ -27,7 +27,8 @@ def test_replacing_days_leaves_the_files_of_other_days_alone(spark, table):
     table.replace(numbers(spark, (day(2), 20)), [day(2), None])
     assert values(table.read()) == [(day(1), 1), (day(2), 20)]
     assert table.read([day(1)]).inputFiles() == untouched
-    assert sorted(Path(folder).name for folder in table.unused_folders()) == ["date=2024-01-02", "date=__HIVE_DEFAULT_PARTITION__"]
+    unused = sorted(Path(folder).name for folder in table.unused_folders())
+    assert unused == ["date=2024-01-02", "date=__HIVE_DEFAULT_PARTITION__"]
 
 
 def test_a_failed_write_leaves_the_previous_table(spark, table):

@@ -29,7 +29,8 @@ def test_views_round_halves_to_even_and_show_the_time_of_reading(spark, lake):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_a_value_that_does_not_fit_its_type_stops_the_reader(spark, lake, ansi):
     lake.base("forecast").replace(base(spark, "forecast", {"avghumidity": 3e9}))
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(Exception, match="avghumidity doesn't fit int"):
+    failure = pytest.raises(Exception, match="avghumidity doesn't fit int")
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}), failure:
         publish_views(lake, ["forecast"])["forecast"].collect()
 
 
