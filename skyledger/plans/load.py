@@ -45,7 +45,8 @@ def load_batches(table: Table, staged: DataFrame, run: Run, keys: Sequence[str]
     keys = keys or business_key(staged.columns)
     head = table.head()
     pending = nested_to_json(pending_batches(table, staged))
-    if head.version and pending.isEmpty():
+    layout = widen(head.schema, pending.drop("load_day").schema, last=AUDIT_COLUMNS).toNullable()
+    if layout == head.schema and pending.isEmpty():
         table.publish()
         return
 
@@ -53,7 +54,6 @@ def load_batches(table: Table, staged: DataFrame, run: Run, keys: Sequence[str]
     pending.select(*BATCH_KEY).distinct().write.parquet(str(table.path / receipt))
 
     def apply_batches(stored: DataFrame, batches: DataFrame) -> DataFrame:
-        layout = widen(stored.drop("load_day").schema, batches.drop("load_day").schema, last=AUDIT_COLUMNS)
         merged = standing_rows(batches, keys, BATCH_ORDER, stored)
         load_dt = F.when(F.isnull("load_day"), F.col("load_dt")).otherwise(run.stamp())
         return conform(merged.withColumn("load_dt", load_dt), layout)

@@ -21,7 +21,7 @@ from skyledger.operators.joins import join_lookup, stack
 from skyledger.operators.latest import delete_insert, standing_rows
 from skyledger.plans.load import load_batches, pending_batches
 from skyledger.plans.run import Run
-from skyledger.plans.warehouse import INCREMENTAL_MODELS, Model, high_water, upsert
+from skyledger.plans.warehouse import INCREMENTAL_MODELS, Model, has_run, high_water, run_notes, upsert
 from skyledger.runtime import in_parallel, materialize
 from skyledger.schemas import AUDIT_COLUMNS, BATCH_ORDER, CITY_DAY
 from skyledger.sources.lake import Lake
@@ -31,12 +31,11 @@ Marks = dict[date, date | None]
 
 
 class _Backlog(NamedTuple):
-    """The runs that a model has yet to make, those of them that find changed input, and its notes afterwards."""
+    """The runs that a model has yet to make, and the versions of its inputs after the last of them."""
 
     model: Model
     days: list[date]
-    changed_days: list[date]
-    notes: dict
+    versions: dict[str, int]
 
 
 def catch_up(
@@ -57,7 +56,7 @@ def catch_up(
     pending = {kind: pending_batches(lake.base(kind), rows) for kind, rows in staged.items()}
     load_days = {kind: distinct_days(rows, "load_day") for kind, rows in pending.items()}
     days = sorted(set().union(*load_days.values()) if days is None else days)
-    backlogs = [backlog for model in models if (backlog := _backlog(lake, model, days, load_days))]
+    backlogs = [backlog for model in models if (backlog := _backlog(lake, model, days, load_days)).days]
 
     readers = Counter((kind, backlog.days[0]) for backlog in backlogs for kind in backlog.model.inputs)
     jobs = [partial(_timeline, lake.base(kind), pending[kind], first, n > 1) for (kind, first), n in readers.items()]
@@ -67,19 +66,10 @@ def catch_up(
     in_parallel(spark, [partial(load_batches, lake.base(kind), rows, run) for kind, rows in staged.items()])
 
 
-def _backlog(lake: Lake, model: Model, days: list[date], load_days: Mapping[str, list[date]]) -> _Backlog | None:
-    now, notes = model.input_versions(lake), model.table(lake).head().notes
+def _backlog(lake: Lake, model: Model, days: list[date], load_days: Mapping[str, list[date]]) -> _Backlog:
+    now, table = model.input_versions(lake), model.table(lake)
     after_loads = {kind: version + 1 if load_days[kind] or not version else version for kind, version in now.items()}
-    if notes.get("built_from") == after_loads:
-        # Either nothing is new, or a catch-up was stopped before its loads and has covered some days already.
-        days = [] if after_loads == now else [day for day in days if day.isoformat() > notes["replayed_through"]]
-    if not days:
-        return None
-    changed = {day for kind in model.inputs for day in load_days[kind]}
-    if notes.get("built_from") not in (now, after_loads):
-        changed.add(days[0])
-    notes = {"built_from": after_loads, "replayed_through": days[-1].isoformat()}
-    return _Backlog(model, days, [day for day in days if day in changed], notes)
+    return _Backlog(model, [day for day in days if not has_run(table, after_loads, day)], after_loads)
 
 
 def _timeline(base: Table, staged: DataFrame, first_run: date, shared: bool) -> DataFrame:
@@ -94,12 +84,13 @@ def _timeline(base: Table, staged: DataFrame, first_run: date, shared: bool) ->
 def _replay(lake: Lake, backlog: _Backlog, timelines: Mapping[tuple[str, date], DataFrame], run: Run) -> None:
     model, table = backlog.model, backlog.model.table(lake)
     inputs = [timelines[kind, backlog.days[0]] for kind in model.inputs]
+    notes = run_notes(backlog.versions, backlog.days[-1])
     if model.mark_column:
         rows = replay_appends(model, inputs, backlog.days, high_water(table, model.mark_column), table.exists())
-        table.append(_stamped(rows, model, run), backlog.notes)
+        table.append(_stamped(rows, model, run), notes)
     else:
-        rows = replay_upserts(model, *inputs, backlog.changed_days)
-        upsert(table, _stamped(rows, model, run), model.keys, backlog.notes)
+        rows = replay_upserts(model, *inputs, backlog.days)
+        upsert(table, _stamped(rows, model, run), model.keys, notes)
 
 
 def arrivals(staged: DataFrame, first_run: date) -> DataFrame:

@@ -1,7 +1,7 @@
 """Building the warehouse tables and keeping them up to date.
 
-Each table notes the versions of the base tables that it was built from. An incremental run that finds them
-unchanged has nothing to do, which is what makes a restart harmless.
+Each table notes the day of its last run and the versions of the base tables that this run saw. A run that
+brings neither a later day nor other versions has nothing to do, which is what makes a restart harmless.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -71,6 +71,16 @@ INCREMENTAL_MODELS = (ALERTS, HIGHEST, COMPARISON, STATISTICS)
 MODELS = (*INCREMENTAL_MODELS, CITIES)
 
 
+def run_notes(versions: Mapping[str, int], day: date | None) -> dict:
+    return {"built_from": versions, "run_day": day.isoformat() if day else ""}
+
+
+def has_run(table: Table, versions: Mapping[str, int], day: date | None) -> bool:
+    """Whether the table already reflects a run for ``day`` over these versions of the base tables."""
+    done, due = table.head().notes, run_notes(versions, day)
+    return done.get("built_from") == due["built_from"] and done["run_day"] >= due["run_day"]
+
+
 def high_water(table: Table, column: str) -> date | datetime | None:
     """The greatest stored value of a column that only rises from run to run.
 
@@ -91,28 +101,25 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], notes: Mapping |
 def build_models(lake: Lake, run: Run, models: Sequence[Model] = MODELS, full_refresh: bool = False) -> None:
     """Bring the tables of ``models`` up to date with the base tables, or with ``full_refresh`` start them anew."""
     views = publish_views(lake, dict.fromkeys(kind for model in models for kind in model.inputs))
-    _build_all(lake, views, run, models, full_refresh)
-
+    in_parallel(lake.spark, [partial(_build, lake, model, views, run, full_refresh) for model in models])
 
-def _build_all(lake: Lake, views: Mapping[str, DataFrame], run: Run, models: Sequence[Model], anew: bool) -> None:
-    def build(model: Model) -> None:
-        table, notes = model.table(lake), {"built_from": model.input_versions(lake)}
-        head = table.head()
 
-        def rows(**bound: date) -> DataFrame:
-            built = model.build(*(views[kind] for kind in model.inputs), **bound)
-            return built.withColumns({"run_day": day_literal(run.day), model.stamp_column: run.stamp()})
+def _build(lake: Lake, model: Model, views: Mapping[str, DataFrame], run: Run, full_refresh: bool) -> None:
+    table, versions = model.table(lake), model.input_versions(lake)
+    notes = run_notes(versions, run.day)
 
-        if anew or not head.version or not (model.mark_column or model.keys):
-            table.replace(rows(), notes=notes)
-        elif head.notes.get("built_from") == notes["built_from"]:
-            table.publish()
-        elif model.mark_column:
-            table.append(rows(after=high_water(table, model.mark_column) or marts.FIRST_MARK), notes)
-        else:
-            upsert(table, rows(), model.keys, notes)
+    def rows(**bound: date) -> DataFrame:
+        built = model.build(*(views[kind] for kind in model.inputs), **bound)
+        return built.withColumns({"run_day": day_literal(run.day), model.stamp_column: run.stamp()})
 
-    in_parallel(lake.spark, [partial(build, model) for model in models])
+    if full_refresh or not table.exists() or not (model.mark_column or model.keys):
+        table.replace(rows(), notes=notes)
+    elif has_run(table, versions, run.day):
+        table.publish()
+    elif model.mark_column:
+        table.append(rows(after=high_water(table, model.mark_column) or marts.FIRST_MARK), notes)
+    else:
+        upsert(table, rows(), model.keys, notes)
 
 
 def build_layers(
@@ -132,7 +139,7 @@ def build_layers(
         check_layer(lake, layer, tables, (rules or {}).get(layer, load_rules(layer)), run, stop_on_failure)
 
     def build_warehouse() -> None:
-        _build_all(lake, views, run, MODELS, full_refresh)
+        in_parallel(lake.spark, [partial(_build, lake, model, views, run, full_refresh) for model in MODELS])
         check("warehouse", {model.name: lake.spark.table(model.table(lake).view) for model in MODELS})
 
     views = publish_views(lake)

@@ -11,5 +11,6 @@ from datetime import date
 FIRST_LOADED_DAY = date(2023, 12, 18)
 LAST_LOADED_DAY = date(2024, 2, 4)
 FIRST_STAGED_DAY = date(2024, 2, 5)
+LAST_STAGED_DAY = date(2024, 3, 3)
 FIRST_DOCUMENT_DAY = date(2024, 3, 4)
 LAST_DOCUMENT_DAY = date(2024, 3, 10)

@@ -22,6 +22,7 @@ from skyledger.plans.warehouse import (
     build_models,
     update_highest_by_load_time,
 )
+from skyledger.queries import LAST_LOADED_DAY, LAST_STAGED_DAY
 from skyledger.runtime import in_parallel
 from skyledger.schemas import CITY_DAY
 from skyledger.sources.dataset import Dataset
@@ -31,11 +32,11 @@ FIRST_WEEKLY_RUN = datetime(2023, 12, 25)
 
 def _two_runs(spark: SparkSession, data_dir: str, model: Model, changed_model: Model | None = None) -> DataFrame:
     """Build from the history, load all that is staged, run again, and return the table with each row's ``run_no``."""
-    data, first = Dataset(spark, data_dir), Run()
+    data, first = Dataset(spark, data_dir), Run(LAST_LOADED_DAY)
     lake = data.scratch_lake(*model.inputs)
     build_models(lake, first, [model])
 
-    second = Run()
+    second = Run(LAST_STAGED_DAY)
     in_parallel(spark, [partial(load_batches, lake.base(kind), data.staged(kind), second) for kind in model.inputs])
     build_models(lake, second, [changed_model or model])
 

@@ -144,7 +144,7 @@ def reporting_sessions(staged_current: DataFrame, max_silence: timedelta = timed
 def quality_monitor(staged_current: DataFrame) -> StreamJob:
     """Count incomplete, unknown, stale and delayed observations per hour of loading.
 
-    One row per hour is little enough for Spark's own state store to keep for good.
+    One row per hour is little enough for Spark's own state store to keep for good, and for one file to hold.
     """
     counts = staged_current.groupBy(floor_hours(F.col("load_dt")).alias("hour_start")).agg(
         F.count("*").alias("readings"),

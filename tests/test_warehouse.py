@@ -34,7 +34,7 @@ def test_a_value_that_does_not_fit_its_type_stops_the_reader(spark, lake, ansi):
         publish_views(lake, ["forecast"])["forecast"].collect()
 
 
-def test_runs_without_a_load_in_between_add_nothing(spark, lake):
+def test_a_restarted_run_adds_nothing_twice(spark, lake):
     models = [ALERTS, HIGHEST]
     load_batches(lake.base("forecast"), staged(spark, "forecast", hot(day(2)), hot(None, 45.0)), Run())
     build_models(lake, Run(), models)
@@ -50,6 +50,10 @@ def test_runs_without_a_load_in_between_add_nothing(spark, lake):
     assert values(spark.table(ALERTS.table(lake).view), "date") == [None, day(2), day(3)]
     assert values(HIGHEST.read(lake), "date") == [None, None]
 
+    for run_day in (day(5), day(5), day(4)):
+        build_models(lake, Run(run_day), [HIGHEST])
+    assert values(HIGHEST.read(lake), "date") == [None, None, None], "an undated winner is added once for a new day"
+
     build_models(lake, Run(), models, full_refresh=True)
     assert values(ALERTS.read(lake), "date") == [None, day(1), day(2), day(3)]
     assert values(HIGHEST.read(lake), "date") == [None]
