@@ -49,7 +49,8 @@ def accuracy_by_lead(
 def revisions(staged_forecast: DataFrame, heat_c: float = THRESHOLDS.heat_c) -> DataFrame:
     """Each issue's forecast high against that of the issue before, and what the change did to the heat alert."""
     sequence = Window.partitionBy(*CITY_DAY).orderBy("load_day")
-    steps = issues(staged_forecast, maxtemp_c=F.max("maxtemp_c")).select(
+    highs = latest_row(dated(staged_forecast), [*CITY_DAY, "load_day"], LOAD_ORDER, ["maxtemp_c"])
+    steps = highs.select(
         *CITY_DAY,
         "load_day",
         F.lag("load_day").over(sequence).alias("previous_load_day"),

@@ -22,10 +22,10 @@ from skyledger.plans.run import Run, utc_now
 from skyledger.plans.warehouse import LAYERS, STATISTICS, build_layers
 from skyledger.queries.catalog import QUERIES
 from skyledger.runtime import build_session
-from skyledger.schemas import DOCUMENTS, KINDS
+from skyledger.schemas import KINDS
 from skyledger.sources.database import Database
 from skyledger.sources.dataset import Dataset
-from skyledger.sources.documents import latest_deliveries, read_dropped_files
+from skyledger.sources.documents import LandingZone, read_dropped_files
 from skyledger.sources.lake import Lake
 from skyledger.streaming.catalog import STREAMS
 
@@ -42,7 +42,7 @@ PANELS: dict[str, Callable[[DataFrame, date], DataFrame]] = {
 OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the lake"},
     "--data": {"required": True, "help": "folder of delivered tables, each <table>.parquet"},
-    "--documents": {"required": True, "help": "folder of *<day>.json files, or a .parquet table of deliveries"},
+    "--documents": {"help": "folder of *<day>.json files (default: the files landed in the lake)"},
     "--date": {"type": date.fromisoformat, "help": "the day to work on, or the first one (default: today in UTC)"},
     "--through": {"type": date.fromisoformat, "help": "the last day of a range"},
     "--tables": {"nargs": "+", "choices": KINDS, "default": KINDS},
@@ -68,16 +68,20 @@ class Commands:
     def __init__(self, spark: SparkSession, args: argparse.Namespace) -> None:
         self.spark = spark
         self.args = args
-        self.lake = Lake(spark, args.lake, args.name) if "lake" in args else None
-        self.days = days_through(getattr(args, "date", None) or utc_now().date(), getattr(args, "through", None))
-        self.layouts = load_layouts(getattr(args, "columns", None))
-        self.rules = {layer: load_rules(layer, getattr(args, "rules", None)) for layer in ("base", *LAYERS)}
-        self.run = Run(self.days[-1], getattr(args, "batch_id", JobSettings.batch_id))
+        self.lake = Lake(spark, args.lake, args.name) if args.lake else None
+        self.days = days_through(args.date or utc_now().date(), args.through)
+        self.layouts = load_layouts(args.columns)
+        self.rules = {layer: load_rules(layer, args.rules) for layer in ("base", *LAYERS)}
+        self.run = Run(self.days[-1], args.batch_id)
 
     def adopt(self) -> None:
         """Start the base tables from existing history, without copying it."""
         Dataset(self.spark, self.args.data).adopt_history(self.lake, *self.args.tables)
 
+    def land(self) -> None:
+        """Store the last delivery of each file in day_documents as a JSON file in the lake."""
+        LandingZone(self.lake).land(Dataset(self.spark, self.args.data).documents(), self.days)
+
     def extract(self) -> None:
         """Stage the documents of a day or range, and quarantine what is faulty."""
         args = self.args
@@ -138,8 +142,8 @@ class Commands:
         self._deliver(QUERIES[self.args.query](self.spark, self.args.data))
 
     def _documents(self) -> DataFrame:
-        if self.args.documents.rstrip("/").endswith(".parquet"):
-            return latest_deliveries(self.spark.read.schema(DOCUMENTS).parquet(self.args.documents), self.days)
+        if self.args.documents is None:
+            return LandingZone(self.lake).read(self.days)
         return read_dropped_files(self.spark, self.args.documents, self.days)
 
     def _settings(self) -> JobSettings:
@@ -158,6 +162,7 @@ USAGE = {
     Commands.daily: f"{_WHOLE_JOB} --output",
     Commands.backfill: f"{_WHOLE_JOB} --through",
     Commands.adopt: "--lake --data --tables",
+    Commands.land: "--lake --data --date --through",
     Commands.extract: "--lake --documents --date --through --tables --columns --batch-id --strict",
     Commands.load: "--lake --date --through --tables --columns",
     Commands.export: "--lake --date --through --tables --columns --schema",
@@ -175,6 +180,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser("skyledger", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if not given to spark-submit")
     parser.add_argument("--name", default="weather", help="what the lake's catalog namespaces start with")
+    parser.set_defaults(lake=None, date=None, through=None, columns=None, rules=None, batch_id=JobSettings.batch_id)
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, options in USAGE.items():
         subparser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)

@@ -60,10 +60,14 @@ def stage_documents(
         records = flatten.usable_records(accepted, layout, ["doc_id", "received_at", "exec_date"])
         lake.staging(layout.name).replace(_stamped(records, run), days)
 
+    def record(table: Table, findings: DataFrame) -> None:
+        # Each task has few of these rows; rebalancing packs them into few files.
+        table.replace(findings.hint("rebalance"), days)
+
     jobs = [partial(stage, layout) for layout in chosen]
-    jobs.append(lambda: quarantine_table(lake).replace(flatten.rejects(parsed, layouts.values()), days))
+    jobs.append(lambda: record(quarantine_table(lake), flatten.rejects(parsed, layouts.values())))
     if strict:
-        jobs.append(lambda: staging_report_table(lake).replace(_staging_report(parsed, chosen), days))
+        jobs.append(lambda: record(staging_report_table(lake), _staging_report(parsed, chosen)))
     with cached(parsed):
         in_parallel(lake.spark, jobs)
 

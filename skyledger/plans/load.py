@@ -58,7 +58,8 @@ def load_batches(table: Table, staged: DataFrame, run: Run, keys: Sequence[str]
         load_dt = F.when(F.isnull("load_day"), F.col("load_dt")).otherwise(run.stamp())
         return conform(merged.withColumn("load_dt", load_dt), layout)
 
-    table.merge(pending, apply_batches, {"receipts": [*head.notes.get("receipts", ()), receipt]})
+    notes = {"receipts": [*head.notes.get("receipts", ()), receipt]}
+    table.merge(pending, apply_batches, notes, by_day=table.day_column in keys)
 
 
 def read_staged(lake: Lake, kind: str, days: Sequence[date] | None, layouts: Layouts | None = None) -> DataFrame:

@@ -95,7 +95,10 @@ def high_water(table: Table, column: str) -> date | datetime | None:
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], notes: Mapping | None = None) -> None:
-    table.merge(rows, lambda stored, new: delete_insert(conform(stored, new.schema), new, keys), notes)
+    def replace_keys(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return delete_insert(conform(stored, new.schema), new, keys)
+
+    table.merge(rows, replace_keys, notes, by_day=table.day_column in keys)
 
 
 def build_models(lake: Lake, run: Run, models: Sequence[Model] = MODELS, full_refresh: bool = False) -> None:

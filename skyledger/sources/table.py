@@ -26,6 +26,10 @@ from skyledger.runtime import no_rows, reads_little, small_input_tasks
 from skyledger.sources.files import FilePath
 
 Days = Collection[date | None]
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+# A daily load touches no more days than this, and is written without a shuffle of its own.
+FEW_DAYS = 8
 
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -107,30 +111,31 @@ class Table:
 
     def replace(self, rows: DataFrame, days: Days | None = None, notes: Mapping | None = None) -> None:
         """Put ``rows`` in place of the whole table or of its ``days``. The table takes on their columns."""
-        head = self.head()
+        head, schema = self.head(), rows.schema.toNullable()
         kept: list[str] = []
-        if days is not None and head.version:
-            if head.adopted or not reads_in_place(head.schema, rows.schema):
-                others = self.read().where(~falls_on(self.day_column, days)) if days else self.read()
-                rows = conform(others, rows.schema).unionByName(rows)
-            else:
-                replaced = set(self._folders_of(head, days))
-                kept = [folder for folder in head.folders if folder not in replaced]
-        folders = kept + self._write(rows)
-        self._commit(Commit(head.version + 1, rows.schema.toNullable(), folders, notes={**head.notes, **(notes or {})}))
+        if days is not None and (head.adopted or not reads_in_place(head.schema, schema)):
+            others = self.read().where(~falls_on(self.day_column, days)) if days else self.read()
+            rows, days = conform(others, schema).unionByName(rows), None
+        elif days is not None:
+            replaced = set(self._folders_of(head, days))
+            kept = [folder for folder in head.folders if folder not in replaced]
+        folders = kept + self._write(self._arranged(rows, days))
+        self._commit(Commit(head.version + 1, schema, folders, notes={**head.notes, **(notes or {})}))
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Add ``rows``. The table takes on their columns: new ones are null in old rows, others are dropped."""
         self.replace(rows, days=(), notes=notes)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: Mapping | None = None
-    ) -> None:
-        """Replace the days on which ``rows`` fall by ``combine(stored rows of those days, rows)``."""
-        if not self.exists():
+    def merge(self, rows: DataFrame, combine: Combine, notes: Mapping | None = None, by_day: bool = True) -> None:
+        """Replace the days on which ``rows`` fall by ``combine(stored rows of those days, rows)``.
+
+        If rows can affect other days than their own, ``by_day=False`` combines them with the whole table.
+        """
+        head = self.head()
+        if not head.version:
             self.replace(combine(no_rows(self.spark, rows.schema), rows), notes=notes)
             return
-        days = distinct_days(rows, self.day_column) if self.day_column and not self.head().adopted else None
+        days = distinct_days(rows, self.day_column) if by_day and self.day_column and not head.adopted else None
         self.replace(combine(self.read(days), rows), days, notes)
 
     def unused_folders(self) -> list[str]:
@@ -182,16 +187,18 @@ class Table:
         self._head = commit
         self.publish()
 
+    def _arranged(self, rows: DataFrame, days: Days | None) -> DataFrame:
+        """Gather the rows of each day, unless every task can write a sizeable file for each day as it is."""
+        if self.day_column is None:
+            return rows
+        if reads_little(rows):
+            return rows.repartition(small_input_tasks(self.spark), self.day_column)
+        # Unlike plain repartitioning, rebalancing splits a large day over many tasks.
+        return rows if days and len(days) <= FEW_DAYS else rows.hint("rebalance", self.day_column)
+
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write_id={uuid.uuid4().hex}"
-        if self.day_column is None:
-            writer = rows.write
-        elif reads_little(rows):
-            writer = rows.repartition(small_input_tasks(self.spark), self.day_column).write
-        else:
-            # Rebalancing gathers each day for few, full files, and splits a large day over many tasks.
-            writer = rows.hint("rebalance", self.day_column).write
-        writer.parquet(str(self._data / write), partitionBy=self.day_column)
+        rows.write.parquet(str(self._data / write), partitionBy=self.day_column)
         return self._folders_in(write)
 
     def _folders_in(self, write: str) -> list[str]:

@@ -84,3 +84,10 @@ def test_a_change_of_type_that_could_lose_values_is_refused(spark, lake):
     with pytest.raises(ValueError, match="temp_c"):
         load_batches(table, staged(spark, "current", {"date": day(1)}).withColumn("temp_c", F.lit("warm")), Run())
     assert values(table.read(), "temp_c") == [1.5]
+
+
+def test_a_key_without_the_date_replaces_rows_of_other_days(spark, lake):
+    table = lake.base("current")
+    table.replace(base(spark, "current", {"date": day(1)}, {"date": day(1), "location_id": "Brin"}))
+    load_batches(table, staged(spark, "current", {"date": day(2)}), Run(), keys=["location_id"])
+    assert values(table.read(), "location_id", "date") == [("Avel", day(2)), ("Brin", day(1))]

@@ -91,6 +91,7 @@ def test_a_mistyped_folder_is_not_taken_for_empty_data(spark, tmp_path):
 def test_large_writes_give_the_same_table(spark, table, monkeypatch):
     monkeypatch.setattr(runtime, "SMALL_INPUT_BYTES", 0)
     table.replace(table.read())
+    table.replace(table.read([day(1), None]), [day(1), None])
     assert values(table.read()) == [(None, 3), (day(1), 1), (day(2), 2)]
 
 
