@@ -10,9 +10,9 @@ from tests import odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, since no result may depend on the zone."""
+    """A session that retries a failed task once, in a zone with daylight saving: no result may depend on either."""
     session = build_session(
-        "local[4]",
+        "local[8,2]",
         {
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

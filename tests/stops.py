@@ -2,6 +2,9 @@
 
 from unittest import mock
 
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
 from skyledger.sources.files import FilePath
 
 
@@ -30,3 +33,14 @@ def stop_before_commit(table: str):
 def stop_after_commit(table: str):
     """Stop as soon as the table has changed, before anything else learns of it."""
     return _stop_at_commit(table, committed=True)
+
+
+def with_lost_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, but each task that reads them dies once, after it has passed them all on."""
+
+    def pass_on_and_die(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("task lost")
+
+    return rows.mapInArrow(pass_on_and_die, rows.schema)

@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 
 from skyledger import cli
-from tests.support import values
+from skyledger.sources.database import Database, quoted
+from skyledger.sources.lake import Lake
+from tests.support import settings, values
 
 
 def write_document(folder, day, high):
@@ -40,6 +42,18 @@ def test_the_steps_one_by_one_and_then_the_whole_job(spark, tmp_path, capsys):
     assert values(spark.table("by_hand_typed.forecast"), "maxtemp_c") == [-60.0, 36.0]
 
 
+def test_landed_documents_are_staged_and_exported(spark, odd_folder, tmp_path):
+    database = Database.embedded(spark)
+    lake, days = ["--lake", str(tmp_path)], ["--date", "2024-03-04", "--through", "2024-03-05"]
+    assert cli.main(["land", "--data", str(odd_folder), *lake, *days]) == 0
+    assert cli.main(["extract", "--tables", "location", *lake, *days]) == 0
+    with settings(spark, {"spark.skyledger.jdbc.url": database.url}):
+        assert cli.main(["export", "--tables", "location", *lake, *days]) == 0
+
+    staged = Lake(spark, tmp_path).staging("location").read().select("location_id").distinct()
+    assert values(database.read(quoted("weather_base", "location")), "location_id") == values(staged, "location_id")
+
+
 def test_a_query_prints_its_result(spark, odd_folder, capsys):
     assert cli.main(["query", "source_freshness", "--data", str(odd_folder)]) == 0
     assert "base_forecast" in capsys.readouterr().out

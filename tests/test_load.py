@@ -9,7 +9,7 @@ from skyledger.plans.run import Run
 from skyledger.schemas import BATCH_ORDER, business_key
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.table import distinct_days
-from tests.stops import Stopped, stop_before_commit
+from tests.stops import Stopped, stop_before_commit, with_lost_tasks
 from tests.support import assert_same_rows, base, day, staged, values
 
 
@@ -91,3 +91,9 @@ def test_a_key_without_the_date_replaces_rows_of_other_days(spark, lake):
     table.replace(base(spark, "current", {"date": day(1)}, {"date": day(1), "location_id": "Brin"}))
     load_batches(table, staged(spark, "current", {"date": day(2)}), Run(), keys=["location_id"])
     assert values(table.read(), "location_id", "date") == [("Avel", day(2)), ("Brin", day(1))]
+
+
+def test_lost_tasks_neither_lose_nor_double_rows(spark, lake):
+    batches = staged(spark, "location", *({"location_id": f"c{n % 4}", "batch_id": f"b{n % 3}"} for n in range(24)))
+    load_batches(lake.base("location"), with_lost_tasks(batches.coalesce(2)), Run())
+    assert values(lake.base("location").read(), "location_id", "batch_id") == [(f"c{n // 2}", "b2") for n in range(8)]

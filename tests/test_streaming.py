@@ -45,7 +45,7 @@ def final_tables(spark, odd_folder, tmp_path_factory):
     (inbox / "base_location.parquet").write_bytes((odd_folder / "base_location.parquet").read_bytes())
 
     def run_all():
-        with ThreadPoolExecutor(4) as pool:
+        with ThreadPoolExecutor(len(STREAMS)) as pool:
             return {name: pool.submit(make(Dataset(spark, inbox)).catch_up, lake) for name, make in STREAMS.items()}
 
     for piece, stop in enumerate([stop_after_commit, stop_before_commit, stop_after_commit]):
