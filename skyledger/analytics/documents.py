@@ -111,10 +111,11 @@ def _paths_per_document(documents: DataFrame) -> DataFrame:
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            # JSON can escape half of a surrogate pair, which has no UTF-8 form.
             rows = [
-                (day, *found, occurrences)
+                (day, path.encode(errors="replace").decode(), kind, occurrences)
                 for day, body in zip(batch["exec_date"].to_pylist(), batch["body"], strict=True)
-                for found, occurrences in count_paths(body.as_py()).items()
+                for (path, kind), occurrences in count_paths(body.as_py()).items()
             ]
             if rows:
                 yield pa.record_batch(list(zip(*rows, strict=True)), ["exec_date", "path", "json_kind", "occurrences"])

@@ -4,16 +4,16 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.sql_text import string_literal
 from skyledger.models.typed import typed_columns
 from skyledger.schemas import KINDS
+from skyledger.sources.catalog import create_namespace
 from skyledger.sources.lake import Lake
 
 
 def publish_views(lake: Lake, kinds: Iterable[str] = KINDS) -> dict[str, DataFrame]:
     """Define ``<lake name>_typed.<kind>`` over each base table, and return the views as published."""
     spark, namespace = lake.spark, lake.namespace("typed")
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {string_literal(lake.root / 'typed')}")
+    create_namespace(spark, namespace, str(lake.root / "typed"))
     views = {}
     for kind in kinds:
         base = lake.base(kind)

@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from skyledger.functions.clock import falls_on
-from skyledger.functions.sql_text import identifier, string_literal
+from skyledger.functions.sql_text import identifier
 from skyledger.operators.evolve import conform, reads_in_place
 from skyledger.runtime import no_rows, reads_little, small_input_tasks
+from skyledger.sources.catalog import ParquetFiles, create_namespace, point_view
 from skyledger.sources.files import FilePath
 
 Days = Collection[date | None]
@@ -50,6 +51,10 @@ def _partition_values(folder: str) -> dict[str, str | None]:
     return {column: None if value == _NULL_DAY else value for column, value in pairs}
 
 
+def _with_write_id(schema: StructType) -> StructType:
+    return StructType(list(schema)).add("write_id", "string")
+
+
 class Table:
     """The table at ``path``, in folders by the date ``day_column`` and known to SQL as ``view``, if given."""
 
@@ -61,7 +66,6 @@ class Table:
         self._data = path / "data"
         self._commits = path / "commits"
         self._head = Commit()
-        self._published_version = 0
 
     def head(self) -> Commit:
         """The current state; version 0 if the table doesn't exist yet."""
@@ -147,36 +151,16 @@ class Table:
     def publish(self) -> None:
         """Point the table's view at the current state, creating its namespace if absent."""
         head = self.head()
-        if self.view is None or head.version == self._published_version:
+        if self.view is None or not head.version:
             return
-        namespace, files = self.view.rpartition(".")[0], f"{self.view}_v{head.version}"
-        layer_folder = string_literal(str(self.path).rpartition("/")[0])
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {layer_folder}")
-        self._register_files(files, head)
-        columns = ", ".join(map(identifier, head.schema.names))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS SELECT {columns} FROM {files}")
-        if head.version > 2:
-            # Only the catalog entry goes. The one just superseded stays for queries that are under way.
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.view}_v{head.version - 2}")
-        self._published_version = head.version
-
-    def _register_files(self, name: str, head: Commit) -> None:
-        """Declare one state as an external table whose partitions are that state's folders."""
-        create = f"CREATE TABLE IF NOT EXISTS {name}"
         if head.adopted:
-            self.spark.sql(f"{create} ({head.schema.toDDL()}) USING parquet LOCATION {string_literal(head.adopted)}")
-            return
-        partitioning = ", ".join(identifier(column) for column in ("write_id", self.day_column) if column)
-        self.spark.sql(
-            f"{create} ({head.schema.toDDL()}, write_id STRING) USING parquet "
-            f"PARTITIONED BY ({partitioning}) LOCATION {string_literal(self._data)}"
-        )
-        partitions = [
-            ", ".join(f"{identifier(c)} = {string_literal(v)}" for c, v in _partition_values(folder).items())
-            for folder in head.folders
-        ]
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(f"PARTITION ({p})" for p in partitions))
+            files = ParquetFiles(head.adopted, head.schema)
+        else:
+            keys = [column for column in ("write_id", self.day_column) if column]
+            partitions = [_partition_values(folder) for folder in head.folders]
+            files = ParquetFiles(str(self._data), _with_write_id(head.schema), keys, partitions)
+        create_namespace(self.spark, self.view.rpartition(".")[0], str(self.path).rpartition("/")[0])
+        point_view(self.spark, self.view, head.schema.names, files, head.version)
 
     def _commit_file(self, version: int) -> FilePath:
         return self._commits / f"{version:010d}.json"
@@ -213,7 +197,7 @@ class Table:
     def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(StructType(list(schema)).add("write_id", "string"))
+        reader = self.spark.read.schema(_with_write_id(schema))
         rows = reader.option("basePath", str(self._data)).parquet(*(str(self._data / f) for f in folders))
         return rows.selectExpr(*map(identifier, schema.names))
 

@@ -45,6 +45,16 @@ def test_a_reader_keeps_its_state_while_the_view_moves_on(spark, table):
     assert values(before, "n") == [1, 2, 3]
     assert values(spark.table(table.view), "n") == [1, 2, 3, 4, 5, 6]
     assert values(table.read_last_write(), "n") == [6]
+    assert len(spark.catalog.listTables(table.view.partition(".")[0])) == 3, "the view and its last two states"
+
+
+def test_a_lake_that_takes_over_a_name_shows_its_own_rows(spark, tmp_path):
+    old, new = (Lake(spark, tmp_path / root, "moved").base("location") for root in ("old", "new"))
+    old.replace(numbers(spark, (None, 1)))
+    new.replace(numbers(spark, (None, 2)))
+    assert values(spark.table("moved_base.location"), "n") == [2]
+    old.publish()
+    assert values(spark.table("moved_base.location"), "n") == [1]
 
 
 def test_new_and_wider_columns_need_no_rewrite(spark, table):
