@@ -1,4 +1,4 @@
-"""Judging observed temperatures by their own past and by their neighbours."""
+"""Checking observed temperatures against their own past and against their neighbours."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -102,7 +102,7 @@ def _scorer(mean: np.ndarray, covariance: np.ndarray) -> Scorer:
         z_scores = (values - mean) / spread
         surprise, suspect = np.zeros(len(values)), np.zeros(len(values), int)
         usable = ~np.isnan(z_scores) & varies
-        # A row is judged on the measures that it has, so rows are scored in groups with the same nulls.
+        # A row is scored on the measures that it has, so rows go in groups with the same nulls.
         patterns = usable @ (1 << np.arange(len(mean)))
         for pattern in np.unique(patterns[patterns > 0]):
             rows = np.flatnonzero(patterns == pattern)

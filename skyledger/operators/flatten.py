@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from skyledger.config.layouts import ColumnSpec, JsonPath, TableLayout
 from skyledger.functions.convert import CONVERSIONS, TRANSFORMATIONS
-from skyledger.functions.json_values import JsonValue, parse_to_the_end, whole_value
+from skyledger.functions.json_values import JsonValue, Leaf, parse_to_the_end, whole_value
 from skyledger.functions.validate import VALIDATORS
 
 ENTRY = JsonValue("entry")
 _ELEMENT = JsonValue("element")
 
+NULL_REASONS = ("missing", "unconvertible", "invalid")
+
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Replace ``body`` by the map of its ``members``, and name the ``document_fault`` of those that have none.
@@ -102,42 +104,40 @@ def rejects(parsed: DataFrame, layouts: Iterable[TableLayout]) -> DataFrame:
     )
 
 
-def _converted(
-    entries: DataFrame, specs: Sequence[ColumnSpec], array: JsonPath | None, keep: Sequence[str]
-) -> DataFrame:
-    """One row per record, with the text ``_raw_<n>`` and the value ``_typed_<n>`` for the n-th of ``specs``.
+def typed_records(entries: DataFrame, layout: TableLayout, keep: Sequence[str], explain: bool = False) -> DataFrame:
+    """The columns ``keep``, the ``day_index`` of array records, and the layout's columns, null where unfit.
 
-    Lookup and conversion are projections of their own, so that each happens once per value however often
-    the next step uses it.
+    With ``explain``, the struct ``why_null`` gives for each null one of ``NULL_REASONS``. Lookup, conversion
+    and check are projections of their own, so that each happens once however often the next one uses it.
     """
     records = entries
-    if array is not None:
-        exploded = F.posexplode(ENTRY.at(array).elements()).alias("day_index", "element")
+    if layout.array_path is not None:
+        exploded = F.posexplode(ENTRY.at(layout.array_path).elements()).alias("day_index", "element")
         records, keep = entries.select("*", exploded).where(_ELEMENT.is_object()), [*keep, "day_index"]
 
-    raw, typed = {}, {}
-    for n, spec in enumerate(specs):
+    lookups, conversions, values, reasons = {}, {}, [], []
+    for n, spec in enumerate(layout.columns):
+        raw, typed = f"_raw_{n}", f"_typed_{n}"
         found = (ENTRY if spec.array_path is None else _ELEMENT).at(spec.value_path).leaf()
-        raw[f"_raw_{n}"] = found.text
-        value = found._replace(text=F.col(f"_raw_{n}"))
-        if spec.transformation in TRANSFORMATIONS:
-            value = TRANSFORMATIONS[spec.transformation](value)
-        conversion = CONVERSIONS.get(spec.data_type)
-        typed[f"_typed_{n}"] = conversion.apply(value) if conversion else F.lit(None).cast(spec.spark_type)
-    return records.withColumns(raw).withColumns(typed).selectExpr(*keep, *raw, *typed)
-
-
-def _checked(spec: ColumnSpec, n: int) -> Column:
-    value = F.col(f"_typed_{n}")
-    return VALIDATORS[spec.validation](value) if spec.validation in VALIDATORS else value
-
-
-def typed_records(entries: DataFrame, layout: TableLayout, keep: Sequence[str]) -> DataFrame:
-    """The columns ``keep``, the ``day_index`` of array records, and the layout's columns, null where unfit."""
-    converted = _converted(entries, layout.columns, layout.array_path, keep)
-    position = [] if layout.array_path is None else ["day_index"]
-    values = (_checked(spec, n).alias(spec.column_name) for n, spec in enumerate(layout.columns))
-    return converted.select(*keep, *position, *values)
+        lookups[raw] = found.text
+        conversions[typed] = _converted(found._replace(text=F.col(raw)), spec)
+        checked = VALIDATORS[spec.validation](F.col(typed)) if spec.validation in VALIDATORS else F.col(typed)
+        values.append(checked.alias(spec.column_name))
+        if explain:
+            steps = zip((raw, typed, checked), NULL_REASONS, strict=True)
+            reasons.append(F.coalesce(*(F.when(F.isnull(step), why) for step, why in steps)).alias(spec.column_name))
+    if explain:
+        values.append(F.struct(*reasons).alias("why_null"))
+    return records.withColumns(lookups).withColumns(conversions).select(*keep, *values)
+
+
+def _converted(value: Leaf, spec: ColumnSpec) -> Column:
+    """An unknown transformation changes nothing, and nothing converts to an unknown type."""
+    if spec.data_type not in CONVERSIONS:
+        return F.lit(None).cast(spec.spark_type)
+    if spec.transformation in TRANSFORMATIONS:
+        value = TRANSFORMATIONS[spec.transformation](value)
+    return CONVERSIONS[spec.data_type].apply(value)
 
 
 def usable_records(parsed: DataFrame, layout: TableLayout, keep: Sequence[str]) -> DataFrame:
@@ -148,22 +148,18 @@ def usable_records(parsed: DataFrame, layout: TableLayout, keep: Sequence[str])
     return typed_records(entries, layout, [*keep, "location_id"])
 
 
-def count_outcomes(entries: DataFrame, specs: Sequence[ColumnSpec], array: JsonPath | None) -> DataFrame:
-    """Per spec, how many records have a missing, unconvertible, invalid or kept value; all in one pass."""
-    records = F.count("*")
-    outcomes = []
-    for n, spec in enumerate(specs):
-        present, converted, kept = F.count(f"_raw_{n}"), F.count(f"_typed_{n}"), F.count(_checked(spec, n))
-        outcomes.append(
-            F.struct(
-                F.lit(spec.spec_id).cast("long").alias("spec_id"),
-                F.lit(spec.table_name).alias("table_name"),
-                F.lit(spec.column_name).alias("column_name"),
-                records.alias("records"),
-                (records - present).alias("missing"),
-                (present - converted).alias("unconvertible"),
-                (converted - kept).alias("invalid"),
-                kept.alias("kept"),
-            )
+def count_outcomes(explained: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame:
+    """Per spec, how many of the ``explained`` records lost their value for each reason, and how many kept it."""
+
+    def counts(spec: ColumnSpec) -> Column:
+        why = F.col("why_null")[spec.column_name]
+        return F.struct(
+            F.lit(spec.spec_id).cast("long").alias("spec_id"),
+            F.lit(spec.table_name).alias("table_name"),
+            F.lit(spec.column_name).alias("column_name"),
+            F.count("*").alias("records"),
+            *(F.count_if(why == reason).alias(reason) for reason in NULL_REASONS),
+            F.count_if(F.isnull(why)).alias("kept"),
         )
-    return _converted(entries, specs, array, ()).agg(F.array(*outcomes).alias("specs")).select(F.inline("specs"))
+
+    return explained.agg(F.array(*map(counts, specs)).alias("specs")).select(F.inline("specs"))

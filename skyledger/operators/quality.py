@@ -131,7 +131,7 @@ def with_failed_rules(tables: Tables, name: str, rules: Sequence[Rule]) -> DataF
 
 
 def passing_row_tests(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The rows that pass all those of ``rules`` that judge a row by itself, whichever table the rules name."""
+    """The rows that pass all those of ``rules`` that test a row by itself, whichever table the rules name."""
     failed = F.lit(False)
     for rule in rules:
         if rule.test_name in ROW_TESTS and rule.column_name in table.columns:

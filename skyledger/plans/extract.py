@@ -23,6 +23,8 @@ from skyledger.sources.table import Table, distinct_days
 
 log = logging.getLogger(__name__)
 
+_DELIVERY_COLUMNS = ("doc_id", "received_at", "exec_date")
+
 OUTCOME_COLUMNS = (
     "spec_id long, table_name string, column_name string, "
     "records long, missing long, unconvertible long, invalid long, kept long"
@@ -57,7 +59,7 @@ def stage_documents(
 
     def stage(layout: TableLayout) -> None:
         accepted = parsed.where(flatten.strict_row_count(layout) > 0) if strict else parsed
-        records = flatten.usable_records(accepted, layout, ["doc_id", "received_at", "exec_date"])
+        records = flatten.usable_records(accepted, layout, _DELIVERY_COLUMNS)
         lake.staging(layout.name).replace(_stamped(records, run), days)
 
     def record(table: Table, findings: DataFrame) -> None:
@@ -77,36 +79,37 @@ def extract_tables(
 ) -> DataFrame:
     """Try out a configuration: write its tables from every entry, and count the outcomes per column.
 
-    Names that the configuration gets wrong are logged and stored in ``audit/unknown_names``.
+    Each row tells why its nulls are null. Names that the configuration gets wrong are logged, and stored in
+    ``audit/unknown_names``.
     """
-    specs = [spec for layout in layouts.values() for spec in layout.columns]
-    unknown = [(spec.spec_id, *setting) for spec in specs for setting in spec.unknown_names().items()]
-    for spec_id, setting, name in unknown:
-        log.warning("column spec %s names the unknown %s %r", spec_id, setting, name)
-
     parsed, days = _parse_days(documents, days)
     entries = flatten.city_entries(parsed)
-    outcomes = lake.table("audit", "column_outcomes")
-
-    def write_table(layout: TableLayout) -> None:
-        records = flatten.typed_records(entries, layout, ["doc_id", "received_at", "exec_date", "location_id"])
-        lake.table("extracted", layout.name, "load_day").replace(_stamped(records, run), days)
 
-    def write_outcomes() -> None:
-        counts = [
-            flatten.count_outcomes(entries, [spec for spec in specs if spec.array_path == array], array)
-            for array in dict.fromkeys(spec.array_path for spec in specs)
-        ]
-        outcomes.replace(stack(counts) if counts else local_rows(lake.spark, [], OUTCOME_COLUMNS))
+    def extract(layout: TableLayout) -> DataFrame:
+        table, keep = lake.table("extracted", layout.name, "load_day"), [*_DELIVERY_COLUMNS, "location_id"]
+        table.replace(_stamped(flatten.typed_records(entries, layout, keep, explain=True), run), days)
 
-    def write_unknown_names() -> None:
-        names = local_rows(lake.spark, unknown, "spec_id long, setting string, name string")
-        lake.table("audit", "unknown_names").replace(names)
+        per_row = [spec for spec in layout.columns if spec.array_path == layout.array_path]
+        outcomes = flatten.count_outcomes(table.read(days), per_row)
+        # A table from an array repeats the values of the entry itself, which count only once per entry.
+        if per_entry := tuple(spec for spec in layout.columns if spec not in per_row):
+            explained = flatten.typed_records(entries, TableLayout(layout.name, per_entry), (), explain=True)
+            outcomes = outcomes.union(flatten.count_outcomes(explained, per_entry))
+        return outcomes
 
+    _report_unknown_names(lake, layouts)
     with cached(parsed):
-        tables = [partial(write_table, layout) for layout in layouts.values()]
-        in_parallel(lake.spark, [write_outcomes, *tables, write_unknown_names])
-    return outcomes.read()
+        counts = in_parallel(lake.spark, [partial(extract, layout) for layout in layouts.values()])
+    return stack(counts) if counts else local_rows(lake.spark, [], OUTCOME_COLUMNS)
+
+
+def _report_unknown_names(lake: Lake, layouts: Layouts) -> None:
+    specs = [spec for layout in layouts.values() for spec in layout.columns]
+    unknown = [(spec.spec_id, *setting) for spec in specs for setting in spec.unknown_names().items()]
+    for finding in unknown:
+        log.warning("column spec %s names the unknown %s %r", *finding)
+    names = local_rows(lake.spark, unknown, "spec_id long, setting string, name string")
+    lake.table("audit", "unknown_names").replace(names)
 
 
 def _parse_days(documents: DataFrame, days: Sequence[date] | None) -> tuple[DataFrame, Sequence[date]]:

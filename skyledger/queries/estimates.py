@@ -16,7 +16,7 @@ FIRST_HELD_OUT_DAY = date(2024, 1, 22)
 
 
 def approx_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each country's percentiles of forecast highs, to judge how the heat threshold suits it."""
+    """Estimate each country's percentiles of forecast highs, to see how the heat threshold suits it."""
     data = Dataset(spark, data_dir)
     return sketches.high_percentiles(data.staged("forecast"), data.base("location"))
 

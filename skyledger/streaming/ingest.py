@@ -28,19 +28,19 @@ def observations_from_documents(documents: DataFrame, layouts: Layouts | None =
     def last_per_day(rows: DataFrame) -> DataFrame:
         return latest_row(rows, CITY_DAY, order, [*values, *order])
 
-    def observations(batch: DataFrame) -> DataFrame:
-        return last_per_day(flatten.usable_records(parse(batch), layout, order).where(F.col("date").isNotNull()))
+    def observations(parsed: DataFrame) -> DataFrame:
+        return last_per_day(flatten.usable_records(parsed, layout, order).where(F.col("date").isNotNull()))
 
-    def rejects(batch: DataFrame) -> DataFrame:
-        undated = flatten.usable_records(parse(batch), layout, [*origin, "entry"]).where(F.col("date").isNull())
-        return flatten.rejects(parse(batch), layouts.values()).union(
+    def rejects(parsed: DataFrame) -> DataFrame:
+        undated = flatten.usable_records(parsed, layout, [*origin, "entry"]).where(F.col("date").isNull())
+        return flatten.rejects(parsed, layouts.values()).union(
             undated.select(*origin, "location_id", F.lit("no_date"), F.to_json("entry"))
         )
 
     current = LiveTable(
         "current", observations, folding(last_per_day), "date", lambda rows: rows.drop("exec_date", "received_at")
     )
-    return StreamJob(documents, (current, LiveTable("current_rejects", rejects, Table.append, "exec_date")))
+    return StreamJob(documents, (current, LiveTable("current_rejects", rejects, Table.append, "exec_date")), parse)
 
 
 def standing_forecasts(staged_forecast: DataFrame) -> StreamJob:

@@ -44,13 +44,30 @@ class LiveTable:
     def read(self, lake: Lake) -> DataFrame:
         return self.present(self.table(lake).read())
 
+    def has_epoch(self, lake: Lake, epoch: int) -> bool:
+        """Whether this micro-batch has gone in. Its number is committed together with its rows."""
+        applied = self.table(lake).head().notes.get("epoch")
+        if applied is not None and applied > epoch:
+            raise RuntimeError(f"{self.table(lake).path} is ahead of its stream's checkpoint")
+        return applied == epoch
+
+    def take_in(self, lake: Lake, batch: DataFrame, epoch: int) -> None:
+        table, rows = self.table(lake), self.summarise(batch) if self.summarise else batch
+        # Merging into an existing table reads the rows twice. Plain input is cheaper to read again than to cache.
+        with cached(rows) if self.summarise and table.exists() else nullcontext():
+            self.store(table, rows, {"epoch": epoch})
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream and the tables that it feeds; the first is the main one and keeps the stream's checkpoint."""
+    """A stream and the tables that it feeds; the first is the main one and keeps the stream's checkpoint.
+
+    ``prepare`` is work on a micro-batch that is done once and kept while the tables take it in.
+    """
 
     stream: DataFrame
     tables: tuple[LiveTable, ...]
+    prepare: Transform | None = None
     output_mode: str = "append"
 
     def start(self, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -72,20 +89,10 @@ class StreamJob:
     def apply(self, lake: Lake, batch: DataFrame, epoch: int) -> None:
         """Bring one micro-batch into each table that doesn't have it yet.
 
-        After a stop, Spark offers the last micro-batch again. Its number is committed together with its rows,
-        which tells whether it had gone in. Updates from Spark's own state are absolute values and are always
-        applied, since that state only moves on when they are read.
+        After a stop, Spark offers the last micro-batch again. Updates from Spark's own state are absolute
+        values and are always applied, since that state only moves on when they are read.
         """
-        for live in self.tables:
-            table = live.table(lake)
-            applied = table.head().notes.get("epoch")
-            if applied is not None and applied > epoch:
-                raise RuntimeError(f"{table.path} is ahead of its stream's checkpoint")
-            stateful = self.output_mode == "update"
-            if applied == epoch and not stateful:
-                continue
-            rows = live.summarise(batch) if live.summarise else batch
-            # Merging reads the rows twice. Plain input is cheaper to read again than to cache.
-            worth_caching = stateful or (live.summarise and applied is not None)
-            with cached(rows) if worth_caching else nullcontext():
-                live.store(table, rows, {"epoch": epoch})
+        with cached(self.prepare(batch)) if self.prepare else nullcontext(batch) as rows:
+            for live in self.tables:
+                if not live.has_epoch(lake, epoch) or self.output_mode == "update":
+                    live.take_in(lake, rows, epoch)

@@ -13,7 +13,7 @@ from skyledger.operators.joins import stack
 from skyledger.operators.latest import delete_insert
 from skyledger.schemas import BATCH_ORDER, CITY_DAY
 from skyledger.sources.table import Table
-from skyledger.streaming.live import LiveTable, StreamJob, folding
+from skyledger.streaming.live import LiveTable, StreamJob, folding, unchanged
 
 
 def alert_status(staged_forecast: DataFrame, thresholds: Thresholds = THRESHOLDS) -> StreamJob:
@@ -157,4 +157,4 @@ def quality_monitor(staged_current: DataFrame) -> StreamJob:
     def replace_hours(table: Table, rows: DataFrame, notes: dict) -> None:
         table.merge(rows, lambda stored, new: delete_insert(stored, new, ["hour_start"]).repartition(1), notes)
 
-    return StreamJob(counts, (LiveTable("quality_by_hour", None, replace_hours),), "update")
+    return StreamJob(counts, (LiveTable("quality_by_hour", None, replace_hours),), unchanged, "update")
