@@ -9,7 +9,7 @@ from skyledger.functions.weather import THRESHOLDS, Thresholds, holds
 from skyledger.operators.components import connected_components
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.series import streaks
-from skyledger.operators.vicinity import vicinity
+from skyledger.operators.vicinity import AXES, Vicinity, vicinity
 from skyledger.runtime import materialize
 from skyledger.schemas import CITY_DAY
 
@@ -74,13 +74,7 @@ def storm_systems(
     storm_days = dated(forecast).where(thresholds.storm()).select(*CITY_DAY).distinct()
     days = materialize(_with_episodes(storm_days.join(nearby.places, "location_id", "left")))
 
-    placed = days.where(F.col("cell").isNotNull())
-    stormy_sites = placed.select("site", "cell", "date", F.col("node").alias("a")).distinct()
-    stormy_areas = placed.select(F.explode(F.array("site", "cell")).alias("area"), "date", F.col("node").alias("b"))
-    abroad = stormy_sites.join(nearby.reach, "site").where(F.col("cell") < F.col("area_cell"))
-    links = join_lookup(abroad, stormy_areas.distinct(), ["area", "date"])
-
-    labelled = join_lookup(days, connected_components(links.select("a", "b")), ["node"], "left")
+    labelled = join_lookup(days, connected_components(_links(days, nearby)), ["node"], "left")
     per_city = labelled.groupBy(F.coalesce("component", "node").alias("system"), "location_id").agg(
         F.min("date").alias("first"), F.max("date").alias("last"), F.count("*").alias("days")
     )
@@ -107,4 +101,19 @@ def _with_episodes(storm_days: DataFrame) -> DataFrame:
     began = F.max(F.when(~F.col("goes_on"), F.col("date"))).over(Window.partitionBy("ground").orderBy("date"))
     node = F.struct("ground.cell", "ground.city", began.alias("began"))
     episodes = ground_days.select("ground", "date", node.alias("node"))
-    return join_lookup(days, episodes, ["ground", "date"]).select(*CITY_DAY, "site", "cell", "node")
+    return join_lookup(days, episodes, ["ground", "date"]).drop("ground", "goes_on")
+
+
+def _links(days: DataFrame, nearby: Vicinity) -> DataFrame:
+    """The episodes ``a`` and ``b`` of different cells that have storming sites within reach on the same date."""
+    placed = days.where(F.isnotnull("cell"))
+    stormy_sites = placed.select("site", "date", F.col("node").alias("a")).distinct()
+    probes = stormy_sites.join(nearby.reach, "site").where(F.col("a.cell") < F.col("cell"))
+
+    targets = placed.selectExpr("cell AS target_cell", "date AS target_date", *AXES)
+    same_cell_and_date = (F.col("cell") == F.col("target_cell")) & (F.col("date") == F.col("target_date"))
+    # A semi join stops at the first site in reach.
+    touching = probes.join(targets, same_cell_and_date & nearby.in_reach(), "left_semi")
+
+    episodes = placed.select("cell", "date", F.col("node").alias("b")).distinct()
+    return touching.select("a", "cell", "date").distinct().join(episodes, ["cell", "date"]).select("a", "b")

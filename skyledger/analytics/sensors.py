@@ -8,7 +8,7 @@ from skyledger.functions.numbers import snap_to_zero
 from skyledger.functions.weather import holds
 from skyledger.operators.joins import join_lookup, join_many_to_many
 from skyledger.operators.series import streaks, with_exponential_mean
-from skyledger.operators.vicinity import vicinity
+from skyledger.operators.vicinity import AXES, vicinity
 from skyledger.runtime import materialize
 from skyledger.schemas import CITY_DAY
 
@@ -56,9 +56,14 @@ def neighbour_check(
     cities = join_lookup(nearby.places, surroundings, ["site"])
     readings = materialize(temperatures(current).join(cities, "location_id"))
 
-    by_area = readings.withColumn("area", F.explode(F.array("site", "cell"))).groupBy("area", "date", "temp_c").count()
-    areas = nearby.reach.join(surroundings.where("site = surroundings"), "site").select("surroundings", "area")
-    middles = _middle_values(join_many_to_many(areas, by_area, ["area"]), ["surroundings", "date"])
+    lookouts = nearby.reach.join(surroundings.where("site = surroundings"), "site")
+    tallies = (
+        join_many_to_many(lookouts, _tallies_by_cell(readings), ["cell", "whole"])
+        .where(F.col("whole") | nearby.in_reach())
+        .groupBy("surroundings", "date", "temp_c")
+        .agg(F.sum("count").alias("count"))
+    )
+    middles = _middle_values(tallies, ["surroundings", "date"])
 
     checked = join_lookup(readings, middles, ["surroundings", "date"]).select(
         *CITY_DAY, "temp_c", (F.col("total") - 1).alias("neighbours"), _median_of_others().alias("median_temp_c")
@@ -69,15 +74,21 @@ def neighbour_check(
 
 def _shared_surroundings(reach: DataFrame) -> DataFrame:
     """For each site, the least one that reaches the same whole cells and nothing else; failing that, itself."""
-    area = F.col("area")
     # Geometry bounds the number of cells in reach.
-    cells = F.sort_array(F.collect_list(F.when(area < 0, area)))
-    outlook = F.struct(cells.alias("cells"), F.when(F.max(area) >= 0, F.col("site")).alias("only_for"))
+    cells = F.sort_array(F.collect_list("cell"))
+    outlook = F.struct(cells.alias("cells"), F.when(~F.bool_and("whole"), F.col("site")).alias("only_for"))
     sites = reach.groupBy("site").agg(outlook.alias("outlook"))
     shared = sites.groupBy("outlook").agg(F.min("site").alias("surroundings"))
     return join_lookup(sites, shared, ["outlook"]).drop("outlook")
 
 
+def _tallies_by_cell(readings: DataFrame) -> DataFrame:
+    """How often each temperature occurs per cell and date: once for the ``whole`` cell, and once site by site."""
+    value = ["cell", "date", "temp_c"]
+    both_ways = readings.groupingSets([value, [*value, *AXES]], *value, *AXES)
+    return both_ways.agg((F.grouping("x") == 1).alias("whole"), F.count("*").alias("count"))
+
+
 def _middle_values(tallies: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the ``total`` count and the ``lower``, ``middle`` and ``upper`` value: places total div 2 and on."""
     group = Window.partitionBy(*keys).orderBy("temp_c")

@@ -1,36 +1,44 @@
-"""Which places lie within a distance of each other, found without comparing all pairs.
+"""Which places lie within a distance of each other, without listing pairs of places.
 
 Positions become points in space, where the poles and longitude 180 need no special care and a limit on the
 great-circle distance is a limit on the straight one. Cities at the same position are one *site*. Space is
-cut into *cells* small enough that all sites of a cell are within reach of each other. What a site reaches
-is then listed as *areas*: a cell that is wholly in reach is one area however crowded it is, and only a cell
-that the limit cuts through is taken apart into its sites.
+cut into *cells* small enough that all sites of a cell are within reach of each other. A site reaches a few
+dozen cells at most, however crowded they are. Those that lie wholly in reach can be dealt with as one;
+only in a cell that the limit cuts through must single sites be measured.
 """
 
 import math
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import join_lookup, join_many_to_many
+from skyledger.operators.joins import join_lookup
 from skyledger.runtime import materialize
 
 EARTH_RADIUS_KM = 6371.0
 
-_AXES = ("x", "y", "z")
+AXES = ("x", "y", "z")
+
 _INDEX_BITS = 20
 
 
-class Vicinity(NamedTuple):
-    """Sites have ids from 0 up and cells have negative ids, so one ``area`` column can name either.
+@dataclass(frozen=True)
+class Vicinity:
+    """Where the cities are, and what they reach.
 
-    ``places`` has ``location_id``, ``site`` and ``cell``. ``reach`` has, per ``site``, each ``area`` in reach
-    and the ``area_cell`` that it lies in; these areas don't overlap, and they include the site itself.
+    ``places`` has each city's ``site``, ``cell`` and point ``x``, ``y``, ``z``. ``reach`` has, for each ``site``
+    with its point as ``from_x`` and so on, every ``cell`` that may hold a site in reach, its own included, and
+    whether the ``whole`` cell is in reach.
     """
 
     places: DataFrame
     reach: DataFrame
+    chord_km: float
+
+    def in_reach(self) -> Column:
+        """For a row of ``reach`` joined to a point, whether that point is within the distance."""
+        return _within([F.col(f"from_{axis}") - F.col(axis) for axis in AXES], self.chord_km)
 
 
 def vicinity(positions: DataFrame, radius_km: float) -> Vicinity:
@@ -41,20 +49,13 @@ def vicinity(positions: DataFrame, radius_km: float) -> Vicinity:
     coordinates = ["latitude", "longitude"]
     located = positions.select("location_id", *coordinates).dropna(subset=coordinates)
 
-    sites = located.select(*coordinates).distinct().withColumns(_point_in_space())
-    cell = -1 - _grid_id([F.floor(F.col(axis) / (0.999 * chord / math.sqrt(3))) for axis in _AXES])
-    sites = materialize(sites.withColumns({"site": F.monotonically_increasing_id(), "cell": cell}))
-
-    near = materialize(_cells_in_reach(sites, chord))
-    whole = near.where("whole").select("site", F.col("cell").alias("area"), F.col("cell").alias("area_cell"))
-    others = sites.select("cell", F.col("site").alias("area"), *(F.col(a).alias(f"other_{a}") for a in _AXES))
-    single = (
-        join_many_to_many(near.where(~F.col("whole")), others, ["cell"])
-        .where(_within([F.col(axis) - F.col(f"other_{axis}") for axis in _AXES], chord))
-        .select("site", "area", F.col("cell").alias("area_cell"))
-    )
-    places = join_lookup(located, sites, coordinates).select("location_id", "site", "cell")
-    return Vicinity(places, whole.unionByName(single))
+    cell_km = 0.999 * chord / math.sqrt(3)
+    cell = _grid_id([F.floor(F.col(axis) / cell_km) for axis in AXES])
+    points = located.select(*coordinates).distinct().withColumns(_point_in_space())
+    sites = materialize(points.withColumns({"site": F.monotonically_increasing_id(), "cell": cell}))
+
+    places = join_lookup(located, sites, coordinates).drop(*coordinates)
+    return Vicinity(places, materialize(_cells_in_reach(sites, chord)), chord)
 
 
 def _point_in_space() -> dict[str, Column]:
@@ -82,20 +83,21 @@ def _cells_in_reach(sites: DataFrame, chord: float) -> DataFrame:
     """
     block_km = 4 * chord
     boxes = sites.groupBy("cell").agg(
-        *(F.min(axis).alias(f"low_{axis}") for axis in _AXES), *(F.max(axis).alias(f"high_{axis}") for axis in _AXES)
+        *(F.min(axis).alias(f"low_{axis}") for axis in AXES), *(F.max(axis).alias(f"high_{axis}") for axis in AXES)
     )
-    for axis in _AXES:
+    for axis in AXES:
         first, last = (F.col(f"low_{axis}") - chord) / block_km, (F.col(f"high_{axis}") + chord) / block_km
         boxes = boxes.withColumn(f"block_{axis}", F.explode(F.sequence(F.floor(first), F.floor(last))))
-    boxes = boxes.withColumn("block", _grid_id([F.col(f"block_{axis}") for axis in _AXES]))
-    probes = sites.select("site", *_AXES, _grid_id([F.floor(F.col(a) / block_km) for a in _AXES]).alias("block"))
+    boxes = boxes.withColumn("block", _grid_id([F.col(f"block_{axis}") for axis in AXES]))
+    probes = sites.select("site", *AXES, _grid_id([F.floor(F.col(a) / block_km) for a in AXES]).alias("block"))
 
-    below = [F.col(f"low_{axis}") - F.col(axis) for axis in _AXES]
-    above = [F.col(axis) - F.col(f"high_{axis}") for axis in _AXES]
+    below = [F.col(f"low_{axis}") - F.col(axis) for axis in AXES]
+    above = [F.col(axis) - F.col(f"high_{axis}") for axis in AXES]
     to_nearest = [F.greatest(low, high, F.lit(0.0)) for low, high in zip(below, above, strict=True)]
     to_farthest = [F.least(low, high) for low, high in zip(below, above, strict=True)]
     return (
         probes.join(boxes, "block")
         .where(_within(to_nearest, chord))
-        .select("site", *_AXES, "cell", _within(to_farthest, chord).alias("whole"))
+        .select("site", *AXES, "cell", _within(to_farthest, chord).alias("whole"))
+        .withColumnsRenamed({axis: f"from_{axis}" for axis in AXES})
     )

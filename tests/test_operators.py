@@ -101,7 +101,8 @@ def test_storm_systems_among_crowded_cities(spark, crowded_cities, tmp_path):
 def test_a_tight_crowd_is_not_taken_apart_into_pairs(spark):
     columns = ("string(id) AS location_id", "48 + id / 1e5 AS latitude", "11 + id % 70 / 1e3 AS longitude")
     crowd = spark.range(5000).selectExpr(*columns)
-    assert vicinity(crowd, 50).reach.count() <= 8 * 5000
+    whole = values(vicinity(crowd, 50).reach, "whole")
+    assert all(whole) and len(whole) <= 8 * 5000
 
 
 def test_rows_are_numbered_in_order_however_many_are_copies(spark, monkeypatch):
