@@ -135,11 +135,10 @@ class Table:
 
         If rows can affect other days than their own, ``by_day=False`` combines them with the whole table.
         """
-        head = self.head()
-        if not head.version:
+        if not self.exists():
             self.replace(combine(no_rows(self.spark, rows.schema), rows), notes=notes)
             return
-        days = distinct_days(rows, self.day_column) if by_day and self.day_column and not head.adopted else None
+        days = distinct_days(rows, self.day_column) if by_day and self.day_column else None
         self.replace(combine(self.read(days), rows), days, notes)
 
     def unused_folders(self) -> list[str]:
