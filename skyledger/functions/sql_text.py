@@ -1,4 +1,7 @@
-"""Quoting for the few statements that have no DataFrame form, such as view definitions."""
+"""Quoting for SQL that is put together from declarations, such as view definitions and data tests."""
+
+# Spark would expand ${name} even inside quotes, so the dollar sign is written by its code.
+_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
 
 
 def identifier(name: str) -> str:
@@ -6,6 +9,4 @@ def identifier(name: str) -> str:
 
 
 def string_literal(value: object) -> str:
-    if value is None:
-        return "NULL"
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "NULL" if value is None else f"'{str(value).translate(_ESCAPES)}'"

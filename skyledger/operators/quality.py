@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, FractionalType, NumericType
 
 from skyledger.config.rules import Rule
-from skyledger.functions.sql_text import identifier
+from skyledger.functions.sql_text import identifier, string_literal
 from skyledger.operators.joins import join_lookup, stack
 from skyledger.runtime import local_rows, materialize
 
@@ -18,65 +18,6 @@ ROW_TESTS = ("not_null", "between", "accepted_values")
 TABLE_TESTS = ("unique", "relationships")
 
 
-def is_runnable(rule: Rule, tables: Tables) -> bool:
-    """Whether the rule's test, table and column exist, and for a relationship its parent's too."""
-
-    def exists(table: str | None, column: str | None) -> bool:
-        return table in tables and column in tables[table].columns
-
-    if rule.test_name == "relationships" and not exists(rule.parent_table, rule.parent_column):
-        return False
-    return rule.test_name in ROW_TESTS + TABLE_TESTS and exists(rule.table_name, rule.column_name)
-
-
-def _as_text(table: DataFrame, column: str) -> Column:
-    """A value as accepted-value lists spell it: booleans as 1 and 0, and only one kind of zero."""
-    value, data_type = F.col(identifier(column)), table.schema[column].dataType
-    if isinstance(data_type, BooleanType):
-        value = value.cast("int")
-    elif isinstance(data_type, FractionalType):
-        value = value + 0
-    return value.cast("string")
-
-
-def _row_fails(table: DataFrame, rule: Rule) -> Column:
-    value = F.col(identifier(rule.column_name))
-    if rule.test_name == "not_null":
-        return value.isNull()
-    if rule.test_name == "accepted_values":
-        accepted = [text for text in rule.accepted or () if text is not None]
-        return value.isNotNull() & ~_as_text(table, rule.column_name).isin(accepted)
-    if not isinstance(table.schema[rule.column_name].dataType, NumericType):
-        value = _as_text(table, rule.column_name).try_cast("double")
-    return (value < F.lit(rule.min_value)) | (value > F.lit(rule.max_value))
-
-
-def _offending_values(tables: Tables, rule: Rule) -> DataFrame:
-    """Each ``_value`` that breaks a table test, with its number of ``_rows``. Rows are counted before any join."""
-    values = tables[rule.table_name].select(F.col(identifier(rule.column_name)).alias("_value")).dropna()
-    counted = values.groupBy("_value").agg(F.count("*").alias("_rows"))
-    if rule.test_name == "unique":
-        return counted.where(F.col("_rows") > 1)
-    parents = tables[rule.parent_table].select(F.col(identifier(rule.parent_column)).alias("_parent")).distinct()
-    types = (counted.schema["_value"].dataType, parents.schema["_parent"].dataType)
-    if types[0] == types[1] or all(isinstance(data_type, NumericType) for data_type in types):
-        return counted.join(parents, F.col("_value") == F.col("_parent"), "left_anti")
-    return counted.join(parents, _as_text(counted, "_value") == _as_text(parents, "_parent"), "left_anti")
-
-
-def _rule_id(rule: Rule) -> Column:
-    return F.lit(rule.rule_id).cast("long").alias("rule_id")
-
-
-def _row_failures(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per failure of any of the row tests, from a single scan."""
-    failures = (
-        F.when(_row_fails(table, rule), F.struct(_rule_id(rule), _as_text(table, rule.column_name).alias("_value")))
-        for rule in rules
-    )
-    return table.select(F.inline(F.array_compact(F.array(*failures)))).withColumn("_rows", F.lit(1).cast("long"))
-
-
 def run_rules(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     """One verdict per rule: failing rows, their distinct values, and ``pass``, ``fail`` or ``error``.
 
@@ -90,10 +31,7 @@ def run_rules(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     for name, table in tables.items():
         if row_rules := [rule for rule in runnable if rule.table_name == name and rule.test_name in ROW_TESTS]:
             failures.append(_row_failures(table, row_rules))
-    for rule in runnable:
-        if rule.test_name in TABLE_TESTS:
-            offending = _offending_values(tables, rule)
-            failures.append(offending.select(_rule_id(rule), _as_text(offending, "_value").alias("_value"), "_rows"))
+    failures += [_table_failures(tables, rule) for rule in runnable if rule.test_name in TABLE_TESTS]
     counts = (
         stack(failures)
         .groupBy("rule_id")
@@ -113,27 +51,89 @@ def run_rules(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
 def with_failed_rules(tables: Tables, name: str, rules: Sequence[Rule]) -> DataFrame:
     """Every row of table ``name`` with ``rule_ids``, the ascending ids of the runnable rules that it fails."""
     table = marked = tables[name]
+    own_rules = [rule for rule in rules if rule.table_name == name and is_runnable(rule, tables)]
     failed = []
-    for rule in sorted(rules, key=lambda rule: rule.rule_id):
-        if rule.table_name != name or not is_runnable(rule, tables):
-            continue
+    for n, rule in enumerate(sorted(own_rules, key=lambda rule: rule.rule_id)):
         if rule.test_name in ROW_TESTS:
-            failed.append(F.when(_row_fails(table, rule), _rule_id(rule)))
-            continue
-        # Offending values are usually few. Once written, their size is known and the table needn't shuffle.
-        mark = f"_failed_{len(failed)}"
-        offending = materialize(_offending_values(tables, rule).select("_value", _rule_id(rule).alias(mark)))
-        marked = marked.withColumn("_value", F.col(identifier(rule.column_name)))
-        marked = join_lookup(marked, offending, ["_value"], "left")
-        failed.append(F.col(mark))
-    rule_ids = F.array_compact(F.array(*failed).cast("array<long>"))
-    return marked.select(*map(identifier, table.columns), rule_ids.alias("rule_ids"))
+            fails = _row_fails(table, rule)
+        else:
+            # Offending values are usually few. Once written, their size is known and the table needn't shuffle.
+            fails = f"_fails_{n}"
+            offending = materialize(_offending_values(tables, rule).selectExpr("_value", f"true AS {fails}"))
+            marked = marked.withColumn("_value", F.col(identifier(rule.column_name)))
+            marked = join_lookup(marked, offending, ["_value"], "left")
+        failed.append(f"IF({fails}, {rule.rule_id}L, NULL)")
+    rule_ids = f"array_compact(CAST(array({', '.join(failed)}) AS ARRAY<LONG>)) AS rule_ids"
+    return marked.selectExpr(*map(identifier, table.columns), rule_ids)
 
 
 def passing_row_tests(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that pass all those of ``rules`` that test a row by itself, whichever table the rules name."""
-    failed = F.lit(False)
-    for rule in rules:
-        if rule.test_name in ROW_TESTS and rule.column_name in table.columns:
-            failed |= _row_fails(table, rule)
-    return table.where(~F.coalesce(failed, F.lit(False)))
+    applicable = [rule for rule in rules if rule.test_name in ROW_TESTS and rule.column_name in table.columns]
+    return table.where(f"({_any_fails(table, applicable)}) IS NOT TRUE")
+
+
+def is_runnable(rule: Rule, tables: Tables) -> bool:
+    """Whether the rule's test, table and column exist, and for a relationship its parent's too."""
+
+    def exists(table: str | None, column: str | None) -> bool:
+        return table in tables and column in tables[table].columns
+
+    if rule.test_name == "relationships" and not exists(rule.parent_table, rule.parent_column):
+        return False
+    return rule.test_name in ROW_TESTS + TABLE_TESTS and exists(rule.table_name, rule.column_name)
+
+
+def _as_text(table: DataFrame, column: str) -> str:
+    """SQL for a value as accepted-value lists spell it: booleans as 1 and 0, and only one kind of zero."""
+    value, data_type = identifier(column), table.schema[column].dataType
+    if isinstance(data_type, BooleanType):
+        value = f"CAST({value} AS INT)"
+    elif isinstance(data_type, FractionalType):
+        value = f"{value} + 0"
+    return f"CAST({value} AS STRING)"
+
+
+def _row_fails(table: DataFrame, rule: Rule) -> str:
+    """SQL that is true for the rows that fail a row test."""
+    value, text = identifier(rule.column_name), _as_text(table, rule.column_name)
+    if rule.test_name == "not_null":
+        return f"{value} IS NULL"
+    if rule.test_name == "accepted_values":
+        accepted = ", ".join(string_literal(entry) for entry in rule.accepted or () if entry is not None)
+        return f"{text} NOT IN ({accepted})" if accepted else f"{value} IS NOT NULL"
+    if not isinstance(table.schema[rule.column_name].dataType, NumericType):
+        value = f"try_cast({text} AS DOUBLE)"
+    low, high = (f"CAST({string_literal(bound)} AS DOUBLE)" for bound in (rule.min_value, rule.max_value))
+    return f"{value} < {low} OR {value} > {high}"
+
+
+def _any_fails(table: DataFrame, rules: Sequence[Rule]) -> str:
+    return " OR ".join(_row_fails(table, rule) for rule in rules) or "false"
+
+
+def _row_failures(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One row per failure of any of the row tests, from a single scan that drops clean rows at once."""
+    failures = ", ".join(
+        f"IF({_row_fails(table, rule)}, ({rule.rule_id}L, {_as_text(table, rule.column_name)}), NULL)" for rule in rules
+    )
+    failing = table.where(_any_fails(table, rules))
+    return failing.selectExpr(f"inline(array_compact(array({failures}))) AS (rule_id, _value)", "1L AS _rows")
+
+
+def _table_failures(tables: Tables, rule: Rule) -> DataFrame:
+    offending = _offending_values(tables, rule)
+    return offending.selectExpr(f"{rule.rule_id}L AS rule_id", f"{_as_text(offending, '_value')} AS _value", "_rows")
+
+
+def _offending_values(tables: Tables, rule: Rule) -> DataFrame:
+    """Each ``_value`` that breaks a table test, with its number of ``_rows``. Rows are counted before any join."""
+    values = tables[rule.table_name].selectExpr(f"{identifier(rule.column_name)} AS _value")
+    counted = values.where("_value IS NOT NULL").groupBy("_value").agg(F.count("*").alias("_rows"))
+    if rule.test_name == "unique":
+        return counted.where("_rows > 1")
+    parents = tables[rule.parent_table].selectExpr(f"{identifier(rule.parent_column)} AS _parent").distinct()
+    types = (counted.schema["_value"].dataType, parents.schema["_parent"].dataType)
+    comparable = types[0] == types[1] or all(isinstance(data_type, NumericType) for data_type in types)
+    equal = "_value = _parent" if comparable else f"{_as_text(counted, '_value')} = {_as_text(parents, '_parent')}"
+    return counted.join(parents, F.expr(equal), "left_anti")

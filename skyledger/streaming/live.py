@@ -72,9 +72,13 @@ class StreamJob:
 
     def start(self, lake: Lake, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval such as ``"5 minutes"``, or without one stop when it has caught up."""
+        main = self.tables[0].table(lake)
+        checkpoint = main.path / "checkpoint"
+        if main.exists() and not checkpoint.exists():
+            raise RuntimeError(f"{checkpoint} is gone; starting over would count rows twice")
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", str(self.tables[0].table(lake).path / "checkpoint"))
+            .option("checkpointLocation", str(checkpoint))
             .foreachBatch(lambda batch, epoch: self.apply(lake, batch, epoch))
         )
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

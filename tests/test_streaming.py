@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.queries import streams_sql
+from skyledger.runtime import no_rows
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.lake import Lake
 from skyledger.streaming import ingest, monitors
@@ -72,6 +73,13 @@ def test_a_late_row_joins_two_sessions(spark, lake):
         job.apply(lake, job.stream, 0)
 
 
+def test_a_table_without_its_checkpoint_is_not_fed_from_the_start(spark, lake, odd_folder):
+    job = STREAMS["sessions"](Dataset(spark, odd_folder))
+    job.apply(lake, no_rows(spark, job.stream.schema), 0)
+    with pytest.raises(RuntimeError, match="count rows twice"):
+        job.start(lake)
+
+
 def test_rejects_and_undated_observations_are_quarantined_once(spark, lake):
     # Faulty documents made up for the test.
     job = ingest.observations_from_documents(documents(spark, {"body": "<html>"}, {"body": '{"Avel": {}, "Brin": 1}'}))
