@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics.verification import rain_outcomes, stated_chances
 from skyledger.functions.clock import day_literal
-from skyledger.runtime import cached
+from skyledger.runtime import materialize
 from skyledger.schemas import CITY_DAY
 
 # Each stated percentage starts out as if this many examples had borne it out, which steadies the rare ones.
@@ -28,14 +28,13 @@ def rain_probabilities(current: DataFrame, forecast: DataFrame, test_from: date)
 
     weight = F.count("*") + PRIOR_EXAMPLES
     rain_share = (F.count_if("rained") + PRIOR_EXAMPLES * F.col("stated_chance")) / weight
-    points = (
+    points = materialize(
         examples.where(is_past)
         .withColumn("stated_chance", F.rint(F.col("stated_chance") * 100) / 100)
         .groupBy("stated_chance")
         .agg(rain_share.alias("label"), weight.alias("weight"))
     )
+    if points.isEmpty():
+        return examples.where(~is_past).withColumn("probability", F.col("stated_chance"))
     regression = IsotonicRegression(featuresCol="stated_chance", weightCol="weight", predictionCol="probability")
-    with cached(points):
-        if points.isEmpty():
-            return examples.where(~is_past).withColumn("probability", F.col("stated_chance"))
-        return regression.fit(points).transform(examples.where(~is_past))
+    return regression.fit(points).transform(examples.where(~is_past))

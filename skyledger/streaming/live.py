@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -68,7 +69,6 @@ class StreamJob:
     stream: DataFrame
     tables: tuple[LiveTable, ...]
     prepare: Transform | None = None
-    output_mode: str = "append"
 
     def start(self, lake: Lake, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval such as ``"5 minutes"``, or without one stop when it has caught up."""
@@ -76,12 +76,9 @@ class StreamJob:
         checkpoint = main.path / "checkpoint"
         if main.exists() and not checkpoint.exists():
             raise RuntimeError(f"{checkpoint} is gone; starting over would count rows twice")
-        writer = (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", str(checkpoint))
-            .foreachBatch(lambda batch, epoch: self.apply(lake, batch, epoch))
-        )
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        writer = self.stream.writeStream.foreachBatch(partial(self.apply, lake))
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        return writer.start(checkpointLocation=str(checkpoint))
 
     def catch_up(self, lake: Lake) -> DataFrame:
         """Work off all that has arrived, and return the main table."""
@@ -91,12 +88,8 @@ class StreamJob:
         return self.tables[0].read(lake)
 
     def apply(self, lake: Lake, batch: DataFrame, epoch: int) -> None:
-        """Bring one micro-batch into each table that doesn't have it yet.
-
-        After a stop, Spark offers the last micro-batch again. Updates from Spark's own state are absolute
-        values and are always applied, since that state only moves on when they are read.
-        """
+        """Bring one micro-batch into each table that lacks it; after a stop, Spark offers the last one again."""
         with cached(self.prepare(batch)) if self.prepare else nullcontext(batch) as rows:
             for live in self.tables:
-                if not live.has_epoch(lake, epoch) or self.output_mode == "update":
+                if not live.has_epoch(lake, epoch):
                     live.take_in(lake, rows, epoch)

@@ -10,10 +10,8 @@ from skyledger.functions.clock import floor_hours
 from skyledger.functions.numbers import round2
 from skyledger.functions.weather import KNOWN_CODES, THRESHOLDS, Thresholds, holds
 from skyledger.operators.joins import stack
-from skyledger.operators.latest import delete_insert
 from skyledger.schemas import BATCH_ORDER, CITY_DAY
-from skyledger.sources.table import Table
-from skyledger.streaming.live import LiveTable, StreamJob, folding, unchanged
+from skyledger.streaming.live import LiveTable, StreamJob, folding
 
 
 def alert_status(staged_forecast: DataFrame, thresholds: Thresholds = THRESHOLDS) -> StreamJob:
@@ -142,19 +140,20 @@ def reporting_sessions(staged_current: DataFrame, max_silence: timedelta = timed
 
 
 def quality_monitor(staged_current: DataFrame) -> StreamJob:
-    """Count incomplete, unknown, stale and delayed observations per hour of loading.
-
-    One row per hour is little enough for Spark's own state store to keep for good, and for one file to hold.
-    """
-    counts = staged_current.groupBy(floor_hours(F.col("load_dt")).alias("hour_start")).agg(
-        F.count("*").alias("readings"),
-        F.count_if(F.isnull("date") | F.isnull("last_updated") | F.isnull("temp_c")).alias("incomplete"),
-        F.count_if(~F.col("condition_code").isin(*KNOWN_CODES)).alias("unknown_conditions"),
-        F.count_if(F.col("date") < F.col("load_day")).alias("stale"),
-        F.count_if(F.col("load_dt").cast("date") > F.col("load_day")).alias("delayed"),
+    """Count incomplete, unknown, stale and delayed observations per hour of loading."""
+    checks = {
+        "readings": F.lit(True),
+        "incomplete": F.isnull("date") | F.isnull("last_updated") | F.isnull("temp_c"),
+        "unknown_conditions": ~F.col("condition_code").isin(*KNOWN_CODES),
+        "stale": F.col("date") < F.col("load_day"),
+        "delayed": F.col("load_dt").cast("date") > F.col("load_day"),
+    }
+    marked = staged_current.select(
+        floor_hours(F.col("load_dt")).alias("hour_start"),
+        *(holds(applies).cast("long").alias(name) for name, applies in checks.items()),
     )
 
-    def replace_hours(table: Table, rows: DataFrame, notes: dict) -> None:
-        table.merge(rows, lambda stored, new: delete_insert(stored, new, ["hour_start"]).repartition(1), notes)
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in checks))
 
-    return StreamJob(counts, (LiveTable("quality_by_hour", None, replace_hours),), unchanged, "update")
+    return StreamJob(marked, (LiveTable("quality_by_hour", fold, folding(fold)),))
