@@ -27,6 +27,16 @@ MEASURES = (
     "uv",
 )
 
+# What one fault can affect: a single column, a measure in both units, or a swapped high and low.
+SUSPECTS = (
+    *((name,) for name in MEASURES),
+    *((pair.first, pair.second) for pair in UNIT_PAIRS),
+    ("maxtemp_c", "maxtemp_f", "mintemp_c", "mintemp_f"),
+)
+
+# Each further column that is blamed must explain this much more of the surprise.
+BLAME_COST = 4.0
+
 # As surprising as one relation between measures being off by five standard deviations.
 SURPRISE_LIMIT = 25.0
 
@@ -35,18 +45,18 @@ RIDGE = 1e-3
 
 MIN_TRAINING_ROWS = 10 * len(MEASURES)
 
-# Maps a matrix of measures, NaN for null, to each row's surprise and the index of its least fitting measure.
+# Maps a matrix of measures, NaN for null, to each row's surprise and its place in SUSPECTS.
 Scorer = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def implausible_rows(history: DataFrame, candidates: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The ``candidates`` that pass the single-column ``rules`` yet are unlike ``history``.
 
-    Each comes whole, with its ``surprise`` and the ``suspect_column`` that the others explain worst. With
-    too little history to learn from, nothing is flagged.
+    Each comes whole, with its ``surprise`` and the ``suspect_columns`` without which it would fit best.
+    With too little history to learn from, nothing is flagged.
     """
     candidates = passing_row_tests(candidates, rules)
-    schema = StructType(list(candidates.schema)).add("surprise", "double").add("suspect_column", "string")
+    schema = StructType([*candidates.schema, *StructType.fromDDL("surprise double, suspect_columns array<string>")])
     score = fit(passing_row_tests(history, rules))
 
     def flag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +65,7 @@ def implausible_rows(history: DataFrame, candidates: DataFrame, rules: Sequence[
             surprise, suspect = score(values.astype(float))
             odd = surprise > SURPRISE_LIMIT
             flagged = batch.filter(odd).append_column("surprise", pa.array(surprise[odd]))
-            yield flagged.append_column("suspect_column", pa.array(MEASURES).take(suspect[odd]))
+            yield flagged.append_column("suspect_columns", pa.array(SUSPECTS).take(suspect[odd]))
 
     return (candidates if score else candidates.limit(0)).mapInArrow(flag, schema)
 
@@ -98,6 +108,12 @@ def _scorer(mean: np.ndarray, covariance: np.ndarray) -> Scorer:
     spread = np.sqrt(np.where(varies, variance, 1))
     correlation = covariance / np.outer(spread, spread) + RIDGE * np.eye(len(mean))
 
+    def gain_without(names: tuple, columns: np.ndarray, misfit: np.ndarray, precision: np.ndarray) -> np.ndarray:
+        """How much the distance falls when these measures are left out, less the cost of blaming them."""
+        group = np.flatnonzero([MEASURES[column] in names for column in columns])
+        part = misfit[:, group]
+        return (part @ np.linalg.inv(precision[np.ix_(group, group)]) * part).sum(axis=1) - BLAME_COST * len(names)
+
     def score(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         z_scores = (values - mean) / spread
         surprise, suspect = np.zeros(len(values)), np.zeros(len(values), int)
@@ -108,9 +124,11 @@ def _scorer(mean: np.ndarray, covariance: np.ndarray) -> Scorer:
             rows = np.flatnonzero(patterns == pattern)
             columns = np.flatnonzero(usable[rows[0]])
             z, precision = z_scores[np.ix_(rows, columns)], np.linalg.inv(correlation[np.ix_(columns, columns)])
-            unexplained = z @ precision
-            surprise[rows] = ((unexplained - z) * z).sum(axis=1)
-            suspect[rows] = columns[(unexplained**2 / np.diag(precision)).argmax(axis=1)]
+            misfit = z @ precision
+            surprise[rows] = ((misfit - z) * z).sum(axis=1)
+            if (odd := surprise[rows] > SURPRISE_LIMIT).any():
+                gains = [gain_without(names, columns, misfit[odd], precision) for names in SUSPECTS]
+                suspect[rows[odd]] = np.argmax(gains, axis=0)
         return surprise, suspect
 
     return score

@@ -170,8 +170,9 @@ def test_planted_contradictions_are_found_and_sound_rows_left_alone(spark, sampl
     total, counts = sound.count(), Counter(row.batch_id for row in flagged)
     assert counts["none"] < 0.003 * total and counts["out of range"] == 0
     assert min(counts["swapped"], counts["wind"], counts["snow"]) > 0.9 * total
-    blamed = Counter(row.suspect_column.partition("_")[0] for row in flagged if row.batch_id == "wind")
-    assert max(blamed, key=blamed.get) == "maxwind"
+    for name, columns in {"swapped": faults["swapped"], "wind": ["maxwind_kph"], "snow": ["totalsnow_cm"]}.items():
+        blamed = Counter(tuple(row.suspect_columns) for row in flagged if row.batch_id == name)
+        assert tuple(columns) in [suspects for suspects, _ in blamed.most_common(2 if name == "wind" else 1)]
 
 
 def test_without_history_nothing_is_implausible(spark, empty_folder):
