@@ -8,21 +8,28 @@ from skyledger.sources.lake import Lake
 from tests import odd_tables
 
 
+# On tiny tables nearly all time goes to compiling code, starting tasks and creating files.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.default.parallelism": "3",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session that retries a failed task once, in a zone with daylight saving: no result may depend on either."""
-    session = build_session(
-        "local[8,2]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[8,2]", QUICK_START | settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
