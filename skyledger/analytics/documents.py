@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import day_label, day_literal
@@ -49,6 +49,24 @@ def feed_report(documents: DataFrame, start: date, end: date) -> DataFrame:
     )
 
 
+def redelivery_changes(documents: DataFrame) -> DataFrame:
+    """The cities that the last delivery of a file ``added``, ``dropped`` or ``changed`` against the one before.
+
+    Loading a redelivery never removes a city, so what it dropped lives on in the base tables. Spacing and the
+    order of members are no change. Only files that were delivered again are parsed.
+    """
+    newest_first = Window.partitionBy("object_name").orderBy(*map(F.desc, DELIVERY_ORDER))
+    ranked = documents.select("object_name", "doc_id", F.row_number().over(newest_first).alias("age"))
+    last_two = ranked.where("age <= 2").withColumn("deliveries", F.max("age").over(Window.partitionBy("object_name")))
+    compared = documents.join(last_two.where("deliveries = 2").select("doc_id", "age"), "doc_id")
+
+    content = F.sha2(F.to_json("entry"), 256)
+    new, old = (F.max(F.when(F.col("age") == age, content)) for age in (1, 2))
+    change = F.when(old.isNull(), "added").when(new.isNull(), "dropped").when(new != old, "changed")
+    cities = _entries(compared).groupBy("object_name", "location_id").agg(change.alias("change"))
+    return cities.where(F.isnotnull("change"))
+
+
 def clock_consistency(documents: DataFrame) -> DataFrame:
     """Per city entry, how far its local time and its observation time lie apart, and whether that is in order."""
     gap = clock_gap_minutes(to_minute(LOCAL_TIME.leaf()), to_minute(OBSERVATION_TIME.leaf()))

@@ -79,3 +79,8 @@ def feed_delivery_report(
 ) -> DataFrame:
     """Count each feed's missing, late, unusable and repeated deliveries, to know which senders to chase."""
     return documents.feed_report(Dataset(spark, data_dir).documents(), start, end)
+
+
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the cities that a redelivered file added, dropped or changed against the delivery before it."""
+    return documents.redelivery_changes(Dataset(spark, data_dir).documents())

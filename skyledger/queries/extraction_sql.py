@@ -236,3 +236,20 @@ SELECT feed_id, 7 - count(*) AS missing_days, count(*) FILTER (delay > 0) AS lat
     count(*) FILTER (members = 0) AS unusable_days, sum(deliveries - 1)::BIGINT AS redeliveries,
     max(delay)::INT AS longest_delay_days
 FROM days GROUP BY feed_id"""
+
+REDELIVERY_CHANGES_SQL = f"""
+WITH compared AS (
+    SELECT object_name, doc_id,
+        row_number() OVER (PARTITION BY object_name ORDER BY received_at DESC, doc_id DESC) AS age
+    FROM day_documents QUALIFY age <= 2 AND count(*) OVER (PARTITION BY object_name) > 1),
+contents AS (
+    SELECT object_name, location_id, age, list_sort(list(t.fullkey || ' ' || CASE
+        WHEN t.type IN {_NUMBER} THEN t.value::DOUBLE::VARCHAR
+        WHEN t.type IN ('VARCHAR', 'BOOLEAN') THEN t.value::VARCHAR
+        ELSE t.type END)) AS content
+    FROM {_ENTRIES} JOIN compared USING (doc_id), json_tree(entry) t GROUP BY ALL)
+SELECT object_name, location_id,
+    CASE WHEN earlier.age IS NULL THEN 'added' WHEN later.age IS NULL THEN 'dropped' ELSE 'changed' END AS change
+FROM (FROM contents WHERE age = 1) later
+FULL JOIN (FROM contents WHERE age = 2) earlier USING (object_name, location_id)
+WHERE later.content IS DISTINCT FROM earlier.content"""
