@@ -1,37 +1,39 @@
 """What the high-water mark of the alerts table costs."""
 
+from datetime import date
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.inputs import dated
-from skyledger.models.marts import weather_alerts
-from skyledger.operators.joins import stack
-from skyledger.operators.latest import standing_rows
-from skyledger.plans.replay import arrivals, replay_appends
-from skyledger.plans.warehouse import ALERTS
-from skyledger.schemas import BATCH_ORDER, CITY_DAY
-from skyledger.sources.table import distinct_days
+from skyledger.functions.clock import day_array, day_literal
+from skyledger.functions.weather import THRESHOLDS, Thresholds, holds
+from skyledger.models.marts import FIRST_MARK
+from skyledger.operators.latest import latest_row
+from skyledger.runtime import materialize
+from skyledger.schemas import CITY_DAY, LOAD_ORDER
 
 
-def alert_drift(forecast: DataFrame, staged_forecast: DataFrame) -> DataFrame:
+def alert_drift(forecast: DataFrame, staged_forecast: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
     """Where daily incremental runs over the staged days end up differing from a rebuild after the last.
 
     A city and date is ``missed`` if it alerts in the end but was never stored, and ``outdated`` if it was
     stored but a revised forecast no longer alerts.
     """
-    forecast, staged = dated(forecast), dated(staged_forecast)
-    stored = [weather_alerts(forecast)]
-    if days := distinct_days(staged, "load_day"):
-        mark = stored[0].agg(F.max("date")).first()[0]
-        # The first build has taken all alerts of the history, so only staged rows can add any.
-        stored.append(replay_appends(ALERTS, [arrivals(staged, days[0])], days, mark))
-    rebuilt = weather_alerts(standing_rows(staged, CITY_DAY, BATCH_ORDER, forecast))
-
-    claims = stack(
-        [
-            *(rows.select(*CITY_DAY, F.lit(True).alias("stored")) for rows in stored),
-            rebuilt.select(*CITY_DAY, F.lit(False).alias("stored")),
-        ]
+    first_build = dated(forecast).where(thresholds.alert())
+    flagged = dated(staged_forecast).withColumn("alerts", holds(thresholds.alert()))
+    issues = materialize(latest_row(flagged, [*CITY_DAY, "load_day"], LOAD_ORDER, ["alerts"]))
+
+    # Each run finds as its mark the last date that alerted in the first build or in any earlier day's issue.
+    last_alert = dict(sorted(issues.where("alerts").groupBy("load_day").agg(F.max("date")).collect()))
+    first_mark = first_build.agg(F.max("date")).first()[0] or FIRST_MARK
+    marks = list(accumulate(last_alert.values(), max, initial=first_mark))[:-1]
+    mark = F.map_from_arrays(day_array(last_alert), day_array(marks))[F.col("load_day")]
+
+    calls = issues.withColumn("stored", F.col("alerts") & (F.col("date") > mark)).union(
+        first_build.select(*CITY_DAY, day_literal(date.min), F.lit(True), F.lit(True))
     )
-    finding = F.when(F.bool_and("stored"), "outdated").when(~F.bool_or("stored"), "missed")
-    return claims.groupBy(*CITY_DAY).agg(finding.alias("finding")).where(F.col("finding").isNotNull())
+    stored, alerts = F.bool_or("stored"), F.max_by("alerts", "load_day")
+    finding = F.when(alerts & ~stored, "missed").when(stored & ~alerts, "outdated")
+    return calls.groupBy(*CITY_DAY).agg(finding.alias("finding")).where(F.isnotnull("finding"))

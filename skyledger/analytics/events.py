@@ -18,7 +18,6 @@ def heat_waves(forecast: DataFrame, min_days: int = 3, thresholds: Thresholds =
     """Each city's stretches of consecutive hot days, with the peak and the first day that reached it."""
     return streaks(
         daily_highs(forecast.where(thresholds.heat())),
-        ["location_id"],
         min_days,
         peak_temp_c=F.max("maxtemp_c"),
         peak_date=F.min_by("date", F.struct(-F.col("maxtemp_c"), "date")),

@@ -1,6 +1,7 @@
 """How recently tables and cities were loaded, and which days they lack."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,16 +10,26 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import day_literal, seconds_between, time_literal
 from skyledger.operators.joins import stack
 
-WARN_AFTER = timedelta(days=1)
-ERROR_AFTER = timedelta(days=2)
 
+@dataclass(frozen=True)
+class FreshnessLimits:
+    """The ages beyond which a load gets a warning and an error."""
 
-def _status(age: Column) -> Column:
-    """The verdict on an age given as an interval. Never having been loaded is an error."""
-    return F.when(age <= F.lit(WARN_AFTER), "pass").when(age <= F.lit(ERROR_AFTER), "warn").otherwise("error")
+    warn_after: timedelta = timedelta(days=1)
+    error_after: timedelta = timedelta(days=2)
 
+    def status(self, age: Column) -> Column:
+        """The verdict on an age given as an interval. Never having been loaded is an error."""
+        fresh, tolerable = age <= F.lit(self.warn_after), age <= F.lit(self.error_after)
+        return F.when(fresh, "pass").when(tolerable, "warn").otherwise("error")
 
-def table_freshness(tables: Mapping[str, DataFrame], checked_at: Sequence[datetime]) -> DataFrame:
+
+DAILY_LIMITS = FreshnessLimits()
+
+
+def table_freshness(
+    tables: Mapping[str, DataFrame], checked_at: Sequence[datetime], limits: FreshnessLimits = DAILY_LIMITS
+) -> DataFrame:
     """The age of each table's last load at each of the given UTC times, in whole seconds, with its verdict."""
     last_loads = stack(
         rows.agg(F.lit(name).alias("table_name"), F.max("load_dt").alias("last_load_dt"))
@@ -28,12 +39,18 @@ def table_freshness(tables: Mapping[str, DataFrame], checked_at: Sequence[dateti
     return (
         last_loads.select("table_name", F.explode(checks).alias("checked_at"), "last_load_dt")
         .withColumn("age_seconds", seconds_between(F.col("last_load_dt"), F.col("checked_at")))
-        .withColumn("status", _status(F.col("age_seconds").cast("interval second")))
+        .withColumn("status", limits.status(F.col("age_seconds").cast("interval second")))
     )
 
 
-def city_freshness(location: DataFrame, current: DataFrame, forecast: DataFrame, checked_at: datetime) -> DataFrame:
-    """The same limits for each city in any of the tables, since a fresh table can hide silent cities."""
+def city_freshness(
+    location: DataFrame,
+    current: DataFrame,
+    forecast: DataFrame,
+    checked_at: datetime,
+    limits: FreshnessLimits = DAILY_LIMITS,
+) -> DataFrame:
+    """The same check for each city in any of the tables, since a fresh table can hide silent cities."""
     loads = stack(
         [
             location.select("location_id"),
@@ -44,7 +61,7 @@ def city_freshness(location: DataFrame, current: DataFrame, forecast: DataFrame,
     kinds = ("current", "forecast")
     return loads.groupBy("location_id").agg(
         *(F.max(kind).alias(f"{kind}_load_dt") for kind in kinds),
-        *(_status(time_literal(checked_at) - F.max(kind)).alias(f"{kind}_status") for kind in kinds),
+        *(limits.status(time_literal(checked_at) - F.max(kind)).alias(f"{kind}_status") for kind in kinds),
     )
 
 

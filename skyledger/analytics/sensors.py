@@ -15,7 +15,7 @@ from skyledger.schemas import CITY_DAY
 
 def stuck_sensors(current: DataFrame, min_days: int = 4) -> DataFrame:
     """Stretches of consecutive days on which a city reported the very same temperature."""
-    stretches = streaks(temperatures(current), ["location_id", "temp_c"], min_days)
+    stretches = streaks(temperatures(current), min_days, same=["temp_c"])
     return stretches.select("location_id", "start_date", "end_date", "days", "temp_c")
 
 

@@ -27,6 +27,7 @@ def is_flag(value: Column) -> Column:
 
 
 def spelt_for(convert: Callable[[Leaf], Column]) -> Validator:
+    """Passes the text that ``convert`` could read."""
     return lambda value: F.when(convert(Leaf(value.cast("string"), F.lit("STRING"))).isNotNull(), value)
 
 

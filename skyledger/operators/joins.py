@@ -20,7 +20,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a ``lookup`` that has one row per key.
+    """Join ``rows``, in which a key may be hot, to a ``lookup`` that has one row per key and the same key types.
 
     Spark broadcasts the lookup if it measures as small, and otherwise splits the hot partitions of ``rows``.
     It only splits when both sides come straight from a shuffle, which a lookup that was just aggregated by
@@ -37,20 +37,19 @@ def join_many_to_many(
     """An inner join whose output is far larger than its input.
 
     Spark sizes and splits tasks by input bytes, which says little here. So the output rows are counted first
-    and decide the number of tasks, and a key with many rows is cut into tiles of about ``tile_rows`` from
+    and decide the number of tasks, and a key with many matches is cut into tiles of about ``tile_rows`` from
     either side. Every match lies in exactly one tile.
     """
     sides = stack([left.select(*keys, F.lit(1).alias("_left")), right.select(*keys, F.lit(1).alias("_right"))])
     sizes = sides.groupBy(*keys).agg(F.count("_left").alias("_left"), F.count("_right").alias("_right"))
-    sizes = sizes.where("_left > 0 AND _right > 0")
-    longer_side = F.greatest("_left", "_right")
-    output_rows, longest = sizes.agg(F.expr("sum(double(_left) * _right)"), F.max(longer_side)).first()
+    matches = F.col("_left").cast("double") * F.col("_right")
+    output_rows, most_per_key = sizes.agg(F.sum(matches), F.max(matches)).first()
 
     tile = []
-    if (longest or 0) > tile_rows:
+    if (most_per_key or 0) > tile_rows**2:
         tile = ["_left", "_right"]
         blocks = (F.ceil(F.col(side) / tile_rows).alias(side) for side in tile)
-        grids = materialize(sizes.where(longer_side > tile_rows).select(*keys, *blocks))
+        grids = materialize(sizes.where(matches > tile_rows**2).select(*keys, *blocks))
         left, right = _tiled(left, grids, keys, "_left", "_right"), _tiled(right, grids, keys, "_right", "_left")
 
     tasks = max(math.ceil((output_rows or 0) / OUTPUT_ROWS_PER_TASK), small_input_tasks(left.sparkSession))

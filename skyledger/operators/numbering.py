@@ -29,6 +29,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], into: str) -> DataFrame:
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     spans = ranges.join(offsets, "_range").withColumn("_last", F.col("_offset") + F.sum("_copies").over(so_far))
+
+    # Copies are spelt out again in chunks, which are dealt out anew if a range may hold very many.
     first, last = F.col("_last") - F.col("_copies") + 1, F.col("_last")
     chunks = spans.select(*order, "_last", F.explode(F.sequence(first, last, F.lit(COPIES_PER_CHUNK))).alias("_from"))
     if total > COPIES_PER_CHUNK * len(starts):

@@ -5,22 +5,21 @@ raw rows the city has.
 """
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.group import GroupedData
 
 
-def group_streaks(days: DataFrame, *keys: str) -> GroupedData:
-    """Group the rows of each key into its longest stretches of consecutive dates."""
-    # Along a stretch, date and row number rise together, so their difference names the stretch.
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy("date"))
-    return days.withColumn("_streak", F.unix_date("date") - position).groupBy(*keys, "_streak")
-
+def streaks(days: DataFrame, min_days: int, same: Sequence[str] = (), **measures: Column) -> DataFrame:
+    """Each city's longest stretches of consecutive dates that agree in the columns ``same``.
 
-def streaks(days: DataFrame, keys: list[str], min_days: int, **measures) -> DataFrame:
-    """Each stretch of at least ``min_days``, with ``start_date``, ``end_date``, ``days`` and ``measures``."""
-    summary = group_streaks(days, *keys).agg(
+    Those of at least ``min_days`` are returned with ``start_date``, ``end_date``, ``days`` and ``measures``.
+    """
+    # Along a stretch, date and row number rise together, so their difference names the stretch.
+    position = F.row_number().over(Window.partitionBy("location_id").orderBy(*same, "date"))
+    numbered = days.withColumn("_streak", F.unix_date("date") - position)
+    summary = numbered.groupBy("location_id", *same, "_streak").agg(
         F.min("date").alias("start_date"),
         F.max("date").alias("end_date"),
         F.count("*").cast("int").alias("days"),

@@ -32,10 +32,12 @@ OUTCOME_COLUMNS = (
 
 
 def quarantine_table(lake: Lake) -> Table:
+    """Rejected documents and entries, with the reason and their text."""
     return lake.table("quarantine", "documents", "exec_date")
 
 
 def staging_report_table(lake: Lake) -> Table:
+    """For strict staging, what became of each document in each table."""
     return lake.table("audit", "staged_documents", "exec_date")
 
 

@@ -73,8 +73,8 @@ def _backlog(lake: Lake, model: Model, days: list[date], load_days: Mapping[str,
 
 
 def _timeline(base: Table, staged: DataFrame, first_run: date, shared: bool) -> DataFrame:
-    """The ``arrivals`` of one kind, among which the stored rows count for the first run."""
-    arrived = materialize(arrivals(staged, first_run)) if shared else arrivals(staged, first_run)
+    """The arrivals of one kind, among which the stored rows count for the first run."""
+    arrived = materialize(_arrivals(staged, first_run)) if shared else _arrivals(staged, first_run)
     if not base.exists():
         return arrived
     stored = base.read().drop(*AUDIT_COLUMNS).withColumn("run_day", day_literal(first_run))
@@ -86,14 +86,14 @@ def _replay(lake: Lake, backlog: _Backlog, timelines: Mapping[tuple[str, date],
     inputs = [timelines[kind, backlog.days[0]] for kind in model.inputs]
     notes = run_notes(backlog.versions, backlog.days[-1])
     if model.mark_column:
-        rows = replay_appends(model, inputs, backlog.days, high_water(table, model.mark_column), table.exists())
+        rows = _appended_rows(model, inputs, backlog.days, high_water(table, model.mark_column), table.exists())
         table.append(_stamped(rows, model, run), notes)
     else:
-        rows = replay_upserts(model, *inputs, backlog.days)
+        rows = _upserted_rows(model, *inputs, backlog.days)
         upsert(table, _stamped(rows, model, run), model.keys, notes)
 
 
-def arrivals(staged: DataFrame, first_run: date) -> DataFrame:
+def _arrivals(staged: DataFrame, first_run: date) -> DataFrame:
     """Every staged row that some daily run sees, with the first such run as ``run_day``.
 
     Rows that are replaced before any run sees them are left out.
@@ -125,10 +125,10 @@ def _beyond(mark: Column) -> Column:
     return mark.isNull() | (F.col("date") > mark)
 
 
-def replay_appends(
-    model: Model, inputs: Sequence[DataFrame], days: Sequence[date], stored_mark: date | None, exists: bool = True
+def _appended_rows(
+    model: Model, inputs: Sequence[DataFrame], days: Sequence[date], stored_mark: date | None, exists: bool
 ) -> DataFrame:
-    """The rows that daily runs of a high-water model add, given the ``arrivals`` of each of its inputs."""
+    """The rows that daily runs of a high-water model add, given the arrivals of each of its inputs."""
     if exists:
         inputs = [dated_after(rows, stored_mark or FIRST_MARK) for rows in inputs]
     marks = _marks(model, inputs, days, stored_mark, exists)
@@ -178,7 +178,7 @@ def _reach(model: Model, inputs: Sequence[DataFrame]) -> DataFrame:
     return latest.groupBy("run_day", F.least(*sides).alias("needs")).agg(F.max(sides[-1]).alias("reaches"))
 
 
-def replay_upserts(model: Model, arrived: DataFrame, days: Sequence[date]) -> DataFrame:
+def _upserted_rows(model: Model, arrived: DataFrame, days: Sequence[date]) -> DataFrame:
     """What daily runs of a model that picks a winner per location leave, each key from the last run to pick it."""
     # Only the winner among rows with the same lifetime can win a run, so only these are repeated per run.
     contenders = model.build(_with_expiry(arrived), per=["run_day", "replaced_on"])

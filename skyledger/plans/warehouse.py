@@ -20,7 +20,7 @@ from skyledger.operators.latest import delete_insert
 from skyledger.plans.quality import check_layer
 from skyledger.plans.run import Run
 from skyledger.plans.typed import publish_views
-from skyledger.runtime import in_parallel
+from skyledger.runtime import in_parallel, materialize, reads_little
 from skyledger.sources.lake import Lake
 from skyledger.sources.table import Table
 
@@ -72,6 +72,7 @@ MODELS = (*INCREMENTAL_MODELS, CITIES)
 
 
 def run_notes(versions: Mapping[str, int], day: date | None) -> dict:
+    """What a run notes in the table's commit, for ``has_run`` to recognise it by."""
     return {"built_from": versions, "run_day": day.isoformat() if day else ""}
 
 
@@ -95,6 +96,11 @@ def high_water(table: Table, column: str) -> date | datetime | None:
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], notes: Mapping | None = None) -> None:
+    """Replace the stored rows that share a key with ``rows``. The table takes on their columns."""
+    if table.exists() and not reads_little(rows):
+        # The rows are needed twice, for their keys and for themselves, and come from a scan of all history.
+        rows = materialize(rows)
+
     def replace_keys(stored: DataFrame, new: DataFrame) -> DataFrame:
         return delete_insert(conform(stored, new.schema), new, keys)
 

@@ -100,6 +100,7 @@ def reads_little(rows: DataFrame) -> bool:
 
 
 def small_input_tasks(spark: SparkSession) -> int:
+    """How many tasks a small input is worth: one per core, up to a point."""
     return min(spark.sparkContext.defaultParallelism, 64)
 
 
@@ -116,4 +117,5 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimiser knows to be empty."""
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
