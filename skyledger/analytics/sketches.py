@@ -11,7 +11,7 @@ from skyledger.functions.clock import week_start
 PERCENTILES = {"p05_c": 0.05, "p50_c": 0.5, "p95_c": 0.95, "p99_c": 0.99}
 
 # An estimated percentile's rank is off by at most one part in this many.
-RANK_ACCURACY = 2000
+RANK_ACCURACY = 1000
 
 # 2 ** 14 registers: a standard error of 0.8 percent in about 8 KB.
 SKETCH_BITS = 14

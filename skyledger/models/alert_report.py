@@ -45,26 +45,26 @@ def alerts_since(alerts: DataFrame, report_date: date) -> DataFrame:
 def message_lines(alerts: DataFrame, report_date: date, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
     """The message as ``line_no``, ``line`` and ``is_footer``. It may be of any length: no task holds it all."""
     due = alerts_from(alerts, report_date)
-    body = due.select("date", "location_id", _lines(_BLOCKS, {1: _alert_line()}))
+    body = due.select("date", "location_id", _lines((_BLOCKS, 1, _alert_line())))
     heading = F.format_string(DATE_HEADING, F.col("date").cast("string"))
-    frames = due.select("date").distinct().select("date", _lines(_BLOCKS, {0: heading, 2: F.lit("")}))
-
-    totals = due.agg(F.count("*").alias("alerts"), F.count_if("alert_extreme_heat").alias("heat"))
-    verdict = F.when(F.col("alerts") == 0, NO_ALERTS).otherwise(NO_HEAT)
-    closing = totals.where("heat = 0").select(_lines(_CLOSING, {0: verdict}))
-    footer_lines = {n: F.lit(line.format(**vars(thresholds))) for n, line in enumerate(FOOTER)}
-    footer = totals.where("alerts > 0").select(_lines(_FOOTER, footer_lines))
-    opening = totals.select(_lines(_OPENING, {0: F.lit(TITLE % report_date), 1: F.lit("")}))
+    frames = due.select("date").distinct().select("date", _lines((_BLOCKS, 0, heading), (_BLOCKS, 2, "")))
+
+    any_alerts = F.col("alerts") > 0
+    verdict = F.when(~any_alerts, NO_ALERTS).when(F.col("heat") == 0, NO_HEAT)
+    footer = ((_FOOTER, n, F.when(any_alerts, line.format(**vars(thresholds)))) for n, line in enumerate(FOOTER))
+    margins = (
+        due.agg(F.count("*").alias("alerts"), F.count_if("alert_extreme_heat").alias("heat"))
+        .select(_lines((_OPENING, 0, TITLE % report_date), (_OPENING, 1, ""), (_CLOSING, 0, verdict), *footer))
+        .where(F.isnotnull("line"))
+    )
 
-    numbered = number_rows(stack([opening, frames, body, closing, footer]), _LINE_ORDER, "line_no")
+    numbered = number_rows(stack([margins, frames, body]), _LINE_ORDER, "line_no")
     return numbered.select("line_no", "line", (F.col("section") == _FOOTER).alias("is_footer"))
 
 
-def _lines(section: int, lines: dict[int, Column]) -> Column:
-    rows = (
-        F.struct(F.lit(section).alias("section"), F.lit(place).alias("place"), line.alias("line"))
-        for place, line in lines.items()
-    )
+def _lines(*lines: tuple[int, int, Column | str]) -> Column:
+    """A row for each given section, place and text."""
+    rows = (F.struct(*map(F.lit, line)).cast("struct<section:int,place:int,line:string>") for line in lines)
     return F.inline(F.array(*rows))
 
 
