@@ -36,7 +36,8 @@ def deliver_piece(source, inbox, piece):
         rows = pq.read_table(source / f"{name}.parquet")
         order = random.Random(name).sample(range(len(rows)), len(rows))
         (inbox / f"{name}.parquet").mkdir(exist_ok=True)
-        pq.write_table(rows.take(order[piece::PIECES]), inbox / f"{name}.parquet" / f"{piece}.parquet")
+        pq.write_table(rows.take(order[piece::PIECES]), inbox / "draft")
+        (inbox / "draft").rename(inbox / f"{name}.parquet" / f"{piece}.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +62,21 @@ def test_a_shuffled_and_interrupted_stream_gives_the_batch_result(final_tables,
     assert_same_rows(final_tables[name].result().collect(), duck(odd_folder).execute(EXPECTED[name]).fetchall())
 
 
+def test_a_running_stream_takes_in_files_as_they_come(spark, lake, odd_folder, tmp_path):
+    deliver_piece(odd_folder, tmp_path, 0)
+    job = STREAMS["quality"](Dataset(spark, tmp_path))
+    query = job.start(lake, every="200 milliseconds")
+    try:
+        for piece in range(1, PIECES):
+            query.processAllAvailable()
+            deliver_piece(odd_folder, tmp_path, piece)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.tables[0].table(lake).head().version > 1
+    assert_same_rows(job.catch_up(lake).collect(), duck(odd_folder).execute(EXPECTED["quality"]).fetchall())
+
+
 def test_a_late_row_joins_two_sessions(spark, lake):
     start, limit = datetime(2024, 3, 8, 2, 30), timedelta(hours=48)
     first = [start, start + 2 * limit, start + 3 * limit + timedelta(microseconds=1)]
