@@ -12,7 +12,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes. In each step every node merges into whichever of itself and
     its neighbours has the least hash. That shrinks any graph, long chains too, by a steady share, so the
-    steps grow with the logarithm of the largest component. Each step is written to shared storage.
+    steps grow with the logarithm of the largest component. The first step prefers nodes with many edges, which
+    settles a star at once. Each step is written to shared storage.
     """
     a, b = F.col("a"), F.col("b")
     both_ways = F.array(F.struct(a, b), F.struct(b.alias("a"), a.alias("b")))
@@ -20,10 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     merges: list[DataFrame] = []
     while not edges.isEmpty():
-        seed = F.lit(len(merges))
-        own, other = (F.struct(F.xxhash64(end, seed).alias("hash"), end.alias("node")) for end in (a, b))
-        merged = edges.groupBy(a.alias("node")).agg(F.min(F.least(own, other))["node"].alias("component"))
-        merges.append(materialize(merged))
+        merges.append(materialize(_into_least_hash(edges, len(merges)) if merges else _into_hubs(edges)))
         edges = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])
         edges = materialize(edges.where(a != b).distinct())
 
@@ -33,6 +31,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _into_hubs(edges: DataFrame) -> DataFrame:
+    degrees = edges.groupBy("b").agg(F.count("*").alias("degree"))
+    own, other = (
+        F.struct(degree.alias("degree"), F.xxhash64(end).alias("hash"), F.col(end).alias("node"))
+        for degree, end in ((F.count("*"), "a"), (F.col("degree"), "b"))
+    )
+    nodes = join_lookup(edges, degrees, ["b"]).groupBy("a")
+    return nodes.agg(F.greatest(own, F.max(other))["node"]).toDF("node", "component")
+
+
+def _into_least_hash(edges: DataFrame, seed: int) -> DataFrame:
+    own, other = (F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node")) for end in "ab")
+    return edges.groupBy("a").agg(F.min(F.least(own, other))["node"]).toDF("node", "component")
+
+
 def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their components, where ``labels`` has one."""
     lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))

@@ -1,17 +1,17 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.runtime import materialize, small_input_tasks
+from skyledger.runtime import cached, materialize, tasks_for
 
 TILE_ROWS = 1024
 OUTPUT_ROWS_PER_TASK = 20_000_000
-MAX_TASKS = 200_000
+# An input row is shuffled and sorted, which takes about as long as making this many output rows.
+INPUT_ROW_COST = 10
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -36,31 +36,33 @@ def join_many_to_many(
 ) -> DataFrame:
     """An inner join whose output is far larger than its input.
 
-    Spark sizes and splits tasks by input bytes, which says little here. So the output rows are counted first
-    and decide the number of tasks, and a key with many matches is cut into tiles of about ``tile_rows`` from
-    either side. Every match lies in exactly one tile.
+    Spark sizes and splits tasks by input bytes, which says little here. So the rows that go in and come out are
+    counted first and decide the number of tasks. A key with many matches is cut into tiles of about
+    ``tile_rows`` from either side, and every match lies in exactly one tile. Only such keys' rows are copied.
     """
     sides = stack([left.select(*keys, F.lit(1).alias("_left")), right.select(*keys, F.lit(1).alias("_right"))])
-    sizes = sides.groupBy(*keys).agg(F.count("_left").alias("_left"), F.count("_right").alias("_right"))
     matches = F.col("_left").cast("double") * F.col("_right")
-    output_rows, most_per_key = sizes.agg(F.sum(matches), F.max(matches)).first()
+    is_hot = matches > tile_rows**2
 
     tile = []
-    if (most_per_key or 0) > tile_rows**2:
-        tile = ["_left", "_right"]
-        blocks = (F.ceil(F.col(side) / tile_rows).alias(side) for side in tile)
-        grids = materialize(sizes.where(matches > tile_rows**2).select(*keys, *blocks))
-        left, right = _tiled(left, grids, keys, "_left", "_right"), _tiled(right, grids, keys, "_right", "_left")
-
-    tasks = max(math.ceil((output_rows or 0) / OUTPUT_ROWS_PER_TASK), small_input_tasks(left.sparkSession))
-    left, right = (side.repartition(min(tasks, MAX_TASKS), *keys, *tile) for side in (left, right))
+    with cached(sides.groupBy(*keys).agg(F.count("_left").alias("_left"), F.count("_right").alias("_right"))) as sizes:
+        work = F.sum(matches + INPUT_ROW_COST * (F.col("_left") + F.col("_right")))
+        total_work, hot_keys = sizes.agg(work, F.count_if(is_hot)).first()
+        if hot_keys:
+            tile = ["_left", "_right"]
+            blocks = (F.ceil(F.col(side) / tile_rows).alias(side) for side in tile)
+            grids = materialize(sizes.where(is_hot).select(*keys, *blocks))
+            left, right = _tiled(left, grids, keys, "_left", "_right"), _tiled(right, grids, keys, "_right", "_left")
+
+    tasks = tasks_for(left.sparkSession, total_work or 0, OUTPUT_ROWS_PER_TASK)
+    left, right = (side.repartition(tasks, *keys, *tile) for side in (left, right))
     return left.join(right.hint("merge"), [*keys, *tile]).drop(*tile)
 
 
 def _tiled(rows: DataFrame, grids: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
-    """Put each row into one block of its ``own`` side and repeat it for each block of the ``other``."""
+    """Put each row of a hot key into one block of its ``own`` side and repeat it for each block of the ``other``."""
     # Row numbers part even exact copies. They are written down so that a repeated task sees the same ones.
-    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    sized = join_lookup(numbered, grids, keys, "left").fillna(1, [own, other])
-    placed = sized.withColumn(own, F.pmod(F.xxhash64("_row"), F.col(own))).drop("_row")
-    return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+    hot = materialize(join_lookup(rows, grids, keys).withColumn("_row", F.monotonically_increasing_id()))
+    placed = hot.withColumn(own, F.pmod(F.xxhash64("_row"), F.col(own))).drop("_row")
+    repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+    return stack([repeated, join_lookup(rows, grids, keys, "left_anti")]).fillna(0, [own, other])

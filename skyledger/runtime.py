@@ -1,5 +1,6 @@
 """Sessions, shared scratch space, and the small chores of running Spark jobs."""
 
+import math
 import re
 import tempfile
 import uuid
@@ -34,6 +35,8 @@ SESSION_SETTINGS = {
 
 # Inputs up to this size come in too few file splits and shuffle blocks to keep the cores busy by themselves.
 SMALL_INPUT_BYTES = 32 << 20
+# Beyond this, tracking the tasks of one stage costs more than larger tasks do.
+MAX_TASKS = 200_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -64,17 +67,34 @@ def scratch_folder(spark: SparkSession, label: str) -> FilePath:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back.
 
     The result outlives any executor, has no lineage, and has a known size, so that Spark broadcasts it in
     joins only when it really is small.
     """
     path = str(scratch_folder(rows.sparkSession, "step") / "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action as it ends, rather than at some later garbage collection."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def tasks_for(spark: SparkSession, amount: float, per_task: int) -> int:
+    """Enough shuffle partitions for each to get ``per_task`` of the ``amount``, and at least one per core."""
+    return min(max(math.ceil(amount / per_task), spark.sparkContext.defaultParallelism), MAX_TASKS)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions use them."""
