@@ -7,7 +7,7 @@ from skyledger.analytics.inputs import daily_highs, dated, places, with_place
 from skyledger.functions.clock import week_start
 from skyledger.functions.weather import THRESHOLDS, Thresholds, holds
 from skyledger.operators.components import connected_components
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import join_lookup, join_many_to_many
 from skyledger.operators.series import streaks
 from skyledger.operators.vicinity import AXES, Vicinity, vicinity
 from skyledger.runtime import materialize
@@ -104,15 +104,17 @@ def _with_episodes(storm_days: DataFrame) -> DataFrame:
 
 
 def _links(days: DataFrame, nearby: Vicinity) -> DataFrame:
-    """The episodes ``a`` and ``b`` of different cells that have storming sites within reach on the same date."""
-    placed = days.where(F.isnotnull("cell"))
-    stormy_sites = placed.select("site", "date", F.col("node").alias("a")).distinct()
-    probes = stormy_sites.join(nearby.reach, "site").where(F.col("a.cell") < F.col("cell"))
-
-    targets = placed.selectExpr("cell AS target_cell", "date AS target_date", *AXES)
-    same_cell_and_date = (F.col("cell") == F.col("target_cell")) & (F.col("date") == F.col("target_date"))
-    # A semi join stops at the first site in reach.
-    touching = probes.join(targets, same_cell_and_date & nearby.in_reach(), "left_semi")
-
-    episodes = placed.select("cell", "date", F.col("node").alias("b")).distinct()
-    return touching.select("a", "cell", "date").distinct().join(episodes, ["cell", "date"]).select("a", "b")
+    """The episodes ``a`` and ``b`` of different cells that have storming sites within reach on the same date.
+
+    A site that reaches a whole cell links without measuring. Sites are only measured between episodes that no
+    such link joins, and crowded cells are then cut into tiles.
+    """
+    sites = materialize(days.where(F.isnotnull("cell")).select("site", "cell", "date", "node", *AXES).distinct())
+    episodes = sites.select("cell", "date", F.col("node").alias("b")).distinct()
+    probes = sites.select("site", "date", F.col("node").alias("a")).join(nearby.reach, "site")
+    probes = materialize(join_lookup(probes.where(F.col("a.cell") < F.col("cell")), episodes, ["cell", "date"]))
+
+    certain = probes.where("whole").select("a", "b").distinct()
+    doubtful = join_lookup(probes.where("NOT whole"), certain, ["a", "b"], "left_anti")
+    measured = join_many_to_many(doubtful, sites.select("cell", "date", *AXES), ["cell", "date"])
+    return certain.union(measured.where(nearby.in_reach()).select("a", "b"))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from skyledger.analytics.inputs import places, temperatures
 from skyledger.functions.numbers import snap_to_zero
 from skyledger.functions.weather import holds
-from skyledger.operators.joins import join_lookup, join_many_to_many
+from skyledger.operators.joins import join_lookup, join_many_to_many, stack
 from skyledger.operators.series import streaks, with_exponential_mean
-from skyledger.operators.vicinity import AXES, vicinity
+from skyledger.operators.vicinity import AXES, Vicinity, vicinity
 from skyledger.runtime import materialize
 from skyledger.schemas import CITY_DAY
 
@@ -57,13 +57,7 @@ def neighbour_check(
     readings = materialize(temperatures(current).join(cities, "location_id"))
 
     lookouts = nearby.reach.join(surroundings.where("site = surroundings"), "site")
-    tallies = (
-        join_many_to_many(lookouts, _tallies_by_cell(readings), ["cell", "whole"])
-        .where(F.col("whole") | nearby.in_reach())
-        .groupBy("surroundings", "date", "temp_c")
-        .agg(F.sum("count").alias("count"))
-    )
-    middles = _middle_values(tallies, ["surroundings", "date"])
+    middles = _middle_values(_tallies_in_reach(lookouts, readings, nearby), ["surroundings", "date"])
 
     checked = join_lookup(readings, middles, ["surroundings", "date"]).select(
         *CITY_DAY, "temp_c", (F.col("total") - 1).alias("neighbours"), _median_of_others().alias("median_temp_c")
@@ -82,11 +76,23 @@ def _shared_surroundings(reach: DataFrame) -> DataFrame:
     return join_lookup(sites, shared, ["outlook"]).drop("outlook")
 
 
-def _tallies_by_cell(readings: DataFrame) -> DataFrame:
-    """How often each temperature occurs per cell and date: once for the ``whole`` cell, and once site by site."""
-    value = ["cell", "date", "temp_c"]
-    both_ways = readings.groupingSets([value, [*value, *AXES]], *value, *AXES)
-    return both_ways.agg((F.grouping("x") == 1).alias("whole"), F.count("*").alias("count"))
+def _tallies_in_reach(lookouts: DataFrame, readings: DataFrame, nearby: Vicinity) -> DataFrame:
+    """How often each temperature occurs in each surroundings on each date.
+
+    A cell that lies wholly in reach hands over its tally. In the others, which sites are in reach is settled once
+    for all dates.
+    """
+    sites = readings.select("cell", "site", *AXES).distinct()
+    at_the_limit = join_many_to_many(lookouts.where("NOT whole").drop("site"), sites, ["cell"])
+    in_reach = {
+        "cell": lookouts.where("whole").select("surroundings", "cell"),
+        "site": materialize(at_the_limit.where(nearby.in_reach()).select("surroundings", "site")),
+    }
+    tallies = stack(
+        join_many_to_many(reached, readings.groupBy(unit, "date", "temp_c").count(), [unit])
+        for unit, reached in in_reach.items()
+    )
+    return tallies.groupBy("surroundings", "date", "temp_c").agg(F.sum("count").alias("count"))
 
 
 def _middle_values(tallies: DataFrame, keys: list[str]) -> DataFrame:

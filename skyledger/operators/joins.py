@@ -37,12 +37,12 @@ def join_many_to_many(
     """An inner join whose output is far larger than its input.
 
     Spark sizes and splits tasks by input bytes, which says little here. So the rows that go in and come out are
-    counted first and decide the number of tasks. A key with many matches is cut into tiles of about
+    counted first and decide the number of tasks. A key with many rows is cut into tiles of about
     ``tile_rows`` from either side, and every match lies in exactly one tile. Only such keys' rows are copied.
     """
     sides = stack([left.select(*keys, F.lit(1).alias("_left")), right.select(*keys, F.lit(1).alias("_right"))])
     matches = F.col("_left").cast("double") * F.col("_right")
-    is_hot = matches > tile_rows**2
+    is_hot = (matches > 0) & (F.greatest("_left", "_right") > tile_rows)
 
     tile = []
     with cached(sides.groupBy(*keys).agg(F.count("_left").alias("_left"), F.count("_right").alias("_right"))) as sizes:

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.runtime import local_rows, materialize
+from skyledger.runtime import local_rows, materialize, tasks_for
 
 COPIES_PER_CHUNK = 100_000
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], into: str) -> DataFrame:
-    """The columns ``order`` of every row, with its position from 1 in that order.
+    """The columns ``order`` of every row, in that order, with its position from 1.
 
     A window without partitions would sort everything in one task. Instead, sorted ranges are numbered on
     their own and shifted by the sizes of the ranges before them. Equal rows travel as one row and a count.
@@ -28,12 +28,15 @@ def number_rows(rows: DataFrame, order: Sequence[str], into: str) -> DataFrame:
     offsets = F.broadcast(local_rows(rows.sparkSession, starts, "_range int, _offset long"))
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spans = ranges.join(offsets, "_range").withColumn("_last", F.col("_offset") + F.sum("_copies").over(so_far))
+    in_order = ranges.join(offsets, "_range").repartitionById(max(dict(starts), default=0) + 1, "_range")
+    spans = in_order.withColumn("_last", F.col("_offset") + F.sum("_copies").over(so_far))
 
     # Copies are spelt out again in chunks, which are dealt out anew if a range may hold very many.
     first, last = F.col("_last") - F.col("_copies") + 1, F.col("_last")
     chunks = spans.select(*order, "_last", F.explode(F.sequence(first, last, F.lit(COPIES_PER_CHUNK))).alias("_from"))
     if total > COPIES_PER_CHUNK * len(starts):
-        chunks = chunks.repartition(max(len(starts), total // (50 * COPIES_PER_CHUNK)), "_from")
+        tasks = tasks_for(rows.sparkSession, total, 50 * COPIES_PER_CHUNK)
+        task = F.floor((F.col("_from") - 1) / total * tasks).cast("int")
+        chunks = chunks.repartitionById(tasks, task).sortWithinPartitions("_from")
     positions = F.sequence("_from", F.least(F.col("_from") + (COPIES_PER_CHUNK - 1), last))
     return chunks.select(F.explode(positions).alias(into), *order)

@@ -1,13 +1,14 @@
 import math
 import random
 import statistics
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.analytics.events import storm_systems
 from skyledger.analytics.sensors import neighbour_check
-from skyledger.operators import numbering
+from skyledger.operators import joins, numbering
 from skyledger.operators.components import connected_components
 from skyledger.operators.joins import join_many_to_many
 from skyledger.operators.series import with_exponential_mean
@@ -46,6 +47,15 @@ def test_tiles_give_every_match_once_and_share_a_hot_key_out(spark):
     assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < joined.count() / 2
 
 
+def test_only_hot_keys_are_copied_and_large_inputs_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "OUTPUT_ROWS_PER_TASK", 1000)
+    rows = spark.range(1000).selectExpr("greatest(id, 9) AS k")
+    with mock.patch.object(joins, "materialize", wraps=joins.materialize) as stored:
+        joined = join_many_to_many(rows, rows.where("k = 9"), ["k"], tile_rows=4)
+    assert [call.args[0].count() for call in stored.call_args_list] == [1, 10, 10]
+    assert joined.count() == 100 and joined.rdd.getNumPartitions() == 11
+
+
 def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
     generator = random.Random(7)
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1000, 1100)] + [(5000, 5000)]
@@ -98,6 +108,45 @@ def test_storm_systems_among_crowded_cities(spark, crowded_cities, tmp_path):
     assert_same_rows(found.collect(), duck(tmp_path).execute(STORM_SYSTEMS_SQL).fetchall())
 
 
+@pytest.fixture
+def two_crowds():
+    """Two crowded cells, so far apart that each site reaches only a part of the other."""
+    generator = random.Random(3)
+    return {f"c{n}": (10.0, 0.1 + generator.uniform(0, 0.02) + 0.46 * (n % 2)) for n in range(120)}
+
+
+@pytest.fixture
+def busiest_task(monkeypatch):
+    """With small tiles, the largest share of the measured pairs of sites that one task gets."""
+    shares = []
+
+    def in_small_tiles(left, right, keys):
+        pairs = join_many_to_many(left, right, keys, tile_rows=8)
+        if "x" in pairs.columns:
+            per_task = values(pairs.groupBy(F.spark_partition_id()).count(), "count")
+            shares.append(max(per_task) / sum(per_task))
+        return pairs
+
+    monkeypatch.setattr(joins, "OUTPUT_ROWS_PER_TASK", 200)
+    for module in ("events", "sensors"):
+        monkeypatch.setattr(f"skyledger.analytics.{module}.join_many_to_many", in_small_tiles)
+    return lambda: max(shares)
+
+
+def test_a_storm_over_two_crowds_is_measured_in_many_tasks(spark, two_crowds, busiest_task):
+    storms = ({"location_id": city, "date": day(1), "maxwind_kph": 20.0} for city in two_crowds)
+    systems = storm_systems(base(spark, "forecast", *storms), base(spark, "location", *location_rows(two_crowds)))
+    assert values(systems, "locations") == [120] and busiest_task() < 0.3
+
+
+def test_neighbours_in_two_crowds_are_measured_in_many_tasks(spark, two_crowds, busiest_task):
+    readings = ({"location_id": city, "date": day(1), "temp_c": 1.0} for city in two_crowds)
+    checked = neighbour_check(base(spark, "current", *readings), base(spark, "location", *location_rows(two_crowds)))
+    for city, neighbours in values(checked, "location_id", "neighbours"):
+        assert neighbours == sum(kilometres(two_crowds[city], other) <= 50 for other in two_crowds.values()) - 1
+    assert checked.count() == 120 and busiest_task() < 0.3
+
+
 def test_a_tight_crowd_is_not_taken_apart_into_pairs(spark):
     columns = ("string(id) AS location_id", "48 + id / 1e5 AS latitude", "11 + id % 70 / 1e3 AS longitude")
     crowd = spark.range(5000).selectExpr(*columns)
@@ -110,7 +159,7 @@ def test_rows_are_numbered_in_order_however_many_are_copies(spark, monkeypatch):
     words = [f"w{n % 97}" for n in range(200)] + ["w5"] * 100 + [None]
     rows = local_rows(spark, [(word,) for word in words], "word string")
     numbered = numbering.number_rows(rows, ["word"], "position")
-    assert values(numbered) == list(enumerate([None, *sorted(words[:-1])], 1))
+    assert numbered.collect() == list(enumerate([None, *sorted(words[:-1])], 1))
 
 
 @pytest.mark.parametrize("weight", [0.3, 0.99])
