@@ -3,10 +3,13 @@
 History gives the mean and spread of every measure and how the measures move together. A row's *surprise* is
 its squared Mahalanobis distance less the sum of its squared z-scores: how much less likely its values are
 together than each by itself. A cloudburst is extreme in millimetres and inches alike, and scores low. A
-high below the low, wind speeds that disagree, or deep snow on a warm day score high.
+high below the low, wind speeds that disagree, or deep snow on a warm day score high. So does any departure from
+a measure that never varied.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,9 @@ from pyspark.sql.types import StructType
 from skyledger.config.rules import Rule
 from skyledger.functions.units import UNIT_PAIRS
 from skyledger.operators.quality import passing_row_tests
+from skyledger.runtime import materialize, no_rows
+
+log = logging.getLogger(__name__)
 
 MEASURES = (
     *(column for pair in UNIT_PAIRS for column in (pair.first, pair.second)),
@@ -43,20 +49,36 @@ SURPRISE_LIMIT = 25.0
 # Slack on every measure, as a share of its variance, so that rounding doesn't break exact relations.
 RIDGE = 1e-3
 
+# The surprise at a value other than the only one that a measure ever had.
+DEPARTURE = 4 * SURPRISE_LIMIT
+
 MIN_TRAINING_ROWS = 10 * len(MEASURES)
 
+# The fit has settled when no correlation moves by more than this.
+SETTLED = RIDGE / 2
+
 # Maps a matrix of measures, NaN for null, to each row's surprise and its place in SUSPECTS.
 Scorer = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
+class Moments(NamedTuple):
+    """The means and covariances of the measures, of which only the ``learned`` ones count."""
+
+    mean: np.ndarray
+    covariance: np.ndarray
+    learned: np.ndarray
+
+
 def implausible_rows(history: DataFrame, candidates: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The ``candidates`` that pass the single-column ``rules`` yet are unlike ``history``.
 
     Each comes whole, with its ``surprise`` and the ``suspect_columns`` without which it would fit best.
-    With too little history to learn from, nothing is flagged.
+    If there are candidates, too little history to judge them by is an error.
     """
     candidates = passing_row_tests(candidates, rules)
     schema = StructType([*candidates.schema, *StructType.fromDDL("surprise double, suspect_columns array<string>")])
+    if candidates.isEmpty():
+        return no_rows(candidates.sparkSession, schema)
     score = fit(passing_row_tests(history, rules))
 
     def flag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,46 +89,77 @@ def implausible_rows(history: DataFrame, candidates: DataFrame, rules: Sequence[
             flagged = batch.filter(odd).append_column("surprise", pa.array(surprise[odd]))
             yield flagged.append_column("suspect_columns", pa.array(SUSPECTS).take(suspect[odd]))
 
-    return (candidates if score else candidates.limit(0)).mapInArrow(flag, schema)
+    return candidates.mapInArrow(flag, schema)
+
 
+def fit(history: DataFrame) -> Scorer:
+    """Learn from all values that are present, and then again without the rows that this finds implausible.
+
+    Nulls are dealt with by expectation maximisation. A measure with fewer than ``MIN_TRAINING_ROWS`` values can't
+    be judged, which is logged; fewer than two measures that can are an error.
+    """
+    values = materialize(history.select(*(F.col(name).cast("double") for name in MEASURES)))
+    summary = values.agg(*(F.array(*map(measure, MEASURES)) for measure in (F.count, F.avg, F.var_pop))).first()
+    count, mean, variance = np.nan_to_num(np.array(summary, float))
+    moments = Moments(mean, np.diag(variance), count >= MIN_TRAINING_ROWS)
+    if moments.learned.sum() < 2:
+        raise ValueError(f"too little history: two measures must have {MIN_TRAINING_ROWS} values each")
+    if not moments.learned.all():
+        log.warning("too little history to judge %s", ", ".join(np.array(MEASURES)[~moments.learned]))
 
-def fit(history: DataFrame) -> Scorer | None:
-    """Learn from the complete rows, and then again without those that the first fit finds implausible."""
-    complete = history.select(*(F.col(name).cast("double") for name in MEASURES)).dropna()
     score = None
     for _ in range(2):
-        sums = _product_sums(complete, score)
-        if sums[0, 0] < MIN_TRAINING_ROWS:
-            break
-        means = sums / sums[0, 0]
-        score = _scorer(means[0, 1:], means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:]))
+        change = np.inf
+        while change > SETTLED:
+            before, moments = moments, _refitted(values, moments, score)
+            change = np.abs(_standardised(moments)[2] - _standardised(before)[2]).max()
+        score = _scorer(moments)
     return score
 
 
-def _product_sums(complete: DataFrame, score: Scorer | None) -> np.ndarray:
-    """The sums of all products of 1 and the measures, over the rows that ``score`` accepts."""
+def _standardised(moments: Moments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which measures vary, their standard deviations (1 for the others), and their correlations."""
+    variance = np.diag(moments.covariance)
+    varies = moments.learned & (variance > 1e-9 * (1 + moments.mean**2))
+    spread = np.sqrt(np.where(varies, variance, 1))
+    return varies, spread, moments.covariance / np.outer(spread, spread) * np.outer(varies, varies)
+
+
+def _refitted(values: DataFrame, moments: Moments, score: Scorer | None) -> Moments:
+    """The moments of the rows that ``score`` accepts, with each null as ``moments`` expect it from its row."""
+    mean, size = moments.mean, len(MEASURES) + 1
+    varies, spread, correlation = _standardised(moments)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The sums of all products of 1 and the z-scores."""
+        products = np.zeros((size, size))
         for batch in batches:
-            values = np.column_stack([column.to_numpy() for column in batch.columns])
-            if score:
-                values = values[score(values)[0] <= SURPRISE_LIMIT]
-            terms = np.column_stack([np.ones(len(values)), values])
-            products = (terms.T @ terms).ravel()
-            yield pa.record_batch([np.arange(products.size), products], ["cell", "total"])
-
-    size = len(MEASURES) + 1
-    sums = np.zeros(size * size)
-    for cell, total in complete.mapInArrow(add_up, "cell long, total double").groupBy("cell").sum("total").collect():
-        sums[cell] = total
-    return sums.reshape(size, size)
-
-
-def _scorer(mean: np.ndarray, covariance: np.ndarray) -> Scorer:
-    variance = np.diag(covariance)
-    varies = variance > 1e-9 * (1 + mean**2)
-    spread = np.sqrt(np.where(varies, variance, 1))
-    correlation = covariance / np.outer(spread, spread) + RIDGE * np.eye(len(mean))
+            rows = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            z = np.where(varies, (rows - mean) / spread, 0)[score(rows)[0] <= SURPRISE_LIMIT if score else ...]
+            patterns = np.isnan(z) @ (1 << np.arange(size - 1))
+            for pattern in np.unique(patterns[patterns > 0]):
+                alike = np.flatnonzero(patterns == pattern)
+                null = np.isnan(z[alike[0]])
+                among_known = correlation[np.ix_(~null, ~null)] + RIDGE / 100 * np.eye(size - 1 - null.sum())
+                slopes = np.linalg.solve(among_known, correlation[np.ix_(~null, null)])
+                z[np.ix_(alike, null)] = z[np.ix_(alike, ~null)] @ slopes
+                unexplained = correlation[np.ix_(null, null)] - correlation[np.ix_(null, ~null)] @ slopes
+                products[1:, 1:][np.ix_(null, null)] += len(alike) * unexplained
+            terms = np.column_stack([np.ones(len(z)), z])
+            products += terms.T @ terms
+        yield pa.record_batch([np.arange(products.size), products.ravel()], ["cell", "total"])
+
+    cells = values.mapInArrow(add_up, "cell long, total double").groupBy("cell").sum("total").collect()
+    sums = np.array([total for _, total in sorted(cells)]).reshape(size, size)
+    shift, squares = sums[0, 1:] / sums[0, 0], sums[1:, 1:] / sums[0, 0]
+    covariance = (squares - np.outer(shift, shift)) * np.outer(spread, spread)
+    return Moments(mean + shift * spread, covariance, moments.learned)
+
+
+def _scorer(moments: Moments) -> Scorer:
+    varies, spread, correlation = _standardised(moments)
+    mean, constant = moments.mean, moments.learned & ~varies
+    correlation += RIDGE * np.eye(len(mean))
 
     def gain_without(names: tuple, columns: np.ndarray, misfit: np.ndarray, precision: np.ndarray) -> np.ndarray:
         """How much the distance falls when these measures are left out, less the cost of blaming them."""
@@ -129,6 +182,9 @@ def _scorer(mean: np.ndarray, covariance: np.ndarray) -> Scorer:
             if (odd := surprise[rows] > SURPRISE_LIMIT).any():
                 gains = [gain_without(names, columns, misfit[odd], precision) for names in SUSPECTS]
                 suspect[rows[odd]] = np.argmax(gains, axis=0)
-        return surprise, suspect
+        departs = constant & (np.abs(z_scores) > 1e-4 * (1 + np.abs(mean)))
+        # The first suspects are the single measures, in their order.
+        suspect = np.where(departs.any(axis=1), departs.argmax(axis=1), suspect)
+        return np.where(departs.any(axis=1), np.maximum(surprise, 0) + DEPARTURE, surprise), suspect
 
     return score

@@ -1,17 +1,18 @@
 """Climate zones by k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.runtime import materialize
+from skyledger.runtime import in_parallel, materialize
 
 FEATURES = ("mean_temp_c", "mean_range_c", "mean_humidity", "mean_uv")
 
-# A grouping is good enough once it leaves at most this share of the variance within the zones.
-GOOD_ENOUGH = 0.38
-MAX_STARTS = 8
+# A start has settled when no centre moves farther than this, in standard deviations.
+SETTLED = 1e-4
 
 
 def climate_features(forecast: DataFrame) -> DataFrame:
@@ -21,10 +22,10 @@ def climate_features(forecast: DataFrame) -> DataFrame:
     return forecast.groupBy("location_id").agg(*means).dropna()
 
 
-def climate_zones(forecast: DataFrame, zones: int = 6) -> DataFrame:
+def climate_zones(forecast: DataFrame, zones: int = 6, starts: int = 6) -> DataFrame:
     """Each city's features and its ``zone``, found on features scaled to mean 0 and variance 1.
 
-    K-means can settle on a poor grouping, so it starts anew until one is good enough, and keeps the best.
+    K-means can settle on a poor grouping, so it is run to the end from several ``starts``, and the best is kept.
     """
     cities = materialize(climate_features(forecast))
     moments = cities.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
@@ -37,12 +38,7 @@ def climate_zones(forecast: DataFrame, zones: int = 6) -> DataFrame:
         return cities.withColumn("zone", F.lit(0))
     points = cities.withColumn("features", array_to_vector(F.array(*scaled)))
 
-    models = []
-    for seed in range(MAX_STARTS):
-        # A rough first start usually does; later ones run until they have settled.
-        settings = {"tol": 1e-4, "maxIter": 50} if seed else {"tol": 0.05}
-        models.append(KMeans(k=zones, seed=seed, predictionCol="zone", **settings).fit(points))
-        summary = models[-1].summary
-        if summary.trainingCost <= GOOD_ENOUGH * len(scaled) * sum(summary.clusterSizes):
-            break
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    attempts = (KMeans(k=zones, seed=seed, tol=SETTLED, maxIter=2**31 - 1) for seed in range(starts))
+    models = in_parallel(forecast.sparkSession, [partial(attempt.fit, points) for attempt in attempts])
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.setPredictionCol("zone").transform(points).drop("features")

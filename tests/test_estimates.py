@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.analytics import sketches
 from skyledger.config.rules import load_rules
 from skyledger.learning import plausibility, rain, temperature, zones
+from skyledger.operators.quality import passing_row_tests
 from skyledger.queries import estimates
 from skyledger.queries.estimates import FIRST_HELD_OUT_DAY
 from skyledger.queries.shared_sql import OBSERVATIONS, PLACES, TEMPERATURES
@@ -75,8 +76,33 @@ def test_heavy_cities_are_told_from_nearly_heavy_ones_among_many(spark):
     assert all(row.total_rows == 100_000 and abs(row.estimated_rows - counts[row.location_id]) <= 500 for row in found)
 
 
-def test_no_rows_have_no_heavy_cities(spark, empty_folder):
-    assert estimates.approx_heavy_locations(spark, empty_folder).count() == 0
+def test_the_heavy_cities_of_the_staged_forecasts_are_found(spark, folder):
+    counts = dict(duck(folder).execute("SELECT location_id, count(*) FROM staged_forecast GROUP BY ALL").fetchall())
+    total = sum(counts.values())
+    found = {row.location_id: row.estimated_rows for row in estimates.approx_heavy_locations(spark, folder).collect()}
+    assert {city for city, rows in counts.items() if rows >= total / 100} <= set(found)
+    assert all(counts[city] >= total / 200 >= abs(rows - counts[city]) for city, rows in found.items())
+
+
+def spread_within(points, labels):
+    return sum(points[labels == zone].var(axis=0).sum() * (labels == zone).sum() for zone in set(labels))
+
+
+def test_without_any_good_grouping_the_zones_are_near_the_best_one(spark):
+    generator = np.random.default_rng(4)
+    points = generator.normal(size=(200, 4))
+    points, spreads = (points - points.mean(axis=0)) / points.std(axis=0), []
+    for _ in range(100):
+        labels = generator.integers(6, size=len(points))
+        for _ in range(30):
+            centres = np.array([points[labels == zone].mean(axis=0) for zone in set(labels)])
+            labels = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        spreads.append(spread_within(points, labels))
+
+    names = ("location_id", "mintemp_c", "avgtemp_c", "maxtemp_c", "avghumidity", "uv")
+    cities = (dict(zip(names, [f"c{n:03}", 0.0, *point], strict=True)) for n, point in enumerate(points.tolist()))
+    labels = np.array([row[-1] for row in values(zones.climate_zones(base(spark, "forecast", *cities)))])
+    assert 0.4 * points.size < spread_within(points, labels) <= 1.1 * min(spreads)
 
 
 def test_zones_explain_most_of_the_variance(spark, folder):
@@ -88,8 +114,7 @@ def test_zones_explain_most_of_the_variance(spark, folder):
     if rows:
         points, labels = np.array([row[1:-1] for row in rows]), np.array([row.zone for row in rows])
         points = (points - points.mean(axis=0)) / points.std(axis=0)
-        within = sum(points[labels == zone].var(axis=0).sum() * (labels == zone).sum() for zone in set(labels))
-        assert set(labels) <= set(range(6)) and within <= 0.4 * points.size
+        assert set(labels) <= set(range(6)) and spread_within(points, labels) <= 0.4 * points.size
 
 
 @pytest.mark.parametrize("climates", [1, 3])
@@ -175,5 +200,40 @@ def test_planted_contradictions_are_found_and_sound_rows_left_alone(spark, sampl
         assert tuple(columns) in [suspects for suspects, _ in blamed.most_common(2 if name == "wind" else 1)]
 
 
-def test_without_history_nothing_is_implausible(spark, empty_folder):
+def test_without_candidates_nothing_is_implausible(spark, empty_folder):
     assert estimates.implausible_forecast_detection(spark, empty_folder).count() == 0
+
+
+def implausible_given(spark, folder, history, candidates):
+    history.write.parquet(str(folder / "base_forecast.parquet"))
+    candidates.write.parquet(str(folder / "staged_forecast.parquet"))
+    return estimates.implausible_forecast_detection(spark, folder)
+
+
+def test_a_history_without_any_complete_row_or_snow_still_shows_faults(spark, sample, tmp_path):
+    data = Dataset(spark, sample)
+    # Holes and faults made up for the test.
+    holes = {
+        "uv": F.lit(None).cast("double"),
+        "totalsnow_cm": F.lit(0.0),
+        "avgtemp_f": F.when(F.col("avgtemp_c") < 20, F.col("avgtemp_f")),
+    }
+    staged = data.staged("forecast").dropna().withColumn("totalsnow_cm", F.lit(0.0))
+    sound = passing_row_tests(staged, [rule for rule in load_rules("base") if rule.table_name == "base_forecast"])
+    snowy = sound.limit(5).withColumn("totalsnow_cm", F.lit(1.0))
+    flagged = implausible_given(spark, tmp_path, data.base("forecast").withColumns(holes), sound.union(snowy)).collect()
+
+    assert sum(row.maxtemp_c < row.mintemp_c for row in flagged) == sound.where("maxtemp_c < mintemp_c").count() > 0
+    assert [row.suspect_columns for row in flagged if row.totalsnow_cm] == [["totalsnow_cm"]] * 5
+    assert len(flagged) < 0.01 * sound.count()
+
+
+def test_too_little_history_for_real_candidates_is_an_error(spark, sample, tmp_path):
+    data = Dataset(spark, sample)
+    with pytest.raises(ValueError, match="too little history"):
+        implausible_given(spark, tmp_path, data.base("forecast").limit(100), data.staged("forecast"))
+
+
+def test_awkward_forecasts_can_be_judged(spark, odd_folder):
+    surprises = values(estimates.implausible_forecast_detection(spark, odd_folder), "surprise")
+    assert all(plausibility.SURPRISE_LIMIT < surprise < np.inf for surprise in surprises)
