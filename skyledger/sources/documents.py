@@ -1,6 +1,5 @@
 """Daily documents as JSON files. Both readers return the columns of ``schemas.DOCUMENTS``."""
 
-import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
@@ -11,15 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import falls_on
+from skyledger.operators.joins import stack
 from skyledger.operators.latest import latest_row
-from skyledger.runtime import materialize, small_input_tasks, spread
+from skyledger.runtime import local_rows, materialize, spread
 from skyledger.schemas import DELIVERY_ORDER, DOCUMENTS
 from skyledger.sources.lake import Lake
 from skyledger.sources.table import distinct_days
 
-FETCH_BYTES_PER_TASK = 128 << 20
-FETCH_FILES_PER_BATCH = 64
-
 # Object names that are safe as paths: they stay inside their folder, and no file takes a folder's name.
 _SAFE_NAME = r"\A([A-Za-z0-9][\w-]{0,99}/){0,6}[A-Za-z0-9][\w.-]{0,199}\.json\z"
 
@@ -27,23 +24,35 @@ _SAFE_NAME = r"\A([A-Za-z0-9][\w-]{0,99}/){0,6}[A-Za-z0-9][\w.-]{0,199}\.json\z"
 def read_dropped_files(spark: SparkSession, folder: str, days: Iterable[date]) -> DataFrame:
     """The files that feeds put anywhere below ``folder`` under names ending in ``<day>.json``.
 
-    Each subfolder counts as a feed, and a file written anew as another delivery. Spark lists the whole
-    folder and passes over files of zero bytes; for very many files, use a ``LandingZone``.
+    Each subfolder counts as a feed, and a file written anew as another delivery. A file of zero bytes has an
+    empty body, and counts as received at the start of its day.
     """
     pattern = "*{" + ",".join(map(str, days)) + "}.json"
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
-    path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    since_epoch = F.unix_micros(modified) * F.expr("INTERVAL 1 MICROSECOND")
-    return files.select(
+    scan = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
+    files = scan.select(_plain_uri("_metadata.file_path"), "_metadata.file_modification_time", "value")
+    # Spark's scans pass over files of zero bytes, but its listing has them.
+    listed = local_rows(spark, zip(scan.inputFiles()), "uri string").select(_plain_uri("uri"))
+    scanned = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    empty = listed.join(scanned.select(_plain_uri("_metadata.file_path")), "path", "left_anti")
+
+    path, modified = F.col("path"), F.col("file_modification_time")
+    day = F.regexp_extract(path, r"(.{10})\.json$", 1).cast("date")
+    received_at = F.lit("1970-01-01").cast("timestamp_ntz") + F.unix_micros(modified) * F.expr("INTERVAL 1 MICROSECOND")
+    return stack([files, empty.withColumn("value", F.lit(""))]).select(
         F.xxhash64(path, modified).alias("doc_id"),
         F.xxhash64(F.regexp_extract(path, r"(.*)/", 1)).alias("feed_id"),
-        F.regexp_extract(path, r"(.{10})\.json$", 1).cast("date").alias("exec_date"),
+        day.alias("exec_date"),
         path.alias("object_name"),
-        (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("received_at"),
+        F.coalesce(received_at, day.cast("timestamp_ntz")).alias("received_at"),
         F.col("value").alias("body"),
     )
 
 
+def _plain_uri(column: str) -> Column:
+    """The same ``path`` whether or not it was written with an empty authority."""
+    return F.regexp_replace(column, r"^(\w+):///", "$1:/").alias("path")
+
+
 def latest_deliveries(documents: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
     """The last delivery of each file: among those for each of ``days`` or, without days, among all.
 
@@ -58,8 +67,8 @@ def latest_deliveries(documents: DataFrame, days: Sequence[date] | None = None)
 class LandingZone:
     """Keeps delivered bodies as JSON files, at their object name in the folder of their day.
 
-    A log table names the files, and tasks write and read them by it. No folder is ever listed, which with a
-    file per feed and day would take longer than reading them.
+    A log table says which files count. Spark reads them. Its writers can't name files, so tasks write them with
+    PyArrow, which finds the credentials for an object store in the executors' environment, not in Spark's settings.
     """
 
     def __init__(self, lake: Lake) -> None:
@@ -82,9 +91,15 @@ class LandingZone:
     def read(self, days: Sequence[date]) -> DataFrame:
         """The documents of ``days``. Their files are read once, and packed into Parquet for all later passes."""
         log = self.log.read(days)
-        tasks = math.ceil((log.agg(F.sum("bytes")).first()[0] or 0) / FETCH_BYTES_PER_TASK)
-        log = log.repartition(max(tasks, small_input_tasks(self.spark)), "doc_id")
-        return materialize(_read_bodies(log, _store_at(str(self.files))))
+        folders = [str(self.files / name) for name in self.files.names() if name in set(map(str, days))]
+        files = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        name = F.substring(_plain_uri("path"), len(str(self.files)) + 2, 2**31 - 1)
+        found = log.join(files.select(name.alias("file"), "content"), "file", "left")
+
+        content = F.coalesce("content", F.lit(b""))
+        lost = F.raise_error(F.concat(F.lit("a landed file is missing or was altered: "), "file"))
+        body = F.when(F.length(content) == F.col("bytes"), content.cast("string")).when(F.isnotnull("file"), lost)
+        return materialize(found.select(*DOCUMENTS.names[:-1], body.alias("body")))
 
 
 def _file_name() -> Column:
@@ -110,8 +125,7 @@ def _store_at(root: str) -> Callable[[], FileSystem]:
 def _write_bodies(documents: DataFrame, connect: Callable[[], FileSystem]) -> DataFrame:
     """Have the tasks write each ``body`` to its ``file``, and pass the other columns on.
 
-    Spark's own writers can't name files. A repeated task writes the same bytes again, and a file takes its
-    name only when it is complete.
+    A repeated task writes the same bytes again, and a file takes its name only when it is complete.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,22 +141,3 @@ def _write_bodies(documents: DataFrame, connect: Callable[[], FileSystem]) -> Da
             yield batch.drop_columns("body")
 
     return documents.mapInArrow(write, documents.drop("body").schema)
-
-
-def _read_bodies(log: DataFrame, connect: Callable[[], FileSystem]) -> DataFrame:
-    """Have the tasks read the ``file`` of each logged delivery as its ``body``."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = connect()
-
-        def content(file: str) -> bytes:
-            with store.open_input_stream(file) as stream:
-                return stream.readall()
-
-        for batch in batches:
-            for start in range(0, len(batch), FETCH_FILES_PER_BATCH):
-                part = batch.slice(start, FETCH_FILES_PER_BATCH)
-                bodies = pa.array([file and content(file) for file in part["file"].to_pylist()], pa.binary())
-                yield part.drop_columns("file").append_column("body", bodies.view(pa.string()))
-
-    return log.select(*DOCUMENTS.names[:-1], "file").mapInArrow(read, DOCUMENTS)

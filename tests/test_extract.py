@@ -4,6 +4,8 @@ import json
 from datetime import datetime
 from pathlib import Path
 
+import pytest
+
 from skyledger.config.layouts import ColumnSpec, group_specs
 from skyledger.plans import extract
 from skyledger.plans.run import Run
@@ -100,3 +102,21 @@ def test_dropped_files_are_found_by_the_day_in_their_name(spark, tmp_path):
     assert values(found, "exec_date", "body") == [(day(1), f"{feed}/weather_2024-01-01.json") for feed in "ab"]
     assert len(set(values(found, "feed_id"))) == len(set(values(found, "doc_id"))) == 2
     assert read_dropped_files(spark, str(tmp_path), [day(3)]).count() == 0
+
+
+def test_a_file_of_zero_bytes_is_quarantined_as_malformed(spark, lake, tmp_path):
+    for feed, text in (("full feed", '{"Avel": {}}'), ("empty feed", "")):
+        (tmp_path / feed).mkdir()
+        (tmp_path / feed / "2024-01-01.json").write_text(text)
+    extract.stage_documents(lake, read_dropped_files(spark, str(tmp_path), [day(1)]), Run(), [day(1)], ["location"])
+    (reject,) = extract.quarantine_table(lake).read().collect()
+    assert reject.reason == "malformed" and reject.object_name.endswith("/empty%20feed/2024-01-01.json")
+    assert values(lake.staging("location").read(), "location_id") == ["Avel"]
+
+
+def test_a_landed_file_that_was_cut_short_is_an_error(spark, lake):
+    landing = LandingZone(lake)
+    days = landing.land(documents(spark, {"body": "{}"}))
+    Path(str(landing.files).removeprefix("file:"), "2024-01-01", "feed_1", "daily.json").write_text("")
+    with pytest.raises(Exception, match="missing or was altered"):
+        landing.read(days)
