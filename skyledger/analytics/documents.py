@@ -1,34 +1,34 @@
 """Audits of the delivered documents, before anything is extracted from them."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
 from datetime import date
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import day_label, day_literal
 from skyledger.functions.convert import day_in_any_format, to_minute
+from skyledger.functions.json_values import JsonValue
 from skyledger.functions.validate import clock_gap_minutes, clocks_agree
-from skyledger.operators.flatten import ENTRY, city_entries, parse_documents
-from skyledger.runtime import spread
+from skyledger.operators.flatten import ENTRY, city_entries, has_entries, parse_documents
+from skyledger.operators.joins import stack
+from skyledger.runtime import materialize, spread
 from skyledger.schemas import DELIVERY_ORDER
 
 LOCAL_TIME = ENTRY.at(["location", "localtime"])
 OBSERVATION_TIME = ENTRY.at(["current", "last_updated"])
 
+CONTAINER_KINDS = ("object", "array")
+
 
 def _entries(documents: DataFrame) -> DataFrame:
     return city_entries(parse_documents(spread(documents, "doc_id")))
 
 
 def feed_report(documents: DataFrame, start: date, end: date) -> DataFrame:
-    """How dependably each feed delivered from ``start`` through ``end``.
+    """How dependably each feed that ever delivered did so from ``start`` through ``end``.
 
-    A day is late if its first delivery came on a later day, and unusable if its last one is no JSON object
-    with members. Feeds that delivered nothing in the range don't appear.
+    A day is late if its first delivery came on a later day, and unusable if its last one holds no city, as an
+    error message does. A feed that was silent throughout has all days missing, and no longest delay.
     """
     due = documents.where(F.col("exec_date").between(day_literal(start), day_literal(end)))
     days = (
@@ -37,26 +37,34 @@ def feed_report(documents: DataFrame, start: date, end: date) -> DataFrame:
         .agg(
             F.count("*").alias("deliveries"),
             F.datediff(F.min("received_at").cast("date"), "exec_date").alias("delay"),
-            F.max_by(F.isnotnull("document_fault"), F.struct(*DELIVERY_ORDER)).alias("unusable"),
+            F.max_by(~has_entries(), F.struct(*DELIVERY_ORDER)).alias("unusable"),
         )
     )
-    return days.groupBy("feed_id").agg(
-        ((end - start).days + 1 - F.count("*")).alias("missing_days"),
+    feeds = stack([days, documents.select("feed_id")]).groupBy("feed_id")
+    return feeds.agg(
+        ((end - start).days + 1 - F.count("deliveries")).alias("missing_days"),
         F.count_if(F.col("delay") > 0).alias("late_days"),
         F.count_if("unusable").alias("unusable_days"),
-        F.sum(F.col("deliveries") - 1).alias("redeliveries"),
+        F.coalesce(F.sum(F.col("deliveries") - 1), F.lit(0)).alias("redeliveries"),
         F.max("delay").alias("longest_delay_days"),
     )
 
 
 def redelivery_changes(documents: DataFrame) -> DataFrame:
-    """The cities that the last delivery of a file ``added``, ``dropped`` or ``changed`` against the one before.
+    """The cities that a file's last usable delivery ``added``, ``dropped`` or ``changed`` against the one before.
 
-    Loading a redelivery never removes a city, so what it dropped lives on in the base tables. Spacing and the
-    order of members are no change. Only files that were delivered again are parsed.
+    A delivery is usable if it holds a city. If a file's last redelivery is not, that is one row, ``unusable``,
+    without a city. Loading a redelivery never removes a city, so what it dropped lives on in the base tables.
+    Spacing and the order of members are no change. Only files that were delivered again are parsed.
     """
+    repeated = documents.groupBy("object_name").count().where("count > 1")
+    parsed = parse_documents(spread(documents.join(repeated, "object_name", "left_semi"), "doc_id"))
+    deliveries = materialize(parsed.select("object_name", *DELIVERY_ORDER, has_entries().alias("usable")))
+    last_is_usable = F.max_by("usable", F.struct(*DELIVERY_ORDER))
+    broken = deliveries.groupBy("object_name").agg(F.when(~last_is_usable, "unusable").alias("change"))
+
     newest_first = Window.partitionBy("object_name").orderBy(*map(F.desc, DELIVERY_ORDER))
-    ranked = documents.select("object_name", "doc_id", F.row_number().over(newest_first).alias("age"))
+    ranked = deliveries.where("usable").withColumn("age", F.row_number().over(newest_first))
     last_two = ranked.where("age <= 2").withColumn("deliveries", F.max("age").over(Window.partitionBy("object_name")))
     compared = documents.join(last_two.where("deliveries = 2").select("doc_id", "age"), "doc_id")
 
@@ -64,7 +72,7 @@ def redelivery_changes(documents: DataFrame) -> DataFrame:
     new, old = (F.max(F.when(F.col("age") == age, content)) for age in (1, 2))
     change = F.when(old.isNull(), "added").when(new.isNull(), "dropped").when(new != old, "changed")
     cities = _entries(compared).groupBy("object_name", "location_id").agg(change.alias("change"))
-    return cities.where(F.isnotnull("change"))
+    return stack([cities, broken]).where(F.isnotnull("change"))
 
 
 def clock_consistency(documents: DataFrame) -> DataFrame:
@@ -93,49 +101,38 @@ def filing_days(documents: DataFrame) -> DataFrame:
 
 
 def path_inventory(documents: DataFrame) -> DataFrame:
-    """Every JSON path and kind of value inside the entries, with how often and on which days it occurs."""
-    return (
-        _paths_per_document(spread(documents, "doc_id").select("exec_date", "body"))
-        .groupBy("path", "json_kind")
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.count("*").alias("doc_count"),
-            F.min("exec_date").alias("first_day"),
-            F.max("exec_date").alias("last_day"),
-        )
+    """Every JSON path and kind of value inside the entries, with how often and on which days it occurs.
+
+    Spark has no expression that descends to any depth, so the containers are opened level by level until none
+    is left.
+    """
+    top = F.lit(None).cast("string").alias("path"), F.col("entry").alias("container")
+    containers, levels = _entries(documents).select("doc_id", "exec_date", *top), []
+    while not levels or not containers.isEmpty():
+        levels.append(materialize(_contents(containers)))
+        containers = levels[-1].where(F.col("json_kind").isin(*CONTAINER_KINDS))
+
+    in_document = stack(levels).groupBy("path", "json_kind", "doc_id", "exec_date").count()
+    return in_document.groupBy("path", "json_kind").agg(
+        F.sum("count").alias("occurrences"),
+        F.count("*").alias("doc_count"),
+        F.min("exec_date").alias("first_day"),
+        F.max("exec_date").alias("last_day"),
     )
 
 
-def _paths_per_document(documents: DataFrame) -> DataFrame:
-    """One row per document, path and kind. Spark has no expression that descends to any depth."""
-    kinds = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is no JSON")
-
-    def count_paths(body: str | None) -> Counter:
-        try:
-            document = json.loads(body or "", parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return Counter()
-        members = document.items() if isinstance(document, dict) else ()
-        waiting = [field for key, entry in members if key and isinstance(entry, dict) for field in entry.items()]
-        for path, value in waiting:
-            if isinstance(value, dict):
-                waiting += [(f"{path}.{name}", member) for name, member in value.items()]
-            elif isinstance(value, list):
-                waiting += [(f"{path}[]", element) for element in value]
-        return Counter((path, kinds[type(value)]) for path, value in waiting)
-
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # JSON can escape half of a surrogate pair, which has no UTF-8 form.
-            rows = [
-                (day, path.encode(errors="replace").decode(), kind, occurrences)
-                for day, body in zip(batch["exec_date"].to_pylist(), batch["body"], strict=True)
-                for (path, kind), occurrences in count_paths(body.as_py()).items()
-            ]
-            if rows:
-                yield pa.record_batch(list(zip(*rows, strict=True)), ["exec_date", "path", "json_kind", "occurrences"])
-
-    return documents.mapInArrow(count_batches, "exec_date date, path string, json_kind string, occurrences long")
+def _contents(containers: DataFrame) -> DataFrame:
+    """A row for each member or element, with its ``path``, its ``json_kind``, and itself if it is a ``container``."""
+    parent, key = JsonValue("container"), F.col("key")
+    unnamed = F.transform(parent.elements(), lambda value: F.struct(F.lit(None).alias("key"), value.alias("value")))
+    children = containers.select("*", F.inline(F.coalesce(F.map_entries(parent.members()), unnamed)))
+    path = F.when(key.isNull(), F.concat("path", F.lit("[]"))).otherwise(F.concat_ws(".", "path", key))
+    children = children.withColumns({"path": path, "json_kind": _json_kind(JsonValue("value"))})
+    container = F.when(F.col("json_kind").isin(*CONTAINER_KINDS), F.col("value")).alias("container")
+    return children.select("doc_id", "exec_date", "path", "json_kind", container)
+
+
+def _json_kind(value: JsonValue) -> Column:
+    scalars = F.create_map(*map(F.lit, ("STRING", "string", "BOOLEAN", "boolean", "VOID", "null")))
+    scalar = F.coalesce(scalars[F.coalesce(value.leaf().kind, F.lit("VOID"))], F.lit("number"))
+    return F.when(value.is_object(), "object").when(F.isnotnull(value.elements()), "array").otherwise(scalar)

@@ -52,6 +52,12 @@ def _is_entry(key: Column, value: JsonValue) -> Column:
     return (key != "") & value.is_object()
 
 
+def has_entries() -> Column:
+    """Whether a parsed document holds any city."""
+    holds_one = F.exists(F.map_entries("members"), lambda member: _is_entry(member["key"], JsonValue(member["value"])))
+    return F.coalesce(holds_one, F.lit(False))
+
+
 def city_entries(parsed: DataFrame) -> DataFrame:
     """One row per member with a non-empty key, ``location_id``, and an object as its value, ``entry``."""
     members = _each_member(parsed, "location_id").drop("document_fault", "faulty_body")

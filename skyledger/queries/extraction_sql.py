@@ -88,15 +88,21 @@ _ELEMENTS = f"""(
         FROM (SELECT *, {_DAYS} AS days FROM {_ENTRIES}))
     WHERE json_type(element) = 'OBJECT')"""
 
-EXTRACT_CURRENT_SQL = f"""
-SELECT doc_id, exec_date AS load_day, location_id,
+_OBSERVATION = f"""doc_id, exec_date AS load_day, location_id,
     {_date(f"split_part({_UPDATED}, ' ', 1)")} AS date,
     {_minute(_UPDATED)} AS last_updated,
     {_temperature("entry", "current.temp_c")} AS temp_c,
     {_temperature("entry", "current.temp_f")} AS temp_f,
     {_boolean("entry", "current.is_day")} AS is_day,
-    {_text("entry", "current.condition.text")} AS condition_text,
-    {_integer("entry", "current.condition.code")} AS condition_code
+    {_text("entry", "current.condition.text")} AS condition_text"""
+
+EXTRACT_CURRENT_SQL = f"""
+SELECT {_OBSERVATION}, {_integer("entry", "current.condition.code")} AS condition_code
+FROM {_ENTRIES} WHERE {_CURRENT_OK}"""
+
+OBSERVATIONS_WITH_WIND_SQL = f"""
+SELECT {_OBSERVATION}, {_text("entry", "current.condition.code")} AS condition_code,
+    {_double("entry", "current.wind_kph")} AS wind_kph
 FROM {_ENTRIES} WHERE {_CURRENT_OK}"""
 
 EXTRACT_LOCATION_SQL = rf"""
@@ -229,19 +235,19 @@ FROM nodes GROUP BY ALL"""
 FEED_DELIVERY_REPORT_SQL = f"""
 WITH days AS (
     SELECT feed_id, count(*) AS deliveries, min(received_at)::DATE - exec_date AS delay,
-        last(CASE WHEN {_BODY_KIND} = 'OBJECT' THEN len(json_keys(body)) ELSE 0 END ORDER BY received_at, doc_id)
-            AS members
+        last(doc_id IN (SELECT doc_id FROM {_ENTRIES}) ORDER BY received_at, doc_id) AS usable
     FROM day_documents WHERE exec_date BETWEEN '2024-03-04' AND '2024-03-10' GROUP BY feed_id, exec_date)
-SELECT feed_id, 7 - count(*) AS missing_days, count(*) FILTER (delay > 0) AS late_days,
-    count(*) FILTER (members = 0) AS unusable_days, sum(deliveries - 1)::BIGINT AS redeliveries,
+SELECT feed_id, 7 - count(deliveries) AS missing_days, count(*) FILTER (delay > 0) AS late_days,
+    count(*) FILTER (NOT usable) AS unusable_days, coalesce(sum(deliveries - 1), 0)::BIGINT AS redeliveries,
     max(delay)::INT AS longest_delay_days
-FROM days GROUP BY feed_id"""
+FROM (SELECT DISTINCT feed_id FROM day_documents) LEFT JOIN days USING (feed_id) GROUP BY feed_id"""
 
 REDELIVERY_CHANGES_SQL = f"""
 WITH compared AS (
     SELECT object_name, doc_id,
         row_number() OVER (PARTITION BY object_name ORDER BY received_at DESC, doc_id DESC) AS age
-    FROM day_documents QUALIFY age <= 2 AND count(*) OVER (PARTITION BY object_name) > 1),
+    FROM day_documents SEMI JOIN {_ENTRIES} USING (doc_id)
+    QUALIFY age <= 2 AND count(*) OVER (PARTITION BY object_name) > 1),
 contents AS (
     SELECT object_name, location_id, age, list_sort(list(t.fullkey || ' ' || CASE
         WHEN t.type IN {_NUMBER} THEN t.value::DOUBLE::VARCHAR
@@ -252,4 +258,7 @@ SELECT object_name, location_id,
     CASE WHEN earlier.age IS NULL THEN 'added' WHEN later.age IS NULL THEN 'dropped' ELSE 'changed' END AS change
 FROM (FROM contents WHERE age = 1) later
 FULL JOIN (FROM contents WHERE age = 2) earlier USING (object_name, location_id)
-WHERE later.content IS DISTINCT FROM earlier.content"""
+WHERE later.content IS DISTINCT FROM earlier.content
+UNION ALL
+SELECT object_name, NULL, 'unusable' FROM day_documents GROUP BY object_name
+HAVING count(*) > 1 AND NOT last(doc_id IN (SELECT doc_id FROM {_ENTRIES}) ORDER BY received_at, doc_id)"""
