@@ -22,10 +22,7 @@ NO_HEAT = "✅ No cities with 🔥 Extreme Heat today."
 NO_ALERTS = "✅ No weather alerts detected for today."
 FOOTER = (
     "",
-    "_PS:_",
-    "📌 *Thresholds:*",
-    "• 🔥 Extreme Heat: Max Temp > {heat_c:g}°C",
-    "• 🌪️ Storm: Precip > {precip_mm:g}mm or Wind > {wind_kph:g} kph",
+    "_Heat is a high above {heat_c:g}°C. A storm brings over {precip_mm:g} mm of rain or wind above {wind_kph:g} kph._",
 )
 
 # Lines are ordered by section, then date, then place within the section or the date's block.
@@ -43,7 +40,7 @@ def alerts_since(alerts: DataFrame, report_date: date) -> DataFrame:
 
 
 def message_lines(alerts: DataFrame, report_date: date, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
-    """The message as ``line_no``, ``line`` and ``is_footer``. It may be of any length: no task holds it all."""
+    """The message in order, as ``line_no``, ``line`` and ``is_footer``. However long, no task holds it all."""
     due = alerts_from(alerts, report_date)
     body = due.select("date", "location_id", _lines((_BLOCKS, 1, _alert_line())))
     heading = F.format_string(DATE_HEADING, F.col("date").cast("string"))

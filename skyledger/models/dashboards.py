@@ -9,6 +9,8 @@ from skyledger.functions.clock import day_literal, week_start
 from skyledger.functions.numbers import round2
 from skyledger.functions.weather import THRESHOLDS
 
+RECENT_DAYS = 7
+
 
 def temperature_trend(statistics: DataFrame) -> DataFrame:
     """Each location's mean temperature over time."""
@@ -16,7 +18,7 @@ def temperature_trend(statistics: DataFrame) -> DataFrame:
     return series.orderBy("location_id", "date_range_start")
 
 
-def warmest_recent(statistics: DataFrame, today: date, days: int = 7, places: int = 5) -> DataFrame:
+def warmest_recent(statistics: DataFrame, today: date, days: int = RECENT_DAYS, places: int = 5) -> DataFrame:
     """The warmest locations from ``days`` ago on. Those without any temperature come first, to be noticed."""
     recent = statistics.where(F.col("date_range_start") >= day_literal(today - timedelta(days=days)))
     means = recent.groupBy("location_id").agg(round2(F.avg("avg_temp_c")).alias("avg_temperature"))

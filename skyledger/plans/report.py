@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from skyledger.models import alert_report
 from skyledger.plans.run import Run
 from skyledger.plans.warehouse import ALERTS
+from skyledger.runtime import cached, materialize
 from skyledger.sources.lake import Lake
 
 
@@ -28,13 +29,15 @@ def read_report(lake: Lake, report_date: date) -> DataFrame:
     return alert_report.alerts_since(_due_alerts(lake, report_date), report_date)
 
 
-def write_message(lake: Lake, report_date: date, run: Run) -> Message:
+def write_message(lake: Lake, report_date: date, run: Run, alerts: DataFrame | None = None) -> Message:
     """Write the message for a notifier to pick up once the folder has its ``_SUCCESS`` file.
 
-    Every run writes a folder of its own under the report date, and the names sort by time.
+    It lists the due ``alerts``, by default the stored ones. Every run writes a folder of its own under the report
+    date, and the names sort by time.
     """
-    lines = alert_report.message_lines(_due_alerts(lake, report_date), report_date)
     name = f"{run.started_at:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     folder = str(lake.root / "messages" / report_date.isoformat() / name)
-    lines.orderBy("line_no").select("line").write.text(folder)
-    return Message(lines, folder)
+    alerts = _due_alerts(lake, report_date) if alerts is None else alerts
+    with cached(alert_report.message_lines(alerts, report_date)) as lines:
+        lines.select("line").write.text(folder)
+        return Message(materialize(lines), folder)

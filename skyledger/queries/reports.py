@@ -2,8 +2,11 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.functions.clock import day_literal
+from skyledger.functions.weather import THRESHOLDS
 from skyledger.models import alert_report, dashboards, marts
 from skyledger.plans.report import read_report, write_message
 from skyledger.plans.run import Run
@@ -15,8 +18,9 @@ from skyledger.sources.lake import Lake
 LAST_REPORT_DAY = LAST_LOADED_DAY + timedelta(days=4)
 
 
-def _statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.daily_statistics(Dataset(spark, data_dir).base("forecast"))
+def _statistics(spark: SparkSession, data_dir: str, needed: Column | str = "true") -> DataFrame:
+    """A panel's filter on an aggregate can't reach the scan, so the forecast rows that it ``needed`` are named."""
+    return marts.daily_statistics(Dataset(spark, data_dir).base("forecast").where(needed))
 
 
 def _lake_with_alerts(spark: SparkSession, data_dir: str) -> Lake:
@@ -32,7 +36,8 @@ def dashboard_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame
 
 def dashboard_warmest_recent(spark: SparkSession, data_dir: str, today: date = LAST_LOADED_DAY) -> DataFrame:
     """List the five warmest locations of the last seven days."""
-    return dashboards.warmest_recent(_statistics(spark, data_dir), today)
+    is_recent = F.col("date") >= day_literal(today - timedelta(days=dashboards.RECENT_DAYS))
+    return dashboards.warmest_recent(_statistics(spark, data_dir, is_recent), today)
 
 
 def dashboard_fluctuation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +47,7 @@ def dashboard_fluctuation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_heat_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each location's days above the heat threshold."""
-    return dashboards.heat_days(_statistics(spark, data_dir))
+    return dashboards.heat_days(_statistics(spark, data_dir, THRESHOLDS.heat()))
 
 
 def dashboard_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +62,8 @@ def alerts_since(spark: SparkSession, data_dir: str, report_date: date = LAST_LO
 
 def alert_message(spark: SparkSession, data_dir: str, report_date: date = LAST_LOADED_DAY) -> DataFrame:
     """Write the day's alert message as text, and return its numbered lines without the footer."""
-    message = write_message(_lake_with_alerts(spark, data_dir), report_date, Run(report_date))
+    alerts = marts.weather_alerts(Dataset(spark, data_dir).base("forecast"))
+    message = write_message(Lake.scratch(spark), report_date, Run(report_date), alerts)
     return message.lines.where("NOT is_footer").drop("is_footer").orderBy("line_no")
 
 

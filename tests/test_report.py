@@ -9,13 +9,7 @@ from skyledger.plans.warehouse import ALERTS
 from tests.support import base, day
 
 TITLE = ["🌦️ *Weather Alerts Summary for 2024-01-02* 🌦️", ""]
-FOOTER = [
-    "",
-    "_PS:_",
-    "📌 *Thresholds:*",
-    "• 🔥 Extreme Heat: Max Temp > 35°C",
-    "• 🌪️ Storm: Precip > 20mm or Wind > 15 kph",
-]
+FOOTER = ["", "_Heat is a high above 35°C. A storm brings over 20 mm of rain or wind above 15 kph._"]
 
 
 @pytest.fixture
