@@ -1,5 +1,6 @@
 """Streams that keep summaries. Each is aggregated before it is shuffled, so a flood from one city stays cheap."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -11,6 +12,7 @@ from skyledger.functions.numbers import round2
 from skyledger.functions.weather import KNOWN_CODES, THRESHOLDS, Thresholds, holds
 from skyledger.operators.joins import stack
 from skyledger.schemas import BATCH_ORDER, CITY_DAY
+from skyledger.sources.table import Table
 from skyledger.streaming.live import LiveTable, StreamJob, folding
 
 
@@ -133,10 +135,18 @@ def reporting_sessions(staged_current: DataFrame, max_silence: timedelta = timed
         marked = rows.withColumn("_starts", F.col("first_load_dt") - heard_until > silence)
         return spans(marked, F.count_if("_starts").over(in_order))
 
+    def store(table: Table, new: DataFrame, notes: Mapping) -> None:
+        """Sessions are filed by their last day. Those that ended too long before the new rows are left alone."""
+        earliest = new.agg(F.min("first_load_dt")).first()[0] if table.exists() else None
+        days = [day for day in table.days() if earliest and day >= (earliest - max_silence).date()]
+        sessions = fold(stack([new, table.read(days)]) if days else new)
+        table.replace(sessions.withColumn("last_day", F.col("last_load_dt").cast("date")), days, notes)
+
     moments = staged_current.selectExpr(
         "location_id", "load_dt AS first_load_dt", "load_dt AS last_load_dt", "1L AS readings"
     )
-    return StreamJob(moments, (LiveTable("reporting_sessions", summarise, folding(fold)),))
+    sessions = LiveTable("reporting_sessions", summarise, store, "last_day", lambda rows: rows.drop("last_day"))
+    return StreamJob(moments, (sessions,))
 
 
 def quality_monitor(staged_current: DataFrame) -> StreamJob:

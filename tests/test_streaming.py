@@ -2,7 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -89,6 +89,18 @@ def test_a_late_row_joins_two_sessions(spark, lake):
         job.apply(lake, job.stream, 0)
 
 
+def test_a_micro_batch_leaves_sessions_alone_that_ended_long_before(spark, lake):
+    def take_in(epoch, *days):
+        job = monitors.reporting_sessions(staged(spark, "current", *({"load_dt": datetime(2024, 3, n)} for n in days)))
+        job.apply(lake, job.stream, epoch)
+        return job.tables[0].table(lake)
+
+    old_files = take_in(0, 1, 10).read([date(2024, 3, 1)]).inputFiles()
+    table = take_in(1, 12)
+    assert values(table.read(), "last_day", "readings") == [(date(2024, 3, 1), 1), (date(2024, 3, 12), 2)]
+    assert table.read([date(2024, 3, 1)]).inputFiles() == old_files
+
+
 def test_a_table_without_its_checkpoint_is_not_fed_from_the_start(spark, lake, odd_folder):
     job = STREAMS["sessions"](Dataset(spark, odd_folder))
     job.apply(lake, no_rows(spark, job.stream.schema), 0)
