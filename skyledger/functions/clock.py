@@ -31,9 +31,13 @@ def time_literal(time: datetime) -> Column:
 
 def falls_on(column: str, days: Collection[date | None]) -> Column:
     """Whether the date in ``column`` is one of ``days``, among which None stands for null. Never null itself."""
+    return F.expr(falls_on_sql(column, days))
+
+
+def falls_on_sql(column: str, days: Collection[date | None]) -> str:
     day, dates = identifier(column), ", ".join(map(_day_sql, sorted(filter(None, days))))
     listed = f"{day} IS NOT NULL AND {day} IN ({dates})" if dates else "false"
-    return F.expr(f"{day} IS NULL OR {listed}" if None in days else listed)
+    return f"{day} IS NULL OR {listed}" if None in days else listed
 
 
 def days_through(start: date, end: date | None = None) -> list[date]:

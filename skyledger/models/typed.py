@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType, StructType, TimestampNTZType
 
+from skyledger.config.layouts import TableLayout
 from skyledger.functions.sql_text import identifier, string_literal
 from skyledger.schemas import record_schema
 
@@ -11,12 +12,15 @@ _VIEW_TYPES = {"localtime": StringType()}
 _TIME_OF_READING = "convert_timezone(current_timezone(), 'UTC', localtimestamp()) AS load_dt"
 
 
-def typed_columns(kind: str, stored: StructType) -> list[str]:
-    """The select list of the view over a base table of layout ``stored``, as SQL."""
+def typed_columns(layout: TableLayout, stored: StructType) -> list[str]:
+    """The select list, as SQL, that shows a table ``stored`` in ``layout``. Columns not loaded yet are null."""
     columns = []
-    for field in record_schema(kind):
-        if field.name != "load_dt":
-            cast = _strict_cast(field.name, stored[field.name].dataType, _VIEW_TYPES.get(field.name, field.dataType))
+    for field in record_schema(layout):
+        shown = _VIEW_TYPES.get(field.name, field.dataType)
+        if field.name not in stored.names:
+            columns.append(f"CAST(NULL AS {shown.simpleString()}) AS {identifier(field.name)}")
+        elif field.name != "load_dt":
+            cast = _strict_cast(field.name, stored[field.name].dataType, shown)
             columns.append(f"{cast} AS {identifier(field.name)}")
     return [*columns, _TIME_OF_READING]
 

@@ -10,11 +10,13 @@ from skyledger.functions.sql_text import identifier
 
 # Changes of type that lose nothing and that the Parquet reader applies to old files by itself.
 _WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double"), ("date", "timestamp_ntz")}
+# Types whose every value has one exact text. Turning them into text loses nothing, but takes a rewrite.
+_TO_TEXT = {(name, "string") for name in ("int", "bigint", "boolean", "date")}
 
 
-def _fits(narrow: StructField, wide: StructField) -> bool:
+def _fits(narrow: StructField, wide: StructField, as_text: bool = False) -> bool:
     change = (narrow.dataType.simpleString(), wide.dataType.simpleString())
-    return change[0] == change[1] or change in _WIDENINGS
+    return change[0] == change[1] or change in _WIDENINGS or (as_text and change in _TO_TEXT)
 
 
 def reads_in_place(stored: StructType, wanted: StructType) -> bool:
@@ -25,14 +27,17 @@ def reads_in_place(stored: StructType, wanted: StructType) -> bool:
     return all(field.name in wanted.names and _fits(field, wanted[field.name]) for field in stored)
 
 
-def widen(stored: StructType, incoming: StructType, last: Sequence[str] = ()) -> StructType:
-    """The layout that holds both without loss. New columns go at the end, but before those in ``last``."""
+def widen(stored: StructType, incoming: StructType, last: Sequence[str] = (), as_text: bool = False) -> StructType:
+    """The layout that holds both without loss. New columns go at the end, but before those in ``last``.
+
+    With ``as_text``, text may hold integers, flags and dates too.
+    """
     fields = {field.name: field for field in stored}
     for field in incoming:
         known = fields.get(field.name)
-        if known is None or _fits(known, field):
+        if known is None or _fits(known, field, as_text):
             fields[field.name] = field
-        elif not _fits(field, known):
+        elif not _fits(field, known, as_text):
             types = f"{known.dataType.simpleString()} to {field.dataType.simpleString()}"
             raise ValueError(f"column {field.name} can't change from {types} without losing values")
     return StructType(sorted(fields.values(), key=lambda field: field.name in last))

@@ -13,6 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.config.layouts import Layouts, default_layouts
 from skyledger.functions.clock import falls_on
@@ -20,7 +21,7 @@ from skyledger.operators.evolve import conform, nested_to_json, widen
 from skyledger.operators.joins import stack
 from skyledger.operators.latest import standing_rows
 from skyledger.plans.run import Run
-from skyledger.runtime import in_parallel
+from skyledger.runtime import in_parallel, no_rows
 from skyledger.schemas import AUDIT_COLUMNS, BATCH_KEY, BATCH_ORDER, KINDS, business_key, record_schema, staged_schema
 from skyledger.sources.lake import Lake
 from skyledger.sources.table import Table, distinct_days
@@ -28,37 +29,47 @@ from skyledger.sources.table import Table, distinct_days
 
 def pending_batches(table: Table, staged: DataFrame) -> DataFrame:
     """The staged rows whose batch the table hasn't taken in yet."""
-    folders = [str(table.path / name) for name in table.head().notes.get("receipts", ())]
-    if not folders:
+    if not table.head().notes.get("receipts"):
         return staged
-    receipts = table.spark.read.schema(staged.select(*BATCH_KEY).schema).parquet(*folders)
-    same_days = falls_on("load_day", distinct_days(staged, "load_day"))
-    return staged.join(receipts.where(same_days), list(BATCH_KEY), "left_anti").select(*staged.columns)
+    receipts = _receipts(table, staged, distinct_days(staged, "load_day"))
+    return staged.join(receipts, list(BATCH_KEY), "left_anti").select(*staged.columns)
+
+
+def _receipts(table: Table, staged: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The batches of ``days`` that the table has. Its notes name one folder for each day; no other is opened."""
+    noted, schema = table.head().notes.get("receipts", {}), staged.select(*BATCH_KEY).schema
+    folders = {str(table.path / noted[str(day)]) for day in days if str(day) in noted}
+    if not folders:
+        return no_rows(table.spark, schema)
+    return table.spark.read.schema(schema).parquet(*folders).where(falls_on("load_day", days))
 
 
 def load_batches(table: Table, staged: DataFrame, run: Run, keys: Sequence[str] | None = None) -> None:
     """Merge the pending batches of ``staged`` into ``table``, which is created if absent.
 
-    The table gains new columns and wider types from the batches, and never loses a column. Nested values
-    are stored as JSON text. Inserted rows get the run's time as their ``load_dt``.
+    The table gains new columns and wider types from the batches, text among them, and never loses a column.
+    Nested values are stored as JSON text. Inserted rows get the run's time as their ``load_dt``.
     """
     keys = keys or business_key(staged.columns)
     head = table.head()
     pending = nested_to_json(pending_batches(table, staged))
-    layout = widen(head.schema, pending.drop("load_day").schema, last=AUDIT_COLUMNS).toNullable()
-    if layout == head.schema and pending.isEmpty():
+    layout = widen(head.schema, pending.drop("load_day").schema, AUDIT_COLUMNS, as_text=True).toNullable()
+    load_days = distinct_days(pending, "load_day")
+    if layout == head.schema and not load_days:
         table.publish()
         return
 
     receipt = f"receipts/{uuid.uuid4().hex}"
-    pending.select(*BATCH_KEY).distinct().write.parquet(str(table.path / receipt))
+    taken_in = pending.select(*BATCH_KEY).union(_receipts(table, staged, load_days))
+    taken_in.distinct().write.parquet(str(table.path / receipt))
 
     def apply_batches(stored: DataFrame, batches: DataFrame) -> DataFrame:
-        merged = standing_rows(batches, keys, BATCH_ORDER, stored)
+        batches = conform(batches, StructType([*layout, batches.schema["load_day"]]))
+        merged = standing_rows(batches, keys, BATCH_ORDER, conform(stored, layout))
         load_dt = F.when(F.isnull("load_day"), F.col("load_dt")).otherwise(run.stamp())
         return conform(merged.withColumn("load_dt", load_dt), layout)
 
-    notes = {"receipts": [*head.notes.get("receipts", ()), receipt]}
+    notes = {"receipts": head.notes.get("receipts", {}) | dict.fromkeys(map(str, load_days), receipt)}
     table.merge(pending, apply_batches, notes, by_day=table.day_column in keys)
 
 
@@ -81,29 +92,30 @@ def load_days(
 def load_and_count(
     lake: Lake, days: Sequence[date], run: Run, kinds: Sequence[str] = KINDS, layouts: Layouts | None = None
 ) -> DataFrame:
-    """Load as ``load_days`` does, and report per table how many rows were there, staged, deleted and inserted."""
-    before = {kind: lake.base(kind).read(schema=record_schema(kind)) for kind in kinds}
-    load_days(lake, days, run, kinds, layouts)
-
-    reports = []
-    for kind in kinds:
-        inserted = F.col("load_dt") == run.stamp()
-        states = stack(
-            [
-                before[kind].select(F.lit("before").alias("state")),
-                read_staged(lake, kind, days, layouts).select(F.lit("staged").alias("state")),
-                lake.base(kind).read().select(F.when(inserted, "inserted").otherwise("kept").alias("state")),
-            ]
-        )
-        rows = {state: F.count_if(F.col("state") == state) for state in ("before", "staged", "inserted", "kept")}
-        reports.append(
-            states.agg(
-                F.lit(f"base_{kind}").alias("table_name"),
-                rows["before"].alias("rows_before"),
-                rows["staged"].alias("rows_staged"),
-                (rows["before"] - rows["kept"]).alias("rows_deleted"),
-                rows["inserted"].alias("rows_inserted"),
-                (rows["kept"] + rows["inserted"]).alias("rows_after"),
-            )
+    """Load as ``load_days`` does, and report per table how many rows were there, staged, deleted and inserted.
+
+    Only the days that the load touches are compared. Of the others, just the rows are counted.
+    """
+
+    def load(kind: str) -> DataFrame:
+        table, staged = lake.base(kind), read_staged(lake, kind, days, layouts)
+        touched = distinct_days(staged, table.day_column) if table.day_column else None
+        before = table.read(touched, record_schema(kind))
+        load_batches(table, staged, run)
+
+        is_new = F.col("load_dt") == run.stamp()
+        counted = {"old": before, "staged": staged, "after": table.read()}
+        states = [rows.select(F.lit(state).alias("state")) for state, rows in counted.items()]
+        states.append(table.read(touched).select(F.when(is_new, "inserted").otherwise("kept").alias("state")))
+        rows = {state: F.count_if(F.col("state") == state) for state in (*counted, "inserted", "kept")}
+        deleted = rows["old"] - rows["kept"]
+        return stack(states).agg(
+            F.lit(f"base_{kind}").alias("table_name"),
+            (rows["after"] - rows["inserted"] + deleted).alias("rows_before"),
+            rows["staged"].alias("rows_staged"),
+            deleted.alias("rows_deleted"),
+            rows["inserted"].alias("rows_inserted"),
+            rows["after"].alias("rows_after"),
         )
-    return stack(reports)
+
+    return stack(in_parallel(lake.spark, [partial(load, kind) for kind in kinds]))

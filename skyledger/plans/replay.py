@@ -21,7 +21,7 @@ from skyledger.operators.joins import join_lookup, stack
 from skyledger.operators.latest import delete_insert, standing_rows
 from skyledger.plans.load import load_batches, pending_batches
 from skyledger.plans.run import Run
-from skyledger.plans.warehouse import INCREMENTAL_MODELS, Model, has_run, high_water, run_notes, upsert
+from skyledger.plans.warehouse import INCREMENTAL_MODELS, Model, has_run, run_notes, upsert
 from skyledger.runtime import in_parallel, materialize
 from skyledger.schemas import AUDIT_COLUMNS, BATCH_ORDER, CITY_DAY
 from skyledger.sources.lake import Lake
@@ -86,7 +86,7 @@ def _replay(lake: Lake, backlog: _Backlog, timelines: Mapping[tuple[str, date],
     inputs = [timelines[kind, backlog.days[0]] for kind in model.inputs]
     notes = run_notes(backlog.versions, backlog.days[-1])
     if model.mark_column:
-        rows = _appended_rows(model, inputs, backlog.days, high_water(table, model.mark_column), table.exists())
+        rows = _appended_rows(model, inputs, backlog.days, table.high_water(), table.exists())
         table.append(_stamped(rows, model, run), notes)
     else:
         rows = _upserted_rows(model, *inputs, backlog.days)

@@ -4,14 +4,15 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from skyledger.config.layouts import Layouts, default_layouts
 from skyledger.models.typed import typed_columns
 from skyledger.schemas import KINDS
 from skyledger.sources.catalog import create_namespace
 from skyledger.sources.lake import Lake
 
 
-def publish_views(lake: Lake, kinds: Iterable[str] = KINDS) -> dict[str, DataFrame]:
-    """Define ``<lake name>_typed.<kind>`` over each base table, and return the views as published."""
+def publish_views(lake: Lake, kinds: Iterable[str] = KINDS, layouts: Layouts | None = None) -> dict[str, DataFrame]:
+    """Define ``<lake name>_typed.<kind>`` over each base table in its layout, and return the views as published."""
     spark, namespace = lake.spark, lake.namespace("typed")
     create_namespace(spark, namespace, str(lake.root / "typed"))
     views = {}
@@ -20,7 +21,7 @@ def publish_views(lake: Lake, kinds: Iterable[str] = KINDS) -> dict[str, DataFra
         if not base.exists():
             raise FileNotFoundError(f"nothing has been loaded into {base.view} yet")
         base.publish()
-        columns = ", ".join(typed_columns(kind, base.head().schema))
+        columns = ", ".join(typed_columns((layouts or default_layouts())[kind], base.head().schema))
         spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{kind} AS SELECT {columns} FROM {base.view}")
         views[kind] = spark.table(f"{namespace}.{kind}")
     return views

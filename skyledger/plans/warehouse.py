@@ -12,8 +12,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.config.layouts import Layouts
 from skyledger.config.rules import Rule, load_rules
-from skyledger.functions.clock import day_literal, time_literal
+from skyledger.functions.clock import day_literal
 from skyledger.models import marts
 from skyledger.operators.evolve import conform
 from skyledger.operators.latest import delete_insert
@@ -21,6 +22,7 @@ from skyledger.plans.quality import check_layer
 from skyledger.plans.run import Run
 from skyledger.plans.typed import publish_views
 from skyledger.runtime import in_parallel, materialize, reads_little
+from skyledger.schemas import KINDS
 from skyledger.sources.lake import Lake
 from skyledger.sources.table import Table
 
@@ -45,7 +47,7 @@ class Model:
     stamp_column: str = "load_process_dt"
 
     def table(self, lake: Lake) -> Table:
-        return lake.table("warehouse", self.name, self.day_column)
+        return lake.table("warehouse", self.name, self.day_column, self.mark_column or self.stamp_column)
 
     def read(self, lake: Lake, days: Sequence[date] | None = None) -> DataFrame:
         """The stored rows, without the stamps of the runs that wrote them."""
@@ -82,19 +84,6 @@ def has_run(table: Table, versions: Mapping[str, int], day: date | None) -> bool
     return done.get("built_from") == due["built_from"] and done["run_day"] >= due["run_day"]
 
 
-def high_water(table: Table, column: str) -> date | datetime | None:
-    """The greatest stored value of a column that only rises from run to run.
-
-    It is the name of the last day folder, or else lies in the last write unless that was empty, so the table
-    is rarely scanned. As a literal, it lets Spark skip the day folders of the input that lie before it.
-    """
-    if not table.exists():
-        return None
-    if column == table.day_column:
-        return max(table.days(), default=None)
-    return table.read_last_write().agg(F.max(column)).first()[0] or table.read().agg(F.max(column)).first()[0]
-
-
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], notes: Mapping | None = None) -> None:
     """Replace the stored rows that share a key with ``rows``. The table takes on their columns."""
     if table.exists() and not reads_little(rows):
@@ -126,7 +115,8 @@ def _build(lake: Lake, model: Model, views: Mapping[str, DataFrame], run: Run, f
     elif has_run(table, versions, run.day):
         table.publish()
     elif model.mark_column:
-        table.append(rows(after=high_water(table, model.mark_column) or marts.FIRST_MARK), notes)
+        # As a literal, the mark lets Spark skip the day folders of the input that lie before it.
+        table.append(rows(after=table.high_water() or marts.FIRST_MARK), notes)
     else:
         upsert(table, rows(), model.keys, notes)
 
@@ -138,6 +128,7 @@ def build_layers(
     rules: Mapping[str, Sequence[Rule]] | None = None,
     stop_on_failure: bool = False,
     full_refresh: bool = False,
+    layouts: Layouts | None = None,
 ) -> None:
     """Publish and test the typed views, then build and test the warehouse; ``layers`` may name just one.
 
@@ -151,7 +142,7 @@ def build_layers(
         in_parallel(lake.spark, [partial(_build, lake, model, views, run, full_refresh) for model in MODELS])
         check("warehouse", {model.name: lake.spark.table(model.table(lake).view) for model in MODELS})
 
-    views = publish_views(lake)
+    views = publish_views(lake, KINDS, layouts)
     steps = {"typed": partial(check, "typed", views), "warehouse": build_warehouse}
     run_gated(lake, [steps[layer] for layer in LAYERS if layer in layers], stop_on_failure)
 
@@ -165,16 +156,30 @@ def run_gated(lake: Lake, steps: Sequence[Callable[[], object]], stop_on_failure
         in_parallel(lake.spark, steps)
 
 
-def update_highest_by_load_time(lake: Lake, run: Run) -> None:
-    """Update the hottest-day table from just the forecast rows loaded since its last run, up to this one.
+def file_by_load_day(lake: Lake, forecast: DataFrame) -> Table:
+    """Keep the highs of a loaded history in a folder per day of loading, for runs that go back over it."""
+    table = lake.table("arrivals", "forecast_highs", "load_day", "load_dt")
+    table.replace(forecast.selectExpr("location_id", "date", "maxtemp_c", "load_dt", "date(load_dt) AS load_day"))
+    return table
+
+
+def loaded_between(forecast: Table, since: datetime, run: Run) -> DataFrame:
+    """The rows loaded after ``since``, up to the run's time. Folders that can hold none of them are not opened."""
+    rows = forecast.read_beyond(since).where(F.col("load_dt") <= run.stamp())
+    if forecast.day_column != "load_day":
+        return rows
+    return rows.where(F.col("load_day").between(day_literal(since.date()), day_literal(run.started_at.date())))
+
+
+def update_highest_by_load_time(lake: Lake, run: Run, forecast: Table | None = None) -> None:
+    """Update the hottest-day table from just the ``forecast`` rows loaded since its last run, up to this one.
 
-    This reads the base table, because the typed view shows the time of reading as ``load_dt``.
+    By default this reads the base table, because the typed view shows the time of reading as ``load_dt``.
     """
     table = HIGHEST.table(lake)
-    since = high_water(table, HIGHEST.stamp_column) or datetime.combine(marts.FIRST_MARK, time.min)
+    since = table.high_water() or datetime.combine(marts.FIRST_MARK, time.min)
     if since >= run.started_at:
         return
-    loaded = F.col("load_dt")
-    fresh = lake.base("forecast").read().where((loaded > time_literal(since)) & (loaded <= run.stamp()))
+    fresh = loaded_between(forecast or lake.base("forecast"), since, run)
     stamps = {"run_day": day_literal(run.day), HIGHEST.stamp_column: run.stamp()}
     upsert(table, marts.highest_temperature(fresh).withColumns(stamps), HIGHEST.keys)

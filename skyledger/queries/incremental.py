@@ -20,12 +20,14 @@ from skyledger.plans.warehouse import (
     STATISTICS,
     Model,
     build_models,
+    file_by_load_day,
     update_highest_by_load_time,
 )
 from skyledger.queries import LAST_LOADED_DAY, LAST_STAGED_DAY
 from skyledger.runtime import in_parallel
 from skyledger.schemas import CITY_DAY
 from skyledger.sources.dataset import Dataset
+from skyledger.sources.lake import Lake
 
 FIRST_WEEKLY_RUN = datetime(2023, 12, 25)
 
@@ -82,9 +84,10 @@ def highest_temperature_by_load_time(
     spark: SparkSession, data_dir: str, first_run: datetime = FIRST_WEEKLY_RUN, weeks: int = 7
 ) -> DataFrame:
     """Maintain the hottest-day table in weekly runs that each read only what was loaded since the last."""
-    lake = Dataset(spark, data_dir).scratch_lake("forecast")
+    lake = Lake.scratch(spark)
+    arrivals = file_by_load_day(lake, Dataset(spark, data_dir).base("forecast"))
     for week in range(weeks):
-        update_highest_by_load_time(lake, Run(started_at=first_run + timedelta(weeks=week)))
+        update_highest_by_load_time(lake, Run(started_at=first_run + timedelta(weeks=week)), arrivals)
     return HIGHEST.table(lake).read().drop("run_day")
 
 

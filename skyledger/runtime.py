@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -38,6 +40,8 @@ SMALL_INPUT_BYTES = 32 << 20
 # Beyond this, tracking the tasks of one stage costs more than larger tasks do.
 MAX_TASKS = 200_000
 
+_STAND_IN_LOCK = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -56,8 +60,14 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not runs_in_one_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
-    return spark.sparkContext.getCheckpointDir()
+    with _STAND_IN_LOCK:
+        return _stand_in_folder().name
+
+
+@cache
+def _stand_in_folder() -> tempfile.TemporaryDirectory:
+    """What a single process uses when no folder is named. It goes away when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="skyledger-", ignore_cleanup_errors=True)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> FilePath:

@@ -1,7 +1,7 @@
 """Making stored tables known to SQL."""
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -9,51 +9,69 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.sql_text import identifier, string_literal
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class ParquetFiles:
-    """The files at ``location`` or, if it is partitioned, just those of the listed partitions."""
+    """The rows at ``location`` that meet the SQL ``condition``; if it is partitioned, just those in ``folders``."""
 
     location: str
     schema: StructType
     partitioned_by: Sequence[str] = ()
-    partitions: Sequence[Mapping[str, str | None]] = ()
+    folders: Sequence[str] = ()
+    condition: str = "true"
+
+
+def partition_values(folder: str) -> dict[str, str | None]:
+    """The columns and values in a name like ``write_id=4f1c/date=2024-02-05``."""
+    pairs = (part.split("=", 1) for part in folder.split("/"))
+    return {column: None if value == _NULL_PARTITION else value for column, value in pairs}
 
 
 def create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {string_literal(folder)}")
 
 
-def point_view(spark: SparkSession, view: str, columns: Sequence[str], files: ParquetFiles, version: int) -> None:
-    """Have ``view`` show ``columns`` of ``files``, which are a table's state number ``version``.
+def point_view(spark: SparkSession, view: str, columns: Sequence[str], sources: Sequence[ParquetFiles]) -> None:
+    """Have ``view`` show ``columns`` of all ``sources``.
 
-    Each state is declared as an external table of its own, so that the view moves over in one step and Spark
-    prunes partitions behind it. The state just superseded stays declared for queries that are under way.
+    Each source is an external table to which only new folders are added, and the view names the folders that
+    count. So it moves over in one step, and Spark prunes partitions behind it.
     """
-    state = f"{view}_v{version}_{hashlib.sha256(repr(files).encode()).hexdigest()[:8]}"
+    state = _digest(sources)
     if spark.catalog.tableExists(view) and spark.catalog.getTable(view).description == state:
         return
-    _declare(spark, state, files)
     shown = ", ".join(map(identifier, columns))
-    spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {string_literal(state)} AS SELECT {shown} FROM {state}")
+    parts = (f"SELECT {shown} FROM {_declare(spark, view, files)} WHERE {_wanted(files)}" for files in sources)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {string_literal(state)} AS {' UNION ALL '.join(parts)}")
+
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:16]
+
 
-    if version > 2:
-        namespace, _, name = view.rpartition(".")
-        for old in spark.sql(f"SHOW TABLES IN {namespace} LIKE '{name}_v{version - 2}_*'").collect():
-            # The table is external, so only its entry goes and no file is touched.
-            spark.sql(f"DROP TABLE IF EXISTS {namespace}.{old.tableName}")
+def _wanted(files: ParquetFiles) -> str:
+    if not files.partitioned_by:
+        return files.condition
+    names = (string_literal("/".join(filter(None, partition_values(folder).values()))) for folder in files.folders)
+    key = f"concat_ws('/', {', '.join(f'string({identifier(column)})' for column in files.partitioned_by)})"
+    return f"({files.condition}) AND {key} IN ({', '.join(names)})" if files.folders else "false"
 
 
-def _declare(spark: SparkSession, name: str, files: ParquetFiles) -> None:
+def _declare(spark: SparkSession, view: str, files: ParquetFiles) -> str:
+    name = f"{view}_files_{_digest((files.location, files.schema))}"
     keys = ", ".join(map(identifier, files.partitioned_by))
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({files.schema.toDDL()}) USING parquet "
         + (f"PARTITIONED BY ({keys}) " if keys else "")
         + f"LOCATION {string_literal(files.location)}"
     )
+    known = {folder for (folder,) in spark.sql(f"SHOW PARTITIONS {name}").collect()} if files.folders else set()
     partitions = [
         ", ".join(f"{identifier(column)} = {string_literal(value)}" for column, value in partition.items())
-        for partition in files.partitions
+        for partition in map(partition_values, sorted(set(files.folders) - known))
     ]
     if partitions:
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(f"PARTITION ({spec})" for spec in partitions))
+    return name

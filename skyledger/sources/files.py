@@ -64,6 +64,9 @@ class FilePath:
         if self.exists() or not self._file_system.rename(draft, self._path):
             raise FileExistsError(self._text)
 
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+
     def make_temporary(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists():

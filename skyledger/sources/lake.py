@@ -36,9 +36,10 @@ class Lake:
     def namespace(self, layer: str) -> str:
         return f"{self.name}_{layer}"
 
-    def table(self, layer: str, name: str, day_column: str | None = None) -> Table:
+    def table(self, layer: str, name: str, day_column: str | None = None, mark_column: str | None = None) -> Table:
         view = f"{self.namespace(layer)}.{name}" if layer in PUBLISHED_LAYERS else None
-        return self._tables.setdefault((layer, name), Table(self.root / layer / _plain(name), day_column, view))
+        table = Table(self.root / layer / _plain(name), day_column, view, mark_column)
+        return self._tables.setdefault((layer, name), table)
 
     def staging(self, kind: str) -> Table:
         """Extracted batches that wait to be loaded, in one folder per ``load_day``."""
@@ -46,4 +47,4 @@ class Lake:
 
     def base(self, kind: str) -> Table:
         """Loaded history. Observations and forecasts lie in folders by date, so a load rewrites a few days."""
-        return self.table("base", kind, None if kind == "location" else "date")
+        return self.table("base", kind, None if kind == "location" else "date", "load_dt")

@@ -7,23 +7,25 @@ small commit file then names the folders that make up the table::
     commits/0000000007.json
 
 Until that file exists, readers see the previous table. A change rewrites only the days it touches, and no
-file is ever altered or removed. One writer per table at a time is assumed.
+file is ever altered. One writer per table at a time is assumed.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
 
-from skyledger.functions.clock import falls_on
+from skyledger.functions.clock import falls_on, falls_on_sql
 from skyledger.functions.sql_text import identifier
 from skyledger.operators.evolve import conform, reads_in_place
+from skyledger.operators.joins import stack
 from skyledger.runtime import no_rows, reads_little, small_input_tasks
-from skyledger.sources.catalog import ParquetFiles, create_namespace, point_view
+from skyledger.sources.catalog import ParquetFiles, create_namespace, partition_values, point_view
 from skyledger.sources.files import FilePath
 
 Days = Collection[date | None]
@@ -32,23 +34,30 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 # A daily load touches no more days than this, and is written without a shuffle of its own.
 FEW_DAYS = 8
 
-_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
-
 
 @dataclass(frozen=True)
 class Commit:
-    """A state of a table. ``notes`` hold what a job must remember together with the rows it wrote."""
+    """A state of a table: its ``folders``, and the ``adopted`` files but for their ``superseded`` days.
+
+    ``marks`` has the greatest value that each write gave the mark column. ``notes`` hold what a job must
+    remember together with the rows it wrote.
+    """
 
     version: int = 0
     schema: StructType = field(default_factory=StructType)
     folders: Sequence[str] = ()
     adopted: str | None = None
+    superseded: Sequence[str | None] = ()
+    marks: Mapping[str, str | None] = field(default_factory=dict)
     notes: Mapping = field(default_factory=dict)
 
 
-def _partition_values(folder: str) -> dict[str, str | None]:
-    pairs = (part.split("=", 1) for part in folder.split("/"))
-    return {column: None if value == _NULL_DAY else value for column, value in pairs}
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _names(days: Days) -> set[str | None]:
+    return {day and day.isoformat() for day in days}
 
 
 def _with_write_id(schema: StructType) -> StructType:
@@ -56,16 +65,23 @@ def _with_write_id(schema: StructType) -> StructType:
 
 
 class Table:
-    """The table at ``path``, in folders by the date ``day_column`` and known to SQL as ``view``, if given."""
+    """The table at ``path``, in folders by the date ``day_column`` and known to SQL as ``view``, if given.
 
-    def __init__(self, path: FilePath, day_column: str | None = None, view: str | None = None) -> None:
+    Every write records the greatest value of ``mark_column``, a date or time that rises from run to run.
+    """
+
+    def __init__(
+        self, path: FilePath, day_column: str | None = None, view: str | None = None, mark_column: str | None = None
+    ) -> None:
         self.spark = path.spark
         self.path = path
         self.day_column = day_column
         self.view = view
+        self.mark_column = mark_column
         self._data = path / "data"
         self._commits = path / "commits"
         self._head = Commit()
+        self._own_folders: set[str] = set()
 
     def head(self) -> Commit:
         """The current state; version 0 if the table doesn't exist yet."""
@@ -82,7 +98,7 @@ class Table:
         """The days that have rows, null aside, in order. The folder names tell them."""
         if self.head().adopted:
             return [day for day in distinct_days(self.read(), self.day_column) if day]
-        names = {_partition_values(folder)[self.day_column] for folder in self.head().folders}
+        names = {partition_values(folder)[self.day_column] for folder in self.head().folders}
         return sorted(date.fromisoformat(name) for name in names if name)
 
     def read(self, days: Days | None = None, schema: StructType | None = None) -> DataFrame:
@@ -93,38 +109,53 @@ class Table:
         head = self.head()
         if not head.version and schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        schema = schema or head.schema
-        if head.adopted:
-            rows = self.spark.read.schema(schema).parquet(head.adopted)
-            return rows if days is None else rows.where(falls_on(self.day_column, days))
-        return self._read_folders(head.folders if days is None else self._folders_of(head, days), schema)
-
-    def read_last_write(self) -> DataFrame:
-        """The rows that the latest change wrote."""
+        return self._read(head.folders if days is None else self._folders_of(head, days), schema or head.schema, days)
+
+    def read_beyond(self, mark: date | datetime) -> DataFrame:
+        """The rows whose mark column is greater than ``mark``. Writes that have none are not opened."""
+        head, column = self.head(), self.mark_column
+        stale = {write for write, greatest in head.marks.items() if not greatest or self._parse_mark(greatest) <= mark}
+        rows = self._read([folder for folder in head.folders if _write_of(folder) not in stale], head.schema)
+        return rows.where(F.col(column) > F.lit(mark.isoformat()).cast(head.schema[column].dataType))
+
+    def high_water(self) -> date | datetime | None:
+        """The greatest value of the mark column. The commit tells it, unless some rows were stored without it."""
         head = self.head()
-        if not head.folders:
-            return self.read()
-        last = head.folders[-1].partition("/")[0]
-        return self._read_folders([folder for folder in head.folders if folder.startswith(last)], head.schema)
+        writes = {_write_of(folder) for folder in head.folders}
+        if head.adopted or not writes <= head.marks.keys():
+            return self.read().agg(F.max(self.mark_column)).first()[0]
+        return max((self._parse_mark(head.marks[write]) for write in writes if head.marks[write]), default=None)
 
     def adopt(self, path: str, schema: StructType) -> None:
-        """Start the table from existing Parquet data without copying it. The first change takes it in."""
+        """Start the table from existing Parquet data without copying it. Changes supersede it day by day."""
         if self.exists():
             raise FileExistsError(f"there is a table at {self.path} already")
         self._commit(Commit(1, schema, adopted=str(FilePath(self.spark, path).required())))
 
-    def replace(self, rows: DataFrame, days: Days | None = None, notes: Mapping | None = None) -> None:
-        """Put ``rows`` in place of the whole table or of its ``days``. The table takes on their columns."""
+    def replace(
+        self, rows: DataFrame, days: Days | None = None, notes: Mapping | None = None, laid_out_as: str | None = None
+    ) -> None:
+        """Put ``rows`` in place of the whole table or of its ``days``. The table takes on their columns.
+
+        With ``laid_out_as``, the rows are written as they are partitioned, to a folder that bears this label.
+        """
         head, schema = self.head(), rows.schema.toNullable()
-        kept: list[str] = []
-        if days is not None and (head.adopted or not reads_in_place(head.schema, schema)):
+        if days is not None and not reads_in_place(head.schema, schema):
             others = self.read().where(~falls_on(self.day_column, days)) if days else self.read()
             rows, days = conform(others, schema).unionByName(rows), None
-        elif days is not None:
-            replaced = set(self._folders_of(head, days))
-            kept = [folder for folder in head.folders if folder not in replaced]
-        folders = kept + self._write(self._arranged(rows, days))
-        self._commit(Commit(head.version + 1, schema, folders, notes={**head.notes, **(notes or {})}))
+        before = Commit() if days is None else head
+        replaced = set(self._folders_of(before, days or ()))
+        superseded = sorted({*before.superseded, *_names(days)}, key=str) if before.adopted else ()
+
+        write = f"write_id={laid_out_as or ''}{uuid.uuid4().hex}"
+        marks = {**before.marks, **self._write(rows if laid_out_as else self._arranged(rows, days), write)}
+        written = self._folders_in(write)
+        self._own_folders.update(written)
+
+        folders = [folder for folder in before.folders if folder not in replaced] + written
+        marks = {name: marks[name] for name in map(_write_of, folders) if name in marks}
+        notes = {**head.notes, **(notes or {})}
+        self._commit(Commit(head.version + 1, schema, folders, before.adopted, superseded, marks, notes))
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Add ``rows``. The table takes on their columns: new ones are null in old rows, others are dropped."""
@@ -147,19 +178,23 @@ class Table:
         found = [folder for write in self._data.names() for folder in self._folders_in(write) or [write]]
         return [str(self._data / folder) for folder in found if folder not in in_use]
 
+    def remove_own_unused_folders(self) -> None:
+        """Remove the superseded folders that this very object wrote. Those of other runs are left alone."""
+        for folder in self._own_folders - set(self.head().folders):
+            (self._data / folder).remove()
+            self._own_folders.remove(folder)
+
     def publish(self) -> None:
         """Point the table's view at the current state, creating its namespace if absent."""
         head = self.head()
         if self.view is None or not head.version:
             return
-        if head.adopted:
-            files = ParquetFiles(head.adopted, head.schema)
-        else:
+        sources = [ParquetFiles(head.adopted, head.schema, condition=self._not_superseded())] if head.adopted else []
+        if head.folders or not sources:
             keys = [column for column in ("write_id", self.day_column) if column]
-            partitions = [_partition_values(folder) for folder in head.folders]
-            files = ParquetFiles(str(self._data), _with_write_id(head.schema), keys, partitions)
+            sources.append(ParquetFiles(str(self._data), _with_write_id(head.schema), keys, list(head.folders)))
         create_namespace(self.spark, self.view.rpartition(".")[0], str(self.path).rpartition("/")[0])
-        point_view(self.spark, self.view, head.schema.names, files, head.version)
+        point_view(self.spark, self.view, head.schema.names, sources)
 
     def _commit_file(self, version: int) -> FilePath:
         return self._commits / f"{version:010d}.json"
@@ -179,10 +214,16 @@ class Table:
         # Unlike plain repartitioning, rebalancing splits a large day over many tasks.
         return rows if days and len(days) <= FEW_DAYS else rows.hint("rebalance", self.day_column)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        write = f"write_id={uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, write: str) -> dict[str, str | None]:
+        """Write the rows and return their entry for ``Commit.marks``, which the writing tasks measure in passing."""
+        seen, is_marked = Observation(), self.mark_column in rows.columns
+        if is_marked:
+            rows = rows.observe(seen, F.max(self.mark_column).cast("string").alias("mark"))
         rows.write.parquet(str(self._data / write), partitionBy=self.day_column)
-        return self._folders_in(write)
+        return {write: seen.get["mark"]} if is_marked else {}
+
+    def _parse_mark(self, text: str) -> date | datetime:
+        return (date if self._head.schema[self.mark_column].dataType == DateType() else datetime).fromisoformat(text)
 
     def _folders_in(self, write: str) -> list[str]:
         if self.day_column is None:
@@ -190,15 +231,24 @@ class Table:
         return [f"{write}/{name}" for name in (self._data / write).names() if "=" in name]
 
     def _folders_of(self, head: Commit, days: Days) -> list[str]:
-        names = {day and day.isoformat() for day in days}
-        return [f for f in head.folders if names and _partition_values(f)[self.day_column] in names]
-
-    def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(_with_write_id(schema))
-        rows = reader.option("basePath", str(self._data)).parquet(*(str(self._data / f) for f in folders))
-        return rows.selectExpr(*map(identifier, schema.names))
+        names = _names(days)
+        return [f for f in head.folders if names and partition_values(f)[self.day_column] in names]
+
+    def _not_superseded(self) -> str:
+        days = [name and date.fromisoformat(name) for name in self._head.superseded]
+        return f"NOT ({falls_on_sql(self.day_column, days)})" if days else "true"
+
+    def _read(self, folders: Sequence[str], schema: StructType, days: Days | None = None) -> DataFrame:
+        """The rows in ``folders``, and those adopted ones, of ``days`` or of all, that still count."""
+        head, parts = self._head, []
+        if folders:
+            reader = self.spark.read.schema(_with_write_id(schema)).option("basePath", str(self._data))
+            parts.append(reader.parquet(*(str(self._data / folder) for folder in folders)))
+        if head.adopted and (days is None or not _names(days) <= set(head.superseded)):
+            adopted = self.spark.read.schema(schema).parquet(head.adopted).where(self._not_superseded())
+            parts.append(adopted if days is None else adopted.where(falls_on(self.day_column, days)))
+        parts = [rows.selectExpr(*map(identifier, schema.names)) for rows in parts]
+        return stack(parts) if parts else no_rows(self.spark, schema)
 
 
 def distinct_days(rows: DataFrame, column: str) -> list[date | None]:

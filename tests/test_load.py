@@ -1,10 +1,11 @@
 from datetime import datetime
 from itertools import groupby
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.plans.load import load_batches
+from skyledger.plans.load import load_batches, pending_batches
 from skyledger.plans.run import Run
 from skyledger.schemas import BATCH_ORDER, business_key
 from skyledger.sources.dataset import Dataset
@@ -68,6 +69,15 @@ def test_a_stopped_load_applies_nothing_and_a_restart_everything_once(spark, lak
     assert table.head().version == 2
 
 
+def test_a_load_opens_only_the_receipts_of_its_own_days(spark, lake):
+    table = lake.base("location")
+    batches = [staged(spark, "location", {"load_day": day(n // 2), "batch_id": f"b{n}"}) for n in range(4)]
+    for batch in batches:
+        load_batches(table, batch, Run())
+    pending = pending_batches(table, batches[0])
+    assert pending.isEmpty() and len({Path(file).parent for file in pending.inputFiles()}) == 1
+
+
 def test_old_batches_still_load_after_the_table_has_evolved(spark, lake):
     table = lake.base("current")
     wide = staged(spark, "current", {"date": day(1)}).withColumns(

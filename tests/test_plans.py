@@ -1,18 +1,23 @@
 """The shapes of plans that decide whether a job still runs at a thousand times the size."""
 
 import re
+from datetime import datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.config.layouts import default_layouts
 from skyledger.models import marts
-from skyledger.operators import flatten
+from skyledger.operators import flatten, numbering
 from skyledger.operators.latest import standing_rows
+from skyledger.plans.run import Run
 from skyledger.plans.typed import publish_views
+from skyledger.plans.warehouse import file_by_load_day, loaded_between
 from skyledger.queries.catalog import QUERIES
+from skyledger.runtime import materialize
 from skyledger.sources.dataset import Dataset
-from tests.support import base, day, final_plan, settings
+from tests.support import base, day, final_plan, settings, values
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -20,6 +25,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4KB",
 }
+WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": "5000"}
 
 
 def test_a_key_with_a_third_of_the_rows_is_split_when_batches_are_merged(spark):
@@ -57,3 +63,36 @@ def test_the_ranking_is_cut_before_the_shuffle(spark, odd_folder):
 def test_calendars_and_matrices_are_spelt_out_without_products_or_forced_broadcasts(spark, odd_folder, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert not re.search("Cartesian|Broadcast", final_plan(QUERIES[name](spark, odd_folder)))
+
+
+@pytest.mark.parametrize(
+    ("name", "bound"),
+    [
+        ("dashboard_warmest_recent", "GreaterThanOrEqual(date,2024-01-28)"),
+        ("dashboard_heat_days", "GreaterThan(maxtemp_c,35.0)"),
+    ],
+)
+def test_a_panel_bounds_its_scan(spark, odd_folder, name, bound):
+    with settings(spark, WHOLE_PLANS):
+        assert bound in final_plan(QUERIES[name](spark, odd_folder))
+
+
+def test_the_message_scans_only_from_its_date_on(spark, odd_folder):
+    with settings(spark, WHOLE_PLANS), mock.patch.object(numbering, "materialize", wraps=materialize) as stored:
+        QUERIES["alert_message"](spark, odd_folder)
+        scans = re.findall("FileScan.*", final_plan(*stored.call_args.args))
+    assert stored.call_count == 1 and scans and all("GreaterThanOrEqual(date,2024-02-04)" in scan for scan in scans)
+
+
+def test_a_run_by_load_time_opens_only_what_was_loaded_since_the_last(spark, lake):
+    loads = [{"date": day(1), "load_dt": datetime(2024, 1, n, 10)} for n in (1, 2, 9, 20)]
+    for row in loads[:3]:
+        lake.base("forecast").append(base(spark, "forecast", row))
+    for table in (lake.base("forecast"), file_by_load_day(lake, base(spark, "forecast", *loads))):
+        rows = loaded_between(table, datetime(2024, 1, 8), Run(started_at=datetime(2024, 1, 15)))
+        assert values(rows, "load_dt") == [datetime(2024, 1, 9, 10)] and files_read(rows) == 1
+
+
+def files_read(rows):
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()

@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,8 +45,13 @@ def test_a_reader_keeps_its_state_while_the_view_moves_on(spark, table):
         table.append(numbers(spark, (day(1), n)))
     assert values(before, "n") == [1, 2, 3]
     assert values(spark.table(table.view), "n") == [1, 2, 3, 4, 5, 6]
-    assert values(table.read_last_write(), "n") == [6]
-    assert len(spark.catalog.listTables(table.view.partition(".")[0])) == 3, "the view and its last two states"
+    assert len(spark.catalog.listTables(table.view.partition(".")[0])) == 2, "the view and the files behind it"
+
+
+def test_a_commit_declares_only_its_own_folders(spark, table):
+    with mock.patch.object(spark, "sql", wraps=spark.sql) as sql:
+        table.append(numbers(spark, (day(9), 9)))
+    assert sum(call.args[0].count("PARTITION (") for call in sql.call_args_list) == 1
 
 
 def test_a_lake_that_takes_over_a_name_shows_its_own_rows(spark, tmp_path):
@@ -77,7 +83,7 @@ def test_notes_are_kept_until_replaced_and_seen_by_a_later_run(spark, table):
     assert type(table)(table.path, "date").head().notes == {"a": 1, "b": 2}
 
 
-def test_adopted_files_are_only_read(spark, lake, tmp_path):
+def test_adopted_files_are_only_read_and_untouched_days_not_copied(spark, lake, tmp_path):
     source = numbers(spark, (day(1), 1), (day(2), 2), (None, 3))
     source.write.parquet(str(tmp_path / "history"))
     before = {path: path.read_bytes() for path in (tmp_path / "history").iterdir()}
@@ -87,7 +93,11 @@ def test_adopted_files_are_only_read(spark, lake, tmp_path):
     assert values(table.read([day(2), None]), "n") == [2, 3]
     table.replace(numbers(spark, (day(2), 20)), [day(2)])
 
-    assert values(spark.table(table.view), "n") == [1, 3, 20]
+    assert values(spark.table(table.view), "n") == values(table.read(), "n") == [1, 3, 20]
+    assert [Path(folder).name for folder in table.head().folders] == ["date=2024-01-02"]
+    table.replace(numbers(spark), [None])
+    table.append(numbers(spark, (day(1), 4)))
+    assert values(spark.table(table.view), "n") == values(table.read(), "n") == [1, 4, 20]
     assert {path: path.read_bytes() for path in (tmp_path / "history").iterdir()} == before
 
 

@@ -1,15 +1,18 @@
 from datetime import date, datetime, timedelta
+from unittest import mock
 
 import pytest
 
+from skyledger.config.layouts import ColumnSpec, group_specs
 from skyledger.config.rules import Rule, load_rules
 from skyledger.plans import warehouse
 from skyledger.plans.load import load_batches
 from skyledger.plans.quality import QualityError, split_failing_rows, verdicts_table
 from skyledger.plans.run import Run, utc_now
 from skyledger.plans.typed import publish_views
-from skyledger.plans.warehouse import ALERTS, HIGHEST, build_layers, build_models
+from skyledger.plans.warehouse import ALERTS, COMPARISON, HIGHEST, build_layers, build_models
 from skyledger.sources.dataset import Dataset
+from skyledger.sources.lake import Lake
 from tests.stops import Stopped, stop_after_commit, stop_before_commit
 from tests.support import assert_same_rows, base, day, settings, staged, values
 
@@ -66,6 +69,23 @@ def test_the_mark_outlasts_a_run_that_added_nothing(spark, lake):
     assert values(ALERTS.read(lake), "date") == [day(5)]
 
 
+def test_a_run_after_an_empty_write_finds_its_mark_without_reading_the_table(spark, lake):
+    for n, on in enumerate([day(5), day(4)]):
+        for kind in COMPARISON.inputs:
+            load_batches(lake.base(kind), staged(spark, kind, {"date": on, "batch_id": f"b{n}"}), Run())
+        build_models(lake, Run(), [COMPARISON])
+    table = COMPARISON.table(Lake(spark, lake.root, lake.name))
+    with mock.patch.object(table, "_read", side_effect=AssertionError("the table was read")):
+        assert table.head().version == 2 and table.high_water() == day(5)
+
+
+def test_a_view_follows_its_layout(spark, lake):
+    lake.base("current").replace(base(spark, "current", {"temp_c": 1.5}))
+    specs = [ColumnSpec(n, "current", name, f"current.{name}", "FLOAT") for n, name in enumerate(("temp_c", "gust"))]
+    view = publish_views(lake, ["current"], group_specs(specs))["current"]
+    assert view.drop("batch_id", "load_dt").first().asDict() == {"location_id": "Avel", "temp_c": 1.5, "gust": None}
+
+
 def test_weekly_runs_by_load_time_can_be_repeated(spark, lake):
     mondays = [datetime(2024, 1, 1), datetime(2024, 1, 8)]
     lake.base("forecast").replace(base(spark, "forecast", *(hot(None, load_dt=monday) for monday in mondays)))
