@@ -1,46 +1,47 @@
 """How recently tables and cities were loaded, and which days they lack."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.config.rules import FreshnessLimits
 from skyledger.functions.clock import day_literal, seconds_between, time_literal
 from skyledger.operators.joins import stack
 
+DAILY_LIMITS = FreshnessLimits()
 
-@dataclass(frozen=True)
-class FreshnessLimits:
-    """The ages beyond which a load gets a warning and an error."""
 
-    warn_after: timedelta = timedelta(days=1)
-    error_after: timedelta = timedelta(days=2)
+def _status(age: Column, limits: FreshnessLimits) -> Column:
+    """The verdict on an age given as an interval. Never having been loaded is an error."""
+    warn_after, error_after = (timedelta(hours=hours) for hours in (limits.warn_after_hours, limits.error_after_hours))
+    return F.when(age <= F.lit(warn_after), "pass").when(age <= F.lit(error_after), "warn").otherwise("error")
 
-    def status(self, age: Column) -> Column:
-        """The verdict on an age given as an interval. Never having been loaded is an error."""
-        fresh, tolerable = age <= F.lit(self.warn_after), age <= F.lit(self.error_after)
-        return F.when(fresh, "pass").when(tolerable, "warn").otherwise("error")
 
+def table_freshness(
+    tables: Mapping[str, DataFrame],
+    checked_at: Sequence[datetime],
+    declared: Mapping[str, FreshnessLimits] | None = None,
+    to_the_second: bool = True,
+) -> DataFrame:
+    """The age of each table's last load at each of the given UTC times, in whole seconds, with its verdict.
 
-DAILY_LIMITS = FreshnessLimits()
+    A table without ``declared`` limits gets the daily ones. Unless ``to_the_second``, the verdict is on the exact age.
+    """
+    checks, last_load, now = F.array(*map(time_literal, checked_at)), F.col("last_load_dt"), F.col("checked_at")
+    age = F.col("age_seconds").cast("interval second") if to_the_second else now - last_load
 
+    def verdicts(name: str, limits: FreshnessLimits) -> DataFrame:
+        return (
+            tables[name]
+            .agg(F.max(limits.loaded_at).cast("timestamp_ntz").alias("last_load_dt"))
+            .select(F.lit(name).alias("table_name"), F.explode(checks).alias("checked_at"), last_load)
+            .withColumn("age_seconds", seconds_between(last_load, now))
+            .withColumn("status", _status(age, limits))
+        )
 
-def table_freshness(
-    tables: Mapping[str, DataFrame], checked_at: Sequence[datetime], limits: FreshnessLimits = DAILY_LIMITS
-) -> DataFrame:
-    """The age of each table's last load at each of the given UTC times, in whole seconds, with its verdict."""
-    last_loads = stack(
-        rows.agg(F.lit(name).alias("table_name"), F.max("load_dt").alias("last_load_dt"))
-        for name, rows in tables.items()
-    )
-    checks = F.array(*map(time_literal, checked_at))
-    return (
-        last_loads.select("table_name", F.explode(checks).alias("checked_at"), "last_load_dt")
-        .withColumn("age_seconds", seconds_between(F.col("last_load_dt"), F.col("checked_at")))
-        .withColumn("status", limits.status(F.col("age_seconds").cast("interval second")))
-    )
+    return stack(verdicts(name, (declared or {}).get(name, DAILY_LIMITS)) for name in tables)
 
 
 def city_freshness(
@@ -61,7 +62,7 @@ def city_freshness(
     kinds = ("current", "forecast")
     return loads.groupBy("location_id").agg(
         *(F.max(kind).alias(f"{kind}_load_dt") for kind in kinds),
-        *(limits.status(time_literal(checked_at) - F.max(kind)).alias(f"{kind}_status") for kind in kinds),
+        *(_status(time_literal(checked_at) - F.max(kind), limits).alias(f"{kind}_status") for kind in kinds),
     )
 
 

@@ -7,19 +7,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analytics.freshness import table_freshness
 from skyledger.config.layouts import load_layouts
-from skyledger.config.rules import load_rules
+from skyledger.config.rules import load_freshness, load_rules
 from skyledger.functions.clock import days_through
 from skyledger.models import dashboards
+from skyledger.plans.compact import FILE_BYTES, compact
 from skyledger.plans.daily import JobSettings, run_day, run_range
 from skyledger.plans.export import export_tables
-from skyledger.plans.extract import stage_documents
+from skyledger.plans.extract import check_clocks, stage_documents
 from skyledger.plans.load import load_and_count, read_staged
-from skyledger.plans.quality import QualityError, base_tables, check_layer
+from skyledger.plans.monitored import run_monitored
+from skyledger.plans.quality import QualityError, base_tables, check_freshness, check_layer
 from skyledger.plans.report import write_message
 from skyledger.plans.run import Run, utc_now
-from skyledger.plans.warehouse import LAYERS, STATISTICS, build_layers
+from skyledger.plans.warehouse import LAYERS, MODELS, STATISTICS, build_layers
 from skyledger.queries.catalog import QUERIES
 from skyledger.runtime import build_session
 from skyledger.schemas import KINDS
@@ -48,11 +49,12 @@ OPTIONS = {
     "--tables": {"nargs": "+", "choices": KINDS, "default": KINDS},
     "--layers": {"nargs": "+", "choices": LAYERS, "default": LAYERS},
     "--columns": {"help": "a column configuration in place of columns.toml"},
-    "--rules": {"help": "declared tests in place of rules.toml"},
+    "--rules": {"help": "declared tests and freshness limits in place of rules.toml"},
     "--batch-id": {"default": JobSettings.batch_id, "help": "give a new one to load the same deliveries again"},
     "--strict": {"action": "store_true", "help": "stage a document whole or not at all"},
     "--stop-on-failure": {"action": "store_true", "help": "stop at the first layer whose tests fail"},
     "--full-refresh": {"action": "store_true", "help": "rebuild the incremental tables from scratch"},
+    "--file-mb": {"type": int, "default": FILE_BYTES >> 20, "help": "the size to merge files up to"},
     "--schema": {"default": "weather_base", "help": "the schema in the outside database"},
     "--every": {"help": "keep running at an interval such as '5 minutes' (default: stop when caught up)"},
     "--output": {"help": "a new folder to write the result to as Parquet (default: show its first rows)"},
@@ -86,6 +88,7 @@ class Commands:
         """Stage the documents of a day or range, and quarantine what is faulty."""
         args = self.args
         stage_documents(self.lake, self._documents(), self.run, self.days, args.tables, self.layouts, args.strict)
+        check_clocks(self.lake, self.days, self.layouts)
 
     def load(self) -> None:
         """Merge the staged batches of a day or range into the base tables."""
@@ -105,16 +108,22 @@ class Commands:
         check_layer(self.lake, "base", base_tables(self.lake), self.rules["base"], self.run, stop_on_failure=True)
 
     def freshness(self) -> None:
-        """Check that every base table was loaded within the last two days."""
-        verdicts = table_freshness(base_tables(self.lake), [self.run.started_at])
+        """Check each base table's last load against its declared limits, and store the verdicts."""
+        verdicts = check_freshness(self.lake, load_freshness(self.args.rules), self.run)
         verdicts.show(truncate=False)
-        if not verdicts.where("status = 'error'").isEmpty():
-            raise QualityError("a base table has not been loaded for more than two days")
+        if stale := sorted(row.table_name for row in verdicts.where("status = 'error'").collect()):
+            raise QualityError(f"not loaded for too long: {', '.join(stale)}")
 
     def build(self) -> None:
         """Publish and test the typed views, then update and test the warehouse tables."""
-        args = self.args
-        build_layers(self.lake, self.run, args.layers, self.rules, args.stop_on_failure, args.full_refresh)
+        switches = self.args.stop_on_failure, self.args.full_refresh
+        build_layers(self.lake, self.run, self.args.layers, self.rules, *switches, self.layouts)
+
+    def compact(self) -> None:
+        """Merge the small files of the staging, base and warehouse tables, and file adopted history by day."""
+        tables = [layer(kind) for layer in (self.lake.staging, self.lake.base) for kind in KINDS]
+        for table in tables + [model.table(self.lake) for model in MODELS]:
+            compact(table, self.args.file_mb << 20)
 
     def report(self) -> None:
         """Write the alert message of a day, and print its folder."""
@@ -132,6 +141,13 @@ class Commands:
         """Run the whole job for a range of days at once."""
         run_range(self.lake, self._documents(), self.days[0], self.days[-1], self._settings())
 
+    def monitor(self) -> None:
+        """Make the scheduled run of each day of a range, and show the log of freshness, clocks and tests."""
+        runs = run_monitored(self.lake, self._documents(), self.days, self._settings())
+        self._deliver(runs)
+        if not runs.where("NOT warehouse_built").isEmpty():
+            raise QualityError("failed tests kept a run from building the warehouse")
+
     def stream(self) -> None:
         """Keep a live table up to date from the files that arrive in a folder of delivered tables."""
         job = STREAMS[self.args.stream](Dataset(self.spark, self.args.data))
@@ -147,7 +163,8 @@ class Commands:
         return read_dropped_files(self.spark, self.args.documents, self.days)
 
     def _settings(self) -> JobSettings:
-        return JobSettings(self.layouts, self.rules, self.args.strict, self.args.stop_on_failure, self.args.batch_id)
+        args, freshness = self.args, load_freshness(self.args.rules)
+        return JobSettings(self.layouts, self.rules, args.strict, args.stop_on_failure, args.batch_id, freshness)
 
     def _deliver(self, rows: DataFrame) -> None:
         if self.args.output:
@@ -161,14 +178,16 @@ _WHOLE_JOB = "--lake --documents --date --columns --rules --batch-id --strict --
 USAGE = {
     Commands.daily: f"{_WHOLE_JOB} --output",
     Commands.backfill: f"{_WHOLE_JOB} --through",
+    Commands.monitor: "--lake --documents --date --through --columns --rules --batch-id --strict --output",
     Commands.adopt: "--lake --data --tables",
     Commands.land: "--lake --data --date --through",
     Commands.extract: "--lake --documents --date --through --tables --columns --batch-id --strict",
     Commands.load: "--lake --date --through --tables --columns",
     Commands.export: "--lake --date --through --tables --columns --schema",
     Commands.test: "--lake --date --rules",
-    Commands.freshness: "--lake",
-    Commands.build: "--lake --date --layers --rules --stop-on-failure --full-refresh",
+    Commands.freshness: "--lake --rules",
+    Commands.build: "--lake --date --layers --columns --rules --stop-on-failure --full-refresh",
+    Commands.compact: "--lake --file-mb",
     Commands.report: "--lake --date",
     Commands.dashboard: "panel --lake --date --output",
     Commands.stream: "stream --lake --data --every",
@@ -180,7 +199,8 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser("skyledger", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if not given to spark-submit")
     parser.add_argument("--name", default="weather", help="what the lake's catalog namespaces start with")
-    parser.set_defaults(lake=None, date=None, through=None, columns=None, rules=None, batch_id=JobSettings.batch_id)
+    parser.set_defaults(lake=None, date=None, through=None, columns=None, rules=None)
+    parser.set_defaults(batch_id=JobSettings.batch_id, stop_on_failure=False)
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, options in USAGE.items():
         subparser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)

@@ -84,11 +84,11 @@ def group_specs(specs: Iterable[ColumnSpec]) -> Layouts:
     return {name: TableLayout(name, tuple(columns)) for name, columns in tables.items()}
 
 
-def load_layouts(path: str | None = None) -> Layouts:
-    """Read a file in the form of ``columns.toml``. A misspelt type, transformation or check is an error."""
+def load_layouts(path: str | None = None, shipped: str = "columns.toml") -> Layouts:
+    """Read a file in the form of ``columns.toml``, or else a ``shipped`` one. A misspelt name in it is an error."""
     declared = [
         {"table_name": table, "column_name": column, **settings}
-        for table, columns in read_toml(path, "columns.toml").items()
+        for table, columns in read_toml(path, shipped).items()
         for column, settings in columns.items()
     ]
     specs = [ColumnSpec(spec_id, **settings) for spec_id, settings in enumerate(declared, 1)]

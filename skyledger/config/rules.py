@@ -1,4 +1,4 @@
-"""Declared data tests."""
+"""Declared data tests and freshness limits."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -40,3 +40,22 @@ def load_rules(layer: str, path: str | None = None) -> list[Rule]:
 
 def rules_from_table(quality_rules: DataFrame) -> list[Rule]:
     return sorted((Rule(**row) for row in read_declarations(quality_rules)), key=lambda rule: rule.rule_id)
+
+
+@dataclass(frozen=True)
+class FreshnessLimits:
+    """The column that tells when a row was loaded, and the ages beyond which a table gets a warning and an error."""
+
+    loaded_at: str = "load_dt"
+    warn_after_hours: float = 24
+    error_after_hours: float = 48
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.warn_after_hours <= self.error_after_hours:
+            raise ValueError("freshness needs 0 <= warn_after_hours <= error_after_hours")
+
+
+def load_freshness(path: str | None = None) -> dict[str, FreshnessLimits]:
+    """The limits that a file of the form of ``rules.toml`` declares, by table."""
+    declared = read_toml(path, "rules.toml").get("freshness", {})
+    return {table: FreshnessLimits(**settings) for table, settings in declared.items()}

@@ -8,15 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from skyledger.config.layouts import Layouts, default_layouts
-from skyledger.config.rules import Rule, load_rules
+from skyledger.config.rules import FreshnessLimits, Rule, load_freshness, load_rules
 from skyledger.functions.clock import days_through
-from skyledger.plans.extract import stage_documents
+from skyledger.plans.extract import check_clocks, stage_documents
 from skyledger.plans.load import load_days, read_staged
-from skyledger.plans.quality import base_tables, check_layer
+from skyledger.plans.quality import QualityError, base_tables, check_layer
 from skyledger.plans.replay import catch_up
 from skyledger.plans.report import read_report, write_message
 from skyledger.plans.run import Run
 from skyledger.plans.warehouse import build_layers, run_gated
+from skyledger.runtime import local_rows
 from skyledger.schemas import KINDS
 from skyledger.sources.lake import Lake
 
@@ -35,16 +36,19 @@ class JobSettings:
     strict: bool = False
     stop_on_failure: bool = False
     batch_id: str = "daily"
+    freshness: Mapping[str, FreshnessLimits] = field(default_factory=load_freshness)
+
+    @property
+    def base_rules(self) -> Sequence[Rule]:
+        return self.rules.get("base", load_rules("base"))
 
 
 def run_day(lake: Lake, documents: DataFrame, day: date, settings: JobSettings | None = None) -> DataFrame:
     """Stage and load the documents of ``day``, test and build every layer, and return the alert report."""
     settings = settings or JobSettings()
     run = Run(day, settings.batch_id)
-    stage_documents(lake, documents, run, [day], KINDS, settings.layouts, settings.strict)
-    load_days(lake, [day], run, layouts=settings.layouts)
-    _test_and_build(lake, run, settings)
-    write_message(lake, day, run)
+    stage_days(lake, documents, [day], run, settings)
+    _finish_day(lake, run, settings)
     return read_report(lake, day)
 
 
@@ -52,16 +56,58 @@ def run_range(lake: Lake, documents: DataFrame, start: date, end: date, settings
     """Leave the staging, base and warehouse tables as ``run_day`` for each day through ``end`` would.
 
     All days are worked on together. The tests see the final tables, and only the last day gets a message.
+
+    Tests that may stop the job must see each day's tables, so the days are then loaded one after another. A day
+    that fails them writes nothing to the warehouse, and the later days still run, as they may bring the
+    corrections. The error at the end names all days that failed.
     """
     settings = settings or JobSettings()
     run, days = Run(end, settings.batch_id), days_through(start, end)
-    stage_documents(lake, documents, run, days, KINDS, settings.layouts, settings.strict)
+    stage_days(lake, documents, days, run, settings)
+    if settings.stop_on_failure:
+        _finish_one_by_one(lake, days, settings)
+        return
     catch_up(lake, {kind: read_staged(lake, kind, days, settings.layouts) for kind in KINDS}, run, days)
     _test_and_build(lake, run, settings)
     write_message(lake, end, run)
 
 
+def stage_days(lake: Lake, documents: DataFrame, days: Sequence[date], run: Run, settings: JobSettings) -> None:
+    """Extract the documents of ``days`` into the three staging tables, and check the records' clocks."""
+    stage_documents(lake, documents, run, days, KINDS, settings.layouts, settings.strict)
+    check_clocks(lake, days, settings.layouts)
+
+
+def _finish_one_by_one(lake: Lake, days: Sequence[date], settings: JobSettings) -> None:
+    """The day under way is noted, because a restart must not run earlier days on tables that hold later ones."""
+    progress, failures = lake.table("audit", "gated_backfill"), {}
+    job = [settings.batch_id, str(days[0]), str(days[-1])]
+    if (noted := progress.head().notes).get("job") == job:
+        days, failures = [day for day in days if str(day) >= noted["day"]], dict(noted["failures"])
+
+    def note(**state: object) -> None:
+        failed = local_rows(lake.spark, failures.items(), "day string, reason string")
+        progress.replace(failed, notes={**state, "failures": dict(failures)})
+
+    for day in days:
+        note(job=job, day=str(day))
+        try:
+            _finish_day(lake, Run(day, settings.batch_id), settings)
+        except QualityError as failure:
+            failures[str(day)] = str(failure)
+    note(job=None)
+    if failures:
+        raise QualityError("; ".join(f"{day}: {reason}" for day, reason in failures.items()))
+
+
+def _finish_day(lake: Lake, run: Run, settings: JobSettings) -> None:
+    load_days(lake, [run.day], run, layouts=settings.layouts)
+    _test_and_build(lake, run, settings)
+    write_message(lake, run.day, run)
+
+
 def _test_and_build(lake: Lake, run: Run, settings: JobSettings) -> None:
-    stop, base_rules = settings.stop_on_failure, settings.rules.get("base", load_rules("base"))
-    test_base = partial(check_layer, lake, "base", base_tables(lake), base_rules, run, stop)
-    run_gated(lake, [test_base, partial(build_layers, lake, run, rules=settings.rules, stop_on_failure=stop)], stop)
+    stop = settings.stop_on_failure
+    test_base = partial(check_layer, lake, "base", base_tables(lake), settings.base_rules, run, stop)
+    build = partial(build_layers, lake, run, rules=settings.rules, stop_on_failure=stop, layouts=settings.layouts)
+    run_gated(lake, [test_base, build], stop)

@@ -11,13 +11,16 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from skyledger.config.layouts import Layouts, TableLayout, default_layouts
 from skyledger.functions.clock import day_label, falls_on
+from skyledger.functions.validate import clock_gap_minutes, clocks_agree
 from skyledger.operators import flatten
 from skyledger.operators.joins import stack
 from skyledger.plans.run import Run
 from skyledger.runtime import cached, in_parallel, local_rows, spread
+from skyledger.schemas import staged_schema
 from skyledger.sources.lake import Lake
 from skyledger.sources.table import Table, distinct_days
 
@@ -41,6 +44,11 @@ def staging_report_table(lake: Lake) -> Table:
     return lake.table("audit", "staged_documents", "exec_date")
 
 
+def clock_checks_table(lake: Lake) -> Table:
+    """For each day and table that has records, their number and how many of them fail the clock check."""
+    return lake.table("audit", "clock_checks", "load_day")
+
+
 def stage_documents(
     lake: Lake,
     documents: DataFrame,
@@ -76,6 +84,27 @@ def stage_documents(
         in_parallel(lake.spark, jobs)
 
 
+def check_clocks(lake: Lake, days: Sequence[date], layouts: Layouts | None = None) -> None:
+    """Count, store and log the staged records of ``days`` whose times are missing or disagree. They still load.
+
+    All timestamp columns that a table's layout declares take part.
+    """
+
+    def count(layout: TableLayout) -> DataFrame:
+        times = [F.col(spec.column_name) for spec in layout.columns if spec.spark_type == TimestampNTZType()]
+        in_order = clocks_agree(clock_gap_minutes(*times)) if times else F.lit(True)
+        records = lake.staging(layout.name).read(days, staged_schema(layout))
+        per_day = records.groupBy("load_day", F.lit(layout.name).alias("table_name"))
+        return per_day.agg(F.count("*").alias("records"), F.count_if(~in_order).alias("clock_warnings"))
+
+    counts = stack(map(count, (layouts or default_layouts()).values()))
+    rows = sorted(counts.collect())
+    clock_checks_table(lake).replace(local_rows(lake.spark, rows, counts.schema), days)
+    for row in rows:
+        if row.clock_warnings:
+            log.warning("%s, %s: of %d records, %d have missing or disagreeing times", *row)
+
+
 def extract_tables(
     lake: Lake, documents: DataFrame, layouts: Layouts, run: Run, days: Sequence[date] | None = None
 ) -> DataFrame:

@@ -1,14 +1,15 @@
 """Testing a layer, and setting failing rows aside."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from skyledger.config.rules import Rule
+from skyledger.analytics.freshness import table_freshness
+from skyledger.config.rules import FreshnessLimits, Rule
 from skyledger.functions.clock import day_literal
 from skyledger.operators.quality import Tables, run_rules, with_failed_rules
 from skyledger.plans.run import Run
@@ -64,6 +65,19 @@ def check_layer(
     return verdict
 
 
+def freshness_table(lake: Lake) -> Table:
+    """The last freshness check of each day."""
+    return lake.table("audit", "freshness", "run_day")
+
+
+def check_freshness(lake: Lake, declared: Mapping[str, FreshnessLimits], run: Run) -> DataFrame:
+    """Store and return how long before the run each base table was loaded, with its verdict."""
+    day = run.day or run.started_at.date()
+    verdicts = table_freshness(base_tables(lake), [run.started_at], declared, to_the_second=False)
+    freshness_table(lake).replace(verdicts.withColumn("run_day", day_literal(day)), [day])
+    return freshness_table(lake).read([day])
+
+
 def base_tables(lake: Lake) -> dict[str, DataFrame]:
     """The lake's base tables under the names that the rules use. One that was never loaded is empty."""
     schemas = {kind: lake.base(kind).head().schema or record_schema(kind) for kind in KINDS}

@@ -1,17 +1,27 @@
 """The whole job, from JSON files to the alert message."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.config.layouts import load_layouts
 from skyledger.functions.clock import days_through
+from skyledger.operators.joins import stack
 from skyledger.plans.daily import JobSettings, run_day, run_range
-from skyledger.plans.warehouse import STATISTICS
+from skyledger.plans.monitored import run_monitored
+from skyledger.plans.relayout import change_layout
+from skyledger.plans.typed import publish_views
+from skyledger.plans.warehouse import ALERTS, CITIES, COMPARISON, HIGHEST, STATISTICS, Model
 from skyledger.queries import FIRST_DOCUMENT_DAY, LAST_DOCUMENT_DAY
+from skyledger.schemas import AUDIT_COLUMNS
 from skyledger.sources.dataset import Dataset
-from skyledger.sources.documents import LandingZone
+from skyledger.sources.documents import LandingZone, latest_deliveries
 from skyledger.sources.lake import Lake
 
+# Long enough after the last documents for the tables to go stale.
+LAST_MONITORED_DAY = LAST_DOCUMENT_DAY + timedelta(days=3)
+
 
 def daily_run(
     spark: SparkSession, data_dir: str, day: date = FIRST_DOCUMENT_DAY, stop_on_failure: bool = False
@@ -25,13 +35,56 @@ def daily_run(
     return run_day(lake, landing.read([day]), day, settings)
 
 
-def backfill_run(
-    spark: SparkSession, data_dir: str, start: date = FIRST_DOCUMENT_DAY, end: date = LAST_DOCUMENT_DAY
-) -> DataFrame:
-    """Run the daily job over a range of dates from empty tables, and return the statistics of each day's run."""
+def _backfilled(spark: SparkSession, data_dir: str, start: date, end: date, stop_on_failure: bool) -> Lake:
     lake = Lake.scratch(spark)
     landing = LandingZone(lake)
     days = landing.land(Dataset(spark, data_dir).documents(), days_through(start, end))
-    run_range(lake, landing.read(days), start, end)
+    run_range(lake, landing.read(days), start, end, JobSettings(stop_on_failure=stop_on_failure))
+    return lake
+
+
+def backfill_run(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = FIRST_DOCUMENT_DAY,
+    end: date = LAST_DOCUMENT_DAY,
+    stop_on_failure: bool = False,
+) -> DataFrame:
+    """Run the daily job over a range of dates from empty tables, and return the statistics of each day's run."""
+    lake = _backfilled(spark, data_dir, start, end, stop_on_failure)
     statistics = STATISTICS.table(lake).read().drop(STATISTICS.stamp_column)
     return statistics.select("run_day", *(column for column in statistics.columns if column != "run_day"))
+
+
+def backfill_warehouse_tables(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = FIRST_DOCUMENT_DAY,
+    end: date = LAST_DOCUMENT_DAY,
+    stop_on_failure: bool = False,
+) -> DataFrame:
+    """Backfill a range of dates, and return the other four warehouse tables with the day that stored each row."""
+    lake = _backfilled(spark, data_dir, start, end, stop_on_failure)
+
+    def stored(model: Model) -> DataFrame:
+        return model.table(lake).read().select(F.lit(model.name).alias("model"), "run_day", *model.read(lake).columns)
+
+    return stack(map(stored, (ALERTS, HIGHEST, COMPARISON, CITIES)))
+
+
+def monitored_daily_runs(
+    spark: SparkSession, data_dir: str, start: date = FIRST_DOCUMENT_DAY, end: date = LAST_MONITORED_DAY
+) -> DataFrame:
+    """Make a run on each day of a range, on top of the loaded history, and log freshness, clocks and test verdicts."""
+    data, days = Dataset(spark, data_dir), days_through(start, end)
+    settings = JobSettings(rules={"base": data.rules()})
+    return run_monitored(data.scratch_lake(), latest_deliveries(data.documents(), days), days, settings)
+
+
+def layout_change_run(spark: SparkSession, data_dir: str, columns_file: str | None = None) -> DataFrame:
+    """Move the observations to a layout with wind and with condition codes as text, and read their new view."""
+    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+    lake.base("current").replace(data.base("current"))
+    publish_views(lake, ["current"])
+    views = change_layout(lake, data.documents(), load_layouts(columns_file, "columns_with_wind.toml"), "new-layout")
+    return views["current"].drop(*AUDIT_COLUMNS)

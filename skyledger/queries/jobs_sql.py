@@ -1,28 +1,92 @@
 """The results of ``jobs`` in DuckDB SQL."""
 
-from skyledger.queries.extraction_sql import EXTRACT_FORECAST_SQL
-from skyledger.queries.shared_sql import ALERT, ALERT_COLUMNS, FIRST_MARK, STATISTICS_COLUMNS
+from skyledger.functions.clock import days_through
+from skyledger.queries import FIRST_DOCUMENT_DAY, LAST_DOCUMENT_DAY
+from skyledger.queries.extraction_sql import (
+    EXTRACT_CURRENT_SQL,
+    EXTRACT_FORECAST_SQL,
+    EXTRACT_LOCATION_SQL,
+    OBSERVATIONS_WITH_WIND_SQL,
+)
+from skyledger.queries.shared_sql import ALERT, ALERT_COLUMNS, FIRST_MARK, STATISTICS_COLUMNS, comparison, hottest_days
+from skyledger.queries.warehouse_sql import CITY_TEMPERATURE_COMPARISON_SQL
 
+_WEEK = f"exec_date BETWEEN DATE '{FIRST_DOCUMENT_DAY}' AND DATE '{LAST_DOCUMENT_DAY}'"
 
-def _daily_forecasts(start: str, end: str) -> str:
+
+def _last_delivered(records: str, days: str = "true") -> str:
     return f"""(
-        SELECT * FROM ({EXTRACT_FORECAST_SQL}) JOIN (
-            SELECT doc_id, received_at FROM day_documents WHERE exec_date BETWEEN DATE '{start}' AND DATE '{end}'
+        SELECT * FROM ({records}) JOIN (
+            SELECT doc_id, received_at FROM day_documents WHERE {days}
             QUALIFY row_number() OVER (PARTITION BY exec_date, object_name ORDER BY received_at DESC, doc_id DESC) = 1
-        ) USING (doc_id)
+        ) USING (doc_id))"""
+
+
+def _daily_forecasts(days: str) -> str:
+    return f"""(
+        FROM {_last_delivered(EXTRACT_FORECAST_SQL, days)}
         QUALIFY rank() OVER (PARTITION BY load_day, location_id, date ORDER BY received_at DESC, doc_id DESC) = 1)"""
 
 
+def _standing(records: str, keys: str = "location_id, date") -> str:
+    return f"""(
+        FROM {records}
+        QUALIFY rank() OVER (PARTITION BY {keys} ORDER BY load_day DESC, received_at DESC, doc_id DESC) = 1
+            OR {keys.split(", ")[-1]} IS NULL)"""
+
+
+def _daily_runs() -> str:
+    """The tables after each day, numbered from 0, each made from those of the day before."""
+    tables = []
+    for n, day in enumerate(days_through(FIRST_DOCUMENT_DAY, LAST_DOCUMENT_DAY)):
+        select = f"SELECT DATE '{day}' AS run_day,"
+        mark = f"(SELECT coalesce(max(forecast_date), {FIRST_MARK}) FROM pairs_{n - 1})" if n else FIRST_MARK
+        alerts = f"{select} {ALERT_COLUMNS} FROM forecast_{n} WHERE {ALERT}"
+        pairs = f"{select} * FROM ({comparison(f'current_{n}', f'forecast_{n}', mark)})"
+        hottest = f"{select} * FROM {hottest_days(f'forecast_{n}')}"
+        if n:
+            alerts += f" AND date > (SELECT coalesce(max(date), {FIRST_MARK}) FROM alerts_{n - 1})"
+            alerts += f" UNION ALL FROM alerts_{n - 1}"
+            pairs += f" UNION ALL FROM pairs_{n - 1}"
+            hottest += f" UNION ALL FROM hottest_{n - 1} ANTI JOIN ({hottest}) USING (location_id, date)"
+        loaded = {kind: _standing(f"{kind}_records WHERE load_day <= DATE '{day}'") for kind in ("current", "forecast")}
+        made = loaded | {"alerts": alerts, "pairs": pairs, "hottest": hottest}
+        tables += [f"{name}_{n} AS MATERIALIZED ({rows})" for name, rows in made.items()]
+    return ",\n".join(tables)
+
+
 DAILY_RUN_SQL = f"""
-WITH delivered AS {_daily_forecasts("2024-03-04", "2024-03-04")}
+WITH delivered AS {_daily_forecasts("exec_date = DATE '2024-03-04'")}
 SELECT {ALERT_COLUMNS}
 FROM (FROM base_forecast ANTI JOIN delivered USING (location_id, date) UNION ALL BY NAME FROM delivered)
 WHERE {ALERT} AND date >= DATE '2024-03-04'"""
 
 BACKFILL_RUN_SQL = f"""
-WITH delivered AS {_daily_forecasts("2024-03-04", "2024-03-10")}
+WITH delivered AS {_daily_forecasts(_WEEK)}
 SELECT load_day AS run_day, location_id, {STATISTICS_COLUMNS}
 FROM delivered d
 WHERE date > {FIRST_MARK} AND NOT EXISTS (
     FROM (SELECT DISTINCT load_day, date FROM delivered) e WHERE e.load_day < d.load_day AND e.date >= d.date)
 GROUP BY load_day, location_id"""
+
+BACKFILL_WAREHOUSE_TABLES_SQL = f"""
+WITH current_records AS MATERIALIZED {_last_delivered(EXTRACT_CURRENT_SQL, _WEEK)},
+forecast_records AS MATERIALIZED {_last_delivered(EXTRACT_FORECAST_SQL, _WEEK)},
+{_daily_runs()},
+base_location AS {_standing(_last_delivered(EXTRACT_LOCATION_SQL, _WEEK), "location_id")},
+base_current AS (FROM current_6),
+base_forecast AS (FROM forecast_6)
+SELECT 'weather_alerts' AS model, * FROM alerts_6
+UNION ALL BY NAME SELECT 'highest_temperature' AS model, * FROM hottest_6
+UNION ALL BY NAME SELECT 'temperature_comparison' AS model, * FROM pairs_6
+UNION ALL BY NAME
+SELECT 'city_temperature_comparison' AS model, DATE '{LAST_DOCUMENT_DAY}' AS run_day, *
+FROM ({CITY_TEMPERATURE_COMPARISON_SQL})"""
+
+LAYOUT_CHANGE_RUN_SQL = f"""
+WITH delivered AS {_standing(_last_delivered(OBSERVATIONS_WITH_WIND_SQL))}
+SELECT location_id, date, last_updated, temp_c, temp_f, is_day, condition_text, condition_code, wind_kph
+FROM (
+    SELECT * REPLACE (condition_code::VARCHAR AS condition_code)
+    FROM base_current ANTI JOIN delivered USING (location_id, date)
+    UNION ALL BY NAME FROM delivered)"""

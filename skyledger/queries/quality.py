@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.analytics import audits, freshness, repair
+from skyledger.config.rules import load_freshness
 from skyledger.operators.joins import stack
 from skyledger.plans.quality import check_layer, split_failing_rows
 from skyledger.plans.run import Run
@@ -34,7 +35,7 @@ def quality_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_freshness(spark: SparkSession, data_dir: str, first_check: datetime = END_OF_HISTORY) -> DataFrame:
     """Check on three days running how long ago each base table was loaded."""
     checks = [first_check + timedelta(days=days) for days in range(3)]
-    return freshness.table_freshness(Dataset(spark, data_dir).base_tables(), checks)
+    return freshness.table_freshness(Dataset(spark, data_dir).base_tables(), checks, load_freshness())
 
 
 def location_freshness(spark: SparkSession, data_dir: str, checked_at: datetime = END_OF_HISTORY) -> DataFrame:

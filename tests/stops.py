@@ -12,11 +12,11 @@ class Stopped(Exception):
     pass
 
 
-def _stop_at_commit(table: str, committed: bool):
+def _stop_at_commit(table: str, committed: bool, version: int | None = None):
     create_text = FilePath.create_text
 
     def create_or_stop(path: FilePath, text: str) -> None:
-        stops = f"/{table}/" in str(path)
+        stops = f"/{table}/" in str(path) and (version is None or str(path).endswith(f"/{version:010d}.json"))
         if committed or not stops:
             create_text(path, text)
         if stops:
@@ -25,9 +25,9 @@ def _stop_at_commit(table: str, committed: bool):
     return mock.patch.object(FilePath, "create_text", create_or_stop)
 
 
-def stop_before_commit(table: str):
-    """Stop when new rows are written but not yet part of the table."""
-    return _stop_at_commit(table, committed=False)
+def stop_before_commit(table: str, version: int | None = None):
+    """Stop when new rows, of any or of the given ``version``, are written but not yet part of the table."""
+    return _stop_at_commit(table, committed=False, version=version)
 
 
 def stop_after_commit(table: str):

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
+from skyledger.plans.warehouse import MODELS
 from skyledger.runtime import local_rows
+from skyledger.sources.lake import Lake
 
 DEFAULTS = {
     "location_id": "Avel",
@@ -73,6 +75,14 @@ def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence], in
     assert len(found) == len(expected)
 
 
+def assert_same_tables(found: Lake, expected: Lake, kinds=schemas.KINDS, models=MODELS) -> None:
+    tables = [(found.base(kind), expected.base(kind)) for kind in kinds]
+    for pair in tables + [(model.table(found), model.table(expected)) for model in models]:
+        left, right = (table.read().drop("load_dt", "load_process_dt") for table in pair)
+        assert left.columns == right.columns
+        assert_same_rows(left.collect(), right.collect())
+
+
 def duck(folder: Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table in the folder."""
     connection = duckdb.connect()

@@ -37,6 +37,8 @@ def test_the_steps_one_by_one_and_then_the_whole_job(spark, tmp_path, capsys):
     assert run("freshness") == 0
 
     assert run("daily", "--documents", inbox, "--date", "2024-03-05", "--stop-on-failure") == 1
+    assert run("monitor", "--documents", inbox, "--date", "2024-03-06") == 1
+    assert run("compact") == 0
     assert run("dashboard", "trend", "--output", tmp_path / "trend") == 0
     assert values(spark.read.parquet(str(tmp_path / "trend"))) == [("Avel, Aland", 31.0, date(2024, 3, 4))]
     assert values(spark.table("by_hand_typed.forecast"), "maxtemp_c") == [-60.0, 36.0]

@@ -10,25 +10,16 @@ from skyledger.plans.load import load_batches
 from skyledger.plans.quality import QualityError
 from skyledger.plans.replay import catch_up
 from skyledger.plans.run import Run
-from skyledger.plans.warehouse import ALERTS, COMPARISON, INCREMENTAL_MODELS, MODELS, build_models
-from skyledger.schemas import KINDS
+from skyledger.plans.warehouse import ALERTS, COMPARISON, INCREMENTAL_MODELS, build_models
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.documents import latest_deliveries
 from skyledger.sources.lake import Lake
 from tests.stops import Stopped, stop_after_commit, stop_before_commit
-from tests.support import assert_same_rows, day, staged, values
+from tests.support import assert_same_tables, day, staged, values
 
 START, END = date(2024, 3, 4), date(2024, 3, 8)
 
 
-def assert_same_tables(found, expected, kinds=KINDS, models=MODELS):
-    tables = [(found.base(kind), expected.base(kind)) for kind in kinds]
-    for pair in tables + [(model.table(found), model.table(expected)) for model in models]:
-        left, right = (table.read().drop("load_dt", "load_process_dt") for table in pair)
-        assert left.columns == right.columns
-        assert_same_rows(left.collect(), right.collect())
-
-
 @pytest.fixture(scope="module")
 def documents(spark, odd_folder):
     return latest_deliveries(Dataset(spark, odd_folder).documents(), days_through(START, END))

@@ -16,6 +16,12 @@ SQL = {
 
 FULLY_ORDERED = ("dashboard_temperature_trend", "dashboard_fluctuation", "dashboard_warmest_recent", "alert_message")
 
+# Orders that leave ties open.
+SORT_KEYS = {
+    "alerts_since": lambda row: (row.location_id, row.date),
+    "dashboard_heat_days": lambda row: -row.heat_alert_days,
+}
+
 # The queries that must give rows, or take another way, when there is no data at all.
 ON_EMPTY_TABLES = (
     "alert_message",
@@ -23,6 +29,7 @@ ON_EMPTY_TABLES = (
     "backfill_run",
     "base_quality_suite",
     "extract_by_config",
+    "layout_change_run",
     "load_one_day",
     "replay_alerts_by_day",
     "source_freshness",
@@ -59,4 +66,5 @@ def test_query_matches_its_sql(results, folders, tables, name):
     expected = duck(folders[tables]).execute(SQL[name])
     assert columns == [column[0] for column in expected.description]
     assert_same_rows(rows, expected.fetchall(), in_order=name in FULLY_ORDERED)
+    assert name not in SORT_KEYS or rows == sorted(rows, key=SORT_KEYS[name])
     assert rows or tables != "odd", "the awkward tables should give every query something to find"
