@@ -5,6 +5,8 @@ return the columns of ``docs``, unchanged. Nulls, repeated rows and empty tables
 describe.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm.decontamination import decontaminate
@@ -12,9 +14,11 @@ from skyledger.llm.jaccard import drop_near_duplicates
 from skyledger.llm.language import train_language_identifier
 from skyledger.llm.mixing import mix_sources
 from skyledger.llm.queries import MIX_MAX_COPIES, MIX_SHARE, rotating_weights, store_tokens
-from skyledger.runtime import materialize
+from skyledger.runtime import build_session, materialize
 from skyledger.sources.dataset import Dataset
 
+TOKENS_SETTING = "spark.skyledger.tokens.dir"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages in ``lang``, and drop the texts that fit none of them, are null or have no letter."""
@@ -39,9 +43,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Store every row's token ids, and return each row's place and checksum as read back from the files.
 
-    They go to the new folder that ``spark.skyledger.tokens.dir`` names, or else to scratch space.
+    They go to the new folder that ``TOKENS_SETTING`` names, or else to scratch space.
     """
-    return store_tokens(docs, spark.conf.get("spark.skyledger.tokens.dir", None))
+    return store_tokens(docs, spark.conf.get(TOKENS_SETTING, None))
 
 
 STAGES = [
@@ -59,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into token files.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token files")
+    args = parser.parse_args()
+    run(build_session(settings={TOKENS_SETTING: args.output}), args.data).selectExpr("count(*)", "sum(n_tokens)").show()
+
+
+if __name__ == "__main__":
+    main()
