@@ -10,6 +10,7 @@ out on its way.
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -29,46 +30,54 @@ Bundle = dict[str, np.ndarray]
 Deal = Callable[[list[Bundle], int], Iterable[tuple[int, Bundle]]]
 
 
-def exchange(
-    rows: DataFrame,
-    produce: Callable[[pa.RecordBatch], Iterable[Bundle]],
-    deal: Deal,
-    finish: Callable[[list[Bundle]], Iterable[pa.RecordBatch]],
-    schema: str,
-    shards: int,
-    fan_out: int = FAN_OUT,
-) -> DataFrame:
-    """Turn ``rows`` into records, bring equal keys together in one of at least ``shards``, and finish each shard.
+@dataclass(frozen=True)
+class Route:
+    """The way of records to at least ``shards`` shards.
 
     ``deal(bundles, count)`` combines records and returns a bundle for each value of ``key % count``.
     """
-    passes = max(math.ceil(math.log(shards, fan_out)), 1)
-    digit = math.ceil(shards ** (1 / passes))
-    counts = [digit**step for step in range(1, passes + 1)]
-    tasks = tasks_for(rows.sparkSession, counts[-1], SHARDS_PER_TASK)
 
-    def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _dealt((bundle for batch in batches for bundle in produce(batch)), deal, counts[0])
+    deal: Deal
+    shards: int
+    fan_out: int = FAN_OUT
+
+    @property
+    def counts(self) -> list[int]:
+        """The number of shards after each pass. Each divides the next."""
+        passes = max(math.ceil(math.log(self.shards, self.fan_out)), 1)
+        digit = math.ceil(self.shards ** (1 / passes))
+        return [digit**step for step in range(1, passes + 1)]
+
+    def send(self, bundles: Iterable[Bundle]) -> Iterator[pa.RecordBatch]:
+        """Inside a task, make the first pass. The result has the columns ``BUNDLE_ROWS``."""
+        return _dealt(bundles, self.deal, self.counts[0])
+
+
+def receive(
+    sent: DataFrame, route: Route, finish: Callable[[list[Bundle]], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Make the other passes for what was ``sent``, and ``finish`` the bundles of each shard."""
+    shards = route.counts[-1]
+    tasks = tasks_for(sent.sparkSession, shards, SHARDS_PER_TASK)
 
     def next_pass(count: int) -> Callable:
         def redeal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _dealt(_received(batches), deal, count)
+            return _dealt(_unpacked(batches), route.deal, count)
 
         return redeal
 
     def last_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from finish(list(_received(batches)))
+        yield from finish(list(_unpacked(batches)))
 
     def grouped(bundles: DataFrame, count: int) -> GroupedData:
         """As many groups as there are final shards, each with a part of one of the ``count`` shards so far."""
-        part = F.pmod(F.hash("bundle"), F.lit(counts[-1] // count))
+        part = F.pmod(F.hash("bundle"), F.lit(shards // count))
         parts = bundles.withColumn("shard", F.col("shard") + count * part)
         return parts.repartitionById(tasks, "shard").groupBy("shard")
 
-    bundles = rows.mapInArrow(first_pass, BUNDLE_ROWS)
-    for count, finer in pairwise(counts):
-        bundles = grouped(bundles, count).applyInArrow(next_pass(finer), BUNDLE_ROWS)
-    return grouped(bundles, counts[-1]).applyInArrow(last_pass, schema)
+    for count, finer in pairwise(route.counts):
+        sent = grouped(sent, count).applyInArrow(next_pass(finer), BUNDLE_ROWS)
+    return grouped(sent, shards).applyInArrow(last_pass, schema)
 
 
 def joined(bundles: list[Bundle]) -> Bundle:
@@ -115,7 +124,7 @@ def _pack(bundle: Bundle, compressor: zstandard.ZstdCompressor) -> bytes:
     return pickle.dumps(stored)
 
 
-def _received(batches: Iterator[pa.RecordBatch]) -> Iterator[Bundle]:
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Bundle]:
     decompressor = zstandard.ZstdDecompressor()
 
     def restore(dtype: str, compressed: list[bytes]) -> np.ndarray:

@@ -85,7 +85,7 @@ def _group(docs: DataFrame, words: int, scheme: PrefixScheme) -> DataFrame:
         nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
         shared = shared_shingles(docs, words, nodes.agg(F.sum("size")).first()[0] or 0)
-        components = _components(_ordered_sets(materialize(shared), nodes, scheme.percent), scheme)
+        components = _components(_ordered_sets(shared, nodes, scheme.percent), scheme)
 
     linked = nodes.join(components, "node")
     names = linked.groupBy("component").agg(F.min("first_id").alias("least_id"))
@@ -101,9 +101,8 @@ def _ordered_sets(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFram
     def shares_enough(tokens: str) -> Column:
         return F.size(tokens).cast("long") * 100 >= F.col("size") * percent
 
-    sets = shared.groupBy(*DIGEST).agg(F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("tokens"))
-    sets = materialize(sets.join(nodes, DIGEST).where(shares_enough("tokens")).select("node", "size", "tokens"))
-    postings = sets.select("node", "size", F.explode("tokens").alias("token"))
+    sets = materialize(shared.join(nodes, DIGEST).where(shares_enough("shingles")).select("node", "size", "shingles"))
+    postings = sets.select("node", "size", F.explode("shingles").alias("token"))
 
     frequencies = postings.groupBy("token").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
     ranked = join_lookup(postings, frequencies, ["token"]).groupBy("node", "size")

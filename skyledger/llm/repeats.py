@@ -14,6 +14,7 @@ suffixes, which are sharded by all their bytes. That only changes where strings
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import merge_spans, offsets_of, owners_of, ranges, run_starts, struct_lists
 from skyledger.llm.columns import boxed, unboxed
-from skyledger.llm.exchange import FAN_OUT, Bundle, by_shard, exchange, joined
+from skyledger.llm.exchange import BUNDLE_ROWS, FAN_OUT, Bundle, Route, by_shard, joined, receive
 from skyledger.llm.phrases import Parsing, hash_at
 from skyledger.llm.texts import Texts, as_bytes
 from skyledger.operators.joins import join_lookup, stack
@@ -73,7 +74,9 @@ def _repeated_spans(texts: DataFrame, parsing: Parsing, shard_bytes: int, fan_ou
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = max(math.ceil(total_bytes / shard_bytes), texts.sparkSession.sparkContext.defaultParallelism)
     search = _Search(parsing, _hot_triggers(texts, parsing, shard_bytes))
-    return exchange(texts, search.produce, search.deal, search.finish, SPANS, shards, fan_out)
+    route = Route(search.deal, shards, fan_out)
+    sent = texts.mapInArrow(lambda batches: route.send(chain.from_iterable(map(search.produce, batches))), BUNDLE_ROWS)
+    return receive(sent, route, search.finish, SPANS)
 
 
 def _hot_triggers(texts: DataFrame, parsing: Parsing, shard_bytes: int) -> np.ndarray:

@@ -13,8 +13,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 
-from skyledger.llm.arrays import distinct, hash_windows, is_repeated, mix, offsets_of, owners_of, run_starts
-from skyledger.llm.exchange import Bundle, by_shard, exchange, joined
+from skyledger.llm.arrays import distinct, hash_windows, is_repeated, offsets_of, run_starts
+from skyledger.llm.exchange import BUNDLE_ROWS, Bundle, Route, by_shard, joined, receive
 from skyledger.llm.texts import NOT_WHITESPACE, Texts, as_bytes, per_text
 
 SHARD_SHINGLES = 2_000_000
@@ -31,20 +31,24 @@ def describe_set(text: Column, words: int) -> Column:
 
 
 def shared_shingles(docs: DataFrame, words: int, total: int) -> DataFrame:
-    """Of about ``total`` shingles, those that two different sets have: lists of ``shingles`` by set digest.
+    """For each set, by its digest, the ``shingles`` that another set has too. All sets together have about ``total``.
 
-    A set can have many rows, and a shingle may be listed twice. Most shingles are one set's own and end here,
-    without ever having been a Spark row.
+    Shingles first meet by value, where most turn out to be one set's own and end without ever having been a Spark
+    row. The others then meet by set.
     """
+    shards = max(math.ceil(total / SHARD_SHINGLES), docs.sparkSession.sparkContext.defaultParallelism)
+    by_shingle, by_set = Route(_deal_by_shingle, shards), Route(_deal_by_set, shards)
 
-    def produce(batch: pa.RecordBatch) -> Iterator[Bundle]:
-        for _, texts in Texts.of(batch["text"]).blocks():
-            sets = _shingle_sets(texts, words)
-            yield sets | {"is_shared": np.zeros(len(sets["shingle"]), bool)}
+    def produce(batches: Iterator[pa.RecordBatch]) -> Iterator[Bundle]:
+        for batch in batches:
+            for _, texts in Texts.of(batch["text"]).blocks():
+                sets = _shingle_sets(texts, words)
+                yield sets | {"is_shared": np.zeros(len(sets["shingle"]), bool)}
 
-    shards = max(math.ceil(total / SHARD_SHINGLES), docs.sparkSession.sparkContext.defaultParallelism)
     texts = docs.select(as_bytes("text").alias("text"))
-    return exchange(texts, produce, _deal, _finish, "high long, low long, shingles array<long>", shards)
+    sent = texts.mapInArrow(lambda batches: by_shingle.send(produce(batches)), BUNDLE_ROWS)
+    sent = receive(sent, by_shingle, lambda bundles: by_set.send([_only_shared(bundles)]), BUNDLE_ROWS)
+    return receive(sent, by_set, _as_lists, "high long, low long, shingles array<long>")
 
 
 def _shingle_sets(texts: Texts, width: int) -> Bundle:
@@ -66,6 +70,22 @@ def _shingle_sets(texts: Texts, width: int) -> Bundle:
     return {"high": digests[::2].copy(), "low": digests[1::2].copy(), "size": sizes, "shingle": np.concatenate(sets)}
 
 
+def _set_numbers(sets: Bundle) -> np.ndarray:
+    """For each posting, one row of ``sets`` that has its set's digest; the same row for all copies."""
+    by_digest = np.lexsort((sets["low"], sets["high"]))
+    is_first = run_starts(sets["high"][by_digest], sets["low"][by_digest])
+    number = np.empty_like(by_digest)
+    number[by_digest] = by_digest[is_first][np.cumsum(is_first) - 1]
+    return np.repeat(number, sets["size"])
+
+
+def _postings(sets: Bundle, owner: np.ndarray, rows: np.ndarray, *columns: str) -> Bundle:
+    """A bundle of some ``columns`` of the postings ``rows``. Each run of one ``owner`` becomes a row of its sets."""
+    firsts = np.flatnonzero(run_starts(owner[rows]))
+    digests = {name: sets[name][owner[rows[firsts]]] for name in ("high", "low")}
+    return digests | {"size": np.diff(firsts, append=len(rows))} | {name: sets[name][rows] for name in columns}
+
+
 def _compare(bundles: list[Bundle]) -> tuple[Bundle, np.ndarray, np.ndarray, np.ndarray]:
     """Join bundles and mark the shingles that they show to be shared.
 
@@ -73,37 +93,42 @@ def _compare(bundles: list[Bundle]) -> tuple[Bundle, np.ndarray, np.ndarray, np.
     first of their shingle.
     """
     sets = joined(bundles)
-    owner, shingle = owners_of(sets["size"]), sets["shingle"]
-    by_digest = np.lexsort((sets["low"], sets["high"]))
-    number = np.empty_like(by_digest)
-    number[by_digest] = np.cumsum(run_starts(sets["high"][by_digest], sets["low"][by_digest]))
-
+    owner, shingle = _set_numbers(sets), sets["shingle"]
     rows = np.flatnonzero(is_repeated(shingle))
-    rows = rows[np.lexsort((~sets["is_shared"][rows], number[owner[rows]], shingle[rows]))]
+    rows = rows[np.lexsort((~sets["is_shared"][rows], owner[rows], shingle[rows]))]
     is_original = np.ones(len(shingle), bool)
-    is_original[rows] = run_starts(shingle[rows], number[owner[rows]])
+    is_original[rows] = run_starts(shingle[rows], owner[rows])
     rows = rows[is_original[rows]]
     follows = ~run_starts(shingle[rows])
     sets["is_shared"][rows[follows | np.roll(follows, -1)]] = True
     return sets, owner, is_original, rows[follows]
 
 
-def _deal(bundles: list[Bundle], shards: int) -> Iterator[tuple[int, Bundle]]:
+def _deal_by_shingle(bundles: list[Bundle], shards: int) -> Iterator[tuple[int, Bundle]]:
     """One posting of each shingle goes to the shingle's shard. The others are known to be shared, and scatter."""
     sets, owner, is_original, followers = _compare(bundles)
     keys, originals = sets["shingle"].copy(), np.flatnonzero(is_original)
-    keys[followers] = mix(sets["low"].view(np.uint64))[owner[followers]]
+    keys[followers] = sets["low"].view(np.uint64)[owner[followers]]
     for shard, part in by_shard(keys[originals], shards):
-        rows = originals[part]
-        firsts = np.flatnonzero(run_starts(owner[rows]))
-        postings = {name: sets[name][rows] for name in ("shingle", "is_shared")}
-        digests = {name: sets[name][owner[rows[firsts]]] for name in ("high", "low")}
-        yield shard, digests | postings | {"size": np.diff(firsts, append=len(rows))}
+        yield shard, _postings(sets, owner, originals[part], "shingle", "is_shared")
 
 
-def _finish(bundles: list[Bundle]) -> Iterator[pa.RecordBatch]:
+def _only_shared(bundles: list[Bundle]) -> Bundle:
     sets, owner, is_original, _ = _compare(bundles)
-    rows = np.flatnonzero(is_original & sets["is_shared"])
-    owners, sizes = np.unique(owner[rows], return_counts=True)
-    shingles = pa.ListArray.from_arrays(offsets_of(sizes), sets["shingle"][rows].view(np.int64))
-    yield pa.record_batch({"high": sets["high"][owners], "low": sets["low"][owners], "shingles": shingles})
+    return _postings(sets, owner, np.flatnonzero(is_original & sets["is_shared"]), "shingle")
+
+
+def _deal_by_set(bundles: list[Bundle], shards: int) -> Iterator[tuple[int, Bundle]]:
+    """Each set once, with each of its shingles once."""
+    sets = joined(bundles)
+    owner = _set_numbers(sets)
+    rows = np.lexsort((sets["shingle"], owner))
+    rows = rows[run_starts(owner[rows], sets["shingle"][rows])]
+    for shard, part in by_shard(sets["low"].view(np.uint64)[owner[rows]], shards):
+        yield shard, _postings(sets, owner, rows[part], "shingle")
+
+
+def _as_lists(bundles: list[Bundle]) -> Iterator[pa.RecordBatch]:
+    for _, sets in _deal_by_set(bundles, 1):
+        shingles = pa.ListArray.from_arrays(offsets_of(sets["size"]), sets["shingle"].view(np.int64))
+        yield pa.record_batch({"high": sets["high"], "low": sets["low"], "shingles": shingles})
