@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from skyledger.runtime import tasks_for
 
 FAN_OUT = 256
-GATHERED_BYTES = 32 << 20
+GATHERED_BYTES = 12 << 20
 SHARDS_PER_TASK = 2
 BUNDLE_ROWS = "shard int, bundle binary"
 
