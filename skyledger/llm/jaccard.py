@@ -29,6 +29,7 @@ from skyledger.runtime import materialize, releasing_shuffles
 SHINGLE_WORDS = 5
 TOKENS_AT_ONCE = 1 << 19
 SKETCH_LONGS = 16
+TILE_ROWS = 128
 # Once this few comparisons are left for each open posting, making them all is cheaper than another trial.
 CHEAP_COMPARISONS = 64
 
@@ -204,7 +205,7 @@ def _remaining_pairs(undecided: DataFrame, sets: DataFrame, percent: int) -> Dat
     rows = materialize(join_lookup(undecided.drop("members", "hub", "probe"), sketches, ["node"]))
     fields = F.struct("node", "size", "reach", "component", "own", "sketch", "outsider")
     outsiders = rows.where("outsider").select("signature", fields.alias("x"))
-    pairs = join_many_to_many(outsiders, rows.select("signature", fields.alias("y")), ["signature"])
+    pairs = join_many_to_many(outsiders, rows.select("signature", fields.alias("y")), ["signature"], TILE_ROWS)
 
     x, y = F.col("x"), F.col("y")
     differing = sum(F.bit_count(x["sketch"][part].bitwiseXOR(y["sketch"][part])) for part in range(SKETCH_LONGS))
