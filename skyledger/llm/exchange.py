@@ -26,6 +26,13 @@ GATHERED_BYTES = 12 << 20
 SHARDS_PER_TASK = 2
 BUNDLE_ROWS = "shard int, bundle binary"
 
+# What a task combines depends on the order of its input. Should a repeated task ever send other bundles than the
+# lost one did, these settings have Spark notice and run all receivers again.
+SAFE_RETRIES = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
+
 Bundle = dict[str, np.ndarray]
 Deal = Callable[[list[Bundle], int], Iterable[tuple[int, Bundle]]]
 
@@ -56,7 +63,10 @@ class Route:
 def receive(
     sent: DataFrame, route: Route, finish: Callable[[list[Bundle]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Make the other passes for what was ``sent``, and ``finish`` the bundles of each shard."""
+    """Make the other passes for what was ``sent``, and ``finish`` the bundles of each shard.
+
+    Bundles arrive in a fixed order, so a repeated task does the same. Evaluate the result under ``SAFE_RETRIES``.
+    """
     shards = route.counts[-1]
     tasks = tasks_for(sent.sparkSession, shards, SHARDS_PER_TASK)
 
@@ -73,7 +83,7 @@ def receive(
         """As many groups as there are final shards, each with a part of one of the ``count`` shards so far."""
         part = F.pmod(F.hash("bundle"), F.lit(shards // count))
         parts = bundles.withColumn("shard", F.col("shard") + count * part)
-        return parts.repartitionById(tasks, "shard").groupBy("shard")
+        return parts.repartitionById(tasks, "shard").sortWithinPartitions("shard", "bundle").groupBy("shard")
 
     for count, finer in pairwise(route.counts):
         sent = grouped(sent, count).applyInArrow(next_pass(finer), BUNDLE_ROWS)

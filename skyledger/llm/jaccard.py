@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import owners_of, slices_up_to
 from skyledger.llm.columns import boxed, null_safe_key, unboxed
+from skyledger.llm.exchange import SAFE_RETRIES
 from skyledger.llm.prefixes import PrefixScheme
 from skyledger.llm.shingles import describe_set, shared_shingles
 from skyledger.operators.components import connected_components
 from skyledger.operators.joins import join_lookup, join_many_to_many, stack
-from skyledger.runtime import materialize, releasing_shuffles
+from skyledger.runtime import materialize, releasing_shuffles, session_settings
 
 SHINGLE_WORDS = 5
 TOKENS_AT_ONCE = 1 << 19
@@ -78,7 +79,7 @@ def _group(docs: DataFrame, words: int, scheme: PrefixScheme) -> DataFrame:
     """Each row's ``doc_id``, ``text_key``, set ``size``, ``group`` number and ``component_id``."""
     if words < 1 or not 0 < scheme.percent <= 100:
         raise ValueError("needs words >= 1 and 0 < percent <= 100")
-    with releasing_shuffles(docs.sparkSession):
+    with releasing_shuffles(docs.sparkSession), session_settings(docs.sparkSession, SAFE_RETRIES):
         described = describe_set(F.col("text"), words).alias("set")
         members = docs.select("doc_id", F.xxhash64("text").alias("text_key"), described)
         members = materialize(members.select("doc_id", "text_key", "set.*"))
