@@ -11,7 +11,9 @@ different components are examined. No link between components is ever skipped.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,32 @@ CHEAP_COMPARISONS = 64
 DIGEST = ["high", "low"]
 
 
+class SimilarPairs(NamedTuple):
+    """Each row's ``doc_id`` and ``representative``, and the links as ``left_id``, ``right_id`` and ``similarity``."""
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def similar_pairs(docs: DataFrame, words: int = SHINGLE_WORDS, scheme: PrefixScheme = PrefixScheme()) -> SimilarPairs:
+    """The whole join: every link between two different sets, once, on the terms of ``near_duplicate_groups``.
+
+    Documents with the same set are represented by their least id, and those without words by their own. The
+    result grows with the square of a crowd of near copies, so ask for the groups if they are all that is needed.
+    """
+    with _exchanging(docs):
+        members, nodes, sets = _shingled(docs, words, scheme)
+        candidates = _remaining_pairs(_undecided(_postings(sets, scheme), 0), sets, scheme.percent)
+    links = _verified(candidates, sets, scheme.percent)
+    for end in "ab":
+        links = join_lookup(links, nodes.selectExpr(f"node AS {end}", f"first_id AS id_{end}"), [end])
+    ends = F.array_sort(F.array("id_a", "id_b"))
+    ids = ends[0].alias("left_id"), ends[1].alias("right_id")
+    members = join_lookup(members, nodes.drop("size"), DIGEST, "left")
+    representative = F.coalesce("first_id", "doc_id").alias("representative")
+    return SimilarPairs(members.select("doc_id", representative), links.select(*ids, "similarity"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, words: int = SHINGLE_WORDS, scheme: PrefixScheme = PrefixScheme()
 ) -> DataFrame:
@@ -77,17 +105,9 @@ def drop_near_duplicates(
 
 def _group(docs: DataFrame, words: int, scheme: PrefixScheme) -> DataFrame:
     """Each row's ``doc_id``, ``text_key``, set ``size``, ``group`` number and ``component_id``."""
-    if words < 1 or not 0 < scheme.percent <= 100:
-        raise ValueError("needs words >= 1 and 0 < percent <= 100")
-    with releasing_shuffles(docs.sparkSession), session_settings(docs.sparkSession, SAFE_RETRIES):
-        described = describe_set(F.col("text"), words).alias("set")
-        members = docs.select("doc_id", F.xxhash64("text").alias("text_key"), described)
-        members = materialize(members.select("doc_id", "text_key", "set.*"))
-        nodes = members.where(F.col("size") > 0).groupBy(*DIGEST, "size").agg(F.min("doc_id").alias("first_id"))
-        nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
-
-        shared = shared_shingles(docs, words, nodes.agg(F.sum("size")).first()[0] or 0)
-        components = _components(_ordered_sets(shared, nodes, scheme.percent), scheme)
+    with _exchanging(docs):
+        members, nodes, sets = _shingled(docs, words, scheme)
+        components = _components(sets, scheme)
 
     linked = nodes.join(components, "node")
     names = linked.groupBy("component").agg(F.min("first_id").alias("least_id"))
@@ -97,6 +117,25 @@ def _group(docs: DataFrame, words: int, scheme: PrefixScheme) -> DataFrame:
     return rows.select("doc_id", "text_key", "size", group.alias("group"), component_id.alias("component_id"))
 
 
+@contextmanager
+def _exchanging(docs: DataFrame) -> Iterator[None]:
+    with releasing_shuffles(docs.sparkSession), session_settings(docs.sparkSession, SAFE_RETRIES):
+        yield
+
+
+def _shingled(docs: DataFrame, words: int, scheme: PrefixScheme) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows with their set's digest, the numbered nodes with their ``first_id``, and the ``_ordered_sets``."""
+    if words < 1 or not 0 < scheme.percent <= 100:
+        raise ValueError("needs words >= 1 and 0 < percent <= 100")
+    described = describe_set(F.col("text"), words).alias("set")
+    members = docs.select("doc_id", F.xxhash64("text").alias("text_key"), described)
+    members = materialize(members.select("doc_id", "text_key", "set.*"))
+    nodes = members.where(F.col("size") > 0).groupBy(*DIGEST, "size").agg(F.min("doc_id").alias("first_id"))
+    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
+    shared = shared_shingles(docs, words, nodes.agg(F.sum("size")).first()[0] or 0)
+    return members, nodes, _ordered_sets(shared, nodes, scheme.percent)
+
+
 def _ordered_sets(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The nodes that share enough to link at all, with their shared ``tokens`` by ascending ``frequencies``."""
 
@@ -113,12 +152,15 @@ def _ordered_sets(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFram
     return materialize(ranked.where(shares_enough("ranked")).select("node", "size", *columns))
 
 
+def _postings(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
+    """The index: a row for each node and signature, with each node as its own ``component``."""
+    rows = sets.mapInArrow(lambda batches: _index(batches, scheme), "signature long, node long, size long, reach long")
+    return materialize(rows).withColumn("component", F.col("node"))
+
+
 def _components(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """Each linked ``node`` and its ``component``."""
-    postings = sets.mapInArrow(
-        lambda batches: _index(batches, scheme), "signature long, node long, size long, reach long"
-    )
-    postings = materialize(postings).withColumn("component", F.col("node"))
+    postings = _postings(sets, scheme)
     components, links, work_before = postings.select("node", "component").limit(0), [], None
 
     for attempt in count():
@@ -128,7 +170,7 @@ def _components(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
             return components
         is_last = work_before is not None and (work <= CHEAP_COMPARISONS * open_postings or 2 * work > work_before)
         pairs = _remaining_pairs(undecided, sets, scheme.percent) if is_last else _trial_pairs(undecided)
-        links.append(materialize(_verified(pairs, sets, scheme.percent)))
+        links.append(materialize(_verified(pairs, sets, scheme.percent).select("a", "b")))
         if not links[-1].isEmpty():
             components = materialize(connected_components(stack(links)))
         if is_last:
@@ -230,5 +272,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         side = sets.select(F.col("node").alias(end), F.struct("size", "tokens").alias(f"set_{end}"))
         pairs = join_lookup(pairs, side, [end])
     common = F.size(F.array_intersect("set_a.tokens", "set_b.tokens")).cast("long")
-    is_similar = common * (100 + percent) >= (F.col("set_a.size") + F.col("set_b.size")) * percent
-    return pairs.where(is_similar).select("a", "b")
+    sizes = F.col("set_a.size") + F.col("set_b.size")
+    similar = pairs.where(common * (100 + percent) >= sizes * percent)
+    return similar.select("a", "b", (common / (sizes - common)).alias("similarity"))

@@ -20,11 +20,13 @@ def bare_words(text: str | None) -> list[bytes]:
     return re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower())
 
 
-def near_duplicate_groups(docs: Docs, words: int = 5, percent: int = 75) -> list[tuple]:
-    sets = []
-    for _, text in docs:
-        found = spaced_words(text)
-        sets.append({tuple(found[at : at + words]) for at in range(max(len(found) - words + 1, bool(found)))})
+def shingles(text: str | None, words: int = 5) -> frozenset[tuple]:
+    found = spaced_words(text)
+    return frozenset(tuple(found[at : at + words]) for at in range(max(len(found) - words + 1, bool(found))))
+
+
+def near_duplicate_groups(docs: Docs, percent: int = 75) -> list[tuple]:
+    sets = [shingles(text) for _, text in docs]
     group = list(range(len(docs)))
     for left, right in combinations(range(len(docs)), 2):
         common = len(sets[left] & sets[right])

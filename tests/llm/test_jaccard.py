@@ -1,11 +1,12 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from skyledger.llm import jaccard
 from skyledger.llm.arrays import mix
-from skyledger.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from skyledger.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from skyledger.llm.prefixes import PrefixScheme
 from tests.llm import brute_force
 from tests.llm.corpora import edited, prose, texts
@@ -57,6 +58,19 @@ def test_families_around_the_threshold_agree_with_brute_force(spark):
     assert_same_rows(found.collect(), expected)
 
 
+def test_the_join_lists_every_link_between_different_sets(spark):
+    docs = [edited(prose(seed % 2, 120), 1 + seed % 7, seed) for seed in range(80)]
+    sets = {}
+    for doc_id, text in enumerate(docs):
+        sets.setdefault(brute_force.shingles(text), doc_id)
+    similarities = ((sets[a], sets[b], len(a & b) / len(a | b)) for a, b in combinations(sets, 2))
+    expected = [pair for pair in similarities if pair[2] >= 0.75]
+
+    members, pairs = similar_pairs(texts(spark, [*docs, docs[0], None]), scheme=PrefixScheme(75, (3, 30)))
+    assert values(pairs) == expected and 100 < len(expected) < 1000
+    assert values(members)[-2:] == [(80, 0), (81, 81)]
+
+
 def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     compared, verify = [], jaccard._verified
 
