@@ -1,20 +1,26 @@
 """Turning texts into token ids with a ready-made tokenizer of the ``tokenizers`` library."""
 
+from array import array
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from skyledger.llm.arrays import offsets_of
 from skyledger.llm.texts import NOT_WHITESPACE, Texts, as_bytes
 
 MAX_CACHED_WORDS = 1_000_000
 WORDS_PER_CALL = 256
 BLOCK_BYTES = 4 << 20
+# For each byte, whether it is a mark that no word, contraction or special token has after a letter.
+PUNCTUATION = bytes(byte in b'.,;:!?)"#$%&*' for byte in range(256))
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, by_word: bool = False) -> DataFrame:
@@ -23,11 +29,15 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, by_word: bool =
     ``ids`` holds little-endian unsigned integers of ``id_bytes`` each: 2 if the vocabulary allows, else 4. A null
     text is empty. Only the machine that starts the job needs ``tokenizer_file``.
 
-    Set ``by_word`` only for tokenizers that drop white space and never look across it. Workers then remember the
-    ids of the words that they meet, which gives the same result several times faster.
+    Set ``by_word`` only for tokenizers that fold case, drop white space, and encode words and punctuation each by
+    itself. Workers then remember the ids of the words that they meet, which gives the same result several times
+    faster.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+    local = Tokenizer.from_str(definition)
+    if by_word and not _goes_by_word(local):
+        raise ValueError(f"{tokenizer_file} doesn't encode word by word")
+    largest_id = max(end_id, *local.get_vocab().values())
     dtype = np.dtype("<u2" if largest_id <= 0xFFFF else "<u4")
     # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
     shared = docs.sparkSession.sparkContext.broadcast((definition, {}))
@@ -47,26 +57,68 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, by_word: bool =
     return texts.mapInArrow(encode, "doc_id long, ids binary").withColumn("id_bytes", F.lit(dtype.itemsize))
 
 
+def _goes_by_word(tokenizer: Tokenizer) -> bool:
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
+    pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(f" Ab,\n{ascii_lowercase}"))
+    return [piece for piece, _ in pieces] == ["ab", ",", ascii_lowercase]
+
+
 def _whole(texts: Texts, tokenizer: Tokenizer, dtype: np.dtype) -> Texts:
     encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.strings())
     return Texts.of(pa.array([np.array(encoding.ids, dtype).tobytes() for encoding in encodings]))
 
 
-def _by_word(texts: Texts, tokenizer: Tokenizer, dtype: np.dtype, known: dict[bytes, bytes]) -> Texts:
+def _plain_words(texts: Texts) -> tuple[Texts, np.ndarray]:
+    """The texts' words, so that "Word," and "word" need encoding only once, and the offsets of each text's words.
+
+    Punctuation after an ASCII letter starts a new word. An initial capital is lowered, unless what follows could be
+    an accent, which might compose with only one of the two forms.
+    """
     words, word_offsets = texts.words(NOT_WHITESPACE)
+    data, firsts = words.data, words.offsets[:-1]
+    capitals = firsts[data[firsts] - ord("A") < 26]
+    data[capitals[data.take(capitals + 1, mode="clip") < 128]] |= 0x20
+
+    marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(PUNCTUATION), bool)[1:]) + 1
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[words.offsets] = is_edge[marks[(data[marks - 1] | 0x20) - ord("a") < 26]] = True
+    edges = np.flatnonzero(is_edge)
+    return Texts(data, edges), np.searchsorted(edges, words.offsets[word_offsets])
+
+
+def _by_word(texts: Texts, tokenizer: Tokenizer, dtype: np.dtype, known: dict[bytes, bytes]) -> Texts:
+    words, word_offsets = _plain_words(texts)
     vocabulary, numbers = words.dictionary()
-    vocabulary = vocabulary.to_arrow().to_numpy(zero_copy_only=False).tolist()
-    if len(known) > MAX_CACHED_WORDS:
-        known.clear()
+    vocabulary = vocabulary.to_arrow().to_numpy(zero_copy_only=False)
 
-    unknown = [word for word in vocabulary if word not in known]
+    found = pa.array(list(map(known.get, vocabulary)), pa.large_binary())
+    unknown, encoded = vocabulary[found.is_null().to_numpy(zero_copy_only=False)].tolist(), []
     for first in range(0, len(unknown), WORDS_PER_CALL):
-        part = unknown[first : first + WORDS_PER_CALL]
-        strings = [word.decode(errors="replace") for word in part]
-        encoding = tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, dtype).tobytes()
-        edges = (np.searchsorted(encoding.word_ids, np.arange(len(part) + 1)) * dtype.itemsize).tolist()
-        known.update(zip(part, (ids[start:end] for start, end in pairwise(edges)), strict=True))
-
-    ids = Texts.of(pa.array([known[word] for word in vocabulary], pa.large_binary()).take(numbers))
+        encoded += _encode_words(unknown[first : first + WORDS_PER_CALL], tokenizer, dtype)
+    ids = Texts.of(pc.replace_with_mask(found, found.is_null(), pa.array(encoded, pa.large_binary())).take(numbers))
+
+    # Frequent words turn up early, so once there is no more room the later ones are not remembered.
+    known.update(islice(zip(unknown, encoded, strict=True), MAX_CACHED_WORDS - len(known)))
     return Texts(ids.data, ids.offsets[word_offsets])
+
+
+def _encode_words(words: list[bytes], tokenizer: Tokenizer, dtype: np.dtype) -> list[bytes]:
+    """Each word's ids. Words of just a to z need no preparing, and go straight to the tokenizer's model."""
+    split, is_plain = tokenizer.model.tokenize, [word.isalpha() and word.islower() for word in words]
+    others = [word for word, plain in zip(words, is_plain, strict=True) if not plain]
+    prepared = iter(_encode_together(others, tokenizer, dtype))
+    return [
+        array(dtype.char, [token.id for token in split(word.decode())]).tobytes() if plain else next(prepared)
+        for word, plain in zip(words, is_plain, strict=True)
+    ]
+
+
+def _encode_together(words: list[bytes], tokenizer: Tokenizer, dtype: np.dtype) -> list[bytes]:
+    """The words are encoded as one text, and the tokens' places in it tell them apart."""
+    strings = [word.decode(errors="replace") for word in words]
+    encoding = tokenizer.encode(" ".join(strings), add_special_tokens=False)
+    word_starts = offsets_of([len(string) + 1 for string in strings])
+    edges = np.searchsorted([start for start, _ in encoding.offsets], word_starts) * dtype.itemsize
+    ids = np.array(encoding.ids, dtype).tobytes()
+    return [ids[start:end] for start, end in pairwise(edges.tolist())]

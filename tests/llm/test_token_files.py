@@ -1,8 +1,11 @@
+import random
+
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
+from skyledger.llm import tokenizing
 from skyledger.llm.rans import Coder
 from skyledger.llm.token_files import read_token_files, read_token_range, write_token_files
 from skyledger.llm.tokenizing import tokenize
@@ -61,3 +64,19 @@ def test_a_corpus_reads_back_whole_and_by_range(spark, tmp_path, tokenizer_dir,
     assert pieces[0][0] == 1234 and b"".join(piece for _, piece in pieces) == corpus[1234:25_000].tobytes()
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(tokens.limit(0), str(tmp_path))
+
+
+def test_going_by_word_changes_no_id(spark, tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(tokenizing, "MAX_CACHED_WORDS", 50)
+    monkeypatch.setattr(tokenizing, "BLOCK_BYTES", 5000)
+    draw, file = random.Random(0), str(tokenizer_dir / "word_bpe_49k.json")
+    pieces = [*"  \t\n\x1c\xa0aaJSİΣ\u030c\u0301🙂1.,;!')@`<", "<|endoftext|>", "<|ENDOFTEXT|>", "'ll"]
+    docs = ["".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(5000)]
+    expected = [[*encoding.ids, 1] for encoding in map(Tokenizer.from_file(file).encode, docs)]
+    found = values(tokenize(texts(spark, docs), file, 1, by_word=True), "doc_id", "ids")
+    assert [np.frombuffer(ids, "<u2").tolist() for _, ids in found] == expected
+
+
+def test_a_tokenizer_that_keeps_spaces_cannot_go_by_word(spark, tokenizer_dir):
+    with pytest.raises(ValueError, match="word by word"):
+        tokenize(texts(spark, []), str(tokenizer_dir / "byte_bpe_50k.json"), 1, by_word=True)
