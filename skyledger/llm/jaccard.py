@@ -24,6 +24,7 @@ from skyledger.llm.arrays import owners_of, slices_up_to
 from skyledger.llm.columns import boxed, null_safe_key, unboxed
 from skyledger.llm.exchange import SAFE_RETRIES
 from skyledger.llm.prefixes import PrefixScheme
+from skyledger.llm.removal import without_keys
 from skyledger.llm.shingles import describe_set, shared_shingles
 from skyledger.operators.components import connected_components
 from skyledger.operators.joins import join_lookup, join_many_to_many, stack
@@ -95,7 +96,7 @@ def drop_near_duplicates(
     affected = materialize(members.where(~stays | (F.col("rows") > 1)).select(*keys, stays.alias("stays")))
 
     rows = boxed(docs, id_key=null_safe_key(F.col("doc_id")), text_key=F.xxhash64("text"))
-    kept = rows.join(affected, keys, "left_anti")
+    kept = without_keys(rows, affected, keys)
     repeated = affected.where("stays")
     if not repeated.isEmpty():
         once = rows.join(repeated, keys, "left_semi").groupBy(*keys)
