@@ -41,10 +41,12 @@ def heat_days(statistics: DataFrame, above_c: float = THRESHOLDS.heat_c) -> Data
 
 
 def week_over_week(statistics: DataFrame) -> DataFrame:
-    """The change of each location's weekly mean against the last earlier week that has statistics."""
-    weekly = statistics.groupBy("location_id", week_start("date_range_start").alias("week")).agg(
-        round2(F.avg("avg_temp_c")).alias("weekly_avg_temp")
-    )
+    """The change of each location's weekly mean against the last earlier week that has statistics.
+
+    A location has one row of statistics for each run at most, so one shuffle by location serves both steps.
+    """
+    weeks = statistics.repartition("location_id").groupBy("location_id", week_start("date_range_start").alias("week"))
+    weekly = weeks.agg(round2(F.avg("avg_temp_c")).alias("weekly_avg_temp"))
     previous = F.lag("weekly_avg_temp").over(Window.partitionBy("location_id").orderBy("week"))
     return (
         weekly.withColumn("prev_week_temp", previous)

@@ -77,6 +77,11 @@ def test_a_panel_bounds_its_scan(spark, odd_folder, name, bound):
         assert bound in final_plan(QUERIES[name](spark, odd_folder))
 
 
+def test_weekly_means_and_their_lag_share_one_shuffle(spark, odd_folder):
+    plan = final_plan(QUERIES["dashboard_week_over_week"](spark, odd_folder))
+    assert plan.count("Exchange hashpartitioning") == 2 and "maxtemp_c" not in plan
+
+
 def test_the_message_scans_only_from_its_date_on(spark, odd_folder):
     with settings(spark, WHOLE_PLANS), mock.patch.object(numbering, "materialize", wraps=materialize) as stored:
         QUERIES["alert_message"](spark, odd_folder)
