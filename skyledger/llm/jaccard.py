@@ -55,8 +55,7 @@ def similar_pairs(docs: DataFrame, words: int = SHINGLE_WORDS, scheme: PrefixSch
     """
     with _exchanging(docs):
         members, nodes, sets = _shingled(docs, words, scheme)
-        candidates = _remaining_pairs(_undecided(_postings(sets, scheme), 0), sets, scheme.percent)
-    links = _verified(candidates, sets, scheme.percent)
+        links = _all_links(sets, scheme)
     for end in "ab":
         links = join_lookup(links, nodes.selectExpr(f"node AS {end}", f"first_id AS id_{end}"), [end])
     ends = F.array_sort(F.array("id_a", "id_b"))
@@ -79,6 +78,26 @@ def near_duplicate_groups(
     return _group(docs, words, scheme).select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
 
+def count_links(docs: DataFrame, words: int = SHINGLE_WORDS, scheme: PrefixScheme = PrefixScheme()) -> DataFrame:
+    """The ``near_duplicate_groups`` with ``n_links``: how many other rows each row links with directly.
+
+    Copies and repeated rows each count, without being paired, and a row without words has no link. Every link
+    between different sets is found, so this costs as much as ``similar_pairs``.
+    """
+    with _exchanging(docs):
+        members, nodes, sets = _shingled(docs, words, scheme)
+        links = materialize(_all_links(sets, scheme).select("a", "b"))
+        components = materialize(connected_components(links))
+
+    nodes = materialize(nodes.join(members.groupBy(*DIGEST).agg(F.count("*").alias("copies")), DIGEST))
+    ends = stack([links.toDF("node", "other"), links.toDF("other", "node")])
+    partners = join_lookup(ends, nodes.selectExpr("node AS other", "copies"), ["other"])
+    nodes = nodes.join(partners.groupBy("node").agg(F.sum("copies").alias("partners")), "node", "left")
+    n_links = (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("partners")).alias("n_links")
+    rows = _in_groups(members, nodes, components, n_links)
+    return rows.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links")
+
+
 def drop_near_duplicates(
     docs: DataFrame, words: int = SHINGLE_WORDS, scheme: PrefixScheme = PrefixScheme()
 ) -> DataFrame:
@@ -105,17 +124,20 @@ def drop_near_duplicates(
 
 
 def _group(docs: DataFrame, words: int, scheme: PrefixScheme) -> DataFrame:
-    """Each row's ``doc_id``, ``text_key``, set ``size``, ``group`` number and ``component_id``."""
     with _exchanging(docs):
         members, nodes, sets = _shingled(docs, words, scheme)
         components = _components(sets, scheme)
+    return _in_groups(members, nodes, components)
+
 
+def _in_groups(members: DataFrame, nodes: DataFrame, components: DataFrame, *more: Column) -> DataFrame:
+    """Each row's ``doc_id``, ``text_key``, set ``size``, ``group``, ``component_id``, and ``more`` about its node."""
     linked = nodes.join(components, "node")
     names = linked.groupBy("component").agg(F.min("first_id").alias("least_id"))
     linked = join_lookup(linked, names, ["component"]).select("node", "component", "least_id")
     rows = join_lookup(members, nodes.drop("size").join(linked, "node", "left"), DIGEST, "left")
     group, component_id = F.coalesce("component", "node"), F.coalesce("least_id", "first_id", "doc_id")
-    return rows.select("doc_id", "text_key", "size", group.alias("group"), component_id.alias("component_id"))
+    return rows.select("doc_id", "text_key", "size", group.alias("group"), component_id.alias("component_id"), *more)
 
 
 @contextmanager
@@ -159,6 +181,12 @@ def _postings(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
     return materialize(rows).withColumn("component", F.col("node"))
 
 
+def _all_links(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
+    """Every link between two nodes ``a`` and ``b``, once, with its ``similarity``."""
+    candidates = _remaining_pairs(_undecided(_postings(sets, scheme), 0), sets, scheme.percent)
+    return _verified(candidates, sets, scheme.percent)
+
+
 def _components(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """Each linked ``node`` and its ``component``."""
     postings = _postings(sets, scheme)

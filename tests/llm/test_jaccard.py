@@ -6,7 +6,7 @@ import pytest
 
 from skyledger.llm import jaccard
 from skyledger.llm.arrays import mix
-from skyledger.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from skyledger.llm.jaccard import count_links, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from skyledger.llm.prefixes import PrefixScheme
 from tests.llm import brute_force
 from tests.llm.corpora import edited, prose, texts
@@ -71,6 +71,21 @@ def test_the_join_lists_every_link_between_different_sets(spark):
     assert values(members)[-2:] == [(80, 0), (81, 81)]
 
 
+def test_links_are_counted_with_copies_and_repeated_rows(spark):
+    docs = list(enumerate(edited(prose(seed % 2, 120), 1 + seed % 7, seed) for seed in range(60)))
+    docs += [docs[0], (70, docs[0][1].upper()), (71, docs[7][1]), (72, None), (73, ""), (74, ""), (75, "a"), (76, "A")]
+    sets = [brute_force.shingles(text) for _, text in docs]
+    links = [sum(100 * len(a & b) >= 75 * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    assert max(links) > 5 and links[-5:] == [0, 0, 0, 1, 1]
+
+    expected = [(*row, n) for row, n in zip(brute_force.near_duplicate_groups(docs), links, strict=True)]
+    assert_same_rows(count_links(texts(spark, docs), scheme=PrefixScheme(75, (3, 12))).collect(), expected)
+
+
+def test_an_empty_corpus_has_no_links_to_count(spark):
+    assert count_links(texts(spark, ["a"]).limit(0)).isEmpty()
+
+
 def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     compared, verify = [], jaccard._verified
 
