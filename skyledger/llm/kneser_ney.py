@@ -1,16 +1,55 @@
 """An interpolated Kneser-Ney model of character 4-grams, held in sorted hash arrays.
 
+Spark works out the smoothing from all counts. A model can then be built from any part of the n-grams: those
+that it holds keep their exact discounted probability, and the share of the others goes to the order below.
+
 An n-gram is an unsigned 64-bit number with 16 bits for each symbol, the oldest lowest.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import mix
+from skyledger.operators.joins import join_lookup, stack
+from skyledger.runtime import materialize
 
 ORDER = 4
 SYMBOL_BITS = 16
+ORDERS = range(ORDER, 0, -1)
+
+
+def smoothing_statistics(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From how often each 4-gram ``ngram`` is ``seen`` by the model that ``keys`` name, the n-grams of every ``order``.
+
+    At lower orders ``seen`` counts in how many ways an n-gram is continued to the left, not how often it occurs.
+    Each row also has its context's ``total``, its order's ``discount``, and the ``share`` of the text that it ends.
+    """
+    seen, ngram = F.col("seen"), F.col("ngram")
+    level, levels = counts.select(*keys, "ngram", "seen", seen.alias("occurrences")), []
+    for order in ORDERS:
+        levels.append(level.withColumns({"order": F.lit(order), "context": ngram.bitwiseAND(_context_mask(order))}))
+        shorter = level.groupBy(*keys, F.shiftrightunsigned(ngram, SYMBOL_BITS).alias("ngram"))
+        level = shorter.agg(F.count("*").alias("seen"), F.sum("occurrences").alias("occurrences"))
+    # A context has at most one row for each of the 65,536 symbols.
+    total = F.sum(seen).over(Window.partitionBy(*keys, "order", "context"))
+    rows = materialize(stack(levels).withColumn("total", total))
+
+    once, twice = F.count_if(seen == 1), F.count_if(seen == 2)
+    estimate = F.least(F.greatest(once / (once + 2 * twice), F.lit(0.1)), F.lit(0.9))
+    discount = F.when(once > 0, estimate).otherwise(0.75).alias("discount")
+    orders = rows.groupBy(*keys, "order").agg(discount, F.sum("occurrences").alias("symbols"))
+    share = (F.col("occurrences") / F.col("symbols")).alias("share")
+    rows = join_lookup(rows, orders, [*keys, "order"])
+    return rows.select(*keys, "order", "ngram", "seen", "total", "discount", share)
+
+
+def _context_mask(order: int) -> int:
+    return (1 << SYMBOL_BITS * (order - 1)) - 1
 
 
 @dataclass(frozen=True)
@@ -21,6 +60,8 @@ class HashArray:
     values: np.ndarray
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(hashes), default)
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, self.values[at], default)
 
@@ -42,10 +83,10 @@ class Level:
 def levels_of(ngrams: np.ndarray) -> list[Level]:
     """Break 4-grams down for all orders, the highest first. Any number of models can share the result."""
     levels = []
-    for order in range(ORDER, 0, -1):
+    for order in ORDERS:
         hashes, first, of_longer = np.unique(mix(ngrams), return_index=True, return_inverse=True)
         ngrams = ngrams[first]
-        contexts = ngrams & np.uint64((1 << SYMBOL_BITS * (order - 1)) - 1)
+        contexts = ngrams & np.uint64(_context_mask(order))
         levels.append(Level(hashes, *np.unique(mix(contexts), return_inverse=True), of_longer))
         ngrams = ngrams >> SYMBOL_BITS
     return levels
@@ -58,16 +99,19 @@ class CharacterModel:
     orders: list[tuple[HashArray, HashArray]]
 
     @classmethod
-    def estimate(cls, ngrams: np.ndarray, counts: np.ndarray) -> "CharacterModel":
-        """Lower orders count in how many ways an n-gram is continued to the left, not how often it occurs."""
+    def of(cls, statistics: pd.DataFrame) -> "CharacterModel":
+        """The model that holds these rows of one model's ``smoothing_statistics``."""
         orders = []
-        for level in levels_of(ngrams):
-            seen = np.bincount(level.of_longer, None if orders else counts)
-            once, twice = np.count_nonzero(seen == 1), np.count_nonzero(seen == 2)
-            discount = np.clip(once / (once + 2 * twice), 0.1, 0.9) if once else 0.75
-            totals = np.bincount(level.context, seen)
-            discounted = HashArray(level.hashes, (seen - discount) / totals[level.context])
-            orders.append((discounted, HashArray(level.context_hashes, discount * np.bincount(level.context) / totals)))
+        for order in ORDERS:
+            rows = statistics[statistics["order"] == order]
+            ngrams = rows["ngram"].to_numpy().view(np.uint64)
+            seen, total, discount = (rows[name].to_numpy() for name in ("seen", "total", "discount"))
+            hashes, by_hash = np.unique(mix(ngrams), return_index=True)
+            contexts = mix(ngrams & np.uint64(_context_mask(order)))
+            contexts, first, context = np.unique(contexts, return_index=True, return_inverse=True)
+            left_over = total[first] - np.bincount(context, seen) + np.bincount(context, discount)
+            discounted = HashArray(hashes, ((seen - discount) / total)[by_hash])
+            orders.append((discounted, HashArray(contexts, left_over / total[first])))
         return cls(orders)
 
     def bits(self, levels: list[Level]) -> np.ndarray:

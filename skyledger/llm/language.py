@@ -1,6 +1,6 @@
 """Language identification with interpolated Kneser-Ney character models (Chen and Goodman 1999).
 
-Spark counts the character 4-grams of all labelled documents. Each language's counts become a smoothed model in
+Spark counts and smooths the character 4-grams of all labelled documents, and each language gets a model in
 sorted hash arrays. A text belongs to the language under which it has the lowest cross-entropy per character,
 and is rejected if even that is beyond what held-back documents of the language show.
 
@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import offsets_of
-from skyledger.llm.kneser_ney import ORDER, SYMBOL_BITS, CharacterModel, levels_of
+from skyledger.llm.kneser_ney import ORDER, SYMBOL_BITS, CharacterModel, levels_of, smoothing_statistics
 from skyledger.llm.texts import Texts, as_bytes, per_text
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import stack
 from skyledger.runtime import materialize
 
 UNDETERMINED = "und"
@@ -59,10 +59,11 @@ def train_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang`` of all rows that have both. Repeated rows count each time.
 
-    The models together hold at most ``max_ngrams`` 4-grams, those most frequent within their language, which
-    bounds what is collected and broadcast. For calibration a tenth of the texts is scored by models that have not
-    seen them; each language's limit rejects at most the share ``false_rejections`` of these. A language without
-    such texts rejects nothing.
+    Every n-gram counts towards the smoothing. The models together then hold at most ``max_ngrams``, those most
+    frequent within their language, which bounds what is collected and broadcast; a rarer one is scored by its
+    shorter forms. For calibration a tenth of the texts is scored by models that have not seen them; each
+    language's limit rejects at most the share ``false_rejections`` of these. A language without such texts
+    rejects nothing.
     """
     is_held_back = F.pmod(F.xxhash64("text"), F.lit(HELD_BACK_ONE_IN)) == 0
     labelled = docs.select(F.col("lang").cast("string"), as_bytes("text").alias("text")).dropna()
@@ -71,10 +72,11 @@ def train_language_identifier(
     )
     sums = (F.sum(name).alias(name) for name in ("seen", "seen_in_trial"))
     counts = materialize(partial.groupBy("lang", "ngram").agg(*sums))
-    counts = join_lookup(counts, counts.groupBy("lang").agg(F.sum("seen").alias("total")), ["lang"])
-    counts = counts.orderBy((F.col("seen") / F.col("total")).desc(), "lang", "ngram").limit(max_ngrams).toArrow()
+    whole = counts.selectExpr("lang", "false AS is_trial", "ngram", "seen")
+    in_trial = counts.selectExpr("lang", "true AS is_trial", "ngram", "seen_in_trial AS seen").where("seen > 0")
+    statistics = smoothing_statistics(stack([whole, in_trial]), ["lang", "is_trial"])
 
-    trial = LanguageIdentifier(_estimate(counts, "seen_in_trial"), {})
+    trial = LanguageIdentifier(_models(statistics.where("is_trial"), max_ngrams), {})
     scored = labelled.where(is_held_back & F.col("lang").isin(list(trial.models)))
     scored = scored.select(trial.identify("text").alias("verdict")).select("verdict.*")
     # Rounding leaves the exact percentiles only a few thousand different values to count.
@@ -82,15 +84,12 @@ def train_language_identifier(
     sure_bits = F.round(bits - F.try_divide(F.lit(CHANCE_BITS), F.sqrt("n_symbols")), 2)
     limit = F.greatest(F.percentile(sure_bits, 1 - false_rejections), F.median(bits) + LEAST_MARGIN_BITS)
     limits = scored.groupBy("lang").agg(limit.alias("limit")).dropna().collect()
-    return LanguageIdentifier(_estimate(counts, "seen"), dict(limits))
+    return LanguageIdentifier(_models(statistics.where("NOT is_trial"), max_ngrams), dict(limits))
 
 
-def _estimate(counts: pa.Table, column: str) -> dict[str, CharacterModel]:
-    languages = counts.filter(pc.field(column) > 0).to_pandas().groupby("lang")
-    return {
-        lang: CharacterModel.estimate(rows["ngram"].to_numpy().view(np.uint64), rows[column].to_numpy())
-        for lang, rows in languages
-    }
+def _models(statistics: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
+    held = statistics.orderBy(F.desc("share"), "order", "lang", "ngram").limit(max_ngrams).drop("share")
+    return {lang: CharacterModel.of(rows) for lang, rows in held.toArrow().to_pandas().groupby("lang")}
 
 
 def _symbol(character: str) -> int:
