@@ -97,9 +97,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
     """The corpus's tokens from ``start`` up to ``stop``, as pieces with their ``start`` and 32-bit ``ids``.
 
-    Only the segments that hold them are decoded.
+    Only the shards that hold them are read, and only the segments that hold them are decoded.
     """
     coder, blocks = _open(spark, folder)
+    ends = (F.max(F.when(F.col("start") <= token, F.col("shard")).otherwise(0)) for token in (start, stop - 1))
+    blocks = blocks.where(F.col("shard").between(*_shards(spark, folder).agg(*ends).first()))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _rows(batches):
@@ -115,10 +117,14 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
     return wanted.select("start", "stream", "checkpoints").mapInArrow(decode, "start long, ids binary")
 
 
+def _shards(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(SHARDS).parquet(f"{folder}/shards")
+
+
 def _open(spark: SparkSession, folder: str) -> tuple[Coder, DataFrame]:
     """The coder, and the blocks with their ``start`` in the corpus."""
     # There is a shard for each task that wrote one.
-    shards = F.broadcast(spark.read.schema(SHARDS).parquet(f"{folder}/shards"))
+    shards = F.broadcast(_shards(spark, folder))
     table = spark.read.schema(FREQUENCIES).parquet(f"{folder}/frequencies").toArrow()
     blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/blocks").join(shards, "shard")
     return Coder(_dense(table["id"], table["frequency"])), blocks.withColumn("start", F.col("start") + F.col("offset"))

@@ -10,7 +10,7 @@ from skyledger.llm.rans import Coder
 from skyledger.llm.token_files import read_token_files, read_token_range, write_token_files
 from skyledger.llm.tokenizing import tokenize
 from tests.llm.corpora import prose, texts
-from tests.support import values
+from tests.support import final_plan, settings, values
 
 
 def skewed_ids(count):
@@ -66,6 +66,18 @@ def test_a_corpus_reads_back_whole_and_by_range(spark, tmp_path, tokenizer_dir,
         write_token_files(tokens.limit(0), str(tmp_path))
 
 
+def test_a_range_is_read_from_its_own_shards(spark, tmp_path, tokenizer_dir):
+    folder, file = str(tmp_path), str(tokenizer_dir / "word_bpe_49k.json")
+    write_token_files(tokenize(texts(spark, ["a b c"] * 100), file, 1), folder, shard_tokens=80)
+    edge = dict(values(spark.read.parquet(f"{folder}/shards")))[2]
+
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(read_token_range(spark, folder, edge, edge + 3))
+    assert "GreaterThanOrEqual(shard,2), LessThanOrEqual(shard,2)" in plan
+    for start, stop, expected in [(edge - 1, edge + 1, 2), (-9, 2, 2), (398, 999, 2), (0, 0, 0), (400, 500, 0)]:
+        assert sum(map(len, values(read_token_range(spark, folder, start, stop), "ids"))) == 4 * expected
+
+
 def test_going_by_word_changes_no_id(spark, tokenizer_dir, monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_CACHED_WORDS", 50)
     monkeypatch.setattr(tokenizing, "BLOCK_BYTES", 5000)
