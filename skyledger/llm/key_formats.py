@@ -3,6 +3,8 @@
 import base64
 import binascii
 import json
+import re
+from collections.abc import Mapping
 
 # DER tags (ITU-T X.690).
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
@@ -12,6 +14,10 @@ PKCS7_CONTENT = bytes.fromhex("2a864886f70d0107")
 
 OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# OpenPGP (RFC 9580): the tags of secret key, signature and user id packets, and the public-key algorithms.
+SECRET_KEY, SIGNATURE, USER_ID = 5, 2, 13
+OPENPGP_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
+
 # The sizes in bytes that a signature can have under each JSON Web Signature algorithm (RFC 7518, RFC 8037).
 SIGNATURE_BYTES = {
     "HS256": (32,),
@@ -38,6 +44,8 @@ def private_key_kind(data: bytes) -> str | None:
     """What kind of private key ``data`` is from its first byte to its last, if any."""
     if data.startswith(OPENSSH_MAGIC):
         return "openssh_key" if _is_openssh_key(data) else None
+    if _is_openpgp_key(data):
+        return "openpgp_key"
     outer = _der_fields(data) if data.startswith(bytes([SEQUENCE])) else []
     if len(outer) != 1 or not (fields := _der_fields(outer[0][1])):
         return None
@@ -60,6 +68,14 @@ def private_key_kind(data: bytes) -> str | None:
     return None
 
 
+def is_encrypted_pem(headers: Mapping[str, str], body: bytes) -> bool:
+    """Whether the headers (RFC 1421) name a block cipher and its initial vector, and the body is whole blocks."""
+    cipher = re.fullmatch(r"[\w-]+,((?:[0-9A-Fa-f]{16}){1,2})", headers.get("DEK-Info", ""))
+    if headers.get("Proc-Type") != "4,ENCRYPTED" or not cipher:
+        return False
+    return len(body) >= 32 and len(body) % (len(cipher[1]) // 2) == 0
+
+
 def is_signed_token(token: str) -> bool:
     """Whether three dotted parts are a JSON header, a payload, and a signature of the size that the header names."""
     header, payload, signature = map(from_base64, token.split("."))
@@ -102,3 +118,30 @@ def _is_openssh_key(data: bytes) -> bool:
 
     at = after_strings(len(OPENSSH_MAGIC), 3)
     return data[at : at + 4] == b"\0\0\0\1" and len(data) - after_strings(at + 4, 2) in (0, 16)
+
+
+def _is_openpgp_key(data: bytes) -> bool:
+    """A secret key of a current version and a known algorithm, followed by whose it is or by its signature."""
+    packets = _openpgp_packets(data)
+    if not packets or packets[0][0] != SECRET_KEY or len(key := packets[0][1]) < 32:
+        return False
+    return key[0] in (4, 5, 6) and key[5] in OPENPGP_ALGORITHMS and bool({USER_ID, SIGNATURE} & dict(packets).keys())
+
+
+def _openpgp_packets(data: bytes) -> list[tuple[int, bytes]]:
+    """The tags and bodies of the packets in ``data``, in either framing. Empty unless they fill it exactly."""
+    packets, at = [], 0
+    while at + 3 <= len(data) and data[at] & 0x80:
+        tag, first = data[at] & 0x3F, data[at + 1]
+        if not data[at] & 0x40:
+            tag, header = tag >> 2, 1 + (1 << (tag & 3))
+            length = int.from_bytes(data[at + 1 : at + header])
+        elif first < 192:
+            header, length = 2, first
+        elif first < 255:
+            header, length = 3, (first - 192 << 8) + data[at + 2] + 192
+        else:
+            header, length = 6, int.from_bytes(data[at + 2 : at + 6])
+        packets.append((tag, data[at + header : at + header + length]))
+        at += header + length
+    return packets if at == len(data) else []

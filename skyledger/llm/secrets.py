@@ -14,11 +14,15 @@ import numpy as np
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from skyledger.llm.key_formats import from_base64, is_signed_token, private_key_kind
+from skyledger.llm.key_formats import from_base64, is_encrypted_pem, is_signed_token, private_key_kind
 from skyledger.llm.texts import Texts, per_text
 
 PLAIN_KINDS = ("assign", "access", "hex")
 
+ARMOURED = r"-----BEGIN ([A-Z0-9 ]+)-----((?:[^-]++|-(?!----))++)-----END \1-----"
+# Long lines of base64, and perhaps a shorter one that has its line to itself.
+WRAPPED = r"(?<![\w+/])[\w+/]{60,}+(?:\r?\n *+[\w+/]{60,}+)*+(?:\r?\n *+[\w+/]++(?![^=\r\n]))?={0,2}"
+
 Span = tuple[str, int, int]
 
 
@@ -42,9 +46,19 @@ def _decoded_kind(data: bytes) -> str | None:
     return "encoded" if holds_secret else None
 
 
-def _armoured_kind(match: re.Match) -> str | None:
-    """Line breaks may be written as escapes, as they are in JSON."""
-    return private_key_kind(from_base64(re.sub(r"\\[rn]|[\\\s]", "", match[2])))
+def _block_kind(match: re.Match) -> str | None:
+    """Base64 over several lines, bare or in armour. There line breaks may be written as escapes, as in JSON."""
+    label, content = match.groups()
+    if not label:
+        return _decoded_kind(from_base64("".join(match[0].split()))) if "\n" in match[0] else None
+    lines = [line.strip() for line in re.split(r"\\[rn]|\n", re.sub(r"\\+", r"\\", content))]
+    headers = dict(line.split(": ", 1) for line in lines if ": " in line)
+    # A line of "=" and four characters is OpenPGP's checksum.
+    encoded = "".join(line for line in lines if ": " not in line and not re.fullmatch(r"=[^=]{4}", line))
+    body = from_base64(re.sub(r"[\\\s]", "", encoded))
+    if label.endswith("PRIVATE KEY") and is_encrypted_pem(headers, body):
+        return "encrypted_key"
+    return private_key_kind(body)
 
 
 RULES = (
@@ -55,7 +69,7 @@ RULES = (
     ),
     Rule(r"AKIA", r"AKIA[A-Z0-9]{16,}", lambda match: "access"),
     Rule(r"[0-9a-f]{24}", r"[0-9a-f]{24,}", lambda match: "hex"),
-    Rule(r"-----BEGIN ", r"-----BEGIN ([A-Z0-9 ]+)-----([A-Za-z0-9+/=\\\s]++)-----END \1-----", _armoured_kind),
+    Rule(r"-----BEGIN |[\w+/]{60}\r?\n", f"{ARMOURED}|{WRAPPED}", _block_kind),
     Rule(
         r"[\w-]\.[\w-]{40}",
         r"(?<![\w-])e[wy][\w-]{14,}+\.[\w-]++\.[\w-]{40,}",
