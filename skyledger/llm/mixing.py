@@ -34,7 +34,12 @@ def word_count(text: Column) -> Column:
 
 
 def mixing_plan(
-    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 2, seed: int = 0
+    docs: DataFrame,
+    weights: DataFrame,
+    share: float = 1.0,
+    max_copies: int = 2,
+    seed: int = 0,
+    size: Column | None = None,
 ) -> DataFrame:
     """Every row of ``docs`` with how often the mix takes it.
 
@@ -42,6 +47,7 @@ def mixing_plan(
     None gets more than ``max_copies`` times its own words; the excess goes to the others, by weight. Adds ``size``
     (words), ``source_size``, the source's ``target``, the document's ``rate``, and ``copies``: the rate rounded up
     or down so that the source comes near its target. The same rows and ``seed`` give the same result.
+    To count a tokenizer's tokens instead of words, give them as ``size``; null and negative counts are 0.
 
     Null is a source like any other. A source without a positive weight has target 0, and repeated weights add
     up. Documents without words count towards no target and keep rate 1. Repeated rows all count, and get the
@@ -50,7 +56,7 @@ def mixing_plan(
     if share < 0 or max_copies < 1:
         raise ValueError("needs share >= 0 and max_copies >= 1")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2.0**53
-    rows = boxed(docs, key=_source_key(), size=word_count(F.col("text")), draw=draw)
+    rows = boxed(docs, key=_source_key(), size=_size(size), draw=draw)
     sizes = materialize(rows.drop("doc"))
     histogram = materialize(sizes.groupBy("key", "size").agg(F.sum("size").alias("words")))
 
@@ -66,14 +72,23 @@ def mixing_plan(
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 2, seed: int = 0
+    docs: DataFrame,
+    weights: DataFrame,
+    share: float = 1.0,
+    max_copies: int = 2,
+    seed: int = 0,
+    size: Column | None = None,
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, each as often as ``mixing_plan`` says."""
-    rows = boxed(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
-    plan = mixing_plan(rows, weights, share, max_copies, seed)
+    rows = boxed(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")}, size=_size(size))
+    plan = mixing_plan(rows, weights, share, max_copies, seed, F.col("size"))
     return unboxed(plan.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))))
 
 
+def _size(given: Column | None) -> Column:
+    return word_count(F.col("text")) if given is None else F.greatest(given.cast("long"), F.lit(0))
+
+
 def _source_key() -> Column:
     return null_safe_key(F.col("source").cast("string"))
 

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.llm.mixing import mix_sources, mixing_plan
 from skyledger.runtime import local_rows
@@ -47,3 +48,17 @@ def test_the_mix_repeats_rows_as_planned_however_they_are_partitioned(inputs, pl
     mixed = mix_sources(docs.repartition(5), weights, share=1.0, max_copies=3)
     assert mixed.columns == docs.columns
     assert Counter(values(mixed, "doc_id")) == {row.doc_id: row.copies for row in plan if row.copies}
+
+
+def test_the_weights_can_divide_tokens_instead_of_words(spark):
+    rows = [(n, "w", *(("web", 5 + n % 7) if n % 3 else ("books", 30 + n % 11))) for n in range(900)]
+    rows += [(900, "w", "web", None), (901, "w", "web", -4)]
+    docs = local_rows(spark, rows, "doc_id long, text string, source string, size int")
+    weights = local_rows(spark, [("web", 1.0), ("books", 1.0)], "source string, weight double")
+    mixed = mix_sources(docs, weights, size=F.col("size")).collect()
+
+    half = sum(size for *_, size in rows[:900]) / 2
+    for source in ("web", "books"):
+        taken = sum(row.size for row in mixed if row.source == source and row.doc_id < 900)
+        assert taken == pytest.approx(half, rel=0.01)
+    assert sorted(tuple(row) for row in mixed if row.doc_id >= 900) == rows[900:]
