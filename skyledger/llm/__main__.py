@@ -14,6 +14,7 @@ REPORTS = (
     queries.quality_scores,
     queries.benchmark_overlap,
     queries.repeated_passages,
+    queries.document_fingerprints,
     queries.token_index,
     queries.secret_scan,
     queries.near_duplicates,

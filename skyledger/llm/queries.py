@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.decontamination import find_contamination
+from skyledger.llm.fingerprints import order_minhash, to_hex
 from skyledger.llm.jaccard import near_duplicate_groups
 from skyledger.llm.language import train_language_identifier
 from skyledger.llm.license_templates import TEMPLATES
@@ -95,6 +96,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, which changes the more, the more its text is edited or rearranged."""
+    rows = _documents(spark, data_dir).select("doc_id", order_minhash("text").alias("fingerprint"))
+    return rows.withColumn("fingerprint", to_hex("fingerprint"))
+
+
 def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies in the corpus's token files, as read back from them."""
     return store_tokens(_documents(spark, data_dir))
