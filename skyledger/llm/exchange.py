@@ -10,16 +10,18 @@ out on its way.
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.runtime import tasks_for
+from skyledger.llm.memory import release_free_memory, small_batches
+from skyledger.runtime import releasing_shuffles, session_settings, tasks_for
 
 FAN_OUT = 256
 GATHERED_BYTES = 12 << 20
@@ -60,12 +62,19 @@ class Route:
         return _dealt(bundles, self.deal, self.counts[0])
 
 
+@contextmanager
+def exchanging(spark: SparkSession) -> Iterator[None]:
+    """The settings for actions that shuffle bundles."""
+    with releasing_shuffles(spark), small_batches(spark), session_settings(spark, SAFE_RETRIES):
+        yield
+
+
 def receive(
     sent: DataFrame, route: Route, finish: Callable[[list[Bundle]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """Make the other passes for what was ``sent``, and ``finish`` the bundles of each shard.
 
-    Bundles arrive in a fixed order, so a repeated task does the same. Evaluate the result under ``SAFE_RETRIES``.
+    Bundles arrive in a fixed order, so a repeated task does the same. Evaluate the result while ``exchanging``.
     """
     shards = route.counts[-1]
     tasks = tasks_for(sent.sparkSession, shards, SHARDS_PER_TASK)
@@ -104,6 +113,7 @@ def by_shard(keys: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _dealt(bundles: Iterable[Bundle], deal: Deal, count: int) -> Iterator[pa.RecordBatch]:
+    release_free_memory()
     compressor = zstandard.ZstdCompressor(level=1)
     for gathered in _gathered(bundles):
         packed = [(shard, _pack(bundle, compressor)) for shard, bundle in deal(gathered, count)]

@@ -11,7 +11,6 @@ different components are examined. No link between components is ever skipped.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import count
 from typing import NamedTuple
 
@@ -22,13 +21,13 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import owners_of, slices_up_to
 from skyledger.llm.columns import boxed, null_safe_key, unboxed
-from skyledger.llm.exchange import SAFE_RETRIES
+from skyledger.llm.exchange import exchanging
 from skyledger.llm.prefixes import PrefixScheme
 from skyledger.llm.removal import without_keys
 from skyledger.llm.shingles import describe_set, shared_shingles
 from skyledger.operators.components import connected_components
 from skyledger.operators.joins import join_lookup, join_many_to_many, stack
-from skyledger.runtime import materialize, releasing_shuffles, session_settings
+from skyledger.runtime import materialize
 
 SHINGLE_WORDS = 5
 TOKENS_AT_ONCE = 1 << 19
@@ -53,7 +52,7 @@ def similar_pairs(docs: DataFrame, words: int = SHINGLE_WORDS, scheme: PrefixSch
     Documents with the same set are represented by their least id, and those without words by their own. The
     result grows with the square of a crowd of near copies, so ask for the groups if they are all that is needed.
     """
-    with _exchanging(docs):
+    with exchanging(docs.sparkSession):
         members, nodes, sets = _shingled(docs, words, scheme)
         links = _all_links(sets, scheme)
     for end in "ab":
@@ -84,7 +83,7 @@ def count_links(docs: DataFrame, words: int = SHINGLE_WORDS, scheme: PrefixSchem
     Copies and repeated rows each count, without being paired, and a row without words has no link. Every link
     between different sets is found, so this costs as much as ``similar_pairs``.
     """
-    with _exchanging(docs):
+    with exchanging(docs.sparkSession):
         members, nodes, sets = _shingled(docs, words, scheme)
         links = materialize(_all_links(sets, scheme).select("a", "b"))
         components = materialize(connected_components(links))
@@ -124,7 +123,7 @@ def drop_near_duplicates(
 
 
 def _group(docs: DataFrame, words: int, scheme: PrefixScheme) -> DataFrame:
-    with _exchanging(docs):
+    with exchanging(docs.sparkSession):
         members, nodes, sets = _shingled(docs, words, scheme)
         components = _components(sets, scheme)
     return _in_groups(members, nodes, components)
@@ -140,12 +139,6 @@ def _in_groups(members: DataFrame, nodes: DataFrame, components: DataFrame, *mor
     return rows.select("doc_id", "text_key", "size", group.alias("group"), component_id.alias("component_id"), *more)
 
 
-@contextmanager
-def _exchanging(docs: DataFrame) -> Iterator[None]:
-    with releasing_shuffles(docs.sparkSession), session_settings(docs.sparkSession, SAFE_RETRIES):
-        yield
-
-
 def _shingled(docs: DataFrame, words: int, scheme: PrefixScheme) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The rows with their set's digest, the numbered nodes with their ``first_id``, and the ``_ordered_sets``."""
     if words < 1 or not 0 < scheme.percent <= 100:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import offsets_of
 from skyledger.llm.kneser_ney import ORDER, SYMBOL_BITS, CharacterModel, levels_of, smoothing_statistics
+from skyledger.llm.memory import release_free_memory, small_batches
 from skyledger.llm.texts import Texts, as_bytes, per_text
 from skyledger.operators.joins import stack
 from skyledger.runtime import materialize
@@ -71,7 +72,8 @@ def train_language_identifier(
         _count_ngrams, "lang string, ngram long, seen long, seen_in_trial long"
     )
     sums = (F.sum(name).alias(name) for name in ("seen", "seen_in_trial"))
-    counts = materialize(partial.groupBy("lang", "ngram").agg(*sums))
+    with small_batches(docs.sparkSession):
+        counts = materialize(partial.groupBy("lang", "ngram").agg(*sums))
     whole = counts.selectExpr("lang", "false AS is_trial", "ngram", "seen")
     in_trial = counts.selectExpr("lang", "true AS is_trial", "ngram", "seen_in_trial AS seen").where("seen > 0")
     statistics = smoothing_statistics(stack([whole, in_trial]), ["lang", "is_trial"])
@@ -124,6 +126,7 @@ def _ngrams(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_free_memory()
     for batch in batches:
         for lang in pc.unique(batch["lang"]):
             parts, in_language = [], pc.equal(batch["lang"], lang)

@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import merge_spans, offsets_of, owners_of, ranges, run_starts, struct_lists
 from skyledger.llm.columns import boxed, unboxed
-from skyledger.llm.exchange import BUNDLE_ROWS, FAN_OUT, SAFE_RETRIES, Bundle, Route, by_shard, joined, receive
+from skyledger.llm.exchange import BUNDLE_ROWS, FAN_OUT, Bundle, Route, by_shard, exchanging, joined, receive
 from skyledger.llm.phrases import Parsing, hash_at
 from skyledger.llm.texts import Texts, as_bytes
 from skyledger.operators.joins import join_lookup, stack
-from skyledger.runtime import materialize, releasing_shuffles, session_settings
+from skyledger.runtime import materialize
 
 SHARD_BYTES = 6 << 20
 CONTEXTS_AT_ONCE = 20_000
@@ -56,7 +56,7 @@ def remove_repeats(
     variant = F.xxhash64(as_bytes("text")).bitwiseOR(1)
     texts = stack([single, texts.join(shared_ids, "doc_id", "left_semi").distinct().withColumn("variant", variant)])
 
-    with releasing_shuffles(docs.sparkSession), session_settings(docs.sparkSession, SAFE_RETRIES):
+    with exchanging(docs.sparkSession):
         spans = materialize(_repeated_spans(texts, parsing, shard_bytes, fan_out))
 
     rows = boxed(docs, doc_id=F.col("doc_id").cast("long"), variant=variant)

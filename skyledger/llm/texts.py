@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyledger.llm.arrays import offsets_of, slices_up_to
+from skyledger.llm.memory import release_free_memory
 
 BLOCK_BYTES = 2 << 20
 
@@ -95,6 +96,7 @@ def per_text(
     schema = to_arrow_schema(struct)
 
     def by_block(values: pa.Array) -> pa.Array:
+        release_free_memory()
         blocks = [pa.record_batch(compute(block), schema=schema) for _, block in Texts.of(values).blocks(block_bytes)]
         return pa.Table.from_batches(blocks, schema).to_struct_array().combine_chunks()
 

@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyledger.llm.arrays import offsets_of
+from skyledger.llm.memory import small_batches
 from skyledger.llm.rans import Coder
 from skyledger.llm.texts import Texts
 from skyledger.runtime import local_rows, materialize, releasing_shuffles, tasks_for
@@ -45,7 +46,8 @@ def write_token_files(
     spark = tokens.sparkSession
     # Row numbers let the ranges part even a flood of identical rows.
     ties = {"digest": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}
-    tokens = materialize(tokens.withColumns(ties), compression="zstd")
+    with small_batches(spark):
+        tokens = materialize(tokens.withColumns(ties), compression="zstd")
 
     # One row for each id of the vocabulary at most.
     seen = tokens.select("ids", "id_bytes").mapInArrow(_count_ids, "id long, seen long")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skyledger.llm.arrays import offsets_of
+from skyledger.llm.memory import release_free_memory
 from skyledger.llm.texts import NOT_WHITESPACE, Texts, as_bytes
 
 MAX_CACHED_WORDS = 1_000_000
@@ -43,6 +44,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, by_word: bool =
     shared = docs.sparkSession.sparkContext.broadcast((definition, {}))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_free_memory()
         tokenizer, known_words = Tokenizer.from_str(shared.value[0]), shared.value[1]
         tokenizer.no_truncation()
         tokenizer.no_padding()
