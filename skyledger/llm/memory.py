@@ -7,12 +7,19 @@ from pyspark.sql import SparkSession
 
 from skyledger.runtime import session_settings
 
-BATCH_BYTES = 4 << 20
+# The JVM and the worker each hold several copies of a batch.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
-    """Bound what the actions in the block hand to Python at once. Both sides hold several copies of a batch."""
-    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+    """Bound what the actions in the block hand to Python at once."""
+    return session_settings(spark, SMALL_BATCHES)
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Set that bound for the rest of the session, so that it also holds for results that are evaluated later."""
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, value)
 
 
 def release_free_memory() -> None:

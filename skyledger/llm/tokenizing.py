@@ -41,14 +41,15 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, by_word: bool =
     largest_id = max(end_id, *local.get_vocab().values())
     dtype = np.dtype("<u2" if largest_id <= 0xFFFF else "<u4")
     # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
-    shared = docs.sparkSession.sparkContext.broadcast((definition, {}))
+    no_words = dict.fromkeys(("words", "ids"), pa.array([], pa.large_binary()))
+    shared = docs.sparkSession.sparkContext.broadcast((definition, no_words))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release_free_memory()
         tokenizer, known_words = Tokenizer.from_str(shared.value[0]), shared.value[1]
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for batch in batches:
+            release_free_memory()
             for rows, texts in Texts.of(batch["text"]).blocks(BLOCK_BYTES):
                 ids = _by_word(texts, tokenizer, dtype, known_words) if by_word else _whole(texts, tokenizer, dtype)
                 ended = np.insert(ids.data.view(dtype), ids.offsets[1:] // dtype.itemsize, end_id)
@@ -89,19 +90,26 @@ def _plain_words(texts: Texts) -> tuple[Texts, np.ndarray]:
     return Texts(data, edges), np.searchsorted(edges, words.offsets[word_offsets])
 
 
-def _by_word(texts: Texts, tokenizer: Tokenizer, dtype: np.dtype, known: dict[bytes, bytes]) -> Texts:
+def _by_word(texts: Texts, tokenizer: Tokenizer, dtype: np.dtype, known: dict[str, pa.Array]) -> Texts:
+    """``known`` has the ``words`` met so far and their ``ids``: as arrays, a quarter the size of Python objects."""
     words, word_offsets = _plain_words(texts)
     vocabulary, numbers = words.dictionary()
-    vocabulary = vocabulary.to_arrow().to_numpy(zero_copy_only=False)
+    places = pc.index_in(known["words"], value_set=vocabulary.to_arrow())
+    rows = np.full(len(vocabulary), -1)
+    rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False))
 
-    found = pa.array(list(map(known.get, vocabulary)), pa.large_binary())
-    unknown, encoded = vocabulary[found.is_null().to_numpy(zero_copy_only=False)].tolist(), []
+    unknown, encoded = vocabulary.take(np.flatnonzero(rows < 0)).to_arrow(), [known["ids"]]
+    rows[rows < 0] = len(known["words"]) + np.arange(len(unknown))
     for first in range(0, len(unknown), WORDS_PER_CALL):
-        encoded += _encode_words(unknown[first : first + WORDS_PER_CALL], tokenizer, dtype)
-    ids = Texts.of(pc.replace_with_mask(found, found.is_null(), pa.array(encoded, pa.large_binary())).take(numbers))
+        spellings = unknown[first : first + WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        encoded.append(pa.array(_encode_words(spellings, tokenizer, dtype), pa.large_binary()))
+    encoded = pa.concat_arrays(encoded)
 
     # Frequent words turn up early, so once there is no more room the later ones are not remembered.
-    known.update(islice(zip(unknown, encoded, strict=True), MAX_CACHED_WORDS - len(known)))
+    if len(known["words"]) < MAX_CACHED_WORDS:
+        known["words"] = pa.concat_arrays([known["words"], unknown])[:MAX_CACHED_WORDS]
+        known["ids"] = encoded[:MAX_CACHED_WORDS]
+    ids = Texts.of(encoded.take(rows).take(numbers))
     return Texts(ids.data, ids.offsets[word_offsets])
 
 
