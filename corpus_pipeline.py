@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last
 return the columns of ``docs``, unchanged. Nulls, repeated rows and empty tables are handled as the operators
-describe.
+describe. The stages that filter texts in Python lower the session's Arrow batch size, to spare the executors' memory.
 """
 
 import argparse
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.llm.decontamination import decontaminate
 from skyledger.llm.jaccard import drop_near_duplicates
 from skyledger.llm.language import train_language_identifier
+from skyledger.llm.memory import keep_batches_small
 from skyledger.llm.mixing import mix_sources
 from skyledger.llm.queries import MIX_MAX_COPIES, MIX_SHARE, rotating_weights, store_tokens
 from skyledger.runtime import build_session, materialize
@@ -22,6 +23,7 @@ TOKENS_SETTING = "spark.skyledger.tokens.dir"
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages in ``lang``, and drop the texts that fit none of them, are null or have no letter."""
+    keep_batches_small(spark)
     return docs.where(~train_language_identifier(docs).identify("text")["rejected"])
 
 
@@ -32,6 +34,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that repeat ten words of an item of the folder's ``benchmark``, or a whole shorter item."""
+    keep_batches_small(spark)
     return decontaminate(docs, Dataset(spark, sf_dir).read("benchmark"))
 
 
