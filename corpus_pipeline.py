@@ -24,7 +24,7 @@ TOKENS_SETTING = "spark.skyledger.tokens.dir"
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages in ``lang``, and drop the texts that fit none of them, are null or have no letter."""
     keep_batches_small(spark)
-    return docs.where(~train_language_identifier(docs).identify("text")["rejected"])
+    return train_language_identifier(docs).identify(docs, "_verdict").where("NOT _verdict.rejected").drop("_verdict")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
 Spark works out the smoothing from all counts. A model can then be built from any part of the n-grams: those
 that it holds keep their exact discounted probability, and the share of the others goes to the order below.
 
+A model that is too large to hold at once is scored exactly in parts, since its surprise is a sum: of one term for
+each context that it knows, and one for each n-gram.
+
 An n-gram is an unsigned 64-bit number with 16 bits for each symbol, the oldest lowest.
 """
 
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import mix
 from skyledger.operators.joins import join_lookup, stack
+from skyledger.operators.numbering import number_rows
 from skyledger.runtime import materialize
 
 ORDER = 4
@@ -48,6 +52,33 @@ def smoothing_statistics(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*keys, "order", "ngram", "seen", "total", "discount", share)
 
 
+def additive_terms(statistics: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``smoothing_statistics``, with what it takes to score a model in parts.
+
+    ``place`` numbers the rows from 1 by falling share, and no n-gram comes before its shorter forms. ``weight`` is
+    the context's weight on the order below, and the first row of each context ``leads`` it. ``gain`` is how many
+    bits the n-gram saves against being unseen.
+    """
+    ngram, weight = F.col("ngram"), F.col("weight")
+    columns = ["order", *keys, "ngram", "seen", "total", "discount"]
+    ranked = number_rows(statistics.withColumn("rarity", -F.col("share")), ["rarity", *columns], "place")
+    ranked, levels = materialize(ranked.withColumn("shorter", F.shiftrightunsigned(ngram, SYMBOL_BITS))), []
+    for order in reversed(ORDERS):
+        context = Window.partitionBy(*keys, ngram.bitwiseAND(_context_mask(order)))
+        level = ranked.where(F.col("order") == order).select(
+            "*",
+            (F.col("discount") * F.count("*").over(context) / F.col("total")).alias("weight"),
+            (F.col("place") == F.min("place").over(context)).alias("leads"),
+        )
+        if levels:
+            below = levels[-1].select(*keys, ngram.alias("shorter"), F.col("probability").alias("below"))
+            level = join_lookup(level, below, [*keys, "shorter"])
+        if_unseen = weight * (F.col("below") if levels else 2.0**-SYMBOL_BITS)
+        probability = (F.col("seen") - F.col("discount")) / F.col("total") + if_unseen
+        levels.append(level.withColumns({"probability": probability, "gain": F.log2(probability / if_unseen)}))
+    return materialize(stack(levels).select(*columns, "place", "weight", "leads", "gain"))
+
+
 def _context_mask(order: int) -> int:
     return (1 << SYMBOL_BITS * (order - 1)) - 1
 
@@ -59,6 +90,11 @@ class HashArray:
     hashes: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def of(cls, keys: np.ndarray, values: np.ndarray) -> "HashArray":
+        hashes, by_hash = np.unique(mix(keys), return_index=True)
+        return cls(hashes, values[by_hash])
+
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
         if not len(self.hashes):
             return np.full(len(hashes), default)
@@ -100,7 +136,10 @@ class CharacterModel:
 
     @classmethod
     def of(cls, statistics: pd.DataFrame) -> "CharacterModel":
-        """The model that holds these rows of one model's ``smoothing_statistics``."""
+        """The model that holds these rows of one model's ``smoothing_statistics``.
+
+        The first places of its ``additive_terms`` keep their ``weight``, and leave the others to ``ModelPart``.
+        """
         orders = []
         for order in ORDERS:
             rows = statistics[statistics["order"] == order]
@@ -111,7 +150,8 @@ class CharacterModel:
             contexts, first, context = np.unique(contexts, return_index=True, return_inverse=True)
             left_over = total[first] - np.bincount(context, seen) + np.bincount(context, discount)
             discounted = HashArray(hashes, ((seen - discount) / total)[by_hash])
-            orders.append((discounted, HashArray(contexts, left_over / total[first])))
+            weights = rows["weight"].to_numpy()[first] if "weight" in rows else left_over / total[first]
+            orders.append((discounted, HashArray(contexts, weights)))
         return cls(orders)
 
     def bits(self, levels: list[Level]) -> np.ndarray:
@@ -121,3 +161,30 @@ class CharacterModel:
             weight = weights.get(level.context_hashes, 1.0)[level.context]
             probability = (discounted.get(level.hashes, 0.0) + weight * probability)[level.of_longer]
         return -np.log2(probability)
+
+
+@dataclass(frozen=True)
+class ModelPart:
+    """For each order, the highest first: the bits that some n-grams save, and those that some contexts cost."""
+
+    orders: list[tuple[HashArray, HashArray]]
+
+    @classmethod
+    def of(cls, terms: pd.DataFrame) -> "ModelPart":
+        """The part that holds these rows of one model's ``additive_terms``."""
+        orders = []
+        for order in ORDERS:
+            rows = terms[terms["order"] == order]
+            ngrams = rows["ngram"].to_numpy().view(np.uint64)
+            gain, weight, leads = (rows[name].to_numpy() for name in ("gain", "weight", "leads"))
+            contexts = ngrams[leads] & np.uint64(_context_mask(order))
+            orders.append((HashArray.of(ngrams, gain), HashArray.of(contexts, -np.log2(weight[leads]))))
+        return cls(orders)
+
+    def bits(self, levels: list[Level]) -> np.ndarray:
+        """What this part adds to the surprise at each 4-gram that ``levels`` was made of."""
+        bits = np.zeros(len(levels[-1].hashes))
+        for level, (gains, costs) in zip(reversed(levels), reversed(self.orders), strict=True):
+            cost = costs.get(level.context_hashes, 0.0)[level.context]
+            bits = (bits + cost - gains.get(level.hashes, 0.0))[level.of_longer]
+        return bits

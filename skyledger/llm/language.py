@@ -2,12 +2,13 @@
 
 Spark counts and smooths the character 4-grams of all labelled documents, and each language gets a model in
 sorted hash arrays. A text belongs to the language under which it has the lowest cross-entropy per character,
-and is rejected if even that is beyond what held-back documents of the language show.
+and is rejected if even that is beyond what held-back documents of the language show. Models that are too large
+to hold at once stay in Spark, and the texts are scored by one block of them after another.
 
 Texts are read in lower case, with each run of digits, punctuation and white space as one space.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from unicodedata import category
 
@@ -16,12 +17,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from skyledger.llm.arrays import offsets_of
-from skyledger.llm.kneser_ney import ORDER, SYMBOL_BITS, CharacterModel, levels_of, smoothing_statistics
+from skyledger.llm.kneser_ney import (
+    ORDER,
+    SYMBOL_BITS,
+    CharacterModel,
+    ModelPart,
+    additive_terms,
+    levels_of,
+    smoothing_statistics,
+)
 from skyledger.llm.memory import release_free_memory, small_batches
 from skyledger.llm.texts import Texts, as_bytes, per_text
-from skyledger.operators.joins import stack
+from skyledger.operators.joins import join_lookup, stack
+from skyledger.operators.numbering import number_rows
 from skyledger.runtime import materialize
 
 UNDETERMINED = "und"
@@ -32,27 +44,45 @@ HELD_BACK_ONE_IN = 10
 CHANCE_BITS = 6.0
 # However alike the held-back documents are, no text is rejected within this many bits of their median.
 LEAST_MARGIN_BITS = 1.5
+# Cross-entropies this close are a tie, so that the order in which their terms were added decides nothing.
+TIE_BITS = 1e-10
 
 VERDICT = "lang string, score double, cross_entropy double, n_symbols long, rejected boolean"
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A model for each language, and for those that could be calibrated the cross-entropy that rejects a text."""
+    """A model for each language, and for those that could be calibrated the cross-entropy that rejects a text.
+
+    ``models`` hold the most frequent n-grams. All others are in the ``blocks``, which stay in Spark.
+    """
 
     models: dict[str, CharacterModel]
     limits: dict[str, float]
+    blocks: tuple[DataFrame, ...] = ()
 
-    def identify(self, text: Column | str) -> Column:
-        """A struct for each whole text.
+    def identify(self, docs: DataFrame, name: str = "verdict") -> DataFrame:
+        """The ``docs`` with a struct called ``name`` for each whole ``text``.
 
         ``lang`` is the best language, the first by name if several tie. ``score`` is its share, from 0 to 1, of
         the languages' tempered likelihoods. ``cross_entropy`` is in bits for each of ``n_symbols``. ``rejected``
         says that the text fits even that language too badly. A text that is null or has no letter is ``und``,
         with score 0, and rejected. If no language was learned, all other texts are ``und`` too, but not rejected.
         """
-        models, limits = self.models, self.limits
-        return per_text(text, lambda texts: _identify(texts, models, limits), VERDICT)
+        models, limits, languages = self.models, self.limits, list(self.models)
+        if not self.blocks:
+            verdict = per_text("text", lambda texts: _verdicts(*_total_bits(texts, models), languages, limits), VERDICT)
+            return docs.withColumn(name, verdict)
+
+        digest = F.unhex(F.sha2(F.coalesce(as_bytes("text"), F.lit(b"")), 256))
+        docs = docs.withColumn("_text_digest", digest)
+        passes = [_scored(docs, models, languages)]
+        passes += [_scored(docs, _collected(block, ModelPart), languages) for block in self.blocks]
+        sums = stack(passes).groupBy("_text_digest", "n_symbols", "language").agg(F.sum("bits").alias("bits"))
+        in_order = F.sort_array(F.collect_list(F.struct("language", "bits")))["bits"]
+        totals = sums.groupBy("_text_digest", "n_symbols").agg(in_order.alias("bits"))
+        verdicts = materialize(totals.select("_text_digest", _verdict_of_totals(languages, limits).alias(name)))
+        return join_lookup(docs.drop(name), verdicts, ["_text_digest"], "left").drop("_text_digest")
 
 
 def train_language_identifier(
@@ -60,11 +90,10 @@ def train_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang`` of all rows that have both. Repeated rows count each time.
 
-    Every n-gram counts towards the smoothing. The models together then hold at most ``max_ngrams``, those most
-    frequent within their language, which bounds what is collected and broadcast; a rarer one is scored by its
-    shorter forms. For calibration a tenth of the texts is scored by models that have not seen them; each
-    language's limit rejects at most the share ``false_rejections`` of these. A language without such texts
-    rejects nothing.
+    Every n-gram counts, in the smoothing and in the scores. ``max_ngrams`` only bounds how many are collected and
+    broadcast at once: each further block of that many takes one more pass over the texts that are scored.
+    For calibration a tenth of the texts is scored by models that have not seen them; each language's limit
+    rejects at most the share ``false_rejections`` of these. A language without such texts rejects nothing.
     """
     is_held_back = F.pmod(F.xxhash64("text"), F.lit(HELD_BACK_ONE_IN)) == 0
     labelled = docs.select(F.col("lang").cast("string"), as_bytes("text").alias("text")).dropna()
@@ -78,20 +107,68 @@ def train_language_identifier(
     in_trial = counts.selectExpr("lang", "true AS is_trial", "ngram", "seen_in_trial AS seen").where("seen > 0")
     statistics = smoothing_statistics(stack([whole, in_trial]), ["lang", "is_trial"])
 
-    trial = LanguageIdentifier(_models(statistics.where("is_trial"), max_ngrams), {})
+    trial = _identifier(statistics.where("is_trial"), {}, max_ngrams)
     scored = labelled.where(is_held_back & F.col("lang").isin(list(trial.models)))
-    scored = scored.select(trial.identify("text").alias("verdict")).select("verdict.*")
+    scored = trial.identify(scored).select("verdict.*")
     # Rounding leaves the exact percentiles only a few thousand different values to count.
     bits = F.round("cross_entropy", 2)
     sure_bits = F.round(bits - F.try_divide(F.lit(CHANCE_BITS), F.sqrt("n_symbols")), 2)
     limit = F.greatest(F.percentile(sure_bits, 1 - false_rejections), F.median(bits) + LEAST_MARGIN_BITS)
     limits = scored.groupBy("lang").agg(limit.alias("limit")).dropna().collect()
-    return LanguageIdentifier(_models(statistics.where("NOT is_trial"), max_ngrams), dict(limits))
+    return _identifier(statistics.where("NOT is_trial"), dict(limits), max_ngrams)
+
+
+def _identifier(statistics: DataFrame, limits: dict[str, float], max_ngrams: int) -> LanguageIdentifier:
+    sizes = dict(statistics.groupBy("lang").count().collect())
+    size = sum(sizes.values())
+    if size <= max_ngrams:
+        return LanguageIdentifier(_collected(statistics.drop("share"), CharacterModel), limits)
+
+    terms, place = additive_terms(statistics, ["lang"]), F.col("place")
+    held = terms.where(place <= max_ngrams).drop("place", "leads", "gain").toArrow().to_pandas()
+    rows_of = held.groupby("lang").indices
+    models = {lang: CharacterModel.of(held.iloc[rows_of.get(lang, [])]) for lang in sorted(sizes)}
+    # In order of language a block concerns few of them, so its pass leaves only a few numbers for each text.
+    columns = ["lang", "order", "ngram", "weight", "leads", "gain"]
+    others = materialize(number_rows(terms.where(place > max_ngrams), columns, "place"))
+    firsts = range(1, size - max_ngrams + 1, max_ngrams)
+    blocks = (others.where(place.between(first, first + max_ngrams - 1)).drop("place") for first in firsts)
+    return LanguageIdentifier(models, limits, tuple(blocks))
+
+
+def _collected(rows: DataFrame, kind: type[CharacterModel | ModelPart]) -> dict:
+    return {lang: kind.of(own) for lang, own in rows.toArrow().to_pandas().groupby("lang")}
+
+
+def _scored(docs: DataFrame, models: Mapping[str, CharacterModel | ModelPart], languages: list[str]) -> DataFrame:
+    """One pass: for each different text and each of the ``models``, the number of its ``language`` and its ``bits``."""
+    shared = docs.sparkSession.sparkContext.broadcast(models)
 
+    def score(texts: Texts) -> dict:
+        lengths, totals = _total_bits(texts, shared.value)
+        return {"n_symbols": lengths, "bits": list(totals.T)}
 
-def _models(statistics: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
-    held = statistics.orderBy(F.desc("share"), "order", "lang", "ngram").limit(max_ngrams).drop("share")
-    return {lang: CharacterModel.of(rows) for lang, rows in held.toArrow().to_pandas().groupby("lang")}
+    scores = docs.select("_text_digest", per_text("text", score, "n_symbols long, bits array<double>").alias("score"))
+    scores = scores.dropDuplicates(["_text_digest"]).select("_text_digest", "score.*")
+    scores = scores.withColumn("language", F.lit([languages.index(lang) for lang in models]))
+    try:
+        with small_batches(docs.sparkSession):
+            return materialize(scores.select("_text_digest", "n_symbols", F.inline(F.arrays_zip("language", "bits"))))
+    finally:
+        shared.destroy()
+
+
+def _verdict_of_totals(languages: list[str], limits: dict[str, float]) -> Column:
+    """The verdict from a text's ``n_symbols`` and its ``bits`` under each of the ``languages``."""
+    struct = StructType.fromDDL(VERDICT)
+    schema = to_arrow_schema(struct)
+
+    def judge(lengths: pa.Array, bits: pa.Array) -> pa.Array:
+        totals = bits.flatten().to_numpy().reshape(-1, len(languages)).T
+        verdicts = _verdicts(lengths.to_numpy(), totals, languages, limits)
+        return pa.record_batch(verdicts, schema=schema).to_struct_array()
+
+    return F.arrow_udf(judge, struct)("n_symbols", "bits")
 
 
 def _symbol(character: str) -> int:
@@ -142,24 +219,33 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield from pa.table(columns, ["lang", "ngram", "seen", "seen_in_trial"]).to_batches()
 
 
-def _identify(texts: Texts, models: dict[str, CharacterModel], limits: dict[str, float]) -> dict:
+def _total_bits(texts: Texts, models: Mapping[str, CharacterModel | ModelPart]) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of symbols, and for each model a row with the bits of each text."""
     strings = [string if any(map(str.isalpha, string)) else "" for string in texts.strings()]
     ngrams, offsets = _ngrams(strings)
-    lengths = np.diff(offsets)
-    lang, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-    best_bits, rejected = np.full(len(texts), np.nan), lengths == 0
+    lengths, totals = np.diff(offsets), np.zeros((len(models), len(texts)))
 
     rows = np.flatnonzero(lengths)
     if models and len(rows):
         encoded = pa.array(ngrams).dictionary_encode()
         levels, number = levels_of(encoded.dictionary.to_numpy()), encoded.indices.to_numpy().astype(np.intp)
-        totals = [np.add.reduceat(model.bits(levels)[number], offsets[rows]) for model in models.values()]
-        bits, root = np.array(totals) / lengths[rows], np.sqrt(lengths[rows])
-        best, best_bits[rows] = bits.argmin(axis=0), bits.min(axis=0)
+        totals[:, rows] = [np.add.reduceat(model.bits(levels)[number], offsets[rows]) for model in models.values()]
+    return lengths, totals
+
+
+def _verdicts(lengths: np.ndarray, totals: np.ndarray, languages: list[str], limits: dict[str, float]) -> dict:
+    lang, score = np.full(len(lengths), UNDETERMINED, object), np.zeros(len(lengths))
+    best_bits, rejected = np.full(len(lengths), np.nan), lengths == 0
+
+    rows = np.flatnonzero(lengths)
+    if languages and len(rows):
+        bits, root = totals[:, rows] / lengths[rows], np.sqrt(lengths[rows])
+        best_bits[rows] = bits.min(axis=0)
+        best = (bits <= best_bits[rows] + TIE_BITS).argmax(axis=0)
 
-        lang[rows] = np.array(list(models), object)[best]
+        lang[rows] = np.array(languages, object)[best]
         score[rows] = 1 / np.exp2((best_bits[rows] - bits) * root).sum(axis=0)
-        limit = np.array([limits.get(name, np.inf) for name in models])[best]
+        limit = np.array([limits.get(name, np.inf) for name in languages])[best]
         rejected[rows] = best_bits[rows] - CHANCE_BITS / root > limit
     cross_entropy = pa.array(best_bits, from_pandas=True)
     return {"lang": lang, "score": score, "cross_entropy": cross_entropy, "n_symbols": lengths, "rejected": rejected}

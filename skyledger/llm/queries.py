@@ -54,8 +54,7 @@ def rotating_weights(docs: DataFrame) -> DataFrame:
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by models that have not seen the quarter that is ``held_out``."""
     docs = _documents(spark, data_dir, "lang").withColumn("held_out", _id_remainder_is(4, 2))
-    verdict = train_language_identifier(docs.where(~F.col("held_out"))).identify("text")
-    rows = docs.select("doc_id", "held_out", verdict.alias("verdict"))
+    rows = train_language_identifier(docs.where(~F.col("held_out"))).identify(docs)
     details = "verdict.score", "verdict.cross_entropy", "verdict.rejected"
     return rows.select("doc_id", "held_out", F.col("verdict.lang").alias("lang_pred"), *details)
 
