@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.decontamination import find_contamination
 from skyledger.llm.fingerprints import order_minhash, to_hex
-from skyledger.llm.jaccard import near_duplicate_groups
+from skyledger.llm.jaccard import count_links
 from skyledger.llm.language import train_language_identifier
 from skyledger.llm.license_templates import TEMPLATES
 from skyledger.llm.licenses import find_licenses
@@ -134,8 +134,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group, linking those that have three quarters of their five-word shingles in common."""
-    return near_duplicate_groups(_documents(spark, data_dir))
+    """Each document's group and number of links to those with three quarters of their five-word shingles in common."""
+    return count_links(_documents(spark, data_dir))
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

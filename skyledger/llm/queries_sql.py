@@ -82,12 +82,13 @@ links AS MATERIALIZED (
     JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * common >= 75 * (x.size + y.size - common)
 ),
+degrees AS (SELECT a AS doc_id, count(*) AS degree FROM links WHERE a <> b GROUP BY a),
 reached AS (
     SELECT doc_id, doc_id AS other FROM documents
     UNION
     SELECT doc_id, b FROM reached JOIN links ON a = other
 )
-SELECT doc_id, coalesce(size, 0) AS n_shingles, min(other) AS component_id
-FROM reached LEFT JOIN sizes USING (doc_id)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(other) AS component_id, coalesce(degree, 0) AS n_links
+FROM reached LEFT JOIN sizes USING (doc_id) LEFT JOIN degrees USING (doc_id)
 GROUP BY ALL
 """
