@@ -75,8 +75,9 @@ RULES = (
         r"(?<![\w-])e[wy][\w-]{14,}+\.[\w-]++\.[\w-]{40,}",
         lambda match: "signed_token" if is_signed_token(match[0]) else None,
     ),
-    Rule(r"[0-9A-Fa-f]{32}", r"(?:[0-9A-Fa-f]{2}){16,}+", lambda match: _decoded_kind(bytes.fromhex(match[0]))),
-    Rule(r"[\w+/-]{24}", r"[\w+/-]{24,}={0,2}", lambda match: _decoded_kind(from_base64(match[0]))),
+    # The shortest secret, "token=" and six characters, has 12 bytes: 24 hexadecimal digits, or 16 of base64.
+    Rule(r"[0-9A-Fa-f]{24}", r"(?:[0-9A-Fa-f]{2}){12,}+", lambda match: _decoded_kind(bytes.fromhex(match[0]))),
+    Rule(r"[\w+/-]{16}", r"[\w+/-]{16,}={0,2}", lambda match: _decoded_kind(from_base64(match[0]))),
 )
 
 
