@@ -26,14 +26,15 @@ def standing_rows(
 
     Per key these are all rows of its last batch, repeats included. Rows without a full key all remain, and
     so do stored rows whose key no batch has. The last batch is found by an aggregate and joined back, because
-    a ranking window would send all copies of a row to one task.
+    a ranking window would send all copies of a row to one task. That join is never a broadcast: the aggregate
+    has a row for every key of the batches, and compresses so well that Spark would take it for small.
     """
     version = F.struct(*order)
     last = batches.groupBy(*keys).agg(F.max(version).alias("_last"))
     rows = batches.withColumn("_incoming", F.lit(True))
     rows = rows if stored is None else stack([rows, stored])
     stands = F.isnull("_last") | (F.col("_incoming") & (version == F.col("_last")))
-    return join_lookup(rows, last, keys, "left").where(stands).drop("_incoming", "_last")
+    return join_lookup(rows, last.hint("merge"), keys, "left").where(stands).drop("_incoming", "_last")
 
 
 def delete_insert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

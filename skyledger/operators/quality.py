@@ -136,4 +136,7 @@ def _offending_values(tables: Tables, rule: Rule) -> DataFrame:
     types = (counted.schema["_value"].dataType, parents.schema["_parent"].dataType)
     comparable = types[0] == types[1] or all(isinstance(data_type, NumericType) for data_type in types)
     equal = "_value = _parent" if comparable else f"{_as_text(counted, '_value')} = {_as_text(parents, '_parent')}"
-    return counted.join(parents, F.expr(equal), "left_anti")
+    # Both sides grow with the tables and were just shuffled by their values, so a broadcast would save nothing.
+    # Spark would move an anti join below the count, and shuffle every row for it.
+    matched = counted.join(parents.hint("merge"), F.expr(equal), "left")
+    return matched.where("_parent IS NULL").drop("_parent")

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.config.layouts import default_layouts
+from skyledger.config.rules import Rule
 from skyledger.models import marts
 from skyledger.operators import flatten, numbering
 from skyledger.operators.latest import standing_rows
+from skyledger.operators.quality import run_rules
 from skyledger.plans.run import Run
 from skyledger.plans.typed import publish_views
 from skyledger.plans.warehouse import file_by_load_day, loaded_between
@@ -37,6 +39,14 @@ def test_a_key_with_a_third_of_the_rows_is_split_when_batches_are_merged(spark):
         assert len({row.task for row in standing.collect() if row.key == 0}) > 1
 
 
+def test_merges_and_reference_tests_broadcast_no_keys(spark):
+    rows = spark.range(100).selectExpr("id % 50 AS key", "id AS batch")
+    assert "Broadcast" not in final_plan(standing_rows(rows, ["key"], ["batch"], rows))
+    rule = Rule(1, "child", "key", "relationships", parent_table="parent", parent_column="key")
+    plan = final_plan(run_rules({"child": rows, "parent": rows.where("key > 0")}, [rule]))
+    assert re.findall(r"(\w+Join) .*_parent", plan) == ["SortMergeJoin"]
+
+
 @pytest.mark.parametrize("kind", default_layouts())
 def test_extraction_parses_once_and_neither_shuffles_nor_calls_python(spark, odd_folder, kind):
     parsed = flatten.parse_documents(Dataset(spark, odd_folder).documents())
