@@ -8,11 +8,12 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.functions.clock import falls_on
 from skyledger.operators.joins import stack
 from skyledger.operators.latest import latest_row
-from skyledger.runtime import local_rows, materialize, spread
+from skyledger.runtime import local_rows, materialize, spread, tasks_for
 from skyledger.schemas import DELIVERY_ORDER, DOCUMENTS
 from skyledger.sources.lake import Lake
 from skyledger.sources.table import distinct_days
@@ -20,6 +21,12 @@ from skyledger.sources.table import distinct_days
 # Object names that are safe as paths: they stay inside their folder, and no file takes a folder's name.
 _SAFE_NAME = r"\A([A-Za-z0-9][\w-]{0,99}/){0,6}[A-Za-z0-9][\w.-]{0,199}\.json\z"
 
+READ_BYTES_PER_TASK = 128 << 20
+# Opening a file takes about as long as reading this much of it.
+OPEN_COST_BYTES = 16 << 10
+# A task hands on what it has read as soon as it holds this much.
+READ_BYTES_AT_ONCE = 8 << 20
+
 
 def read_dropped_files(spark: SparkSession, folder: str, days: Iterable[date]) -> DataFrame:
     """The files that feeds put anywhere below ``folder`` under names ending in ``<day>.json``.
@@ -67,7 +74,7 @@ def latest_deliveries(documents: DataFrame, days: Sequence[date] | None = None)
 class LandingZone:
     """Keeps delivered bodies as JSON files, at their object name in the folder of their day.
 
-    A log table says which files count. Spark reads them. Its writers can't name files, so tasks write them with
+    A log table says which files count. Spark's writers can't name files, so tasks write and read them with
     PyArrow, which finds the credentials for an object store in the executors' environment, not in Spark's settings.
     """
 
@@ -89,12 +96,17 @@ class LandingZone:
         return list(days)
 
     def read(self, days: Sequence[date]) -> DataFrame:
-        """The documents of ``days``. Their files are read once, and packed into Parquet for all later passes."""
+        """The documents of ``days``. Their files are read once, and packed into Parquet for all later passes.
+
+        Each task opens the files that its share of the log names. No folder is listed, since a listing takes
+        a task for each feed and day, and gathers all file names in one process.
+        """
         log = self.log.read(days)
-        folders = [str(self.files / name) for name in self.files.names() if name in set(map(str, days))]
-        files = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
-        name = F.substring(_plain_uri("path"), len(str(self.files)) + 2, 2**31 - 1)
-        found = log.join(files.select(name.alias("file"), "content"), "file", "left")
+        work = log.agg(F.sum(F.col("bytes").cast("long") + OPEN_COST_BYTES)).first()[0]
+        tasks = tasks_for(self.spark, work or 0, READ_BYTES_PER_TASK)
+        # A share spans few days, so whoever stages it writes few files.
+        shares = log.repartitionByRange(tasks, "exec_date", F.xxhash64("doc_id"))
+        found = _read_contents(shares.sortWithinPartitions("file"), _store_at(str(self.files)))
 
         content = F.coalesce("content", F.lit(b""))
         lost = F.raise_error(F.concat(F.lit("a landed file is missing or was altered: "), "file"))
@@ -141,3 +153,27 @@ def _write_bodies(documents: DataFrame, connect: Callable[[], FileSystem]) -> Da
             yield batch.drop_columns("body")
 
     return documents.mapInArrow(write, documents.drop("body").schema)
+
+
+def _read_contents(log: DataFrame, connect: Callable[[], FileSystem]) -> DataFrame:
+    """Have the tasks add the ``content`` of each ``file``; null where there is no such file."""
+
+    def content_of(store: FileSystem, file: str) -> bytes | None:
+        try:
+            with store.open_input_file(file) as stream:
+                return stream.read()
+        except FileNotFoundError:
+            return None
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = connect()
+        for batch in batches:
+            contents, held = [], 0
+            for end, file in enumerate(batch["file"].to_pylist(), 1):
+                contents.append(content_of(store, file) if file else None)
+                held += len(contents[-1] or b"")
+                if held >= READ_BYTES_AT_ONCE or end == len(batch):
+                    yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
+                    contents, held = [], 0
+
+    return log.mapInArrow(read, StructType(list(log.schema)).add("content", "binary"))

@@ -12,7 +12,7 @@ from skyledger.plans.run import Run
 from skyledger.schemas import KINDS
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.documents import LandingZone, read_dropped_files
-from tests.support import day, documents, values
+from tests.support import day, documents, settings, values
 
 
 def body(**temperatures):
@@ -120,3 +120,32 @@ def test_a_landed_file_that_was_cut_short_is_an_error(spark, lake):
     Path(str(landing.files).removeprefix("file:"), "2024-01-01", "feed_1", "daily.json").write_text("")
     with pytest.raises(Exception, match="missing or was altered"):
         landing.read(days)
+
+
+def test_reading_landed_files_takes_no_task_for_each_feed(spark, lake):
+    feeds = [{"object_name": f"feed_{n}/daily.json", "body": str(n)} for n in range(40)]
+    landing, context = LandingZone(lake), spark.sparkContext
+    days = landing.land(documents(spark, *feeds))
+    listing = "spark.sql.sources.parallelPartitionDiscovery"
+    with settings(spark, {f"{listing}.threshold": "32", f"{listing}.parallelism": "10000"}):
+        context.setLocalProperty("spark.jobGroup.id", "landed")
+        try:
+            read_back = landing.read(days)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+
+    context._jsc.sc().listenerBus().waitUntilEmpty(30_000)
+    status = context.statusTracker()
+    stages = [stage for job in status.getJobIdsForGroup("landed") for stage in status.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(status.getStageInfo, stages) if info) < len(feeds)
+    assert values(read_back, "doc_id", "body") == [(n + 1, str(n)) for n in range(40)]
+
+
+def test_landed_files_are_read_in_parts_and_a_lost_one_is_an_error(spark, lake, monkeypatch):
+    monkeypatch.setattr("skyledger.sources.documents.READ_BYTES_AT_ONCE", 3)
+    landing = LandingZone(lake)
+    days = landing.land(documents(spark, *({"object_name": f"{n}.json", "body": str(n)} for n in range(1, 21))))
+    assert values(landing.read(days), "doc_id", "body") == [(n, str(n)) for n in range(1, 21)]
+    Path(str(landing.files).removeprefix("file:"), "2024-01-01", "7.json").unlink()
+    with pytest.raises(Exception, match="missing or was altered: 2024-01-01/7.json"):
+        landing.read(days)
