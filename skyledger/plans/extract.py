@@ -19,7 +19,7 @@ from skyledger.functions.validate import clock_gap_minutes, clocks_agree
 from skyledger.operators import flatten
 from skyledger.operators.joins import stack
 from skyledger.plans.run import Run
-from skyledger.runtime import cached, in_parallel, local_rows, spread
+from skyledger.runtime import cached, in_parallel, local_rows, splitting_files, spread
 from skyledger.schemas import staged_schema
 from skyledger.sources.lake import Lake
 from skyledger.sources.table import Table, distinct_days
@@ -28,6 +28,9 @@ log = logging.getLogger(__name__)
 
 _DELIVERY_COLUMNS = ("doc_id", "received_at", "exec_date")
 
+# Stored JSON unpacks to many times its size and is slow to convert. Larger tasks leave cores idle at the end.
+DOCUMENT_BYTES_PER_TASK = 16 << 20
+
 OUTCOME_COLUMNS = (
     "spec_id long, table_name string, column_name string, "
     "records long, missing long, unconvertible long, invalid long, kept long"
@@ -80,7 +83,7 @@ def stage_documents(
     jobs.append(lambda: record(quarantine_table(lake), flatten.rejects(parsed, layouts.values())))
     if strict:
         jobs.append(lambda: record(staging_report_table(lake), _staging_report(parsed, chosen)))
-    with cached(parsed):
+    with splitting_files(lake.spark, DOCUMENT_BYTES_PER_TASK), cached(parsed):
         in_parallel(lake.spark, jobs)
 
 

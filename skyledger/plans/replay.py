@@ -106,8 +106,12 @@ def _with_expiry(arrived: DataFrame) -> DataFrame:
     """Add ``replaced_on``, the first run that no longer sees the row; null if it stays."""
     keys = [*CITY_DAY, "run_day"]
     issues = arrived.where(F.col("date").isNotNull()).select(*keys).distinct()
-    following = F.lead("run_day").over(Window.partitionBy(*CITY_DAY).orderBy("run_day"))
-    return join_lookup(arrived, issues.withColumn("replaced_on", following), keys, "left")
+    return join_lookup(arrived, issues.withColumn("replaced_on", _next_issue()).hint("merge"), keys, "left")
+
+
+def _next_issue() -> Column:
+    """Among rows that are unique in location, date and run, the next run that brings the same location and date."""
+    return F.when(F.isnotnull("date"), F.lead("run_day").over(Window.partitionBy(*CITY_DAY).orderBy("run_day")))
 
 
 def _once_per_run(rows: DataFrame, marks: Marks) -> DataFrame:
@@ -180,10 +184,15 @@ def _reach(model: Model, inputs: Sequence[DataFrame]) -> DataFrame:
 
 def _upserted_rows(model: Model, arrived: DataFrame, days: Sequence[date]) -> DataFrame:
     """What daily runs of a model that picks a winner per location leave, each key from the last run to pick it."""
+    # With one row per date and run, the calendar bounds a location's rows, and one shuffle serves all further steps.
+    issues = model.build(arrived.withColumn("_issue", F.col("date")), per=["run_day", "_issue"]).drop("_issue")
+    issues = issues.repartition("location_id").withColumn("replaced_on", _next_issue())
     # Only the winner among rows with the same lifetime can win a run, so only these are repeated per run.
-    contenders = model.build(_with_expiry(arrived), per=["run_day", "replaced_on"])
+    contenders = model.build(issues, per=["run_day", "replaced_on"])
     winners = model.build(_once_per_run(contenders, dict.fromkeys(days)), per=["run_day"])
-    return standing_rows(winners, model.keys, ["run_day"])
+    winners = winners.withColumn("_last", F.max("run_day").over(Window.partitionBy(*model.keys)))
+    lacks_key = F.array_contains(F.array(*map(F.isnull, model.keys)), True)
+    return winners.where(lacks_key | (F.col("run_day") == F.col("_last"))).drop("_last")
 
 
 def _stamped(rows: DataFrame, model: Model, run: Run) -> DataFrame:

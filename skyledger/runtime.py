@@ -106,6 +106,12 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
+def splitting_files(spark: SparkSession, most_bytes: int) -> AbstractContextManager[None]:
+    """Have Spark give no task more than ``most_bytes`` of files. A lower setting stays."""
+    configured = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(min(configured, most_bytes))})
+
+
 def tasks_for(spark: SparkSession, amount: float, per_task: int) -> int:
     """Enough shuffle partitions for each to get ``per_task`` of the ``amount``, and at least one per core."""
     return min(max(math.ceil(amount / per_task), spark.sparkContext.defaultParallelism), MAX_TASKS)
