@@ -59,7 +59,9 @@ def catch_up(
     backlogs = [backlog for model in models if (backlog := _backlog(lake, model, days, load_days)).days]
 
     readers = Counter((kind, backlog.days[0]) for backlog in backlogs for kind in backlog.model.inputs)
-    jobs = [partial(_timeline, lake.base(kind), pending[kind], first, n > 1) for (kind, first), n in readers.items()]
+    jobs = [
+        partial(_timeline, lake.base(kind), pending[kind], first, models, n > 1) for (kind, first), n in readers.items()
+    ]
     timelines = dict(zip(readers, in_parallel(spark, jobs), strict=True))
 
     in_parallel(spark, [partial(_replay, lake, backlog, timelines, run) for backlog in backlogs])
@@ -72,18 +74,27 @@ def _backlog(lake: Lake, model: Model, days: list[date], load_days: Mapping[str,
     return _Backlog(model, [day for day in days if not has_run(table, after_loads, day)], after_loads)
 
 
-def _timeline(base: Table, staged: DataFrame, first_run: date, shared: bool) -> DataFrame:
+def _read_by(models: Sequence[Model], rows: DataFrame) -> DataFrame:
+    """``rows`` without the columns that none of ``models`` reads."""
+    if any(model.measures is None for model in models):
+        return rows
+    needed = {*CITY_DAY, "run_day"}.union(*(model.measures for model in models))
+    return rows.drop(*(column for column in rows.columns if column not in needed))
+
+
+def _timeline(base: Table, staged: DataFrame, first_run: date, models: Sequence[Model], shared: bool) -> DataFrame:
     """The arrivals of one kind, among which the stored rows count for the first run."""
-    arrived = materialize(_arrivals(staged, first_run)) if shared else _arrivals(staged, first_run)
+    arrived = _read_by(models, _arrivals(staged, first_run))
+    arrived = materialize(arrived) if shared else arrived
     if not base.exists():
         return arrived
-    stored = base.read().drop(*AUDIT_COLUMNS).withColumn("run_day", day_literal(first_run))
+    stored = _read_by(models, base.read().drop(*AUDIT_COLUMNS)).withColumn("run_day", day_literal(first_run))
     return delete_insert(stored, arrived, [*CITY_DAY, "run_day"])
 
 
 def _replay(lake: Lake, backlog: _Backlog, timelines: Mapping[tuple[str, date], DataFrame], run: Run) -> None:
     model, table = backlog.model, backlog.model.table(lake)
-    inputs = [timelines[kind, backlog.days[0]] for kind in model.inputs]
+    inputs = [_read_by([model], timelines[kind, backlog.days[0]]) for kind in model.inputs]
     notes = run_notes(backlog.versions, backlog.days[-1])
     if model.mark_column:
         rows = _appended_rows(model, inputs, backlog.days, table.high_water(), table.exists())
@@ -136,13 +147,13 @@ def _appended_rows(
     if exists:
         inputs = [dated_after(rows, stored_mark or FIRST_MARK) for rows in inputs]
     marks = _marks(model, inputs, days, stored_mark, exists)
-    if len(inputs) == 1:
-        # A run leaves the mark at or beyond all that it could store, so a row only counts on its first day.
-        mark = F.map_from_arrays(day_array(marks.keys()), day_array(marks.values()))[F.col("run_day")]
-        read = [inputs[0].where(_beyond(mark))]
-    else:
-        # Here a row may wait for days until the other input brings a partner.
-        read = [_once_per_run(_with_expiry(rows), marks) for rows in inputs]
+    # Marks never fall, so a row that is behind the mark on its first day is never read. With one input a run leaves
+    # the mark at or beyond all that it could store, so a row only counts on that day.
+    mark = F.map_from_arrays(day_array(marks.keys()), day_array(marks.values()))[F.col("run_day")]
+    read = [rows.where(_beyond(mark)) for rows in inputs]
+    if len(inputs) > 1:
+        # Here a row may wait for days until the other input brings a partner. Pairing reads each side repeatedly.
+        read = [materialize(_once_per_run(_with_expiry(rows), marks)) for rows in read]
     return model.build(*read, per=["run_day"])
 
 

@@ -35,7 +35,8 @@ class Model:
 
     With a ``mark_column``, a run appends the rows dated after the greatest value stored in it. With ``keys``,
     a run replaces stored rows by key. With neither, it replaces the whole table. In every case the table's
-    columns follow the model's.
+    columns follow the model's. ``measures`` names the columns that ``build`` reads besides location and date,
+    so that catching up can leave the others behind; without it, all are carried along.
     """
 
     name: str
@@ -45,6 +46,7 @@ class Model:
     keys: tuple[str, ...] = ()
     day_column: str | None = None
     stamp_column: str = "load_process_dt"
+    measures: tuple[str, ...] | None = None
 
     def table(self, lake: Lake) -> Table:
         return lake.table("warehouse", self.name, self.day_column, self.mark_column or self.stamp_column)
@@ -57,12 +59,23 @@ class Model:
         return {kind: lake.base(kind).head().version for kind in self.inputs}
 
 
-ALERTS = Model("weather_alerts", marts.weather_alerts, mark_column="date", day_column="date")
-HIGHEST = Model("highest_temperature", marts.highest_temperature, keys=("location_id", "date"))
+ALERTS = Model(
+    "weather_alerts", marts.weather_alerts, mark_column="date", day_column="date", measures=marts.ALERT_MEASURES
+)
+HIGHEST = Model("highest_temperature", marts.highest_temperature, keys=("location_id", "date"), measures=("maxtemp_c",))
 COMPARISON = Model(
-    "temperature_comparison", marts.temperature_comparison, ("current", "forecast"), mark_column="forecast_date"
+    "temperature_comparison",
+    marts.temperature_comparison,
+    ("current", "forecast"),
+    mark_column="forecast_date",
+    measures=("temp_c", "avgtemp_c"),
+)
+STATISTICS = Model(
+    "temperature_statistics",
+    marts.temperature_statistics,
+    mark_column="date_range_end",
+    measures=("mintemp_c", "maxtemp_c", "avgtemp_c", "mintemp_f", "maxtemp_f", "avgtemp_f"),
 )
-STATISTICS = Model("temperature_statistics", marts.temperature_statistics, mark_column="date_range_end")
 CITIES = Model(
     "city_temperature_comparison",
     marts.city_temperature_comparison,

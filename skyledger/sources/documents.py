@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from skyledger.functions.clock import falls_on
 from skyledger.operators.joins import stack
 from skyledger.operators.latest import latest_row
-from skyledger.runtime import local_rows, materialize, spread, tasks_for
+from skyledger.runtime import local_rows, materialize, reads_little, spread, tasks_for
 from skyledger.schemas import DELIVERY_ORDER, DOCUMENTS
 from skyledger.sources.lake import Lake
 from skyledger.sources.table import distinct_days
@@ -68,7 +68,12 @@ def latest_deliveries(documents: DataFrame, days: Sequence[date] | None = None)
     keys = ["object_name"]
     if days is not None:
         documents, keys = documents.where(falls_on("exec_date", days)), ["exec_date", *keys]
-    return documents.join(latest_row(documents, keys, DELIVERY_ORDER, ["doc_id"]), "doc_id", "left_semi")
+    latest = latest_row(documents, keys, DELIVERY_ORDER, ["doc_id"])
+    if reads_little(documents):
+        return documents.join(latest, "doc_id", "left_semi")
+    # Superseded ids are usually few. Once written, their size is known and the bodies needn't shuffle.
+    superseded = materialize(documents.select("doc_id").join(latest.hint("merge"), "doc_id", "left_anti"))
+    return documents.where(F.isnotnull("doc_id")).join(superseded, "doc_id", "left_anti")
 
 
 class LandingZone:

@@ -1,14 +1,18 @@
 """Catching up at once, against a loop in DuckDB that really loads and runs day by day."""
 
+from unittest import mock
+
 import pytest
 
+from skyledger.plans import replay
 from skyledger.plans.replay import catch_up
 from skyledger.plans.run import Run
-from skyledger.plans.warehouse import INCREMENTAL_MODELS
+from skyledger.plans.warehouse import COMPARISON, INCREMENTAL_MODELS
 from skyledger.queries import shared_sql as sql
+from skyledger.runtime import materialize
 from skyledger.sources.dataset import Dataset
 from tests import odd_tables
-from tests.support import assert_same_rows, duck
+from tests.support import assert_same_rows, day, duck, staged, values
 
 KINDS = ("current", "forecast")
 
@@ -60,3 +64,13 @@ def test_a_backlog_on_top_of_history_leaves_the_tables_of_daily_runs(spark, tmp_
     for kind in KINDS:
         expected = connection.execute(f"SELECT * EXCLUDE (load_dt) FROM base_{kind}").fetchall()
         assert_same_rows(lake.base(kind).read().drop("load_dt").collect(), expected)
+
+
+def test_catching_up_sets_aside_only_what_the_models_read(spark, lake):
+    issues = [{"date": day(n), "load_day": day(run), "batch_id": f"b{run}"} for run in (1, 2) for n in (run, run + 1)]
+    with mock.patch.object(replay, "materialize", wraps=materialize) as stored:
+        catch_up(lake, {kind: staged(spark, kind, *issues) for kind in KINDS}, Run())
+    columns = {column for call in stored.call_args_list for column in call.args[0].columns}
+    assert "maxtemp_c" in columns and not columns & {"uv", "condition_text"}
+    assert {"uv", "condition_text"} < set(lake.base("forecast").read().columns)
+    assert values(COMPARISON.table(lake).read(), "run_day") == [day(1)] * 4 + [day(2)]
