@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import owners_of, slices_up_to
 from skyledger.llm.columns import boxed, null_safe_key, unboxed
 from skyledger.llm.exchange import exchanging
+from skyledger.llm.link_counts import count_partners
 from skyledger.llm.prefixes import PrefixScheme
 from skyledger.llm.removal import without_keys
 from skyledger.llm.shingles import describe_set, shared_shingles
@@ -81,17 +82,17 @@ def count_links(docs: DataFrame, words: int = SHINGLE_WORDS, scheme: PrefixSchem
     """The ``near_duplicate_groups`` with ``n_links``: how many other rows each row links with directly.
 
     Copies and repeated rows each count, without being paired, and a row without words has no link. Every link
-    between different sets is found, so this costs as much as ``similar_pairs``.
+    between different sets is counted, inside its component and without being listed (see ``link_counts``).
     """
     with exchanging(docs.sparkSession):
         members, nodes, sets = _shingled(docs, words, scheme)
-        links = materialize(_all_links(sets, scheme).select("a", "b"))
-        components = materialize(connected_components(links))
+        postings = _postings(sets, scheme)
+        components = _components(postings, sets, scheme)
+        nodes = materialize(nodes.join(members.groupBy(*DIGEST).agg(F.count("*").alias("copies")), DIGEST))
+        linked = sets.drop("frequencies").join(components, "node").join(nodes.select("node", "copies"), "node")
+        partners = materialize(count_partners(materialize(linked), postings, scheme.percent))
 
-    nodes = materialize(nodes.join(members.groupBy(*DIGEST).agg(F.count("*").alias("copies")), DIGEST))
-    ends = stack([links.toDF("node", "other"), links.toDF("other", "node")])
-    partners = join_lookup(ends, nodes.selectExpr("node AS other", "copies"), ["other"])
-    nodes = nodes.join(partners.groupBy("node").agg(F.sum("copies").alias("partners")), "node", "left")
+    nodes = nodes.join(partners, "node", "left")
     n_links = (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("partners")).alias("n_links")
     rows = _in_groups(members, nodes, components, n_links)
     return rows.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links")
@@ -125,7 +126,7 @@ def drop_near_duplicates(
 def _group(docs: DataFrame, words: int, scheme: PrefixScheme) -> DataFrame:
     with exchanging(docs.sparkSession):
         members, nodes, sets = _shingled(docs, words, scheme)
-        components = _components(sets, scheme)
+        components = _components(_postings(sets, scheme), sets, scheme)
     return _in_groups(members, nodes, components)
 
 
@@ -180,9 +181,8 @@ def _all_links(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
     return _verified(candidates, sets, scheme.percent)
 
 
-def _components(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
+def _components(postings: DataFrame, sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """Each linked ``node`` and its ``component``."""
-    postings = _postings(sets, scheme)
     components, links, work_before = postings.select("node", "component").limit(0), [], None
 
     for attempt in count():

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from skyledger.llm import jaccard
+from skyledger.llm import jaccard, link_counts
 from skyledger.llm.arrays import mix
 from skyledger.llm.jaccard import count_links, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from skyledger.llm.prefixes import PrefixScheme
@@ -99,6 +99,27 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
     assert sum(compared) < 5 * 600
 
 
+def test_the_links_of_a_crowd_and_a_chain_are_counted_in_tiles_without_listing_them(spark, monkeypatch):
+    compared, verify = [], jaccard._verified
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(jaccard, "_verified", counting)
+    monkeypatch.setattr(link_counts, "BLOCK_NODES", 16)
+    crowd = [edited(prose(0, 150), 1 + seed % 3, seed) for seed in range(300)]
+    chain = [" ".join(f"w{n}" for n in range(start, start + 704)) for start in range(0, 4000, 100)]
+    docs = list(enumerate(crowd + chain + crowd[:9]))
+    sets = [brute_force.shingles(text) for _, text in docs]
+    links = [sum(100 * len(a & b) >= 75 * len(a | b) for b in sets) - 1 for a in sets]
+    assert links[300:340] == [1, *[2] * 38, 1] and len(set(links[:300])) > 5
+
+    expected = [(*row, n) for row, n in zip(brute_force.near_duplicate_groups(docs), links, strict=True)]
+    assert_same_rows(count_links(texts(spark, docs)).collect(), expected)
+    assert sum(compared) < 20 * len(docs) < sum(links) / 4
+
+
 def test_one_row_of_each_group_stays(spark):
     first, second, third = (prose(seed, 100) for seed in range(3))
     docs = [(3, first), (3, first), (4, edited(first, 1, 0)), (4, second), (None, second), (None, third), (None, third)]
