@@ -3,15 +3,20 @@
 A component is cut into blocks of bounded size; most are a single block. A *tile* compares two blocks, or a block
 with itself, by a matrix product, and returns one sum for each of its nodes. Every pair lies in exactly one tile.
 A node goes only to the tiles whose other block shares a signature with it, so a long chain costs no more copies
-than it has candidate pairs. A crowd still takes comparisons by the square of its size, spread over its tiles.
+than it has candidate pairs.
+
+In a crowd of near copies all pairs are candidates. So a crowd beyond one block is counted by the slack of its
+sets (see ``crowds``), and tiles get only the short differences of the pairs that this leaves open. Each such pair
+has a *far* set, one with negative slack: the comparisons grow with the far kinds times all kinds of the crowd.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import owners_of
+from skyledger.llm.crowds import differences, find_cores, kinds_of, member_partners, slack_of
 from skyledger.operators.joins import join_lookup, stack
 from skyledger.runtime import materialize, tasks_for
 
@@ -27,25 +32,60 @@ def count_partners(sets: DataFrame, postings: DataFrame, percent: int) -> DataFr
     ``sets`` has each node's ``component``, ``copies``, ``size`` and shared ``tokens``. Nodes that link must
     have a ``signature`` in common in ``postings``.
     """
-    needed = F.greatest(F.count("*") / BLOCK_NODES, F.sum(F.size("tokens")) / BLOCK_TOKENS)
-    cuts = sets.groupBy("component").agg(F.ceil(needed).alias("blocks"))
-    nodes = join_lookup(sets.select("node", "component", "size"), cuts, ["component"])
-    nodes = materialize(nodes.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")))
+    large = materialize(sets.groupBy("component").agg(_blocks_for(F.lit(True)).alias("blocks")).where("blocks > 1"))
+    coreless = sets.withColumn("slack", slack_of(F.col("size"), F.col("size"), percent))
+    if large.isEmpty():
+        return _count_in_tiles(coreless, postings, percent)
+
+    cores = materialize(find_cores(join_lookup(sets, large, ["component"], "left_semi")))
+    partners = _count_in_tiles(join_lookup(coreless, cores, ["component"], "left_anti"), postings, percent)
+    if cores.isEmpty():
+        return partners
+
+    members = materialize(differences(sets, cores, percent))
+    kinds = materialize(kinds_of(members))
+    prefixes = kinds.select("node", F.explode("prefix").alias("signature"))
+    compared = _count_in_tiles(kinds.where(F.size("prefix") > 0), prefixes, percent)
+    return stack([partners, member_partners(members, kinds, compared, percent)])
+
+
+def _blocks_for(is_counted: Column) -> Column:
+    """How many blocks the counted nodes of a group fill."""
+    tokens = F.sum(F.when(is_counted, F.size("tokens")))
+    return F.ceil(F.greatest(F.count_if(is_counted) / BLOCK_NODES, tokens / BLOCK_TOKENS))
+
+
+def _count_in_tiles(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
+    """Each ``node`` with the ``partners`` that it has by common ``tokens``, and not by ``slack`` alone.
+
+    Where a component is cut, the nodes that are not far get blocks of their own, with negative numbers.
+    """
+    is_far, draw = F.col("slack") < 0, F.xxhash64("node")
+    counted = {"blocks": F.lit(True), "far_blocks": is_far, "near_blocks": ~is_far}
+    cuts = sets.groupBy("component").agg(*(_blocks_for(which).alias(name) for name, which in counted.items()))
+    block = F.when(F.col("blocks") == 1, 0).when(is_far, F.pmod(draw, "far_blocks"))
+    block = block.otherwise(-1 - F.pmod(draw, "near_blocks")).alias("block")
+    nodes = join_lookup(sets.select("node", "component", "slack", F.size("tokens").alias("size")), cuts, ["component"])
+    nodes = materialize(nodes.select("node", "component", "size", "blocks", block))
     visits = materialize(_visits(nodes, postings))
 
     tile = ["component", "first", "second"]
     tasks = tasks_for(sets.sparkSession, visits.agg(F.sum("size")).first()[0] or 0, TOKENS_PER_TASK)
-    rows = join_lookup(visits, sets.select("node", "copies", "tokens"), ["node"]).repartition(tasks, *tile)
+    rows = join_lookup(visits, sets.select("node", "copies", "slack", "tokens"), ["node"]).repartition(tasks, *tile)
     sums = rows.groupBy(*tile).applyInArrow(lambda nodes: _count_tile(nodes, percent), "node long, partners long")
     return sums.groupBy("node").agg(F.sum("partners").alias("partners"))
 
 
 def _visits(nodes: DataFrame, postings: DataFrame) -> DataFrame:
     """Each node once for every tile, of blocks ``first`` and ``second``, in which it may find a link."""
-    bucket = ["component", "signature"]
+    bucket, is_far = ["component", "signature"], F.col("block") >= 0
     indexed = join_lookup(postings.select("signature", "node"), nodes.where(F.col("blocks") > 1), ["node"])
-    present = indexed.groupBy(*bucket).agg(F.sort_array(F.collect_set("block")).alias("present"))
-    others = F.array_distinct(F.flatten(F.collect_set("present"))).alias("others")
+    present = indexed.groupBy(*bucket).agg(
+        F.sort_array(F.collect_set(F.when(is_far, F.col("block")))).alias("far"),
+        F.sort_array(F.collect_set(F.when(~is_far, F.col("block")))).alias("near"),
+    )
+    met = F.when(is_far, F.concat("far", "near")).otherwise(F.col("far"))
+    others = F.array_distinct(F.flatten(F.collect_set(met))).alias("others")
     cut = join_lookup(indexed, present, bucket).groupBy(*nodes.columns).agg(others)
     whole = nodes.where(F.col("blocks") == 1).withColumn("others", F.array("block"))
     visits = stack([cut, whole]).withColumn("other", F.explode("others"))
@@ -54,10 +94,11 @@ def _visits(nodes: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _count_tile(tile: pa.Table, percent: int) -> pa.Table:
-    size, copies, block = (tile[name].to_numpy().astype(np.int64) for name in ("size", "copies", "block"))
+    slack, copies, block = (tile[name].to_numpy().astype(np.int64) for name in ("slack", "copies", "block"))
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("first", "second"))
     common = _common_tokens(tile["tokens"].combine_chunks(), left, right)
-    links = (common * (100 + percent) >= (size[left, None] + size[right]) * percent) & (left[:, None] != right)
+    lacking = -(slack[left, None] + slack[right])
+    links = (lacking > 0) & (common * (2 * (100 + percent)) >= lacking) & (left[:, None] != right)
     partners = np.zeros(len(tile), np.int64)
     partners[left], partners[right] = links @ copies[right], copies[left] @ links
     return pa.table({"node": tile["node"], "partners": partners})
