@@ -1,6 +1,7 @@
 """Declared tests over whole tables. Null fails ``not_null`` and passes every other test."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,20 +19,40 @@ ROW_TESTS = ("not_null", "between", "accepted_values")
 TABLE_TESTS = ("unique", "relationships")
 
 
-def run_rules(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
+@dataclass(frozen=True)
+class Tally:
+    """What rules need to know of some rows: their ``failures`` of row tests, and ``values`` by table and column."""
+
+    failures: Sequence[DataFrame] = ()
+    values: Mapping[tuple[str, str], DataFrame] = field(default_factory=dict)
+
+
+NO_TALLY = Tally()
+
+
+def tally_rows(tables: Tables, rules: Sequence[Rule]) -> Tally:
+    """Count and set aside what ``rules`` find in these rows, so that later tests cover them without reading them."""
+    if failures := _row_failures_by_table(tables, rules):
+        failures = [materialize(stack(failures).groupBy("rule_id", "_value").agg(F.sum("_rows").alias("_rows")))]
+    compared = {(rule.table_name, rule.column_name) for rule in rules if rule.test_name in TABLE_TESTS}
+    compared |= {(rule.parent_table, rule.parent_column) for rule in rules if rule.test_name == "relationships"}
+    present = {(name, column) for name, table in tables.items() for column in table.columns}
+    return Tally(failures, {key: materialize(_value_counts(tables, *key, NO_TALLY)) for key in compared & present})
+
+
+def run_rules(tables: Tables, rules: Sequence[Rule], tally: Tally = NO_TALLY) -> DataFrame:
     """One verdict per rule: failing rows, their distinct values, and ``pass``, ``fail`` or ``error``.
 
-    ``error`` is for rules that can't be run; they don't keep the others from being reported.
+    ``error`` is for rules that can't be run; they don't keep the others from being reported. The rows behind a
+    ``tally`` of the same rules count as further rows of ``tables``.
     """
     spark = next(iter(tables.values())).sparkSession
     runnable = [rule for rule in rules if is_runnable(rule, tables)]
 
     none_yet = [(rule.rule_id, None, 0) for rule in runnable]
     failures = [local_rows(spark, none_yet, "rule_id long, _value string, _rows long")]
-    for name, table in tables.items():
-        if row_rules := [rule for rule in runnable if rule.table_name == name and rule.test_name in ROW_TESTS]:
-            failures.append(_row_failures(table, row_rules))
-    failures += [_table_failures(tables, rule) for rule in runnable if rule.test_name in TABLE_TESTS]
+    failures += [*_row_failures_by_table(tables, rules), *tally.failures]
+    failures += [_table_failures(tables, rule, tally) for rule in runnable if rule.test_name in TABLE_TESTS]
     counts = (
         stack(failures)
         .groupBy("rule_id")
@@ -121,18 +142,31 @@ def _row_failures(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return failing.selectExpr(f"inline(array_compact(array({failures}))) AS (rule_id, _value)", "1L AS _rows")
 
 
-def _table_failures(tables: Tables, rule: Rule) -> DataFrame:
-    offending = _offending_values(tables, rule)
+def _row_failures_by_table(tables: Tables, rules: Sequence[Rule]) -> list[DataFrame]:
+    row_rules = [rule for rule in rules if rule.test_name in ROW_TESTS and is_runnable(rule, tables)]
+    by_table = {name: [rule for rule in row_rules if rule.table_name == name] for name in tables}
+    return [_row_failures(tables[name], own_rules) for name, own_rules in by_table.items() if own_rules]
+
+
+def _table_failures(tables: Tables, rule: Rule, tally: Tally) -> DataFrame:
+    offending = _offending_values(tables, rule, tally)
     return offending.selectExpr(f"{rule.rule_id}L AS rule_id", f"{_as_text(offending, '_value')} AS _value", "_rows")
 
 
-def _offending_values(tables: Tables, rule: Rule) -> DataFrame:
+def _value_counts(tables: Tables, name: str, column: str, tally: Tally) -> DataFrame:
+    """Each ``_value`` of a column but null, with its number of ``_rows``."""
+    values = tables[name].selectExpr(f"{identifier(column)} AS _value", "1L AS _rows").where("_value IS NOT NULL")
+    if (name, column) in tally.values:
+        values = values.union(tally.values[name, column])
+    return values.groupBy("_value").agg(F.sum("_rows").alias("_rows"))
+
+
+def _offending_values(tables: Tables, rule: Rule, tally: Tally = NO_TALLY) -> DataFrame:
     """Each ``_value`` that breaks a table test, with its number of ``_rows``. Rows are counted before any join."""
-    values = tables[rule.table_name].selectExpr(f"{identifier(rule.column_name)} AS _value")
-    counted = values.where("_value IS NOT NULL").groupBy("_value").agg(F.count("*").alias("_rows"))
+    counted = _value_counts(tables, rule.table_name, rule.column_name, tally)
     if rule.test_name == "unique":
         return counted.where("_rows > 1")
-    parents = tables[rule.parent_table].selectExpr(f"{identifier(rule.parent_column)} AS _parent").distinct()
+    parents = _value_counts(tables, rule.parent_table, rule.parent_column, tally).selectExpr("_value AS _parent")
     types = (counted.schema["_value"].dataType, parents.schema["_parent"].dataType)
     comparable = types[0] == types[1] or all(isinstance(data_type, NumericType) for data_type in types)
     equal = "_value = _parent" if comparable else f"{_as_text(counted, '_value')} = {_as_text(parents, '_parent')}"

@@ -11,9 +11,11 @@ from skyledger.operators.joins import stack
 from skyledger.plans.daily import JobSettings, stage_days
 from skyledger.plans.extract import clock_checks_table
 from skyledger.plans.load import load_days
-from skyledger.plans.quality import Verdict, base_tables, check_freshness, check_layer, freshness_table
+from skyledger.plans.quality import Verdict, base_tables, check_freshness, check_layer, freshness_table, record_verdict
 from skyledger.plans.run import Run
+from skyledger.plans.settled import settle_history
 from skyledger.plans.warehouse import build_layers
+from skyledger.schemas import KINDS
 from skyledger.sources.lake import Lake
 from skyledger.sources.table import Table
 
@@ -38,17 +40,31 @@ def run_monitored(
     due = [Run(day, settings.batch_id, datetime.combine(day, at)) for day in sorted(set(days) - logged)]
     if due:
         stage_days(lake, documents, [run.day for run in due], due[0], settings)
+        _make_runs(lake, due, settings)
+    return run_log_table(lake).read(days)
+
 
+def _make_runs(lake: Lake, due: Sequence[Run], settings: JobSettings) -> None:
+    """Every check covers the whole tables, but reads only what the loads can have changed."""
+    days = [run.day for run in due]
+    history, tested_versions, verdict = settle_history(lake, days, settings), None, None
     for run in due:
         # A run that is made again after a stop may find its own load in the tables.
         if run.day not in freshness_table(lake).days():
-            check_freshness(lake, settings.freshness, run)
+            check_freshness(lake, settings.freshness, run, history.load_times(lake, settings))
         load_days(lake, [run.day], run, layouts=settings.layouts)
-        verdict = check_layer(lake, "base", base_tables(lake), settings.base_rules, run)
+        if not history.fits(lake):
+            history = settle_history(lake, days, settings)
+
+        versions = [lake.base(kind).head().version for kind in KINDS]
+        if versions == tested_versions:
+            record_verdict(lake, verdict, run)
+        else:
+            tables, tested_versions = base_tables(lake, history.open_days), versions
+            verdict = check_layer(lake, "base", tables, settings.base_rules, run, tally=history.tally)
         if verdict.passed:
             build_layers(lake, run, rules=settings.rules, layouts=settings.layouts)
         run_log_table(lake).replace(_log_rows(lake, run.day, verdict), [run.day])
-    return run_log_table(lake).read(days)
 
 
 def _log_rows(lake: Lake, day: date, verdict: Verdict) -> DataFrame:

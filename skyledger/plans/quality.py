@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from skyledger.analytics.freshness import table_freshness
 from skyledger.config.rules import FreshnessLimits, Rule
 from skyledger.functions.clock import day_literal
-from skyledger.operators.quality import Tables, run_rules, with_failed_rules
+from skyledger.operators.quality import NO_TALLY, Tables, Tally, run_rules, with_failed_rules
 from skyledger.plans.run import Run
 from skyledger.runtime import in_parallel, local_rows
 from skyledger.schemas import KINDS, record_schema
 from skyledger.sources.lake import Lake
-from skyledger.sources.table import Table
+from skyledger.sources.table import Days, Table
 
 log = logging.getLogger(__name__)
 
@@ -48,17 +48,28 @@ def verdicts_table(lake: Lake, layer: str) -> Table:
 
 
 def check_layer(
-    lake: Lake, layer: str, tables: Tables, rules: Sequence[Rule], run: Run, stop_on_failure: bool = False
+    lake: Lake,
+    layer: str,
+    tables: Tables,
+    rules: Sequence[Rule],
+    run: Run,
+    stop_on_failure: bool = False,
+    tally: Tally = NO_TALLY,
 ) -> Verdict:
     """Run all rules and store their results; only then, if asked to, stop for those that didn't pass."""
-    verdicts = run_rules(tables, rules)
+    verdicts = run_rules(tables, rules, tally)
     rows = sorted(verdicts.collect(), key=lambda row: row.rule_id)
     results = local_rows(lake.spark, rows, verdicts.schema)
+    verdict = Verdict(layer, results, [row for row in rows if row.status != "pass"])
+    return record_verdict(lake, verdict, run, stop_on_failure)
+
+
+def record_verdict(lake: Lake, verdict: Verdict, run: Run, stop_on_failure: bool = False) -> Verdict:
+    """Store and log the results as those of ``run``."""
     day = run.day or run.started_at.date()
-    stamped = results.withColumns({"checked_at": run.stamp(), "run_day": day_literal(day)})
-    verdicts_table(lake, layer).replace(stamped, [day])
+    stamped = verdict.results.withColumns({"checked_at": run.stamp(), "run_day": day_literal(day)})
+    verdicts_table(lake, verdict.layer).replace(stamped, [day])
 
-    verdict = Verdict(layer, results, [row for row in rows if row.status != "pass"])
     if stop_on_failure and not verdict.passed:
         raise QualityError(verdict.describe())
     log.log(logging.INFO if verdict.passed else logging.WARNING, "%s", verdict.describe())
@@ -70,18 +81,26 @@ def freshness_table(lake: Lake) -> Table:
     return lake.table("audit", "freshness", "run_day")
 
 
-def check_freshness(lake: Lake, declared: Mapping[str, FreshnessLimits], run: Run) -> DataFrame:
-    """Store and return how long before the run each base table was loaded, with its verdict."""
+def check_freshness(
+    lake: Lake, declared: Mapping[str, FreshnessLimits], run: Run, load_times: Tables | None = None
+) -> DataFrame:
+    """Store and return how long before the run each base table was loaded, with its verdict.
+
+    ``load_times``, if given, are read in place of the tables.
+    """
     day = run.day or run.started_at.date()
-    verdicts = table_freshness(base_tables(lake), [run.started_at], declared, to_the_second=False)
+    verdicts = table_freshness(load_times or base_tables(lake), [run.started_at], declared, to_the_second=False)
     freshness_table(lake).replace(verdicts.withColumn("run_day", day_literal(day)), [day])
     return freshness_table(lake).read([day])
 
 
-def base_tables(lake: Lake) -> dict[str, DataFrame]:
-    """The lake's base tables under the names that the rules use. One that was never loaded is empty."""
+def base_tables(lake: Lake, days: Mapping[str, Days] | None = None) -> dict[str, DataFrame]:
+    """The lake's base tables under the names that the rules use. One that was never loaded is empty.
+
+    Of the kinds that ``days`` names, only those days are read.
+    """
     schemas = {kind: lake.base(kind).head().schema or record_schema(kind) for kind in KINDS}
-    return {f"base_{kind}": lake.base(kind).read(schema=schema) for kind, schema in schemas.items()}
+    return {f"base_{kind}": lake.base(kind).read((days or {}).get(kind), schema) for kind, schema in schemas.items()}
 
 
 def split_failing_rows(lake: Lake, tables: Tables, rules: Sequence[Rule]) -> dict[str, DataFrame]:

@@ -244,9 +244,11 @@ class Table:
         if folders:
             reader = self.spark.read.schema(_with_write_id(schema)).option("basePath", str(self._data))
             parts.append(reader.parquet(*(str(self._data / folder) for folder in folders)))
-        if head.adopted and (days is None or not _names(days) <= set(head.superseded)):
+        # Asking for a superseded day, such as null, would keep Parquet from skipping the row groups that have it.
+        remaining = [day for day in days or () if (day and day.isoformat()) not in head.superseded]
+        if head.adopted and (days is None or remaining):
             adopted = self.spark.read.schema(schema).parquet(head.adopted).where(self._not_superseded())
-            parts.append(adopted if days is None else adopted.where(falls_on(self.day_column, days)))
+            parts.append(adopted if days is None else adopted.where(falls_on(self.day_column, remaining)))
         parts = [rows.selectExpr(*map(identifier, schema.names)) for rows in parts]
         return stack(parts) if parts else no_rows(self.spark, schema)
 

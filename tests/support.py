@@ -1,7 +1,9 @@
 """Building small frames, and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import uuid
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -97,6 +99,24 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def work_of(spark: SparkSession, job: Callable[[], object]) -> Counter:
+    """The rows that all stages of ``job`` have ``read`` from files and ``shuffled``."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage in {stage for n in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(n).stageIds}:
+        # Spark soon forgets the stages that it skipped.
+        if tracker.getStageInfo(stage):
+            done = context._jsc.sc().statusStore().lastStageAttempt(stage)
+            work.update(read=done.inputRecords(), shuffled=done.shuffleWriteRecords())
+    return work
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in changes}
