temperature_comparison_incremental: load a backlog in one shuffle

Symptom: The load between the two runs shuffled whole rows twice, and their keys twice more.
Evidence: Of 749 MB shuffled at 10 x sf0.1, 326 went into the merge join, 157 into finding last batches and 197 into gathering days.
Fix: One range shuffle by day and city serves both merge and write; hot keys still take the join that Spark can split. To offset its counting and sampling passes, the result skips the first run's files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1426 -> 1628 s, shuffle 8.04 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 3.19 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 268 -> 252 MB; at 6 GB of input CPU 6888 -> 6639 s, shuffle 48.34 -> 21.92 GB, spill 0.00 -> 0.00 GB, read 15.06 -> 19.10 GB, longest task 48 -> 39 s, peak JVM execution memory of a task 503 -> 336 MB; with hot keys, at 1 GB of input CPU 1599 -> 1502 s, shuffle 7.59 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 3.36 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 268 -> 252 MB.

@@ -2,10 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_lookup, stack
+from skyledger.runtime import shuffle_tasks
+
+# Hot keys are found by counting rows in this many buckets of keys, so the counts stay small at any size.
+KEY_BUCKETS = 4096
+# A window buffers all rows of a key, which may be this share of a task's rows and this many more.
+CROWD_SHARE = 0.1
+CROWD_ROWS = 1024
 
 
 def latest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -37,6 +44,40 @@ def standing_rows(
     return join_lookup(rows, last.hint("merge"), keys, "left").where(stands).drop("_incoming", "_last")
 
 
+def standing_rows_by_day(
+    batches: DataFrame, keys: Sequence[str], order: Sequence[str], stored: DataFrame, day_column: str
+) -> DataFrame:
+    """The ``standing_rows``, in even tasks that each hold few days of ``day_column``, which is one of the keys.
+
+    The shuffle that gathers the days also brings each key's rows together, and a window finds their last batch.
+    Hot keys would overload it, so their standing rows are found beforehand. These then pass the window unchanged,
+    in as many parts as they were read; added after it, they would have all rows sorted again for writing.
+    """
+    lacks_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    rows = stack([batches.withColumn("_replaces", ~lacks_key), stored])
+    crowded = _in_crowded_bucket(rows, keys)
+
+    def hot(side: DataFrame) -> DataFrame:
+        return side.where(crowded).withColumn("_part", F.spark_partition_id())
+
+    rows = stack([standing_rows(hot(batches), keys, order, hot(stored)), rows.where(~crowded)])
+    groups = [day_column, *(key for key in keys if key != day_column), "_part"]
+    version = F.when(F.col("_replaces"), F.struct(*order))
+    rows = rows.repartitionByRange(*groups).withColumn("_last", F.max(version).over(Window.partitionBy(*groups)))
+    return rows.where(version.eqNullSafe(F.col("_last"))).drop("_replaces", "_last", "_part")
+
+
+def _in_crowded_bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key is hot among ``rows``, or shares its bucket with one that is. Null counts as a value."""
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    # However many tasks there are, a bucket must stand out from the others.
+    share = max(CROWD_SHARE / shuffle_tasks(rows.sparkSession), 2 / KEY_BUCKETS)
+    limit = share * sum(sizes.values()) + CROWD_ROWS
+    crowded = [number for number, size in sizes.items() if size > limit]
+    return bucket.isin(crowded) if crowded else F.lit(False)
+
+
 def delete_insert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table after deleting the keys of ``batch`` and inserting all its rows."""
     return stack([batch, join_lookup(stored, batch.select(*keys).distinct(), keys, "left_anti")])

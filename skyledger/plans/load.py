@@ -19,12 +19,12 @@ from skyledger.config.layouts import Layouts, default_layouts
 from skyledger.functions.clock import falls_on
 from skyledger.operators.evolve import conform, nested_to_json, widen
 from skyledger.operators.joins import stack
-from skyledger.operators.latest import standing_rows
+from skyledger.operators.latest import standing_rows, standing_rows_by_day
 from skyledger.plans.run import Run
 from skyledger.runtime import in_parallel, no_rows
 from skyledger.schemas import AUDIT_COLUMNS, BATCH_KEY, BATCH_ORDER, KINDS, business_key, record_schema, staged_schema
 from skyledger.sources.lake import Lake
-from skyledger.sources.table import Table, distinct_days
+from skyledger.sources.table import FEW_DAYS, Table, distinct_days
 
 
 def pending_batches(table: Table, staged: DataFrame) -> DataFrame:
@@ -63,14 +63,19 @@ def load_batches(table: Table, staged: DataFrame, run: Run, keys: Sequence[str]
     taken_in = pending.select(*BATCH_KEY).union(_receipts(table, staged, load_days))
     taken_in.distinct().write.parquet(str(table.path / receipt))
 
+    # A backlog spans too many days to be written as it comes. The merge's own shuffle can gather them.
+    by_day = table.day_column in keys
+    is_backlog = by_day and len(load_days) > FEW_DAYS
+    standing = partial(standing_rows_by_day, day_column=table.day_column) if is_backlog else standing_rows
+
     def apply_batches(stored: DataFrame, batches: DataFrame) -> DataFrame:
         batches = conform(batches, StructType([*layout, batches.schema["load_day"]]))
-        merged = standing_rows(batches, keys, BATCH_ORDER, conform(stored, layout))
+        merged = standing(batches, keys, BATCH_ORDER, conform(stored, layout))
         load_dt = F.when(F.isnull("load_day"), F.col("load_dt")).otherwise(run.stamp())
         return conform(merged.withColumn("load_dt", load_dt), layout)
 
     notes = {"receipts": head.notes.get("receipts", {}) | dict.fromkeys(map(str, load_days), receipt)}
-    table.merge(pending, apply_batches, notes, by_day=table.day_column in keys)
+    table.merge(pending, apply_batches, notes, by_day, laid_out_as="backlog-" if is_backlog else None)
 
 
 def read_staged(lake: Lake, kind: str, days: Sequence[date] | None, layouts: Layouts | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.analytics.drift import alert_drift
+from skyledger.functions.clock import day_literal
 from skyledger.functions.weather import THRESHOLDS
 from skyledger.models.marts import dated_after
 from skyledger.plans.load import load_batches
@@ -42,7 +43,8 @@ def _two_runs(spark: SparkSession, data_dir: str, model: Model, changed_model: M
     in_parallel(spark, [partial(load_batches, lake.base(kind), data.staged(kind), second) for kind in model.inputs])
     build_models(lake, second, [changed_model or model])
 
-    run_no = F.when(F.col(model.stamp_column) == first.stamp(), 1).otherwise(2)
+    # Parquet can skip files by a date but not by the stamp, so asking for the second run leaves the first unread.
+    run_no = F.when(F.col("run_day").eqNullSafe(day_literal(second.day)), 2).otherwise(1)
     return model.table(lake).read().withColumn("run_no", run_no).drop("run_day", model.stamp_column)
 
 

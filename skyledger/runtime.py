@@ -112,6 +112,11 @@ def splitting_files(spark: SparkSession, most_bytes: int) -> AbstractContextMana
     return session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(min(configured, most_bytes))})
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with, unless it is given a number."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def tasks_for(spark: SparkSession, amount: float, per_task: int) -> int:
     """Enough shuffle partitions for each to get ``per_task`` of the ``amount``, and at least one per core."""
     return min(max(math.ceil(amount / per_task), spark.sparkContext.defaultParallelism), MAX_TASKS)

@@ -161,16 +161,24 @@ class Table:
         """Add ``rows``. The table takes on their columns: new ones are null in old rows, others are dropped."""
         self.replace(rows, days=(), notes=notes)
 
-    def merge(self, rows: DataFrame, combine: Combine, notes: Mapping | None = None, by_day: bool = True) -> None:
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Combine,
+        notes: Mapping | None = None,
+        by_day: bool = True,
+        laid_out_as: str | None = None,
+    ) -> None:
         """Replace the days on which ``rows`` fall by ``combine(stored rows of those days, rows)``.
 
         If rows can affect other days than their own, ``by_day=False`` combines them with the whole table.
+        If ``combine`` gathers each day's rows itself, ``laid_out_as`` has them written as they are, as in ``replace``.
         """
         if not self.exists():
-            self.replace(combine(no_rows(self.spark, rows.schema), rows), notes=notes)
+            self.replace(combine(no_rows(self.spark, rows.schema), rows), notes=notes, laid_out_as=laid_out_as)
             return
         days = distinct_days(rows, self.day_column) if by_day and self.day_column else None
-        self.replace(combine(self.read(days), rows), days, notes)
+        self.replace(combine(self.read(days), rows), days, notes, laid_out_as)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned data folders, for a retention policy to remove while no job is running."""
