@@ -11,7 +11,7 @@ from skyledger.config.layouts import Layouts, default_layouts
 from skyledger.config.rules import FreshnessLimits, Rule, load_freshness, load_rules
 from skyledger.functions.clock import days_through
 from skyledger.plans.extract import check_clocks, stage_documents
-from skyledger.plans.load import load_days, read_staged
+from skyledger.plans.load import load_days, read_staged, staged_days
 from skyledger.plans.quality import QualityError, base_tables, check_layer
 from skyledger.plans.replay import catch_up
 from skyledger.plans.report import read_report, write_message
@@ -67,7 +67,8 @@ def run_range(lake: Lake, documents: DataFrame, start: date, end: date, settings
     if settings.stop_on_failure:
         _finish_one_by_one(lake, days, settings)
         return
-    catch_up(lake, {kind: read_staged(lake, kind, days, settings.layouts) for kind in KINDS}, run, days)
+    staged = {kind: read_staged(lake, kind, days, settings.layouts) for kind in KINDS}
+    catch_up(lake, staged, run, days, staged_days={kind: staged_days(lake, kind, days) for kind in KINDS})
     _test_and_build(lake, run, settings)
     write_message(lake, end, run)
 

@@ -27,14 +27,22 @@ from skyledger.sources.lake import Lake
 from skyledger.sources.table import FEW_DAYS, Table, distinct_days
 
 
-def pending_batches(table: Table, staged: DataFrame) -> DataFrame:
-    """The staged rows whose batch the table hasn't taken in yet."""
+def pending_batches(table: Table, staged: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
+    """The staged rows whose batch the table hasn't taken in yet. Giving all their load ``days`` saves a scan."""
     if not table.head().notes.get("receipts"):
         return staged
-    receipts = _receipts(table, staged, distinct_days(staged, "load_day"))
+    receipts = _receipts(table, staged, distinct_days(staged, "load_day") if days is None else days)
     return staged.join(receipts, list(BATCH_KEY), "left_anti").select(*staged.columns)
 
 
+def pending_days(table: Table, pending: DataFrame, days: Sequence[date] | None = None) -> list[date]:
+    """The load days of the ``pending`` rows: all staged ``days``, if these are known and none has a receipt."""
+    noted = table.head().notes.get("receipts", {})
+    if days is None or any(str(day) in noted for day in days):
+        return distinct_days(pending, "load_day")
+    return list(days)
+
+
 def _receipts(table: Table, staged: DataFrame, days: Sequence[date]) -> DataFrame:
     """The batches of ``days`` that the table has. Its notes name one folder for each day; no other is opened."""
     noted, schema = table.head().notes.get("receipts", {}), staged.select(*BATCH_KEY).schema
@@ -44,17 +52,20 @@ def _receipts(table: Table, staged: DataFrame, days: Sequence[date]) -> DataFram
     return table.spark.read.schema(schema).parquet(*folders).where(falls_on("load_day", days))
 
 
-def load_batches(table: Table, staged: DataFrame, run: Run, keys: Sequence[str] | None = None) -> None:
+def load_batches(
+    table: Table, staged: DataFrame, run: Run, keys: Sequence[str] | None = None, days: Sequence[date] | None = None
+) -> None:
     """Merge the pending batches of ``staged`` into ``table``, which is created if absent.
 
     The table gains new columns and wider types from the batches, text among them, and never loses a column.
-    Nested values are stored as JSON text. Inserted rows get the run's time as their ``load_dt``.
+    Nested values are stored as JSON text. Inserted rows get the run's time as their ``load_dt``. ``days``, if
+    given, are exactly the load days that ``staged`` has rows for.
     """
     keys = keys or business_key(staged.columns)
     head = table.head()
-    pending = nested_to_json(pending_batches(table, staged))
+    pending = nested_to_json(pending_batches(table, staged, days))
     layout = widen(head.schema, pending.drop("load_day").schema, AUDIT_COLUMNS, as_text=True).toNullable()
-    load_days = distinct_days(pending, "load_day")
+    load_days = pending_days(table, pending, days)
     if layout == head.schema and not load_days:
         table.publish()
         return
@@ -83,13 +94,20 @@ def read_staged(lake: Lake, kind: str, days: Sequence[date] | None, layouts: Lay
     return lake.staging(kind).read(days, staged_schema((layouts or default_layouts())[kind]))
 
 
+def staged_days(lake: Lake, kind: str, days: Sequence[date] | None) -> list[date] | None:
+    """Those of ``days`` that have staged rows, as the names of the folders tell. None unless all are dates."""
+    if days is None or None in days:
+        return None
+    return sorted(set(lake.staging(kind).days()) & set(days))
+
+
 def load_days(
     lake: Lake, days: Sequence[date] | None, run: Run, kinds: Sequence[str] = KINDS, layouts: Layouts | None = None
 ) -> None:
     """Load the staging folders of ``days``, or all, into the base tables of ``kinds``."""
 
     def load(kind: str) -> None:
-        load_batches(lake.base(kind), read_staged(lake, kind, days, layouts), run)
+        load_batches(lake.base(kind), read_staged(lake, kind, days, layouts), run, days=staged_days(lake, kind, days))
 
     in_parallel(lake.spark, [partial(load, kind) for kind in kinds])
 

@@ -19,13 +19,13 @@ from skyledger.functions.clock import day_array, day_literal, falls_on
 from skyledger.models.marts import FIRST_MARK, dated_after
 from skyledger.operators.joins import join_lookup, stack
 from skyledger.operators.latest import delete_insert, standing_rows
-from skyledger.plans.load import load_batches, pending_batches
+from skyledger.plans.load import load_batches, pending_batches, pending_days
 from skyledger.plans.run import Run
 from skyledger.plans.warehouse import INCREMENTAL_MODELS, Model, has_run, run_notes, upsert
 from skyledger.runtime import in_parallel, materialize
 from skyledger.schemas import AUDIT_COLUMNS, BATCH_ORDER, CITY_DAY
 from skyledger.sources.lake import Lake
-from skyledger.sources.table import Table, distinct_days
+from skyledger.sources.table import Table
 
 Marks = dict[date, date | None]
 
@@ -44,28 +44,36 @@ def catch_up(
     run: Run,
     days: Sequence[date] | None = None,
     models: Sequence[Model] = INCREMENTAL_MODELS,
+    staged_days: Mapping[str, Sequence[date] | None] | None = None,
 ) -> None:
     """Load the ``staged`` rows of each kind and run ``models`` for each of ``days``, or each day with batches.
 
     The models' tables are written first, while the base tables still show the state to start from. Each notes
     the base versions that the loads will bring about, by which a restart knows that it is done.
+
+    ``staged_days`` may tell on which of ``days`` each kind has rows, so that these needn't be scanned for it.
     """
     spark = lake.spark
     if days is not None:
         staged = {kind: rows.where(falls_on("load_day", days)) for kind, rows in staged.items()}
-    pending = {kind: pending_batches(lake.base(kind), rows) for kind, rows in staged.items()}
-    load_days = {kind: distinct_days(rows, "load_day") for kind, rows in pending.items()}
+    known = {kind: (staged_days or {}).get(kind) for kind in staged}
+    pending = {kind: pending_batches(lake.base(kind), rows, known[kind]) for kind, rows in staged.items()}
+    load_days = {kind: pending_days(lake.base(kind), rows, known[kind]) for kind, rows in pending.items()}
     days = sorted(set().union(*load_days.values()) if days is None else days)
     backlogs = [backlog for model in models if (backlog := _backlog(lake, model, days, load_days)).days]
 
     readers = Counter((kind, backlog.days[0]) for backlog in backlogs for kind in backlog.model.inputs)
+    # A model that pairs its inputs reads each of them several times by itself.
+    paired = {kind for backlog in backlogs if len(backlog.model.inputs) > 1 for kind in backlog.model.inputs}
     jobs = [
-        partial(_timeline, lake.base(kind), pending[kind], first, models, n > 1) for (kind, first), n in readers.items()
+        partial(_timeline, lake.base(kind), pending[kind], first, models, n > 1 or kind in paired)
+        for (kind, first), n in readers.items()
     ]
     timelines = dict(zip(readers, in_parallel(spark, jobs), strict=True))
 
     in_parallel(spark, [partial(_replay, lake, backlog, timelines, run) for backlog in backlogs])
-    in_parallel(spark, [partial(load_batches, lake.base(kind), rows, run) for kind, rows in staged.items()])
+    loads = [partial(load_batches, lake.base(kind), rows, run, days=known[kind]) for kind, rows in staged.items()]
+    in_parallel(spark, loads)
 
 
 def _backlog(lake: Lake, model: Model, days: list[date], load_days: Mapping[str, list[date]]) -> _Backlog:

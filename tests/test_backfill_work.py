@@ -1,12 +1,14 @@
 """How a backfill divides its work, on rows made up for the tests."""
 
+from unittest import mock
+
 from pyspark.sql import functions as F
 
 from skyledger import runtime
-from skyledger.plans import extract, replay
+from skyledger.plans import extract, load, replay
 from skyledger.plans.run import Run
-from skyledger.plans.warehouse import HIGHEST
-from tests.support import day, documents, final_plan, values
+from skyledger.plans.warehouse import COMPARISON, HIGHEST
+from tests.support import day, documents, final_plan, staged, values, work_of
 
 
 def test_the_daily_winners_take_two_shuffles_and_no_join(spark):
@@ -30,3 +32,29 @@ def test_the_number_of_staging_tasks_follows_the_size_of_the_documents(spark, la
     extract.stage_documents(lake, spark.read.parquet(folder), Run(), [day(1)], ["location"])
     assert lake.staging("location").read().select(F.input_file_name()).distinct().count() == 12
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_a_load_takes_the_staged_days_from_the_folder_names(spark, lake):
+    rows = [{"location_id": f"c{n}", "load_day": day(1 + n % 2)} for n in range(100)]
+    lake.staging("location").replace(staged(spark, "location", *rows))
+
+    def load_all():
+        load.load_days(lake, [day(1), day(2), day(3)], Run(), ["location"])
+        return lake.base("location").head().version
+
+    assert work_of(spark, load_all)["read"] == 3 * len(rows)
+    assert load_all() == 1
+    lake.staging("location").append(staged(spark, "location", *[{"location_id": None, "batch_id": "late"}] * 2))
+    assert load_all() == 2 and lake.base("location").read().count() == len(rows) + 2
+
+
+def test_pairing_does_not_go_back_to_the_staged_rows(spark, lake):
+    days, rows = [day(1), day(2)], [{"date": day(1)}, {"date": day(1)}, {"date": None}, {"location_id": None}]
+    for kind in COMPARISON.inputs:
+        lake.staging(kind).replace(staged(spark, kind, *rows))
+    backlog = {kind: load.read_staged(lake, kind, days) for kind in COMPARISON.inputs}
+
+    with mock.patch.object(replay, "_appended_rows", wraps=replay._appended_rows) as paired:
+        replay.catch_up(lake, backlog, Run(), days, [COMPARISON])
+    assert not any("/staging/" in file for side in paired.call_args.args[1] for file in side.inputFiles())
+    assert values(COMPARISON.table(lake).read(), "run_day") == [day(1)] * 4
